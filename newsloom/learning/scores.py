@@ -1,0 +1,102 @@
+"""Category, sentiment and importance from an article's words.
+
+Every model is fitted from sums gathered in a fixed number of passes, and its size is bounded by
+its vocabulary, not by the number of articles.
+"""
+
+import logging
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+from newsloom.functions.text import words
+from newsloom.learning.examples import TEXT, Evaluation, Examples
+from newsloom.session import materialize_measuring
+from newsloom.settings import MAX_IMPORTANCE, MIN_IMPORTANCE
+
+log = logging.getLogger(__name__)
+
+CLASSIFIER_VOCABULARY = 50_000
+
+# The regression is solved exactly from a matrix that grows with the square of this.
+REGRESSION_VOCABULARY = 1024
+RIDGE_PENALTY = 0.5
+
+
+def _with_terms(articles: DataFrame) -> DataFrame:
+    source = "concat_ws(':', 'source', source)"
+    return articles.selectExpr("*", f"array_append({words(f'lower({TEXT})')}, {source}) AS terms")
+
+
+def train_classifier(examples: Examples, path: str, count_repeats: bool) -> None:
+    """Fit naive Bayes to the text label ``actual`` and save it at ``path``, which must be new.
+
+    How often a word occurs tells much about a topic and little about a tone, hence the choice.
+    """
+    stages = [
+        CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            vocabSize=CLASSIFIER_VOCABULARY,
+            binary=not count_repeats,
+        ),
+        StringIndexer(inputCol="taught", outputCol="label"),
+        NaiveBayes(),
+    ]
+    training = _with_terms(examples.training).withColumnRenamed("actual", "taught")
+    Pipeline(stages=stages).fit(training).save(path)
+
+
+def classify(articles: DataFrame, path: str) -> DataFrame:
+    """Add the label ``predicted`` by the classifier saved at ``path``."""
+    vectorizer, indexer, classifier = PipelineModel.load(path).stages
+    indexes = classifier.transform(vectorizer.transform(_with_terms(articles)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return naming.transform(indexes).select(*articles.columns, "predicted")
+
+
+def learn_label(examples: Examples, path: str, count_repeats: bool) -> Evaluation:
+    """Train and save a classifier, then label all other articles with the saved copy."""
+    train_classifier(examples, path, count_repeats)
+    return _evaluate(classify(examples.others, path), "accuracy", "CAST(predicted = actual AS INT)")
+
+
+def train_importance(examples: Examples, path: str) -> None:
+    """Fit ridge regression on length-normalised word counts and save it at a new ``path``."""
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=REGRESSION_VOCABULARY),
+        Normalizer(inputCol="counts", outputCol="features"),
+        LinearRegression(
+            labelCol="actual",
+            solver="normal",
+            standardization=False,
+            regParam=RIDGE_PENALTY / examples.training_size,
+        ),
+    ]
+    Pipeline(stages=stages).fit(_with_terms(examples.training)).save(path)
+
+
+def estimate_importance(articles: DataFrame, path: str) -> DataFrame:
+    """Add the importance ``predicted`` by the model saved at ``path``."""
+    estimated = PipelineModel.load(path).transform(_with_terms(articles))
+    within_scale = f"greatest({MIN_IMPORTANCE}D, least({MAX_IMPORTANCE}D, prediction))"
+    return estimated.selectExpr(*articles.columns, f"{within_scale} AS predicted")
+
+
+def learn_importance(examples: Examples, path: str) -> Evaluation:
+    """Train and save the importance model, then score all other articles with the saved copy."""
+    train_importance(examples, path)
+    predictions = estimate_importance(examples.others, path)
+    return _evaluate(predictions, "mean absolute error", "abs(predicted - actual)")
+
+
+def _evaluate(predictions: DataFrame, measure: str, per_article: str) -> Evaluation:
+    stored, measured = materialize_measuring(
+        predictions.select("article_id", "split_name", "actual", "predicted"),
+        quality=f"avg({per_article})",
+    )
+    log.info("%s on the test articles: %s", measure, measured["quality"])
+    return Evaluation(stored, measure, measured["quality"])
