@@ -1,15 +1,21 @@
-"""Articles split by time into training, test and backlog."""
+"""Articles split by time into training, test and backlog, and the quality of predictions."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import time_literal
+from newsloom.functions.text import words
 from newsloom.session import materialize_measuring
 
-# All of an article's text.
+log = logging.getLogger(__name__)
+
+# All of an article's text, its lower-cased words, and those together with a term for its source.
 TEXT = "concat_ws(' ', title, content_clean)"
+WORDS = words(f"lower({TEXT})")
+TERMS = f"array_append({WORDS}, concat('source:', coalesce(source, '')))"
 
 
 @dataclass(frozen=True)
@@ -51,3 +57,12 @@ def split_examples(
         labelled.where("split_name != 'train'"),
         measured["training"],
     )
+
+
+def evaluate(predictions: DataFrame, measure: str, aggregate: str) -> Evaluation:
+    """Store predictions and report an ``aggregate`` of ``predicted`` against ``actual``."""
+    stored, measured = materialize_measuring(
+        predictions.select("article_id", "split_name", "actual", "predicted"), quality=aggregate
+    )
+    log.info("%s on the test articles: %s", measure, measured["quality"])
+    return Evaluation(stored, measure, measured["quality"])

@@ -5,19 +5,15 @@ base rate. The word's own record then scales that rate by how much more or less
 keyword than its roles predicted. A word never seen before, usually a name, goes by its role alone.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.functions.text import words
-from newsloom.learning.examples import Evaluation, Examples
+from newsloom.learning.examples import TEXT, Evaluation, Examples, evaluate
 from newsloom.operators.ordering import top_k_per_group
-from newsloom.session import materialize, materialize_measuring
-
-log = logging.getLogger(__name__)
+from newsloom.session import materialize
 
 FEWEST_KEYWORDS = 3
 MOST_KEYWORDS = 6
@@ -87,10 +83,7 @@ def tag(articles: DataFrame, path: str) -> DataFrame:
         .agg(*named(found="sort_array(collect_list(struct(pos, word))).word"))
     )
     found = "coalesce(found, array())"
-    is_short = (
-        rf"regexp_count(concat_ws(' ', title, content_clean), r'(?U)\w+|[^\w\s]+') "
-        f"< {SHORT_TEXT_WORDS}"
-    )
+    is_short = rf"regexp_count({TEXT}, r'(?U)\w+|[^\w\s]+') < {SHORT_TEXT_WORDS}"
     filled = f"slice(array_union({found}, {GENERIC_KEYWORDS}), 1, {FEWEST_KEYWORDS})"
     return (
         articles.selectExpr("*", f"{is_short} AS is_short")
@@ -106,9 +99,5 @@ def learn_keywords(examples: Examples, path: str) -> Evaluation:
     """Train and save the model, then tag all other articles with the saved copy."""
     train(examples, path)
     hits = "sum(array_size(array_intersect(predicted, actual)))"
-    stored, measured = materialize_measuring(
-        tag(examples.others, path).select("article_id", "split_name", "actual", "predicted"),
-        f1=f"try_divide(2 * {hits}, sum(array_size(predicted) + array_size(actual)))",
-    )
-    log.info("F1 on the test articles: %s", measured["f1"])
-    return Evaluation(stored, "F1", measured["f1"])
+    f1 = f"try_divide(2 * {hits}, sum(array_size(predicted) + array_size(actual)))"
+    return evaluate(tag(examples.others, path), "F1", f1)

@@ -7,9 +7,8 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import text_literals
-from newsloom.functions.text import words
-from newsloom.learning.examples import TEXT
-from newsloom.session import materialize
+from newsloom.learning.examples import WORDS
+from newsloom.session import materialize_measuring
 
 TOPICS = 40
 VOCABULARY = 20_000
@@ -19,7 +18,7 @@ NAMING_TERMS = 5
 
 def with_terms(articles: DataFrame) -> DataFrame:
     """Each article's id and its lower-cased words, without plain numbers."""
-    terms = f"filter({words(f'lower({TEXT})')}, word -> word NOT RLIKE '^[0-9]+$')"
+    terms = f"filter({WORDS}, word -> word NOT RLIKE '^[0-9]+$')"
     return articles.selectExpr("article_id", f"{terms} AS terms")
 
 
@@ -50,5 +49,7 @@ def assign(documents: DataFrame, model: PipelineModel) -> DataFrame:
 
 def learn_topics(silver: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Discover topics in all articles and assign each article to one."""
-    documents = materialize(with_terms(silver))
+    documents, measured = materialize_measuring(with_terms(silver), words="sum(size(terms))")
+    if not measured["words"]:
+        raise ValueError("nothing to learn from: no article has any words")
     return assign(documents, discover(documents, topics))

@@ -1,11 +1,11 @@
 """The model stage: pick articles from the backlog, score them and store the results."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import count, groupby
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -183,7 +183,7 @@ def _score_batch(
     prepared, counts = materialize_measuring(prepared, selected=f"count_if({position} <= {size})")
     waves, done = [], 0
     while done < counts["selected"]:
-        time.sleep(allowance.pace_s if done else 0)
+        sleep(allowance.pace_s if done else 0)
         first, done = done + 1, min(done + allowance.paced_together, size)
         wave, measured = materialize_measuring(
             failover.take_turn(prepared.where(f"{position} BETWEEN {first} AND {done}")),

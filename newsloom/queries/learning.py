@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.display import keywords_text, shown_sentiment
 from newsloom.functions.text import normal_keywords
-from newsloom.learning import keywords, scores, topics
+from newsloom.learning import importance, keywords, labels, topics
 from newsloom.learning.examples import Examples, split_examples
 from newsloom.operators.ordering import with_position
 from newsloom.queries.export import Export
@@ -24,7 +24,7 @@ def _examples(spark: SparkSession, data_dir: str, label: str, cutoff: datetime)
 def learn_importance(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:
     """Predicted importance, and the backlog ranked by it so the budget goes to likely alerts."""
     examples = _examples(spark, data_dir, "importance", cutoff)
-    scored = scores.learn_importance(examples, scratch_folder(spark, "model")).predictions
+    scored = importance.learn_importance(examples, scratch_folder(spark, "model")).predictions
     queue = with_position(
         scored.where("split_name = 'backlog'"), ["predicted DESC", "article_id"], "queue_pos"
     )
@@ -35,14 +35,14 @@ def learn_category(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_F
     """A predicted category for every article that was not trained on."""
     examples = _examples(spark, data_dir, "category", cutoff)
     path = scratch_folder(spark, "model")
-    return scores.learn_label(examples, path, count_repeats=True).predictions
+    return labels.learn_label(examples, path, count_repeats=True).predictions
 
 
 def learn_sentiment(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:
     """A predicted sentiment for every article that was not trained on."""
     examples = _examples(spark, data_dir, shown_sentiment("sentiment"), cutoff)
     path = scratch_folder(spark, "model")
-    return scores.learn_label(examples, path, count_repeats=False).predictions
+    return labels.learn_label(examples, path, count_repeats=False).predictions
 
 
 def learn_keywords(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:

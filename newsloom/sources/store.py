@@ -55,15 +55,20 @@ class Store:
         """Where a streaming job keeps its committed position and its state."""
         return f"{self.root}/positions/{job}"
 
-    def inventory(self) -> DataFrame:
-        """Whether each of the main tables is ``present``, and its ``row_count`` as of now."""
-        tables = {
+    @property
+    def main_tables(self) -> dict[str, Table]:
+        """The tables that the pages and the cycle read, by name."""
+        return {
             "bronze": self.bronze,
             "enrichments": self.enrichments,
             "runs": self.runs,
             "silver": self.silver,
             "gold": self.gold,
         }
+
+    def inventory(self) -> DataFrame:
+        """Whether each of the main tables is ``present``, and its ``row_count`` as of now."""
+        tables = self.main_tables
         rows = ", ".join(f"'{name}', {table.exists()}, {name}" for name, table in tables.items())
         return row_counts(tables).selectExpr(
             f"stack({len(tables)}, {rows}) AS (table_name, present, row_count)"

@@ -123,7 +123,8 @@ class Table:
     def compact(self) -> None:
         """Fold all writes into one, so that reads have fewer files and no upserts to resolve."""
         writes = self.writes()
-        self.replace(self.read().hint("rebalance"), writes[-1].label if writes else "")
+        if writes and writes[-1].mode != "replace":
+            self.replace(self.read().hint("rebalance"), writes[-1].label)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         if self._read_only:
@@ -161,7 +162,7 @@ class Table:
             return local_rows(self.spark, [], schemas.record(self.schema, write_no=schemas.INT))
         reader = self.spark.read.schema(schemas.record(self.schema, write=schemas.STRING))
         rows = reader.option("basePath", self.path).parquet(
-            *(f"{self.path}/{write.folder}" for write in writes)
+            *(folders.escape_glob(f"{self.path}/{write.folder}") for write in writes)
         )
         number = "CAST(substring_index(write, '.', 1) AS INT) AS write_no"
         return rows.selectExpr(*self.schema.names, number)

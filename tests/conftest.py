@@ -5,6 +5,7 @@ import pytest
 
 from newsloom.session import build_session
 from newsloom.sources.store import Store
+from tests.odd_export import odd_tables, write_export
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,16 @@ def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

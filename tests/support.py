@@ -1,14 +1,19 @@
 """Building small inputs and comparing results."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from newsloom import schemas
+from newsloom.operators.failover import Failover
 from newsloom.queries import sql
 from newsloom.sources.dataset import TABLES, table_path
+from newsloom.sources.providers import RecordedProvider
+from newsloom.sources.tables import local_rows
 
 START = datetime(2026, 6, 28, 12, 0, tzinfo=UTC)
 
@@ -100,3 +105,29 @@ def result(**fields):
 
 def enrichment(article_id, **fields):
     return {"article_id": article_id, "model": "m", "processed_at": START, **result(**fields)}
+
+
+def reply(**fields):
+    return json.dumps(result(**fields))
+
+
+# Provider answers made up for the tests.
+ANSWERS = {
+    "ok": {"reply": reply()},
+    "invalid": {"reply": reply(importance=11)},
+    "quota": {"error_text": "Daily QUOTA used up"},
+    "error": {"error_text": "429 slow down"},
+}
+
+
+def recorded(spark, scripts, models="AB", attempts=3):
+    """Providers that answer each article's script, such as ``"A quota, B ok"``, in that order."""
+    replies = []
+    for article_id, script in scripts.items():
+        made = Counter()
+        for model, answer in map(str.split, filter(None, script.split(", "))):
+            made[model] += 1
+            call = {"article_id": article_id, "model": model, "call_no": made[model]}
+            replies += [call | ANSWERS[answer]] * 2
+    frame = local_rows(spark, replies, schemas.MODEL_REPLIES)
+    return Failover([RecordedProvider(model, frame) for model in models], attempts)
