@@ -8,6 +8,7 @@ from newsloom.operators.medallion import (
     DELIVERY_ORDER,
     clean_deliveries,
     clean_fields,
+    clean_headers,
     read_payload,
 )
 from newsloom.operators.ordering import Sequences
@@ -71,7 +72,7 @@ def revisions(bronze: DataFrame) -> DataFrame:
 
 def identity_collisions(bronze: DataFrame) -> DataFrame:
     """Ids delivered with several links or sources, and the deliveries that silver's copy hides."""
-    values = clean_deliveries(bronze).selectExpr(
+    values = clean_headers(bronze).selectExpr(
         "article_id",
         f"{DELIVERY_ORDER} AS arrival",
         "stack(3, 'url', url, 'source', source, 'title', title) AS (field, value)",

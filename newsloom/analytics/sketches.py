@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literals
 from newsloom.functions.times import seconds_between, utc_date
-from newsloom.operators.medallion import clean_deliveries
+from newsloom.operators.medallion import clean_headers
 
 DAILY_SKETCHES = schemas.record(
     ingest_day=schemas.DATE, deliveries=schemas.LONG, sketch=schemas.BINARY
@@ -44,7 +44,7 @@ def distinct_articles(sketches: DataFrame) -> DataFrame:
 
 def ingest_lag(bronze: DataFrame) -> DataFrame:
     """Percentiles of the seconds between fetching and landing, per source."""
-    lags = clean_deliveries(bronze).selectExpr(
+    lags = clean_headers(bronze).selectExpr(
         "source", f"{seconds_between('fetched_at', 'ingested_at')} AS lag"
     )
     percentiles = f"approx_percentile(lag, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"

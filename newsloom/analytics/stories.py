@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import named
 from newsloom.functions.text import normal_keywords
-from newsloom.operators.graphs import chain_links, page_rank, with_component
-from newsloom.operators.medallion import DELIVERY_ORDER, clean_deliveries
+from newsloom.operators.graphs import as_nodes, chain_links, page_rank, with_component
+from newsloom.operators.medallion import DELIVERY_ORDER, clean_headers
 from newsloom.operators.skew import salted_lookup
 from newsloom.session import materialize, materialize_measuring
 
@@ -19,17 +19,17 @@ EXPANDED_KEYWORDS = 16
 
 def alias_groups(bronze: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Groups of ids that are chained by a common link, or by a common source and title."""
-    handles = clean_deliveries(bronze).selectExpr(
-        "article_id AS node",
+    handles = clean_headers(bronze).selectExpr(
+        "article_id",
         """explode(array(
             IF(url != '', array(url), NULL),
             IF(source != '' AND title != '', array(source, title), NULL))) AS key""",
-        "0L AS time",
     )
-    links = chain_links(handles.where("key IS NOT NULL").distinct())
     ids = bronze.select("article_id").distinct()
-    flagged = ids.join(enrichments.selectExpr("article_id", "1 AS enriched"), "article_id", "left")
-    members = with_component(flagged, "article_id", links)
+    flags = enrichments.selectExpr("article_id", "1 AS enriched")
+    nodes = materialize(as_nodes(ids.join(flags, "article_id", "left")))
+    keyed = handles.where("key IS NOT NULL").distinct().join(nodes, "article_id")
+    members = with_component(nodes, chain_links(keyed.selectExpr("key", "node", "0L AS time")))
     groups = members.groupBy("component").agg(
         *named(group_id="min(article_id)", group_size="count(*)", group_enriched="count(enriched)")
     )
@@ -41,8 +41,9 @@ def alias_groups(bronze: DataFrame, enrichments: DataFrame) -> DataFrame:
 def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Enriched articles chained into stories, each led by its most important, earliest article."""
     articles, measured = materialize_measuring(
-        silver.join(enrichments, "article_id").selectExpr(
-            "article_id AS node",
+        as_nodes(silver.join(enrichments, "article_id")).selectExpr(
+            "article_id",
+            "node",
             "unix_micros(coalesce(published, ingested_at)) AS time",
             f"array_sort({normal_keywords('keywords')}) AS keywords",
             "source",
@@ -53,17 +54,17 @@ def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     tagged = articles.where(f"size(keywords) >= {SHARED_KEYWORDS}").select("node", "time", "keywords")
     links = _links_of_long_lists(tagged) if measured["long_lists"] else _links_by_triple(tagged)
 
-    members = with_component(articles.drop("keywords"), "node", links)
+    members = with_component(articles.drop("keywords"), links)
     stories = members.groupBy("component").agg(
         *named(
-            story_id="min(node)",
+            story_id="min(article_id)",
             story_size="count(*)",
             story_sources="count(DISTINCT source)",
-            lead="min_by(node, struct(-CAST(importance AS BIGINT), time, node))",
+            lead="min_by(node, struct(-CAST(importance AS BIGINT), time, article_id))",
         )
     )
     return salted_lookup(members, stories, ["component"], "node").selectExpr(
-        "node AS article_id", "story_id", "story_size", "story_sources", "node = lead AS is_lead"
+        "article_id", "story_id", "story_size", "story_sources", "node = lead AS is_lead"
     )
 
 
@@ -126,7 +127,7 @@ def _links_of_long_lists(articles: DataFrame) -> DataFrame:
 def source_influence(bronze: DataFrame) -> DataFrame:
     """Sources ranked by PageRank; carrying an article is a vote for the source that had it first."""
     carriers = materialize(
-        clean_deliveries(bronze)
+        clean_headers(bronze)
         .groupBy("article_id", "source")
         .agg(*named(arrival=f"min({DELIVERY_ORDER})"))
     )

@@ -29,6 +29,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP '{moment.astimezone(UTC).isoformat()}'"
 
 
+def struct(**fields: str) -> str:
+    """A struct with these fields in this order."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` inside ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -46,7 +46,8 @@ FIELD_ELEMENTS = {
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.:-]+)["']""")
 _VERBATIM = r"<!\[CDATA\[.*?(?:\]\]>|\Z)|<!--.*?(?:-->|\Z)"
-_HTML_ENTITY = re.compile(_VERBATIM + r"|&(?!(?:amp|lt|gt|quot|apos);)(\w+;)", re.DOTALL)
+_FOREIGN_ENTITY = re.compile(r"&(?!(?:amp|lt|gt|quot|apos);)(\w+;)")
+_ENTITY_IN_TEXT = re.compile(f"{_VERBATIM}|{_FOREIGN_ENTITY.pattern}", re.DOTALL)
 _STRAY_MARKUP = re.compile(
     _VERBATIM + r"|(&(?!(?:amp|lt|gt|quot|apos|#\d+|#x[\da-fA-F]+);)|<(?![/!?A-Za-z_]))", re.DOTALL
 )
@@ -62,7 +63,8 @@ def _decode(body: bytes, errors: str) -> str:
         body = body.removeprefix(codecs.BOM_UTF8)
         declared = _DECLARED_ENCODING.match(body)
         encoding = declared[1].decode() if declared else "utf-8"
-    return _HTML_ENTITY.sub(_as_numbers, body.decode(encoding, errors))
+    text = body.decode(encoding, errors)
+    return _ENTITY_IN_TEXT.sub(_as_numbers, text) if _FOREIGN_ENTITY.search(text) else text
 
 
 def _as_numbers(entity: re.Match) -> str:

@@ -1,8 +1,7 @@
 """What a model is asked, and how its answer is judged."""
 
-from newsloom import schemas
-from newsloom.functions.expressions import faults, let, text_literal, text_literals
-from newsloom.functions.strict_json import as_text, is_string, json_object
+from newsloom.functions.expressions import faults, let, struct, text_literal, text_literals
+from newsloom.functions.strict_json import field, field_type, is_one_object, parse_sealed
 from newsloom.settings import MAX_IMPORTANCE, MIN_IMPORTANCE
 
 # The values a reply may give for its category and its sentiment.
@@ -63,26 +62,34 @@ def judge_reply(reply: str, error_text: str) -> str:
     The outcome is ``quota`` or ``error`` if the call failed, ``invalid`` if the reply breaks the
     schema, else ``ok``. Only then is the typed result filled in.
     """
-    whole_number = r"\A\s*\+?(\d+)(?:\.0+)?\s*\z"
-    fields = {name: as_text(f"doc.{name}") for name in schemas.MODEL_RESULT.names}
-    digits = f"regexp_extract({fields['importance']}, r'{whole_number}', 1)"
-    fields["importance"] = f"try_cast(nullif({digits}, '') AS INT)"
-    fields["keywords"] = "try_cast(doc.keywords AS ARRAY<STRING>)"
-
+    digits = rf"regexp_extract({field('doc', 'importance')}, r'\A\s*\+?(\d+)(?:\.0+)?\s*\z', 1)"
+    result = struct(
+        summary=field("doc", "summary"),
+        importance=f"try_cast('0' || {digits} AS INT)",
+        category=field("doc", "category"),
+        keywords=field("doc", "keywords", "ARRAY<STRING>"),
+        sentiment=field("doc", "sentiment"),
+        reason=field("doc", "reason"),
+    )
     bad_fields = faults(
-        summary=is_string("doc.summary"),
-        reason=is_string("doc.reason"),
-        importance=f"{fields['importance']} BETWEEN {MIN_IMPORTANCE} AND {MAX_IMPORTANCE}",
-        category=f"{fields['category']} IN ({text_literals(CATEGORIES)})",
-        sentiment=f"{fields['sentiment']} IN ({text_literals(SENTIMENTS)})",
-        keywords=f"array_size({fields['keywords']}) BETWEEN 1 AND {MAX_KEYWORDS} AND "
-        f"forall(try_cast(doc.keywords AS ARRAY<VARIANT>), keyword -> {is_string('keyword')})",
+        summary=f"{field_type('doc', 'summary')} = 'STRING'",
+        reason=f"{field_type('doc', 'reason')} = 'STRING'",
+        importance=f"given.importance BETWEEN {MIN_IMPORTANCE} AND {MAX_IMPORTANCE}",
+        category=f"given.category IN ({text_literals(CATEGORIES)})",
+        sentiment=f"given.sentiment IN ({text_literals(SENTIMENTS)})",
+        keywords=f"{field_type('doc', 'keywords')} = 'ARRAY<STRING>' "
+        f"AND size(given.keywords) <= {MAX_KEYWORDS} "
+        "AND forall(given.keywords, keyword -> keyword IS NOT NULL)",
+    )
+    judged = struct(
+        outcome="IF(bad = '', 'ok', 'invalid')", bad_fields="bad", result="IF(bad = '', given, NULL)"
     )
-    result = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    verdict = f"""named_struct(
-        'outcome', CASE WHEN bad = '' THEN 'ok' WHEN bad != '' THEN 'invalid'
-                        WHEN {is_quota_error(error_text)} THEN 'quota' ELSE 'error' END,
-        'bad_fields', bad,
-        'result', IF(bad = '', named_struct({result}), NULL))"""
-    bad = f"IF({error_text} IS NULL, IF(doc IS NULL, 'json', {bad_fields}), NULL)"
-    return let("doc", json_object(reply, fields), let("bad", bad, verdict))
+    bad = f"IF({is_one_object('doc', reply)}, {bad_fields}, 'json')"
+    answered = let("doc", parse_sealed(reply), let("given", result, let("bad", bad, judged)))
+    failed = failed_call(f"IF({is_quota_error(error_text)}, 'quota', 'error')")
+    return f"IF({error_text} IS NULL, {answered}, {failed})"
+
+
+def failed_call(outcome: str) -> str:
+    """The verdict on a call that brought no reply."""
+    return struct(outcome=outcome, bad_fields="NULL", result="NULL")

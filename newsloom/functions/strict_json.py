@@ -1,36 +1,35 @@
 """JSON for validation: whole documents only, and fields that keep their JSON type.
 
-``from_json`` reads the number 5 as the string "5" and cannot tell null from absent, so fields are
-taken as variants instead.
+``from_json`` reads the number 5 as the string "5" and cannot tell null from absent, so documents
+are parsed as variants. That parser stops after the first value and ignores what follows. So a text
+is *sealed*: parsed inside an array, followed by its own hash, which it cannot forge. The hash is
+found in second place only if the text is exactly one complete value.
 """
 
-from collections.abc import Iterable
+from newsloom.functions.expressions import struct
 
-from newsloom.functions.expressions import let
 
+def parse_sealed(text: str) -> str:
+    """A text as a document for the functions below."""
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
-def json_object(text: str, fields: Iterable[str]) -> str:
-    """A struct of variants, or null unless ``text`` is exactly one standard JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    inside an array, followed by its own hash, which it cannot forge: the hash is found in second
-    place only if the text is one complete value.
-    """
-    element = ", ".join(f"`{field}`: VARIANT" for field in (*fields, "_hash"))
-    sealed = f"""concat('[', {text}, ',{{"_hash":', xxhash64({text}), '}}]')"""
-    parsed = f"try_variant_get(try_parse_json({sealed}), '$', 'ARRAY<STRUCT<{element}>>')"
-    complete = f"try_cast(get(sealed, 1)._hash AS BIGINT) = xxhash64({text})"
-    return let("sealed", parsed, f"IF({complete}, get(sealed, 0), NULL)")
+def is_one_object(document: str, text: str) -> str:
+    """Whether the text that a document was parsed from is exactly one standard JSON object."""
+    return (
+        f"(try_variant_get({document}, '$[1]', 'BIGINT') <=> xxhash64({text}) "
+        f"AND try_variant_get({document}, '$[0]', 'STRUCT<>') IS NOT NULL)"
+    )
 
 
-def is_string(variant: str) -> str:
-    """Whether a field is present and a JSON string."""
-    return f"(schema_of_variant({variant}) <=> 'STRING')"
+def field(document: str, name: str, sql_type: str = "STRING") -> str:
+    """A top-level field, converted; null if it is absent, JSON null or not convertible."""
+    return f"try_variant_get({document}, '$[0].{name}', '{sql_type}')"
 
 
-def as_text(variant: str) -> str:
-    """A field as text; null if it is absent or JSON null."""
-    return f"try_cast({variant} AS STRING)"
+def field_type(document: str, name: str) -> str:
+    """A field's own type, such as ``STRING``; ``VOID`` for JSON null, ``ABSENT`` if missing."""
+    return f"coalesce(schema_of_variant({field(document, name, 'VARIANT')}), 'ABSENT')"
 
 
 def strict_utf8(binary: str) -> str:
@@ -45,5 +44,4 @@ def lenient_utf8(binary: str) -> str:
 
 def json_text(**fields: str) -> str:
     """A compact JSON object with these keys in this order, nulls written out."""
-    pairs = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))"
+    return f"to_json({struct(**fields)}, map('ignoreNullFields', 'false'))"

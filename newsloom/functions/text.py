@@ -28,7 +28,8 @@ def strip_white_space(text: str) -> str:
 
 def strip_markup(html: str) -> str:
     """Replace each tag by one space and trim. Null becomes empty; inner spaces stay as they are."""
-    return trim_spaces(f"regexp_replace(coalesce({html}, ''), '<[^>]*>', ' ')")
+    without_tags = f"regexp_replace({html}, '<[^>]*+>', ' ')"
+    return trim_spaces(f"IF(contains({html}, '>'), {without_tags}, coalesce({html}, ''))")
 
 
 def word_count(text: str) -> str:

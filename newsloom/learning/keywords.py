@@ -28,29 +28,32 @@ KNOWN_WORDS = 500_000
 GENERIC_KEYWORDS = "array('news', 'article', 'report')"
 SHORT_TEXT_WORDS = 20
 
+# One of 20 values, from a word's occurrences in an article.
+_ROLE = (
+    "CAST(least(count(*), 5) AS INT) * 4 + max(in_title) * 2 + min(CAST(written != word AS INT))"
+)
+
 _ROLES = schemas.record(role=schemas.INT, rate=schemas.DOUBLE)
 _WORDS = schemas.record(word=schemas.STRING, lift=schemas.DOUBLE)
 
 
-def _candidates(articles: DataFrame, *keep: str) -> DataFrame:
-    """Each distinct ``word`` of each article, with one of at most 20 values for its ``role``."""
-    occurrences = articles.selectExpr(
+def _occurrences(articles: DataFrame, *keep: str) -> DataFrame:
+    """Every ``word`` of every article. Whole texts are shuffled first, so that words never are."""
+    fields = articles.repartition("article_id").selectExpr(
         "article_id", *keep, "stack(2, title, 1, content_clean, 0) AS (text, in_title)"
-    ).selectExpr("* EXCEPT (text)", f"explode({words('text')}) AS written")
-    return occurrences.groupBy("article_id", *keep, *named(word="lower(written)")).agg(
-        *named(
-            role="CAST(least(count(*), 5) AS INT) * 4 + max(in_title) * 2 "
-            "+ min(CAST(written != lower(written) AS INT))"
-        )
     )
+    written = fields.selectExpr("* EXCEPT (text)", f"explode({words('text')}) AS written")
+    return written.selectExpr("*", "lower(written) AS word")
 
 
 def train(examples: Examples, path: str) -> None:
     """Learn from the keyword lists in ``actual`` and save the model at a new ``path``."""
     evidence = materialize(
-        _candidates(examples.training, "actual")
+        _occurrences(examples.training, "actual")
+        .groupBy("article_id", "word")
+        .agg(*named(role=_ROLE, is_keyword="bool_or(array_contains(actual, word))"))
         .groupBy("word", "role")
-        .agg(*named(seen="count(*)", tagged="count_if(array_contains(actual, word))"))
+        .agg(*named(seen="count(*)", tagged="count_if(is_keyword)"))
     )
     roles = evidence.groupBy("role").agg(*named(rate="(sum(tagged) + 0.1D) / (sum(seen) + 1)"))
     roles.write.parquet(f"{path}/roles")
@@ -71,7 +74,9 @@ def tag(articles: DataFrame, path: str) -> DataFrame:
     roles = reader.schema(_ROLES).parquet(f"{path}/roles")
     known = reader.schema(_WORDS).parquet(f"{path}/words")
     scored = (
-        _candidates(articles)
+        _occurrences(articles)
+        .groupBy("article_id", "word")
+        .agg(*named(role=_ROLE))
         .join(F.broadcast(roles), "role", "left")
         .join(F.broadcast(known), "word", "left")
         .selectExpr("article_id", "word", "coalesce(rate, 0.1D) * coalesce(lift, 1D) AS chance")

@@ -4,17 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from newsloom.functions.expressions import named, once, time_literal
-from newsloom.functions.strict_json import (
-    as_text,
-    json_object,
-    json_text,
-    lenient_utf8,
-    strict_utf8,
-)
+from newsloom.functions.expressions import named, time_literal
+from newsloom.functions.strict_json import field, json_text, lenient_utf8
 from newsloom.functions.times import iso_text, parse_iso_time, utc_date
-
-ENVELOPE_FIELDS = ("error", "source_topic", "source_offset", "dead_lettered_at", "original_value")
+from newsloom.operators.messages import with_document
 
 
 def to_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
@@ -34,12 +27,16 @@ def to_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
 
 def open_envelopes(dead_topic: DataFrame) -> DataFrame:
     """Each letter with its envelope's typed fields; whatever is absent or unreadable is null."""
-    envelope = json_object(strict_utf8("record_value"), ENVELOPE_FIELDS)
-    opened = dead_topic.selectExpr("dead_offset", "record_key", f"{once(envelope)} AS envelope")
-    fields = {name: as_text(f"envelope.{name}") for name in ENVELOPE_FIELDS}
-    fields["source_offset"] = f"try_cast({fields['source_offset']} AS BIGINT)"
-    fields["dead_lettered_at"] = parse_iso_time(fields["dead_lettered_at"])
-    return opened.select("dead_offset", "record_key", *named(**fields))
+    envelope = "IF(_readable, _doc, NULL) AS envelope"
+    return with_document(dead_topic).selectExpr("*", envelope).selectExpr(
+        "dead_offset",
+        "record_key",
+        f"{field('envelope', 'error')} AS error",
+        f"{field('envelope', 'source_topic')} AS source_topic",
+        f"try_cast({field('envelope', 'source_offset')} AS BIGINT) AS source_offset",
+        f"{parse_iso_time(field('envelope', 'dead_lettered_at'))} AS dead_lettered_at",
+        f"{field('envelope', 'original_value')} AS original_value",
+    )
 
 
 def original_records(letters: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from newsloom.functions.identity import article_id, identity_basis, source_name
 from newsloom.functions.markup import decode_entities, sanitize_html
 from newsloom.functions.text import strip_white_space
 from newsloom.functions.times import normal_feed_time, parse_feed_time, utc_text
+from newsloom.operators.skew import across_cores
 from newsloom.settings import RetryPolicy
 
 
@@ -65,7 +66,7 @@ def parse_documents(responses: DataFrame, salvage: bool = False) -> DataFrame:
 def polled_documents(polls: DataFrame, responses: DataFrame, salvage: bool = False) -> DataFrame:
     """The parsed document of every fetched poll. Answers that did not win are never parsed."""
     winners = polls.select("response_id", "feed_url", "polled_at")
-    bodies = responses.select("response_id", "body").join(winners, "response_id")
+    bodies = across_cores(responses.select("response_id", "body")).join(winners, "response_id")
     return parse_documents(bodies, salvage)
 
 

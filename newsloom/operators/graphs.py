@@ -21,25 +21,36 @@ LINKS_PER_CHUNK = 1_000_000
 BROADCAST_SCORES = 500_000
 
 
+def as_nodes(rows: DataFrame) -> DataFrame:
+    """Add a unique number, ``node``, so that links are short. Store the result before using it."""
+    return rows.selectExpr("*", "monotonically_increasing_id() AS node")
+
+
 def chain_links(members: DataFrame, max_gap: int = 0) -> DataFrame:
     """Links ``(a, b)`` that connect the nodes of a key whose times are at most ``max_gap`` apart.
 
     ``members`` has ``key``, ``node`` and a whole-number ``time``. Linking each node only to its
     neighbour in time connects the same nodes as linking all pairs would. A key is first chained
-    inside salted cells no longer than the gap; only the ends of those chains meet per key.
+    inside salted cells no longer than the gap; only the ends of those chains meet per key, while
+    the other rows keep their salt. Keys travel as 128-bit hashes.
     """
     cells = with_salt(members, "node").selectExpr(
-        "*", f"time - pmod(time, {max_gap + 1}L) AS period"
+        "xxhash64(1, key) AS high", "xxhash64(2, key) AS low", "node", "time", "_salt"
     )
-    in_cell = over(["key", "period", "_salt"], ["time", "node"])
-    chained = cells.selectExpr(
-        "key", "node", "time", f"lag(node) {in_cell} AS before", f"lead(node) {in_cell} AS after"
+    period = f"time - pmod(time, {max_gap + 1}L)"
+    in_cell = over(["high", "low", "period", "_salt"], ["time", "node"])
+    chained = cells.selectExpr("*", f"{period} AS period").selectExpr(
+        "* EXCEPT (period, _salt)",
+        f"lag(node) {in_cell} AS before",
+        f"IF(lag(node) {in_cell} IS NULL OR lead(node) {in_cell} IS NULL, NULL, _salt) AS lane",
     )
-    in_key = over(["key"], ["time", "node"])
-    across = chained.where("before IS NULL OR after IS NULL").selectExpr(
-        "node AS a", f"IF(time - lag(time) {in_key} <= {max_gap}L, lag(node) {in_key}, NULL) AS b"
+    in_lane = over(["high", "low", "lane"], ["time", "node"])
+    across = f"IF(time - lag(time) {in_lane} <= {max_gap}L, lag(node) {in_lane}, NULL)"
+    return (
+        chained.selectExpr("node AS a", "before", f"{across} AS across")
+        .selectExpr("a", "explode(array(before, nullif(across, before))) AS b")
+        .where("a != b")
     )
-    return chained.selectExpr("node AS a", "before AS b").union(across).where("a != b")
 
 
 def _chunks(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -58,7 +69,7 @@ def _contract(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFra
     """Map each node of a chunk of links to the node of least hash that it reaches in the chunk."""
     for links in _chunks(batches, LINKS_PER_CHUNK):
         codes, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
         nodes = nodes[by_hash]
         a, b = np.argsort(by_hash)[codes].reshape(2, -1)
         root = np.arange(len(nodes))
@@ -70,7 +81,7 @@ def _contract(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFra
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every text node of ``links``; a component is one of its nodes.
+    """``(node, component)`` for every node of ``links``; a component is one of its nodes.
 
     Each task contracts the links it holds. Where tasks give a node different roots, those roots
     are linked and form the next, smaller graph. Roots are picked by a fresh hash at each level,
@@ -78,9 +89,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        roots = links.distinct().mapInPandas(
-            partial(_contract, seed=seed), "node STRING, root STRING"
-        )
+        roots = links.distinct().mapInPandas(partial(_contract, seed=seed), "node LONG, root LONG")
         chosen = f"min_by(root, struct(xxhash64(root, {seed}), root)) OVER (PARTITION BY node)"
         level, measured = materialize_measuring(
             roots.selectExpr("*", f"{chosen} AS component"), disputed="count_if(root != component)"
@@ -98,11 +107,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """``rows``, stored, with the ``component`` of each; an unlinked node is its own."""
-    labels = connected_components(links).withColumnRenamed("node", node)
-    labelled = rows.join(labels, node, "left")
-    return materialize(labelled.withColumn("component", F.expr(f"coalesce(component, {node})")))
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes``, stored, with the ``component`` of each; an unlinked node is its own."""
+    labelled = nodes.join(connected_components(links), "node", "left")
+    return materialize(labelled.withColumn("component", F.expr("coalesce(component, node)")))
 
 
 def page_rank(

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, once
 from newsloom.functions.text import reading_minutes, strip_markup, trim_spaces, word_count
 from newsloom.functions.times import parse_iso_time, utc_hour
 
 # The order in which an article's deliveries arrived.
 DELIVERY_ORDER = "struct(ingested_at, kafka_offset)"
 
-_PAYLOAD = "title STRING, url STRING, source STRING, published STRING, content STRING, " \
-    "fetched_at STRING"
+_HEADER_FIELDS = ("title", "url", "source", "published", "fetched_at")
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def read_payload(payload: str) -> str:
+def read_payload(payload: str, fields: Sequence[str] = (*_HEADER_FIELDS, "content")) -> str:
     """A bronze payload as a struct of text fields; what is absent or unreadable is null."""
-    return f"from_json({payload}, '{_PAYLOAD}', {_STANDARD_JSON})"
+    schema = ", ".join(f"{name} STRING" for name in fields)
+    return f"from_json({payload}, '{schema}', {_STANDARD_JSON})"
 
 
 def clean_fields(message: str) -> dict[str, str]:
@@ -43,6 +43,15 @@ def clean_deliveries(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def clean_headers(bronze: DataFrame) -> DataFrame:
+    """:func:`clean_deliveries` without the content, which the parser then only has to skip."""
+    fields = clean_fields("_message")
+    parsed = bronze.selectExpr("*", f"{once(read_payload('payload', _HEADER_FIELDS))} AS _message")
+    return parsed.selectExpr(
+        "* EXCEPT (payload, _message)", *(f"{fields[name]} AS {name}" for name in _HEADER_FIELDS)
+    )
+
+
 def first_deliveries(bronze: DataFrame) -> DataFrame:
     """Each article's earliest bronze row, with the number of its ``deliveries``.
 

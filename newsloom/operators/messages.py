@@ -6,19 +6,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from newsloom import schemas
-from newsloom.functions.expressions import faults, named, once, time_literal
-from newsloom.functions.strict_json import as_text, is_string, json_object, json_text, strict_utf8
+from newsloom.functions.expressions import faults, named, once, struct, time_literal
+from newsloom.functions.strict_json import (
+    field,
+    field_type,
+    is_one_object,
+    json_text,
+    parse_sealed,
+    strict_utf8,
+)
 from newsloom.functions.times import iso_text, parse_iso_time
 
 REQUIRED_FIELDS = ("article_id", "title", "url", "source")
 TIME_FIELDS = ("published", "fetched_at")
 
 
+def _message_fields() -> dict[str, str]:
+    return {name: iso_text(name) if name in TIME_FIELDS else name for name in schemas.MESSAGE.names}
+
+
 def message_json() -> str:
     """The message columns of a row as JSON that reads back without loss."""
-    return json_text(
-        **{name: iso_text(name) if name in TIME_FIELDS else name for name in schemas.MESSAGE.names}
-    )
+    return json_text(**_message_fields())
 
 
 def to_records(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,16 +44,11 @@ def request_bodies(
 
     ``published`` counts the records and ``keys_digest`` lets the receiver check their order.
     """
-    record = (
-        f"""concat('{{"key":', substr(to_json(array(article_id)), 2, """
-        f"""length(to_json(array(article_id))) - 2), ',"value":', {message_json()}, '}}')"""
-    )
-    gathered = messages.groupBy(*keys).agg(
-        *named(
-            records=f"sort_array(collect_list(struct({', '.join(order)}, article_id, "
-            f"{record} AS json)))"
-        )
+    record = json_text(key="article_id", value=struct(**_message_fields()))
+    placed = messages.selectExpr(
+        *keys, f"struct({', '.join(order)}, article_id, {record} AS json) AS record"
     )
+    gathered = placed.groupBy(*keys).agg(*named(records="sort_array(collect_list(record))"))
     return requests.join(gathered, list(keys), "left").selectExpr(
         *keys,
         "coalesce(array_size(records), 0L) AS published",
@@ -53,30 +57,42 @@ def request_bodies(
     )
 
 
-def validate(records: DataFrame, text: str = strict_utf8("record_value")) -> DataFrame:
-    """Add the verdict on each record's JSON ``text``, and its typed message fields.
+def with_document(records: DataFrame) -> DataFrame:
+    """Add ``_doc``, each ``record_value`` parsed once, and whether it is ``_readable``."""
+    texts = records.selectExpr("*", f"{strict_utf8('record_value')} AS _text")
+    parsed = texts.selectExpr("*", f"{once(parse_sealed('_text'))} AS _doc")
+    return parsed.selectExpr("* EXCEPT (_text)", f"{is_one_object('_doc', '_text')} AS _readable")
 
-    ``bad_fields`` names the offending fields, or is ``json`` if the text is not exactly one JSON
-    object; ``valid`` is true if it is empty. The message fields only mean something then. Absent
-    content becomes empty, and absent times stay null.
-    """
-    parsed = records.selectExpr("*", f"{once(json_object(text, schemas.MESSAGE.names))} AS _doc")
-    values = {name: as_text(f"_doc.{name}") for name in schemas.MESSAGE.names}
-    values["content"] = f"coalesce({values['content']}, '')"
-    values |= {name: parse_iso_time(values[name]) for name in TIME_FIELDS}
-    typed = parsed.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
 
+def validate(records: DataFrame) -> DataFrame:
+    """Add the verdict on each ``record_value``, and its typed message fields.
+
+    ``bad_fields`` names the offending fields, or is ``json`` if the value is not exactly one JSON
+    object in UTF-8; ``valid`` is true if it is empty. The message fields only mean something then.
+    Absent content becomes empty, and absent times stay null.
+    """
+    types = {name: field_type("_doc", name) for name in schemas.MESSAGE.names}
+    texts = with_document(records).selectExpr(
+        "*", *(f"{field('_doc', name)} AS {name}" for name in TIME_FIELDS)
+    )
+    times = ", ".join(f"{parse_iso_time(name)} AS {name}" for name in TIME_FIELDS)
+    timed = texts.selectExpr(
+        f"* EXCEPT ({', '.join(TIME_FIELDS)})", f"{once(f'struct({times})')} AS _times"
+    )
     bad_fields = faults(
-        **{name: is_string(f"_doc.{name}") for name in REQUIRED_FIELDS},
-        content=f"_doc.content IS NULL OR {is_string('_doc.content')}",
-        published="_doc.published IS NULL OR is_variant_null(_doc.published) "
-        "OR published IS NOT NULL",
-        fetched_at="_doc.fetched_at IS NULL OR fetched_at IS NOT NULL",
+        **{name: f"{types[name]} = 'STRING'" for name in REQUIRED_FIELDS},
+        content=f"{types['content']} IN ('STRING', 'ABSENT')",
+        published=f"_times.published IS NOT NULL OR {types['published']} IN ('VOID', 'ABSENT')",
+        fetched_at=f"_times.fetched_at IS NOT NULL OR {types['fetched_at']} = 'ABSENT'",
     )
-    judged = typed.selectExpr(
-        "* EXCEPT (_doc)", f"IF(_doc IS NULL, 'json', {bad_fields}) AS bad_fields"
+    return timed.selectExpr(
+        "* EXCEPT (_doc, _readable, _times)",
+        *(f"{field('_doc', name)} AS {name}" for name in REQUIRED_FIELDS),
+        f"coalesce({field('_doc', 'content')}, '') AS content",
+        "_times.*",
+        f"IF(_readable, {bad_fields}, 'json') AS bad_fields",
+        "bad_fields = '' AS valid",
     )
-    return judged.selectExpr("*", "bad_fields = '' AS valid")
 
 
 def to_bronze(checked: DataFrame, ingested_at: datetime) -> DataFrame:

@@ -26,14 +26,21 @@ def _lowered(articles: DataFrame, keep: Sequence[str]) -> DataFrame:
     return articles.selectExpr(*keep, "lower(title) AS _title", "lower(content_clean) AS _content")
 
 
-def _occurs(term: str, has_wildcards: bool) -> str:
-    if has_wildcards:
-        return f"{matches_wildcards('_title', term)} OR {matches_wildcards('_content', term)}"
-    return f"contains(_title, {term}) OR contains(_content, {term})"
+def _occurs(term: str, pieces: Sequence[str], has_wildcards: str) -> str:
+    """Plain searches for the term's literal pieces spare most texts the pattern match."""
+
+    def found_in(text: str) -> str:
+        tests = [f"contains({text}, {piece})" for piece in pieces]
+        return " AND ".join([*tests, f"(NOT {has_wildcards} OR {matches_wildcards(text, term)})"])
+
+    return f"{found_in('_title')} OR {found_in('_content')}"
 
 
 def _literal_occurs(term: str) -> str:
-    return _occurs(f"lower({text_literal(term)})", bool(re.search(_WILDCARD, term)))
+    lowered = f"lower({text_literal(term)})"
+    count = len(re.split(_WILDCARD, term))
+    pieces = [f"split({lowered}, '{_WILDCARD}')[{index}]" for index in range(count)]
+    return _occurs(lowered, pieces, str(count > 1))
 
 
 def matching(articles: DataFrame, term: str | None, keep: Sequence[str]) -> DataFrame:
@@ -52,9 +59,8 @@ def matching_each(
     few = [row.term for row in terms.limit(scanned + 1).collect()]
     if len(few) > scanned:
         return _join_on_anchors(texts, terms).select("term", *keep)
-    hits = [f"IF({_literal_occurs(term)}, {text_literal(term)}, NULL)" for term in few]
-    found = f"array_compact(CAST(array({', '.join(hits)}) AS ARRAY<STRING>))"
-    return texts.selectExpr(f"explode({found}) AS term", *keep)
+    hits = [f"IF({_literal_occurs(term)}, {text_literal(term)}, '')" for term in few]
+    return texts.selectExpr(f"explode(array_remove(array({', '.join(hits)}), '')) AS term", *keep)
 
 
 def _join_on_anchors(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -76,6 +82,5 @@ def _join_on_anchors(texts: DataFrame, terms: DataFrame) -> DataFrame:
         f"explode(array_distinct(concat({grams}))) AS anchor",
     )
     candidates = postings.join(anchored, ["anchor", "salt"]).select("article_id", "term")
-    return candidates.join(texts, "article_id").where(
-        f"IF(term RLIKE '{_WILDCARD}', {_occurs('term', True)}, {_occurs('term', False)})"
-    )
+    matches = _occurs("term", [f"split(term, '{_WILDCARD}')[0]"], f"term RLIKE '{_WILDCARD}'")
+    return candidates.join(texts, "article_id").where(matches)

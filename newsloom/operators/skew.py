@@ -1,4 +1,4 @@
-"""Spreading the rows of a hot key over many tasks."""
+"""Spreading work evenly over tasks."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from newsloom.session import shuffle_partitions
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits, ahead of costly work on each row.
+
+    Feed text compresses so well that a few megabytes hold seconds of parsing. An input that keeps
+    most of the cores busy anyway is left alone, so a large one is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add ``_salt``, one of as many values as there are shuffle partitions.
 

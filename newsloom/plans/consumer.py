@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from newsloom.clock import Clock, utc_now
 from newsloom.operators.dead_letters import open_envelopes, original_records, to_dead_letters
 from newsloom.operators.messages import to_bronze, validate
+from newsloom.operators.skew import across_cores
 from newsloom.session import materialize, materialize_measuring
 from newsloom.sources.store import Store
 from newsloom.sources.topics import Topic
@@ -30,7 +31,7 @@ class Landed(NamedTuple):
 def land(records: DataFrame, store: Store, now: datetime, label: str = "") -> Landed:
     """Validate a batch once and write both parts. Landing a label again adds nothing."""
     # The original bytes are only needed for dead letters, and would double what is stored.
-    checked = validate(records).selectExpr(
+    checked = validate(across_cores(records)).selectExpr(
         "* EXCEPT (record_value)", "IF(valid, NULL, record_value) AS record_value"
     )
     checked, counts = materialize_measuring(

@@ -56,10 +56,9 @@ def harvest(
     """
     listings = feeds.listings(feed_lists).drop("source")
     responses = transport.poll(listings, policy)
+    settled = feeds.settle_polls(responses, policy).drop("body_bytes")
     polls, polled = materialize_measuring(
-        feeds.settle_polls(responses, policy).join(
-            listings.select("feed_url").distinct(), "feed_url", "left_semi"
-        ),
+        settled.join(listings.select("feed_url").distinct(), "feed_url", "left_semi"),
         skipped="count_if(outcome = 'skipped')",
     )
     # A document without entries keeps one row, so that its problem is stored with the messages.

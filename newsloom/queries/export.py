@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.failover import Failover
 from newsloom.operators.medallion import to_gold, to_silver
+from newsloom.operators.skew import across_cores
 from newsloom.plans import producer
 from newsloom.session import scratch_folder
 from newsloom.settings import Allowance
@@ -34,6 +35,10 @@ class Export:
         """One of the exported tables."""
         return read_table(self.spark, self.data_dir, name)
 
+    def to_parse(self, name: str) -> DataFrame:
+        """A table of which every row is about to be parsed, spread over the cores."""
+        return across_cores(self.table(name))
+
     def bronze(self) -> DataFrame:
         """Every landed delivery."""
         return self.table("bronze_news")

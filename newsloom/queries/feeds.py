@@ -49,7 +49,7 @@ def feed_fetch_live(
 
 
 def _documents(spark: SparkSession, data_dir: str, salvage: bool) -> DataFrame:
-    answered = read_table(spark, data_dir, "feed_responses").where("http_status < 400")
+    answered = Export(spark, data_dir).to_parse("feed_responses").where("http_status < 400")
     return feeds.parse_documents(answered.select("response_id", "body"), salvage)
 
 
@@ -72,19 +72,19 @@ def feed_recover_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's publish time in UTC, and which of its dates that came from."""
-    timed = feeds.with_publish_time(read_table(spark, data_dir, "parsed_entries"))
+    timed = feeds.with_publish_time(Export(spark, data_dir).to_parse("parsed_entries"))
     return timed.select("entry_id", "published_at", "taken_from")
 
 
 def article_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's stable article id, and what it was minted from."""
-    identified = feeds.with_identity(read_table(spark, data_dir, "parsed_entries"))
+    identified = feeds.with_identity(Export(spark, data_dir).to_parse("parsed_entries"))
     return identified.select("entry_id", "article_id", "basis")
 
 
 def entry_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all feeds as messages, repeats kept."""
-    return feeds.to_messages(read_table(spark, data_dir, "parsed_entries"), ["entry_id"])
+    return feeds.to_messages(Export(spark, data_dir).to_parse("parsed_entries"), ["entry_id"])
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def feed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 newest messages, before any deduplication."""
-    return feed_reports.preview(read_table(spark, data_dir, "parsed_entries"))
+    return feed_reports.preview(Export(spark, data_dir).to_parse("parsed_entries"))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +133,4 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each poll is new against the same feed's poll before it."""
-    return feed_reports.churn(read_table(spark, data_dir, "parsed_entries"))
+    return feed_reports.churn(Export(spark, data_dir).to_parse("parsed_entries"))

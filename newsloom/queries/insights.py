@@ -73,6 +73,6 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     table = export.store().table("seen_filter", bloom.FILTER)
     seen = table.replace(bloom.build_filter(export.bronze(), "article_id"))
-    messages = validate(export.table("raw_topic")).where("valid")
+    messages = validate(export.to_parse("raw_topic")).where("valid")
     waiting = messages.groupBy("article_id").agg(*named(messages="count(*)"))
     return bloom.with_membership(waiting, "article_id", seen, "maybe_seen")

@@ -17,7 +17,7 @@ from newsloom.sources.dataset import AS_OF, read_table
 
 def message_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each topic record is a valid message, and the fields at fault."""
-    checked = validate(read_table(spark, data_dir, "raw_topic"))
+    checked = validate(Export(spark, data_dir).to_parse("raw_topic"))
     return checked.select("kafka_offset", "valid", "bad_fields")
 
 
@@ -41,7 +41,7 @@ def topic_to_bronze(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 def dead_letters(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Quarantine the topic's invalid records, and return the stored letters, opened."""
     export = Export(spark, data_dir)
-    letters = to_dead_letters(validate(export.table("raw_topic")), now)
+    letters = to_dead_letters(validate(export.to_parse("raw_topic")), now)
     return open_envelopes(export.store().dead_letters.append(letters)).selectExpr(
         "source_offset",
         "source_topic",

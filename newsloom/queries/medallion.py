@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.analytics import deliveries
 from newsloom.functions.expressions import named, time_literal
-from newsloom.operators.medallion import clean_deliveries, to_gold, to_silver
+from newsloom.operators.medallion import clean_deliveries, clean_headers, to_gold, to_silver
 from newsloom.operators.quality import check_layers
 from newsloom.plans import refresh
 from newsloom.queries.export import Export
@@ -28,7 +28,7 @@ LOADS = (
 
 def silver_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery typed and cleaned, before deduplication."""
-    return clean_deliveries(Export(spark, data_dir).bronze())
+    return clean_deliveries(Export(spark, data_dir).to_parse("bronze_news"))
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Export(spark, data_dir).bronze()
     silver = to_silver(bronze)
     return check_layers(
-        {"deliveries": clean_deliveries(bronze), "silver": silver, "gold": to_gold(silver)}
+        {"deliveries": clean_headers(bronze), "silver": silver, "gold": to_gold(silver)}
     )
 
 
@@ -97,12 +97,12 @@ def new_articles_per_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each article and when it was current."""
-    return deliveries.revisions(Export(spark, data_dir).bronze())
+    return deliveries.revisions(Export(spark, data_dir).to_parse("bronze_news"))
 
 
 def identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article ids shared by different links or sources, which may have merged separate articles."""
-    return deliveries.identity_collisions(Export(spark, data_dir).bronze())
+    return deliveries.identity_collisions(Export(spark, data_dir).to_parse("bronze_news"))
 
 
 def stale_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:

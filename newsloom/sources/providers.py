@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literal
-from newsloom.functions.replies import INSTRUCTION, article_block, judge_reply, prompt
+from newsloom.functions.replies import INSTRUCTION, article_block, failed_call, judge_reply, prompt
 from newsloom.session import materialize, shuffle_partitions
 from newsloom.sources import http
 
@@ -21,9 +21,6 @@ MODELS_SETTING = "spark.newsloom.models"
 
 _CALL = schemas.record(reply=schemas.STRING, error_text=schemas.STRING)
 
-# The verdict on a call that the recording lacks.
-_UNANSWERED = "named_struct('outcome', 'error', 'bad_fields', NULL, 'result', NULL)"
-
 
 @dataclass(frozen=True)
 class RecordedProvider:
@@ -50,8 +47,9 @@ class RecordedProvider:
         return joined.selectExpr("* EXCEPT (_tape)", f"{verdicts} AS {context}")
 
     def answer(self, articles: DataFrame, context: str, call_no: str, name: str) -> DataFrame:
-        """Look the verdicts up."""
-        verdict = f"coalesce(try_element_at({context}, {call_no}), {_UNANSWERED})"
+        """Look the verdicts up. A call that the recording lacks is an error."""
+        unanswered = failed_call("'error'")
+        verdict = f"coalesce(try_element_at({context}, {call_no}), {unanswered})"
         return articles.selectExpr("*", f"IF({call_no} IS NULL, NULL, {verdict}) AS {name}")
 
 

@@ -10,7 +10,7 @@ from newsloom.functions.expressions import named, time_literal
 from newsloom.functions.text import fingerprint
 from newsloom.functions.times import floor_time
 from newsloom.operators.feeds import to_messages
-from newsloom.operators.medallion import clean_deliveries, first_deliveries
+from newsloom.operators.medallion import clean_deliveries, clean_headers, first_deliveries
 from newsloom.operators.messages import to_bronze, to_records, validate
 from newsloom.operators.ordering import Sequences, over
 from newsloom.session import materialize
@@ -113,7 +113,7 @@ class ArticlePresence:
         """Follow a stream of bronze rows, in any order."""
         seen = "coalesce(fetched_at, ingested_at)"
         periods = (
-            clean_deliveries(bronze)
+            clean_headers(bronze)
             .groupBy("article_id", *named(period=floor_time(seen, self._gap_s)))
             .agg(*named(first_seen=f"min({seen})", last_seen=f"max({seen})", deliveries="count(*)"))
         )

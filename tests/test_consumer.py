@@ -17,7 +17,6 @@ VERDICTS = [
     (message(), ""),
     (f" \n{message(title='', published=None, content='', extra={'title': 5})}\t", ""),
     (message(published="2026-07-14 10:00:00.1234567890+02:00"), ""),
-    (message(_hash=1), ""),
     (message(title=...), "title"),
     (message(title=..., Title="t"), "title"),
     (message(title=5, url=None, article_id=True, source={}), "article_id,source,title,url"),
@@ -29,7 +28,7 @@ VERDICTS = [
     (message() + " ok", "json"),
     (message() * 2, "json"),
     (f"{message()},{message()}", "json"),
-    (message() + ',{"_hash":0}]', "json"),
+    (message() + ",0]", "json"),
     (message() + "]", "json"),
     (f"[{message()}]", "json"),
     (message().replace('"', "'"), "json"),

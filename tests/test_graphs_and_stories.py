@@ -12,7 +12,7 @@ from newsloom.queries import insights
 from newsloom.sources.tables import local_rows
 from tests.support import assert_same_rows, at, delivery, enrichment, exported, rows, tuples
 
-LINKS = schemas.record(a=schemas.STRING, b=schemas.STRING)
+LINKS = schemas.record(a=schemas.LONG, b=schemas.LONG)
 
 
 def groups_of(pairs):
@@ -42,13 +42,13 @@ GRAPHS = {
 
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_of_links_spread_over_many_tasks(spark, many_tasks, shape):
-    links = [(f"n{a}", f"n{b}") for a, b in GRAPHS[shape]]
+    links = GRAPHS[shape]
     frame = local_rows(spark, [{"a": a, "b": b} for a, b in links], LINKS)
     assert groups_of(tuples(graphs.connected_components(frame))) == connected(links)
 
 
 def test_a_hot_key_gets_about_one_link_per_member(spark):
-    members = spark.range(5000).selectExpr("'hot' AS key", "string(id) AS node", "0L AS time")
+    members = spark.range(5000).selectExpr("'hot' AS key", "id AS node", "0L AS time")
     links = tuples(graphs.chain_links(members))
     assert len(links) < 5100
     assert len({node for link in links for node in link}) == 5000
