@@ -15,7 +15,8 @@ def source_scorecard(articles: DataFrame, enrichments: DataFrame) -> DataFrame:
     ``articles`` is silver with each article's number of ``deliveries``.
     """
     return (
-        with_scores(articles.selectExpr("*", f"{word_count('content_clean')} AS words"), enrichments)
+        articles.selectExpr("*", f"{word_count('content_clean')} AS words")
+        .transform(with_scores, enrichments)
         .groupBy("source")
         .agg(
             *named(
@@ -72,11 +73,12 @@ def rollup(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
 
 def daily_digest(silver: DataFrame, enrichments: DataFrame, size: int = 5) -> DataFrame:
     """Each day's most important alerts per category, and how many ``alerts`` there were."""
-    group = ["digest_day", "category"]
+    group, day = ["digest_day", "category"], utc_date("processed_at")
     important = enrichments.where(is_alert()).selectExpr(
-        f"{utc_date('processed_at')} AS digest_day", "category", "article_id", "importance", "summary"
+        "article_id", "category", "importance", "summary", f"{day} AS digest_day"
     )
-    alerts = important.join(silver.select("article_id", "title", "source", "published"), "article_id")
+    articles = silver.select("article_id", "title", "source", "published")
+    alerts = important.join(articles, "article_id")
     best = top_k_per_group(alerts, group, ["importance DESC", "published DESC", "article_id"], size)
     sizes = alerts.groupBy(*group).agg(*named(alerts="count(*)"))
     return best.join(sizes, group).select(

@@ -6,7 +6,6 @@ from newsloom.functions import display
 from newsloom.functions.expressions import named
 from newsloom.operators import feeds
 from newsloom.operators.ordering import Sequences, top_k
-from newsloom.session import materialize
 from newsloom.settings import RetryPolicy
 
 PREVIEW_SIZE = 15
@@ -15,11 +14,12 @@ PREVIEW_SIZE = 15
 def preview(entries: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """The newest messages before any deduplication. Only their own titles are decoded."""
     newest = top_k(
-        feeds.with_identity(entries).selectExpr("*", "coalesce(published_at, fetched_at) AS shown_at"),
-        ["shown_at DESC", "article_id", "entry_id"],
+        feeds.with_identity(entries),
+        ["coalesce(published_at, fetched_at) DESC", "article_id", "entry_id"],
         size,
     )
-    return feeds.to_messages(newest.select("pos", *entries.columns), ["pos", "entry_id"]).selectExpr(
+    messages = feeds.to_messages(newest.select("pos", *entries.columns), ["pos", "entry_id"])
+    return messages.selectExpr(
         "pos",
         "entry_id",
         f"{display.minute_text('published')} AS published_text",
@@ -58,26 +58,30 @@ def health(
 
 
 def churn(entries: DataFrame) -> DataFrame:
-    """Each poll against the same feed's poll before it: articles ``added`` and ``dropped``."""
+    """Each poll against the same feed's poll before it: articles ``added`` and ``dropped``.
+
+    An article was kept if the feed last showed it at the previous poll. Both "last times" come
+    from sliced sequences, and are joined only after counting, so no poll can be too large.
+    """
     poll = ["feed_url", "fetched_at"]
-    sightings = materialize(
-        feeds.with_identity(entries).groupBy(*poll, "article_id").agg(*named(entries="count(*)"))
+    counted = feeds.with_identity(entries).groupBy(*poll, "article_id").agg(*named(n="count(*)"))
+    sightings = Sequences.of(counted, ["feed_url", "article_id"], ["fetched_at"])
+    kept = (
+        sightings.with_previous("fetched_at", "previous_at")
+        .rows.groupBy(*poll, "previous_at")
+        .agg(*named(kept="count(*)"))
     )
-    sizes = sightings.groupBy(*poll).agg(*named(entries="sum(entries)", articles="count(*)"))
+    sizes = sightings.rows.groupBy(*poll).agg(*named(entries="sum(n)", articles="count(*)"))
     polls = (
         Sequences.of(sizes, ["feed_url"], ["fetched_at"])
         .with_previous("struct(fetched_at, articles)", "previous")
         .rows.selectExpr("*", "previous.fetched_at AS previous_at")
     )
-    earlier = sightings.selectExpr("feed_url", "fetched_at AS previous_at", "article_id", "1 AS kept")
-    compared = (
-        sightings.drop("entries")
-        .join(polls, poll)
-        .join(earlier, ["feed_url", "previous_at", "article_id"], "left")
-    )
-    return compared.groupBy(*poll, "previous_at", "entries", "articles").agg(
-        *named(
-            added="count(*) - count(kept)",
-            dropped="coalesce(max(previous.articles), 0) - count(kept)",
-        )
+    return polls.join(kept, [*poll, "previous_at"], "left").selectExpr(
+        *poll,
+        "previous_at",
+        "entries",
+        "articles",
+        "articles - coalesce(kept, 0) AS added",
+        "coalesce(previous.articles, 0) - coalesce(kept, 0) AS dropped",
     )

@@ -1,14 +1,16 @@
 """The data behind the reader-facing pages: alerts, latest, search and statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsloom.functions import display
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, struct, text_literals
 from newsloom.operators import search
 from newsloom.operators.backlog import NEWEST_FIRST
 from newsloom.operators.enrichments import is_alert, with_keywords_joined, with_scores
 from newsloom.operators.ordering import top_k, top_k_per_group
+from newsloom.session import materialize_measuring
 from newsloom.settings import ALERT_THRESHOLD
 
 ALERTS_SHOWN = 50
@@ -18,9 +20,10 @@ ARTICLES_SHOWN = 100
 HEADLINE = ("title", "url", "source", "published")
 
 
-def _only(rows: DataFrame, page: DataFrame) -> DataFrame:
-    """The rows about a page's articles. A page is bounded by its limit, so it is broadcast."""
-    return rows.join(F.broadcast(page.select("article_id")), "article_id", "left_semi")
+def _choose_page(rows: DataFrame, order: Sequence[str], limit: int) -> tuple[DataFrame, str]:
+    """A page, computed now, and a filter for its articles that reaches other tables' scans."""
+    page, chosen = materialize_measuring(top_k(rows, order, limit), ids="collect_list(article_id)")
+    return page, f"article_id IN ({text_literals(chosen['ids']) or 'NULL'})"
 
 
 def enriched_articles(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ def enriched_articles(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
 
 def catalogue(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Every article, with its importance and category once it is enriched."""
-    return with_scores(silver.select("article_id", "published", "title", "source", "url"), enrichments)
+    articles = silver.select("article_id", "published", "title", "source", "url")
+    return with_scores(articles, enrichments)
 
 
 def alerts(
@@ -46,10 +50,11 @@ def alerts(
     """
     important = enrichments.where(is_alert(threshold=threshold))
     known = important.join(silver.select("article_id"), "article_id", "left_semi")
-    page = top_k(known, ["processed_at DESC", "importance DESC", "article_id"], limit)
-    return enriched_articles(_only(silver, page), page).selectExpr(
-        *("pos", "article_id", "importance", "category", "sentiment", "summary", "reason"),
-        *("keywords", "processed_at", *HEADLINE),
+    order = ["processed_at DESC", "importance DESC", "article_id"]
+    page, on_page = _choose_page(known, order, limit)
+    scores = ("importance", "category", "sentiment", "summary", "reason", "keywords")
+    return enriched_articles(silver.where(on_page), page).selectExpr(
+        "pos", "article_id", *scores, "processed_at", *HEADLINE
     )
 
 
@@ -88,8 +93,9 @@ def search_page(
 ) -> DataFrame:
     """The newest articles that match a term, with their scores where known."""
     found = search.matching(silver, term, ["article_id", "published", "title", "source", "url"])
-    page = top_k(found, NEWEST_FIRST, limit)
-    return with_scores(page, enrichments).select(*page.columns, "importance", "category")
+    page, on_page = _choose_page(found, NEWEST_FIRST, limit)
+    scored = with_scores(page, enrichments.where(on_page))
+    return scored.selectExpr(*page.columns, "importance", "category")
 
 
 def saved_searches(
@@ -115,7 +121,7 @@ def statistics(
 
     def bars(rows: DataFrame, weight: int, *pairs: tuple[str, str]) -> DataFrame:
         structs = ", ".join(
-            f"struct('{chart}' AS chart, CAST({label} AS STRING) AS label)" for chart, label in pairs
+            struct(chart=f"'{chart}'", label=f"CAST({label} AS STRING)") for chart, label in pairs
         )
         return rows.selectExpr(f"inline(array({structs}))", f"{weight}L AS weight")
 
@@ -148,9 +154,13 @@ def chart(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(*named(articles="count(*)"))
 
 
-def totals(silver: DataFrame, enrichments: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+def totals(
+    silver: DataFrame, enrichments: DataFrame, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
     """One row: how many ``articles``, ``enriched`` ones and ``alerts`` there are."""
     flags = enrichments.selectExpr(f"{is_alert(threshold=threshold)} AS alert")
     return flags.union(silver.selectExpr("NULL")).selectExpr(
-        "count_if(alert IS NULL) AS articles", "count(alert) AS enriched", "count_if(alert) AS alerts"
+        "count_if(alert IS NULL) AS articles",
+        "count(alert) AS enriched",
+        "count_if(alert) AS alerts",
     )

@@ -18,7 +18,7 @@ def reliability(calls: DataFrame) -> DataFrame:
     return latencies.groupBy("model").agg(
         *named(
             calls="sum(occurrences)",
-            **{f"{name}_calls": f"sum(IF(outcome = '{name}', occurrences, 0))" for name in OUTCOMES},
+            **{f"{o}_calls": f"sum(IF(outcome = '{o}', occurrences, 0))" for o in OUTCOMES},
             avg_ms="sum(CAST(ms AS DOUBLE) * occurrences) / sum(IF(untimed, NULL, occurrences))",
             p95_ms=exact_percentile("ms", 95),
         )

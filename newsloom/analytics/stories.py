@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import named
 from newsloom.functions.text import normal_keywords
-from newsloom.operators.graphs import as_nodes, chain_links, page_rank, with_component
+from newsloom.operators.graphs import chain_links, page_rank, with_component
 from newsloom.operators.medallion import DELIVERY_ORDER, clean_headers
 from newsloom.operators.skew import salted_lookup
 from newsloom.session import materialize, materialize_measuring
@@ -20,30 +20,31 @@ EXPANDED_KEYWORDS = 16
 def alias_groups(bronze: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Groups of ids that are chained by a common link, or by a common source and title."""
     handles = clean_headers(bronze).selectExpr(
-        "article_id",
+        "article_id AS node",
         """explode(array(
             IF(url != '', array(url), NULL),
             IF(source != '' AND title != '', array(source, title), NULL))) AS key""",
+        "0L AS time",
     )
-    ids = bronze.select("article_id").distinct()
-    flags = enrichments.selectExpr("article_id", "1 AS enriched")
-    nodes = materialize(as_nodes(ids.join(flags, "article_id", "left")))
-    keyed = handles.where("key IS NOT NULL").distinct().join(nodes, "article_id")
-    members = with_component(nodes, chain_links(keyed.selectExpr("key", "node", "0L AS time")))
+    links = chain_links(handles.where("key IS NOT NULL").distinct())
+    ids = bronze.selectExpr("article_id AS node").distinct()
+    flags = enrichments.selectExpr("article_id AS node", "1 AS enriched")
+    members = with_component(ids.join(flags, "node", "left"), links)
     groups = members.groupBy("component").agg(
-        *named(group_id="min(article_id)", group_size="count(*)", group_enriched="count(enriched)")
+        *named(group_id="min(node)", group_size="count(*)", group_enriched="count(enriched)")
     )
-    return salted_lookup(members, groups, ["component"], "article_id").select(
-        "article_id", "group_id", "group_size", "group_enriched"
+    return salted_lookup(members, groups, ["component"], "node").selectExpr(
+        "node AS article_id", "group_id", "group_size", "group_enriched"
     )
 
 
 def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Enriched articles chained into stories, each led by its most important, earliest article."""
+    # An article is named by a number while it is copied into each of its keyword triples.
     articles, measured = materialize_measuring(
-        as_nodes(silver.join(enrichments, "article_id")).selectExpr(
+        silver.join(enrichments, "article_id").selectExpr(
             "article_id",
-            "node",
+            "monotonically_increasing_id() AS node",
             "unix_micros(coalesce(published, ingested_at)) AS time",
             f"array_sort({normal_keywords('keywords')}) AS keywords",
             "source",
@@ -51,7 +52,9 @@ def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
         ),
         long_lists=f"count_if(size(keywords) > {EXPANDED_KEYWORDS})",
     )
-    tagged = articles.where(f"size(keywords) >= {SHARED_KEYWORDS}").select("node", "time", "keywords")
+    tagged = articles.select("node", "time", "keywords").where(
+        f"size(keywords) >= {SHARED_KEYWORDS}"
+    )
     links = _links_of_long_lists(tagged) if measured["long_lists"] else _links_by_triple(tagged)
 
     members = with_component(articles.drop("keywords"), links)
@@ -125,7 +128,7 @@ def _links_of_long_lists(articles: DataFrame) -> DataFrame:
 
 
 def source_influence(bronze: DataFrame) -> DataFrame:
-    """Sources ranked by PageRank; carrying an article is a vote for the source that had it first."""
+    """Sources ranked by PageRank; carrying an article is a vote for whoever had it first."""
     carriers = materialize(
         clean_headers(bronze)
         .groupBy("article_id", "source")

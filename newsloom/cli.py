@@ -208,7 +208,8 @@ def _add_page(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_query(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="%(choices)s")
+    names = sorted(queries.by_name())
+    parser.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
     parser.add_argument("data_dir", help="the folder of the exported tables")
 
 

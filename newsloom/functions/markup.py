@@ -1,6 +1,7 @@
 """HTML entity decoding and sanitising, for which Spark has no built-in."""
 
 import html
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,14 +22,20 @@ SAFE_LINK_PREFIXES = ("http://", "https://", "mailto:", "/", "#")
 CODE_TAGS = frozenset({"script", "style"})
 
 
-@F.arrow_udf(schemas.STRING)
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _rewrite_if_contains(text: str, marker: str, rewrite: Callable[[str], str]) -> Column:
+    """Apply a Python function to the texts that hold ``marker``. The others never leave the JVM."""
+
+    @F.arrow_udf(schemas.STRING)
+    def rewrite_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and rewrite(text) for text in texts.to_pylist()], pa.string())
+
+    marked = F.expr(f"IF(contains({text}, '{marker}'), {text}, NULL)")
+    return F.coalesce(rewrite_all(marked), F.expr(text))
 
 
 def decode_entities(text: str) -> Column:
-    """Replace HTML entities once, by the HTML5 rules. Only texts with an ``&`` leave the JVM."""
-    return F.coalesce(_unescape(F.expr(f"IF(contains({text}, '&'), {text}, NULL)")), F.expr(text))
+    """Replace HTML entities once, by the HTML5 rules."""
+    return _rewrite_if_contains(text, "&", html.unescape)
 
 
 class _Sanitizer(HTMLParser):
@@ -77,11 +84,6 @@ def _sanitize_fragment(fragment: str) -> str:
     return "".join(sanitizer.pieces)
 
 
-@F.arrow_udf(schemas.STRING)
-def _sanitize(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _sanitize_fragment(text) for text in texts.to_pylist()], pa.string())
-
-
 def sanitize_html(text: str) -> Column:
     """Keep formatting tags and plain links; drop scripts, styles, handlers and all other tags."""
-    return F.coalesce(_sanitize(F.expr(f"IF(contains({text}, '<'), {text}, NULL)")), F.expr(text))
+    return _rewrite_if_contains(text, "<", _sanitize_fragment)

@@ -82,7 +82,9 @@ def judge_reply(reply: str, error_text: str) -> str:
         "AND forall(given.keywords, keyword -> keyword IS NOT NULL)",
     )
     judged = struct(
-        outcome="IF(bad = '', 'ok', 'invalid')", bad_fields="bad", result="IF(bad = '', given, NULL)"
+        outcome="IF(bad = '', 'ok', 'invalid')",
+        bad_fields="bad",
+        result="IF(bad = '', given, NULL)",
     )
     bad = f"IF({is_one_object('doc', reply)}, {bad_fields}, 'json')"
     answered = let("doc", parse_sealed(reply), let("given", result, let("bad", bad, judged)))

@@ -22,7 +22,7 @@ _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _RFC_822 = (
-    r"\A(?:[A-Z]+\s*,\s*)?(\d\d?)\s+([A-Z]{3})\s+((?!0000)\d{4})"
+    r"\A(?:[A-Z]+[\s,]+)?(\d\d?)\s+([A-Z]{3})[A-Z]*\s+((?!0000)\d{4})"
     r"\s+(\d\d:\d\d(?::\d\d)?)\s*([+-]\d{4}|[A-Z]+)\z"
 )
 

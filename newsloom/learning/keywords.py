@@ -24,9 +24,9 @@ LIKELY = 0.3
 # The model keeps the words with the most evidence, which bounds its broadcast.
 KNOWN_WORDS = 500_000
 
-# Fills the list of a long text that repeats only one or two words.
+# Fills the list of a text with only one or two distinct words, unless it is shorter than this.
 GENERIC_KEYWORDS = "array('news', 'article', 'report')"
-SHORT_TEXT_WORDS = 20
+SHORT_TEXT_LENGTH = 19
 
 # One of 20 values, from a word's occurrences in an article.
 _ROLE = (
@@ -88,10 +88,9 @@ def tag(articles: DataFrame, path: str) -> DataFrame:
         .agg(*named(found="sort_array(collect_list(struct(pos, word))).word"))
     )
     found = "coalesce(found, array())"
-    is_short = rf"regexp_count({TEXT}, r'(?U)\w+|[^\w\s]+') < {SHORT_TEXT_WORDS}"
     filled = f"slice(array_union({found}, {GENERIC_KEYWORDS}), 1, {FEWEST_KEYWORDS})"
     return (
-        articles.selectExpr("*", f"{is_short} AS is_short")
+        articles.selectExpr("*", f"length({TEXT}) < {SHORT_TEXT_LENGTH} AS is_short")
         .join(lists, "article_id", "left")
         .selectExpr(
             *articles.columns,

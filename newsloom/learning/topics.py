@@ -1,13 +1,13 @@
-"""Topics found in the articles' own text, by k-means on unit-length TF-IDF vectors."""
+"""Topics found in the articles' own text, by spherical k-means on TF-IDF vectors."""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import text_literals
-from newsloom.learning.examples import WORDS
+from newsloom.learning.examples import TEXT
 from newsloom.session import materialize_measuring
 
 TOPICS = 40
@@ -15,28 +15,40 @@ VOCABULARY = 20_000
 ITERATIONS = 10
 NAMING_TERMS = 5
 
+# A word counts if it is in at least this share of an average topic's articles. Rarer ones, mostly
+# names, would give a topic to a single story.
+LEAST_SHARE_OF_TOPIC = 0.2
+
 
 def with_terms(articles: DataFrame) -> DataFrame:
-    """Each article's id and its lower-cased words, without plain numbers."""
-    terms = f"filter({WORDS}, word -> word NOT RLIKE '^[0-9]+$')"
-    return articles.selectExpr("article_id", f"{terms} AS terms")
+    """Each article's id and lower-cased words.
+
+    ``floor`` is a tiny extra feature that gives an article without known words a direction.
+    """
+    terms = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{M}}]+', 0)"
+    return articles.selectExpr("article_id", f"{terms} AS terms", "1e-3 AS floor")
 
 
 def discover(documents: DataFrame, topics: int = TOPICS, seed: int = 1) -> PipelineModel:
     """Fit at most ``topics`` topics to the output of :func:`with_terms`."""
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, maxIter=ITERATIONS, seed=seed, predictionCol="topic_id"),
-    ]
-    return Pipeline(stages=stages).fit(documents)
+    counting = CountVectorizer(
+        inputCol="terms",
+        outputCol="counts",
+        vocabSize=VOCABULARY,
+        minDF=LEAST_SHARE_OF_TOPIC / topics,
+    )
+    weighting = IDF(inputCol="counts", outputCol="weights")
+    assembling = VectorAssembler(inputCols=["weights", "floor"], outputCol="features")
+    clustering = KMeans(
+        k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic_id"
+    )
+    return Pipeline(stages=[counting, weighting, assembling, clustering]).fit(documents)
 
 
 def assign(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """Each article's ``topic_id``, and the ``topic_terms`` that set that topic apart."""
     vocabulary = model.stages[0].vocabulary
-    centres = np.array(model.stages[-1].clusterCenters())
+    centres = np.array(model.stages[-1].clusterCenters())[:, : len(vocabulary)]
     typical = centres.mean(axis=0) if len(centres) > 1 else 0
     names = (
         ", ".join(vocabulary[term] for term in np.argsort(typical - centre)[:NAMING_TERMS])

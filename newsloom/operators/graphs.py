@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.operators.ordering import over
 from newsloom.operators.skew import salted_lookup, with_salt
@@ -21,11 +22,6 @@ LINKS_PER_CHUNK = 1_000_000
 BROADCAST_SCORES = 500_000
 
 
-def as_nodes(rows: DataFrame) -> DataFrame:
-    """Add a unique number, ``node``, so that links are short. Store the result before using it."""
-    return rows.selectExpr("*", "monotonically_increasing_id() AS node")
-
-
 def chain_links(members: DataFrame, max_gap: int = 0) -> DataFrame:
     """Links ``(a, b)`` that connect the nodes of a key whose times are at most ``max_gap`` apart.
 
@@ -87,9 +83,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     are linked and form the next, smaller graph. Roots are picked by a fresh hash at each level,
     so even a long chain shrinks by a constant factor, and a hub costs one row per task.
     """
-    levels = []
+    kind, levels = links.schema["a"].dataType, []
+    schema = schemas.record(node=kind, root=kind)
     for seed in count():
-        roots = links.distinct().mapInPandas(partial(_contract, seed=seed), "node LONG, root LONG")
+        roots = links.distinct().mapInPandas(partial(_contract, seed=seed), schema)
         chosen = f"min_by(root, struct(xxhash64(root, {seed}), root)) OVER (PARTITION BY node)"
         level, measured = materialize_measuring(
             roots.selectExpr("*", f"{chosen} AS component"), disputed="count_if(root != component)"

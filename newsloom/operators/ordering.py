@@ -4,8 +4,8 @@ A plain window sorts all rows of a key in a single task. Here the rows are first
 *slices*, consecutive ranges of about equal size, so that a hot key spans many of them. Windows
 run inside a slice, and a summary of one row per slice and key carries the state across.
 
-An ordering is a sequence of column names, each optionally followed by `` DESC``. Descending
-columns have their nulls last.
+An ordering is a sequence of SQL expressions, each optionally followed by `` DESC``. Descending
+ones have their nulls last.
 """
 
 from collections.abc import Sequence

@@ -24,7 +24,8 @@ def check_table(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame
     is a row.
     """
     per_key = rows.groupBy(key).agg(
-        *named(copies="count(*)", **{f"no_{name}": f"count_if({name} IS NULL)" for name in required})
+        *named(copies="count(*)"),
+        *named(**{f"no_{name}": f"count_if({name} IS NULL)" for name in required}),
     )
     checks = [f"struct('{key}', 'unique', count_if(copies > 1 AND {key} IS NOT NULL))"]
     checks += [f"struct('{name}', 'not_null', coalesce(sum(no_{name}), 0))" for name in required]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from newsloom.clock import Clock, utc_now
 from newsloom.operators.dead_letters import open_envelopes, original_records, to_dead_letters
 from newsloom.operators.messages import to_bronze, validate
-from newsloom.operators.skew import across_cores
+from newsloom.operators.skew import across_cores, salted_lookup
 from newsloom.session import materialize, materialize_measuring
 from newsloom.sources.store import Store
 from newsloom.sources.topics import Topic
@@ -80,13 +80,11 @@ def replay_dead_letters(dead_topic: DataFrame, store: Store, now: datetime) -> D
     )
 
     known = bronze.selectExpr("article_id", "true AS known").distinct()
-    # Invalid records have no id to look up; kept apart, they cannot crowd one task of the join.
-    passing = checked.where("valid").join(known, "article_id", "left")
-    outcomes = passing.unionByName(checked.where("NOT valid"), allowMissingColumns=True)
+    outcomes = salted_lookup(checked, known, ["article_id"], "kafka_offset", "left")
     return outcomes.selectExpr(
         "topic AS source_topic",
         "kafka_offset AS source_offset",
-        "CASE WHEN NOT valid THEN 'invalid' WHEN known THEN 'known' ELSE 'recovered' END AS outcome",
+        "IF(valid, IF(known, 'known', 'recovered'), 'invalid') AS outcome",
         "IF(valid, article_id, NULL) AS article_id",
         "IF(valid, title, NULL) AS title",
         "letters",

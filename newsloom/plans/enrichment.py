@@ -151,8 +151,11 @@ def apply_writes(store: Store, writes: DataFrame) -> DataFrame:
     Rejected writes change nothing. They are kept in the table ``rejected_writes`` and returned.
     """
     store.enrichments.upsert(enrichments.winning_writes(writes))
-    rejected = store.table("rejected_writes", REJECTED_WRITES, ["write_id"])
-    return rejected.upsert(enrichments.rejected_writes(writes))
+    table = store.table("rejected_writes", REJECTED_WRITES, ["write_id"])
+    rejected = table.upsert(enrichments.rejected_writes(writes))
+    if refused := rejected.count():
+        log.warning("%d writes were rejected; they are kept in %s", refused, table.path)
+    return rejected
 
 
 def _backlog(store: Store) -> DataFrame:

@@ -141,7 +141,8 @@ def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     root = export.store().root
 
     def inventory(phase: str) -> DataFrame:
-        return Store.open(spark, root, read_only=True).inventory().selectExpr(f"'{phase}' phase", "*")
+        reader = Store.open(spark, root, read_only=True)
+        return reader.inventory().selectExpr(f"'{phase}' AS phase", "*")
 
     store = Store.open(spark, root)
     phases = [inventory("created")]

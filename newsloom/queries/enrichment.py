@@ -19,17 +19,13 @@ from newsloom.sources.providers import MODELS_SETTING, configured_providers
 log = logging.getLogger(__name__)
 
 
-def _backlog(export: Export) -> DataFrame:
-    return backlog.unenriched(export.silver(), export.enrichments())
-
-
 def _judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichments.judge_calls(read_table(spark, data_dir, "model_replies"))
 
 
 def unenriched_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue: every article without an enrichment, in the order it would be taken."""
-    waiting = _backlog(Export(spark, data_dir))
+    waiting = Export(spark, data_dir).backlog()
     return backlog.with_queue_position(
         waiting.select("article_id", "title", "source", "url", "published", "content_clean")
     )
@@ -49,12 +45,12 @@ def daily_budget(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 def pending_batch(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The newest unenriched articles that the cycle cap and the daily budget allow."""
     export = Export(spark, data_dir)
-    return backlog.next_batch(_backlog(export), export.runs(), Allowance(), now)
+    return backlog.next_batch(export.backlog(), export.runs(), Allowance(), now)
 
 
 def enrich_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model prompt of every article in the backlog."""
-    return backlog.prompts(_backlog(Export(spark, data_dir)))
+    return backlog.prompts(Export(spark, data_dir).backlog())
 
 
 def enrichment_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def enrichment_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_failover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every backlog article scored through the providers in turn."""
     export = Export(spark, data_dir)
-    outcomes = export.failover().score(_backlog(export))
+    outcomes = export.failover().score(export.backlog())
     return enrichments.with_keywords_joined(
         outcomes.selectExpr("article_id", "status", "attempts", "model", "result.*")
     )
@@ -76,7 +72,7 @@ def enrich_quota_stop(
 ) -> DataFrame:
     """The whole queue scored in batches, each abandoned once every provider is out of quota."""
     export = Export(spark, data_dir)
-    outcomes = export.failover().score(_backlog(export))
+    outcomes = export.failover().score(export.backlog())
     queue = backlog.with_queue_position(
         outcomes.select("article_id", "published", "status", "attempts", "model", "result")
     )
@@ -120,7 +116,7 @@ def enrich_live_model(
     else:
         log.warning("nothing was sent: %s names no model", MODELS_SETTING)
 
-    batch = backlog.next_batch(_backlog(export), export.runs(), allowance, now)
+    batch = backlog.next_batch(export.backlog(), export.runs(), allowance, now)
     results = enrichments.with_keywords_joined(store.enrichments.read(after=0))
     return batch.join(results, "article_id", "left").selectExpr(
         "queue_pos", "nvl2(model, 'enriched', 'waiting') AS status", "title", *results.columns

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.operators.backlog import unenriched
 from newsloom.operators.failover import Failover
-from newsloom.operators.medallion import to_gold, to_silver
+from newsloom.operators.medallion import clean_deliveries, first_deliveries, to_gold, to_silver
 from newsloom.operators.skew import across_cores
 from newsloom.plans import producer
 from newsloom.session import scratch_folder
@@ -55,12 +56,16 @@ class Export:
         """The stored model results."""
         return self.table("ai_results")
 
+    def backlog(self) -> DataFrame:
+        """The articles without an enrichment. The others are not even parsed."""
+        return clean_deliveries(unenriched(first_deliveries(self.bronze()), self.enrichments()))
+
     def runs(self) -> DataFrame:
         """The log of cycles."""
         return self.table("cycle_runs")
 
     def store(self, *tables: str) -> Store:
-        """A new store that starts as the named ones of the four tables above."""
+        """A new store in which the named tables start with the export's rows."""
         readers = {
             "bronze": self.bronze,
             "silver": self.silver,

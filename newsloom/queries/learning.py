@@ -49,7 +49,8 @@ def learn_keywords(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_F
     """Three to six predicted keywords for every article that was not trained on."""
     examples = _examples(spark, data_dir, normal_keywords("keywords"), cutoff)
     tagged = keywords.learn_keywords(examples, scratch_folder(spark, "model")).predictions
-    return tagged.selectExpr("article_id", "split_name", f"{keywords_text('predicted')} AS predicted")
+    predicted = keywords_text("predicted")
+    return tagged.selectExpr("article_id", "split_name", f"{predicted} AS predicted")
 
 
 def learn_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ _USES = re.compile(r"-- uses: (.+)")
 
 def names() -> set[str]:
     """The names of all statements."""
-    return {f.name.removesuffix(".sql") for f in files(__name__).iterdir() if f.name.endswith(".sql")}
+    stored = (file.name for file in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in stored if name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

@@ -6,7 +6,8 @@ WITH texts AS (
 ), documents AS (
     SELECT *, try_cast(text AS JSON) AS doc FROM texts
 ), timed AS (
-    SELECT *, [if(t SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?',
+    SELECT *, [if(t SIMILAR TO
+                  '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?',
                   try_cast(if(t SIMILAR TO '.{19}(\.\d+)?', t || 'Z', t) AS TIMESTAMPTZ), NULL)
                FOR t IN [doc ->> 'published', doc ->> 'fetched_at']] AS times
     FROM documents

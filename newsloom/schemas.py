@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,7 +15,6 @@ from pyspark.sql.types import (
 )
 
 BINARY = BinaryType()
-BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()

@@ -126,7 +126,7 @@ def configured_providers(spark: SparkSession) -> list[LiveProvider]:
     """The hosted models that the session names, in order of preference.
 
     The setting is a comma-separated list of ``provider/model=base URL``. A provider's key is read
-    from the environment variable ``<PROVIDER>_API_KEY``, so that it never shows in Spark's settings.
+    from the environment variable ``<PROVIDER>_API_KEY``, so it never shows in Spark's settings.
     """
     providers = []
     for entry in filter(None, map(str.strip, spark.conf.get(MODELS_SETTING, "").split(","))):

@@ -46,9 +46,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All records so far."""
-        folders.make_folder(self.spark, self.path)
         reader = self.spark.read.schema(schemas.TOPIC_RECORDS)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(folders.escape_glob(self.path), recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """All records, from the start, as a stream."""
@@ -56,6 +55,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> int:
         """Append records, then read them back and fail unless every one of them is there."""
+        folders.make_folder(self.spark, self.path)
         first = self.read().selectExpr("coalesce(max(kafka_offset) + 1, 0)").first()[0]
         counted, sent = _counted(records.orderBy(*sort_columns(order)) if order else records)
         counted.selectExpr(

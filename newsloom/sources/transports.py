@@ -102,5 +102,5 @@ def _download(
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, step):
-                answers = pool.map(fetch, batch.column("feed_url")[start : start + step].to_pylist())
+                answers = pool.map(fetch, batch["feed_url"][start : start + step].to_pylist())
                 yield pa.RecordBatch.from_pylist(list(answers), to_arrow_schema(_ANSWER))

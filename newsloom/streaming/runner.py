@@ -24,7 +24,8 @@ def run_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id}")
 
-    trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
+    periodic = {"processingTime": f"{every_s} seconds"}
+    trigger = {"availableNow": True} if every_s is None else periodic
     query = (
         stream.writeStream.foreachBatch(handle_labelled)
         .outputMode(output_mode)

@@ -53,7 +53,8 @@ class SourceVolume:
 
     def _handle(self, messages: DataFrame, label: str) -> None:
         sighting = [*self._GROUP, "article_id"]
-        counted = self._increments.read().where("articles = 1").selectExpr(*sighting, "0 AS articles")
+        first_sightings = self._increments.read().where("articles = 1")
+        counted = first_sightings.selectExpr(*sighting, "0 AS articles")
         sightings = messages.groupBy(*sighting).agg(
             *named(messages="count(*)", late="count_if(is_late)")
         )

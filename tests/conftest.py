@@ -15,7 +15,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # An awkward zone, with daylight saving and a half-hour offset: nothing may depend on it.
+            # A zone with daylight saving and a half-hour offset: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -104,7 +104,10 @@ def odd_tables(seed=11):
     feeds = ["https://www.a.example/x y", "http://feeds.b.example:81", "no-scheme"]
     return {
         "feed_lists": [
-            {"producer_id": n, "feed_urls": pick([None, " ,", " , ".join(chance.choices(feeds, k=3))])}
+            {
+                "producer_id": n,
+                "feed_urls": pick([None, " ,", " , ".join(chance.choices(feeds, k=3))]),
+            }
             for n in range(9)
         ],
         "feed_responses": [

@@ -34,7 +34,7 @@ VERDICTS = [
     (message().replace('"', "'"), "json"),
     (message(extra=float("nan")), "json"),
     (message(title="a b").replace("a b", "a\nb"), "json"),
-    ("﻿" + message(), "json"),
+    ("\ufeff" + message(), "json"),
     (message(title="?").encode().replace(b"?", b"\xff"), "json"),
     ("null", "json"),
     ('"text"', "json"),
@@ -123,7 +123,8 @@ def test_unreadable_envelopes_form_their_own_group(spark):
         b"\xff",
         {"source_offset": "soon", "dead_lettered_at": "today"},
     )
-    assert tuples(errors_by_day(open_envelopes(letters)), "string(letter_day)", "* EXCEPT (letter_day)") == [
+    report = errors_by_day(open_envelopes(letters))
+    assert tuples(report, "string(letter_day)", "* EXCEPT (letter_day)") == [
         (None, None, 2, 0, None, None),
         ("2026-06-02", "bad", 3, 1, 5, 9),
     ]

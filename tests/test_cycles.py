@@ -38,7 +38,8 @@ def topic(spark, tmp_path):
 @pytest.fixture
 def settings(spark, store):
     failover = recorded(spark, dict.fromkeys("abc", "A ok"))
-    return cycle.CycleSettings(store, failover, replace(UNPACED, cycle_cap=2), clock=stepping(START))
+    allowance = replace(UNPACED, cycle_cap=2)
+    return cycle.CycleSettings(store, failover, allowance, clock=stepping(START))
 
 
 def publish(topic, *values):
@@ -85,13 +86,15 @@ def cycles_by_hand(data_dir, count):
     queue = run_sql(data_dir, "unenriched_articles").to_pylist()
     stored = {row["article_id"] for row in exported(data_dir, "ai_results")}
     queue += [article for article in new if article["article_id"] not in stored]
-    queue.sort(key=lambda a: (-a["published"].timestamp() if a["published"] else 1e18, a["article_id"]))
+    queue.sort(key=lambda article: article["article_id"])
+    queue.sort(key=lambda article: (bool(article["published"]), article["published"]), reverse=True)
     status = {t["article_id"]: t["status"] for t in run_sql(data_dir, "first_turns").to_pylist()}
     remaining = run_sql(data_dir, "daily_budget")["remaining"][0].as_py()
     sizes = run_sql(data_dir, "bronze_counts").to_pylist()[0]
 
     for number in range(count):
-        batch = [a["article_id"] for a in queue if a["article_id"] not in stored][: min(10, remaining)]
+        waiting = [a["article_id"] for a in queue if a["article_id"] not in stored]
+        batch = waiting[: min(10, remaining)]
         remaining -= len(batch)
         for article_id in batch:
             if status.get(article_id) == "quota_exhausted":
@@ -138,9 +141,10 @@ def test_feed_documents_become_alerts(spark, data_dir):
         if (first := firsts.get(turn["article_id"])) and (turn["importance"] or 0) >= 7:
             spaces = re.sub("<[^>]*>", " ", first["content"]).strip("  ").count(" ")
             expected.append(
-                {name: first[name] for name in ("article_id", "title", "url", "source", "published")}
+                {n: first[n] for n in ("article_id", "title", "url", "source", "published")}
                 | {n: turn[n] for n in ("importance", "category", "sentiment", "summary", "model")}
-                | {"reading_time_min": spaces // 200 + 1, "deliveries": deliveries[turn["article_id"]]}
+                | {"reading_time_min": spaces // 200 + 1}
+                | {"deliveries": deliveries[turn["article_id"]]}
             )
     assert expected
     assert_same_rows(rows(queries.feeds_to_alerts(spark, data_dir)), expected)

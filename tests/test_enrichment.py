@@ -186,7 +186,8 @@ def test_prompts_of_an_export(spark, data_dir):
         found, text = prompts[article["article_id"]], article["content_clean"]
         source = "unknown" if article["source"] is None else article["source"]
         head = f"Source: {source}\nTitle: {article['title'] or ''}\n\n"
-        assert (found["article_block"], found["truncated"]) == (head + text[:1500], len(text) > 1500)
+        assert found["article_block"] == head + text[:1500]
+        assert found["truncated"] == (len(text) > 1500)
         assert article["article_id"] not in found["prompt"]
 
 

@@ -27,7 +27,7 @@ def filled(document):
 
 
 def test_listings_drop_blanks_and_keep_repeats(spark):
-    lists = [{"producer_id": 1, "feed_urls": " http://a/,, ,\nhttp://a/ ,b"}, {"producer_id": 2}]
+    lists = [{"producer_id": 1, "feed_urls": " http://a/,,\u00a0,\nhttp://a/ ,b"}, {"producer_id": 2}]
     assert tuples(feeds.listings(local_rows(spark, lists, schemas.FEED_LISTS))) == [
         (1, 0, "http://a/", "a"),
         (1, 1, "http://a/", "a"),
@@ -77,7 +77,7 @@ def test_rss_fields_and_their_stand_ins(spark):
         "<source><title>nested</title></source>",
     )
     assert filled(parse(spark, document)) == [
-        {"title": "a &amp; &nbsp;<b>"},
+        {"title": "a\u00a0&amp; &nbsp;<b>"},
         {"guid": "g", "link": "g", "summary": "full", "updated": "d"},
         {"guid": "g", "summary": ""},
         {"link": "l", "published": "p"},
@@ -99,7 +99,12 @@ def test_atom_fields_under_any_prefix(spark):
 
 @pytest.mark.parametrize(
     ("declared", "codec"),
-    [("ISO-8859-1", "latin-1"), ("UTF-8", "utf-8-sig"), ("UTF-16", "utf-16"), ("GB18030", "gb18030")],
+    [
+        ("ISO-8859-1", "latin-1"),
+        ("UTF-8", "utf-8-sig"),
+        ("UTF-16", "utf-16"),
+        ("GB18030", "gb18030"),
+    ],
 )
 def test_declared_encodings(spark, declared, codec):
     document = rss("<title>über</title>", head=f'<?xml version="1.0" encoding="{declared}"?>')
@@ -117,9 +122,9 @@ DAMAGED = {
         rss("<title>a</title><description><br></description>", "<title>b</title>"),
         [{"title": "a"}, {"title": "b"}],
     ),
-    "wrong encoding": (rss("<title>é</title>").encode("latin-1"), [{"title": "�"}]),
+    "wrong encoding": (rss("<title>é</title>").encode("latin-1"), [{"title": "\ufffd"}]),
     "unknown encoding": (
-        rss("<title>a</title>", head='﻿<?xml version="1.0" encoding="klingon"?>'),
+        rss("<title>a</title>", head='\ufeff<?xml version="1.0" encoding="klingon"?>'),
         [{"title": "a"}],
     ),
     "entry inside CDATA": (rss("<title><![CDATA[<item>]]>&</title>"), [{"title": "<item>&"}]),
@@ -169,7 +174,8 @@ def test_messages_of_an_export(spark, data_dir):
 
     expected.sort(key=lambda m: (m["article_id"], m["entry_id"]))
     expected.sort(key=lambda m: m["published"] or m["fetched_at"], reverse=True)
-    assert tuples(queries.feed_preview(spark, data_dir), "pos", "entry_id", "title", "short_id") == [
+    preview = queries.feed_preview(spark, data_dir)
+    assert tuples(preview, "pos", "entry_id", "title", "short_id") == [
         (pos, m["entry_id"], m["title"], m["article_id"][:12])
         for pos, m in enumerate(expected[:15], 1)
     ]
@@ -186,7 +192,9 @@ def test_records_are_compact_json_that_reads_back_without_loss(spark, data_dir):
 
     messages = plain_feeds.entry_messages(data_dir)
     records = queries.topic_records(spark, data_dir)
-    assert tuples(records) == sorted((e["entry_id"], m["article_id"], compact(m)) for e, m in messages)
+    assert tuples(records) == sorted(
+        (entry["entry_id"], message["article_id"], compact(message)) for entry, message in messages
+    )
     read_back = validate(records).where("valid").select(*schemas.MESSAGE.names)
     assert_same_rows(rows(read_back), [message for _, message in messages])
 

@@ -47,7 +47,8 @@ def test_classifiers_beat_the_commonest_label(spark, data_dir, labels, label):
 def test_importance_beats_the_mean_and_ranks_the_backlog(spark, data_dir, labels):
     predictions = rows(learning.learn_importance(spark, data_dir))
     assert all(1 <= row["predicted"] <= 10 for row in predictions)
-    tests, usual = held_out(predictions, labels), mean(r["importance"] for r in labels["train"].values())
+    tests = held_out(predictions, labels)
+    usual = mean(row["importance"] for row in labels["train"].values())
     guessing = mean(abs(row["actual"] - usual) for row in tests)
     assert mean(abs(row["actual"] - row["predicted"]) for row in tests) <= 0.85 * guessing
 
@@ -77,6 +78,7 @@ def test_topics_are_finer_than_categories_and_follow_them(spark, data_dir, label
         if row["article_id"] in known:
             categories[row["topic_id"]][known[row["article_id"]]["category"]] += 1
     assert sum(counts.total() >= 5 for counts in categories.values()) > 9
+    assert max(counts.total() for counts in categories.values()) < len(known) / 5
     purity = sum(max(counts.values()) for counts in categories.values()) / len(known)
     assert purity >= max(sum(categories.values(), Counter()).values()) / len(known) + 0.15
 

@@ -197,7 +197,7 @@ def test_an_exchange_quotes_spaces_and_returns_refusals(monkeypatch):
         return Answer(request.full_url.encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", open_url)
-    assert http.exchange(http.Request("http://a.example/a b", 1)) == (200, b"http://a.example/a%20b")
+    assert http.exchange(http.Request("http://a.test/a b", 1)) == (200, b"http://a.test/a%20b")
     assert http.exchange(http.Request("http://a.example/gone", 1)) == (410, b"gone")
 
 

@@ -30,8 +30,8 @@ def test_the_earliest_batch_wins_and_then_the_least_offset(spark):
         spark,
         delivery("a", 1, minutes=5, title="later batch"),
         delivery("a", 9, title="same batch"),
-        delivery("a", 8, title=" first "),
-        delivery("a", 8, title=" first "),
+        delivery("a", 8, title="\u00a0first "),
+        delivery("a", 8, title="\u00a0first "),
         # A payload corrupted on purpose for the test.
         {**delivery("b", 2), "payload": '{"title": "cut'},
         delivery("b", 3, title="readable but later"),

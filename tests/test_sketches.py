@@ -19,7 +19,7 @@ def test_distinct_articles_of_an_export(spark, data_dir):
     for row in estimates:
         assert row["deliveries"] == len(by_day[row["ingest_day"]])
         for column, days in {"day_articles": 1, "week_articles": 7, "total_articles": 9999}.items():
-            span = [ids for day, ids in by_day.items() if 0 <= (row["ingest_day"] - day).days < days]
+            span = [by_day[day] for day in by_day if 0 <= (row["ingest_day"] - day).days < days]
             exact = len(set().union(*span))
             assert abs(row[column] - exact) <= max(2, 0.05 * exact)
 
@@ -56,7 +56,9 @@ def test_an_id_right_at_the_threshold_is_found_among_many_rare_ones(spark):
 
 
 def test_the_filter_is_small_never_misses_and_rarely_errs(spark, store):
-    values = spark.range(200_000).selectExpr("sha2(string(id), 256) AS value", "id % 2 = 0 AS added")
+    values = spark.range(200_000).selectExpr(
+        "sha2(string(id), 256) AS value", "id % 2 = 0 AS added"
+    )
     table = store.table("filter", bloom.FILTER)
     stored = table.replace(bloom.build_filter(values.where("added"), "value"))
     assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 4 * 100_000

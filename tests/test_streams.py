@@ -41,7 +41,8 @@ def crash_after_second_batch(monkeypatch):
 def changes_by_hand(data_dir):
     last, changes = {}, []
     for entry, message in plain_feeds.entry_messages(data_dir):
-        pair, text = (entry["feed_url"], message["article_id"]), (message["title"], message["content"])
+        pair = (entry["feed_url"], message["article_id"])
+        text = (message["title"], message["content"])
         if last.get(pair) != text:
             kind = "edited" if pair in last else "new"
             changes.append((entry["entry_id"], *pair, kind, message["title"], entry["fetched_at"]))

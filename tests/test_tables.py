@@ -57,7 +57,9 @@ def test_a_table_can_replace_itself_while_a_reader_keeps_its_view(table, pairs):
 
 def test_a_failed_write_changes_nothing(spark, table, pairs):
     table.append(pairs(a=1))
-    poisoned = spark.range(8).selectExpr("'b' AS name", "IF(id = 7, raise_error('no'), id) AS value")
+    poisoned = spark.range(8).selectExpr(
+        "'b' AS name", "IF(id = 7, raise_error('no'), id) AS value"
+    )
     with pytest.raises(Exception, match="no"):
         table.replace(poisoned, "retried")
     assert tuples(table.read()) == [("a", 1)]

@@ -42,7 +42,7 @@ def test_markup_becomes_spaces_and_only_spaces_are_trimmed(spark):
         None: "",
         "<p>a</p><p>b</p>": "a  b",
         "<a\nhref='x'>link</a>": "link",
-        " 　 text ": "text",
+        "\u00a0\u3000 text\u2003": "text",
         "\ttext\n": "\ttext\n",
         "1 < 2": "1 < 2",
         "<script>var a</script>&amp;": "var a &amp;",
@@ -51,7 +51,7 @@ def test_markup_becomes_spaces_and_only_spaces_are_trimmed(spark):
 
 
 def test_words_are_pieces_between_plain_spaces(spark):
-    assert_maps(spark, text.word_count("x"), {"": 1, "a  b": 3, "a\nb\tc d": 1, "é ü": 2})
+    assert_maps(spark, text.word_count("x"), {"": 1, "a  b": 3, "a\nb\tc\u00a0d": 1, "é ü": 2})
 
 
 def test_reading_time_is_rounded_up(spark):
@@ -98,8 +98,9 @@ def test_feed_times(spark):
     cases = {
         "Tue, 14 Jul 2026 10:00:00 EST": utc(2026, 7, 14, 15),
         "Fri, 14 jan 2026 10:00 pdt": utc(2026, 1, 14, 17),
-        "\n 4 Jul 2026 10:00:05 +0530 ": utc(2026, 7, 4, 4, 30, 5),
+        "\n 4 Jul 2026 10:00:05 +0530\u00a0": utc(2026, 7, 4, 4, 30, 5),
         "04 JUL 2026 10:00:00 UT": utc(2026, 7, 4, 10),
+        "Saturday 4 July 2026 10:00 Z": utc(2026, 7, 4, 10),
         "2026-07-14": utc(2026, 7, 14),
         "2026-07-14t10:00:00.999z": utc(2026, 7, 14, 10),
         "1969-12-31T23:59:59.9+00:00": utc(1969, 12, 31, 23, 59, 59),
