@@ -1,16 +1,14 @@
 """The data behind the reader-facing pages: alerts, latest, search and statistics."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions import display
-from newsloom.functions.expressions import named, struct, text_literals
+from newsloom.functions.expressions import named, struct
 from newsloom.operators import search
 from newsloom.operators.backlog import NEWEST_FIRST
 from newsloom.operators.enrichments import is_alert, with_keywords_joined, with_scores
-from newsloom.operators.ordering import top_k, top_k_per_group
-from newsloom.session import materialize_measuring
+from newsloom.operators.ordering import choose_top_k, top_k, top_k_per_group
 from newsloom.settings import ALERT_THRESHOLD
 
 ALERTS_SHOWN = 50
@@ -20,12 +18,6 @@ ARTICLES_SHOWN = 100
 HEADLINE = ("title", "url", "source", "published")
 
 
-def _choose_page(rows: DataFrame, order: Sequence[str], limit: int) -> tuple[DataFrame, str]:
-    """A page, computed now, and a filter for its articles that reaches other tables' scans."""
-    page, chosen = materialize_measuring(top_k(rows, order, limit), ids="collect_list(article_id)")
-    return page, f"article_id IN ({text_literals(chosen['ids']) or 'NULL'})"
-
-
 def enriched_articles(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Every enrichment that has an article, with the article's headline fields."""
     headlines = silver.select("article_id", *HEADLINE)
@@ -51,9 +43,9 @@ def alerts(
     important = enrichments.where(is_alert(threshold=threshold))
     known = important.join(silver.select("article_id"), "article_id", "left_semi")
     order = ["processed_at DESC", "importance DESC", "article_id"]
-    page, on_page = _choose_page(known, order, limit)
+    page, on_page = choose_top_k(known, order, limit, "article_id")
     scores = ("importance", "category", "sentiment", "summary", "reason", "keywords")
-    return enriched_articles(silver.where(on_page), page).selectExpr(
+    return enriched_articles(silver.where(on_page), F.broadcast(page)).selectExpr(
         "pos", "article_id", *scores, "processed_at", *HEADLINE
     )
 
@@ -93,7 +85,7 @@ def search_page(
 ) -> DataFrame:
     """The newest articles that match a term, with their scores where known."""
     found = search.matching(silver, term, ["article_id", "published", "title", "source", "url"])
-    page, on_page = _choose_page(found, NEWEST_FIRST, limit)
+    page, on_page = choose_top_k(found, NEWEST_FIRST, limit, "article_id")
     scored = with_scores(page, enrichments.where(on_page))
     return scored.selectExpr(*page.columns, "importance", "category")
 

@@ -22,13 +22,6 @@ def with_queue_position(backlog: DataFrame) -> DataFrame:
     return with_position(backlog, NEWEST_FIRST, "queue_pos")
 
 
-def queue_head(backlog: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` articles of the queue, with what a prompt needs."""
-    return top_k(backlog, NEWEST_FIRST, size, "queue_pos").selectExpr(
-        "queue_pos", "article_id", "title", "source", "url", "content_clean"
-    )
-
-
 def budget(runs: DataFrame, allowance: Allowance, now: datetime) -> DataFrame:
     """One row: articles ``used`` since UTC midnight, the ``remaining`` budget, ``batch_size``."""
     midnight = now.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
@@ -45,7 +38,10 @@ def next_batch(
     backlog: DataFrame, runs: DataFrame, allowance: Allowance, now: datetime
 ) -> DataFrame:
     """As much of the queue's head as the cycle cap and today's budget allow."""
-    return queue_head(backlog, budget(runs, allowance, now).first().batch_size)
+    size = budget(runs, allowance, now).first().batch_size
+    return top_k(backlog, NEWEST_FIRST, size, "queue_pos").selectExpr(
+        "queue_pos", "article_id", "title", "source", "url", "content_clean"
+    )
 
 
 def prompts(articles: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:

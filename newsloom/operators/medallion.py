@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsloom import schemas
 from newsloom.functions.expressions import named, once
@@ -73,11 +72,21 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_deliveries(first_deliveries(bronze), keep)
 
 
-def silver_changes(load: DataFrame, silver: DataFrame) -> DataFrame:
-    """The silver rows that a bronze load adds: unseen articles, and those it delivered earlier."""
-    stored = silver.selectExpr("article_id AS stored_id", f"{DELIVERY_ORDER} AS stored_order")
-    settled = F.expr(f"article_id = stored_id AND stored_order <= {DELIVERY_ORDER}")
-    return clean_deliveries(first_deliveries(load).join(stored, settled, "left_anti"))
+def known_articles(load: DataFrame, silver: DataFrame) -> DataFrame:
+    """A bronze load's articles that silver has, and whether the load delivered them ``earlier``.
+
+    As an inner join on narrow columns, this needs no shuffle of silver when the load is small.
+    """
+    arrivals = load.groupBy("article_id").agg(*named(arrival=f"min({DELIVERY_ORDER})"))
+    return silver.join(arrivals, "article_id").selectExpr(
+        "article_id", f"arrival < {DELIVERY_ORDER} AS earlier"
+    )
+
+
+def to_silver_except(bronze: DataFrame, articles: DataFrame) -> DataFrame:
+    """:func:`to_silver` without the given articles, which are not even parsed."""
+    others = first_deliveries(bronze).join(articles.select("article_id"), "article_id", "left_anti")
+    return clean_deliveries(others)
 
 
 def to_gold(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

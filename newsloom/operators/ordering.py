@@ -14,8 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import named
-from newsloom.session import materialize
+from newsloom.functions.expressions import named, text_literals
+from newsloom.session import materialize, materialize_measuring
+
+# The most keys that are spelt out in a filter.
+MAX_LISTED_KEYS = 1000
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -39,6 +42,21 @@ def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str = "pos") -> D
     return first.selectExpr(f"row_number() {over([], order)} AS {name}", "*")
 
 
+def choose_top_k(
+    rows: DataFrame, order: Sequence[str], k: int, key: str, name: str = "pos"
+) -> tuple[DataFrame, str]:
+    """Compute :func:`top_k` now, and with it a filter on ``key`` for fetching more about its rows.
+
+    Ranking narrow columns and fetching afterwards keeps wide ones out of every shuffle. Unlike a
+    join, the filter reaches the scan. It may let more through, so join with the rows as well.
+    """
+    first = top_k(rows, order, k, name)
+    if k > MAX_LISTED_KEYS:
+        return materialize(first), "true"
+    chosen, measured = materialize_measuring(first, keys=f"collect_list({key})")
+    return chosen, f"{key} IN ({text_literals(measured['keys']) or 'NULL'})"
+
+
 def top_k_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, name: str = "pos"
 ) -> DataFrame:

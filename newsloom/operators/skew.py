@@ -1,4 +1,4 @@
-"""Spreading work evenly over tasks."""
+"""Joins and scans whose sides are uneven: hot keys, small batches and too few splits."""
 
 from collections.abc import Sequence
 
@@ -37,3 +37,12 @@ def salted_lookup(
     salted = with_salt(rows, spread_by)
     copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def concerning(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch.
+
+    An outer or anti join from the batch would shuffle the whole table, because Spark can only
+    broadcast the other side. Here it broadcasts the batch's keys if it finds them small enough.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")

@@ -15,7 +15,8 @@ from newsloom import schemas
 from newsloom.clock import Clock, utc_now
 from newsloom.functions.expressions import time_literal
 from newsloom.operators import backlog, enrichments
-from newsloom.operators.failover import OUTCOME, Failover, stop_at_quota
+from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, stop_at_quota
+from newsloom.operators.ordering import choose_top_k
 from newsloom.session import materialize, materialize_measuring
 from newsloom.settings import Allowance
 from newsloom.sources.store import Store
@@ -48,7 +49,7 @@ def enrich(store: Store, failover: Failover, allowance: Allowance | None, now: d
         if not size:
             log.warning("no articles scored: today's model budget is used up")
             return Scored()
-        batch = failover.prepare(backlog.queue_head(_backlog(store), size))
+        batch = failover.prepare(_queue_head(store, size))
         outcomes = _score_batch(batch, "queue_pos", size, failover, allowance)
 
     outcomes, counts = materialize_measuring(
@@ -78,7 +79,7 @@ def drain_backlog(
     """
     days = [list(day) for _, day in groupby(cycles, lambda cycle: cycle.astimezone(UTC).date())]
     reach = sum(min(allowance.daily_budget, allowance.cycle_cap * len(day)) for day in days)
-    head = failover.prepare(backlog.queue_head(_backlog(store), reach), turns=len(cycles))
+    head = failover.prepare(_queue_head(store, reach), turns=len(cycles))
     queue, left = materialize_measuring(head, waiting="count(*)")
 
     columns = ["run_at", "batch_pos", "article_id", *OUTCOME]
@@ -163,6 +164,14 @@ def _backlog(store: Store) -> DataFrame:
     return backlog.unenriched(articles, store.enrichments.history())
 
 
+def _queue_head(store: Store, size: int) -> DataFrame:
+    """The first articles of the queue, chosen by ids and times; only their own texts are read."""
+    waiting = _backlog(store).select("article_id", "published")
+    head, in_head = choose_top_k(waiting, backlog.NEWEST_FIRST, size, "article_id", "queue_pos")
+    texts = store.silver.read().where(in_head).selectExpr("article_id", *ARTICLE_TEXT)
+    return texts.join(F.broadcast(head.drop("published")), "article_id")
+
+
 def _still_waiting(tried: DataFrame, failover: Failover) -> DataFrame:
     waiting = tried.where("status IS DISTINCT FROM 'enriched'")
     return waiting.selectExpr(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, Row
 
-from newsloom.operators.medallion import silver_changes, to_gold, to_silver
+from newsloom.operators.medallion import known_articles, to_gold, to_silver, to_silver_except
 from newsloom.operators.quality import check_layers
+from newsloom.session import materialize_measuring
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Table
 
@@ -38,7 +39,12 @@ def merge_load(load: DataFrame, silver: Table, label: str = "") -> DataFrame:
 
     Loads may come in any order, and more than once: silver ends up as a rebuild would leave it.
     """
-    return silver.upsert(silver_changes(load, silver.history()), label)
+    known, measured = materialize_measuring(
+        known_articles(load, silver.read()), replaced="count_if(earlier)"
+    )
+    # Loads that come in order replace nothing, and appended rows cost readers nothing to resolve.
+    write = silver.upsert if measured["replaced"] else silver.append
+    return write(to_silver_except(load, known.where("NOT earlier")), label)
 
 
 def catch_up(store: Store) -> None:
@@ -52,9 +58,11 @@ def catch_up(store: Store) -> None:
         return
     if (version := store.bronze.version()) > silver_at:
         merge_load(store.bronze.read(after=silver_at), store.silver, f"{_REFLECTS}{version}")
-    if (version := store.silver.version()) > gold_at:
+    if writes := [write for write in store.silver.writes() if write.number > gold_at]:
         changed = store.silver.read(after=gold_at)
-        _check(changed, store.gold.upsert(to_gold(changed), f"{_REFLECTS}{version}"))
+        only_new = all(write.mode == "append" for write in writes)
+        write_gold = store.gold.append if only_new else store.gold.upsert
+        _check(changed, write_gold(to_gold(changed), f"{_REFLECTS}{writes[-1].number}"))
 
 
 def _reflected(table: Table) -> int | None:

@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators.backlog import unenriched
 from newsloom.operators.failover import Failover
-from newsloom.operators.medallion import clean_deliveries, first_deliveries, to_gold, to_silver
+from newsloom.operators.medallion import to_gold, to_silver, to_silver_except
 from newsloom.operators.skew import across_cores
 from newsloom.plans import producer
 from newsloom.session import scratch_folder
@@ -57,8 +56,8 @@ class Export:
         return self.table("ai_results")
 
     def backlog(self) -> DataFrame:
-        """The articles without an enrichment. The others are not even parsed."""
-        return clean_deliveries(unenriched(first_deliveries(self.bronze()), self.enrichments()))
+        """The articles without an enrichment."""
+        return to_silver_except(self.bronze(), self.enrichments())
 
     def runs(self) -> DataFrame:
         """The log of cycles."""

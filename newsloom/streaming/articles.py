@@ -10,9 +10,10 @@ from newsloom.functions.expressions import named, time_literal
 from newsloom.functions.text import fingerprint
 from newsloom.functions.times import floor_time
 from newsloom.operators.feeds import to_messages
-from newsloom.operators.medallion import clean_deliveries, clean_headers, first_deliveries
+from newsloom.operators.medallion import clean_headers, to_silver_except
 from newsloom.operators.messages import to_bronze, to_records, validate
 from newsloom.operators.ordering import Sequences, over
+from newsloom.operators.skew import across_cores, concerning
 from newsloom.session import materialize
 from newsloom.settings import STALE_AFTER_MIN
 from newsloom.sources.store import Store
@@ -29,9 +30,9 @@ def pass_on_new_articles(
     """
 
     def handle(batch: DataFrame, label: str) -> None:
-        firsts = first_deliveries(to_bronze(validate(batch), clock()))
-        unseen = firsts.join(store.silver.history().select("article_id"), "article_id", "left_anti")
-        store.silver.append(clean_deliveries(unseen), label)
+        load = materialize(to_bronze(validate(across_cores(batch)), clock()))
+        seen = concerning(store.silver.history(), load, ["article_id"])
+        store.silver.append(to_silver_except(load, seen), label)
 
     run_stream(records, handle, store.position("new_articles"), every_s)
 
@@ -71,8 +72,7 @@ class FeedChanges:
         # A pair's last published text is its last seen text. It goes in front of the pair's rows.
         order = f"struct({', '.join(self._ORDER)})"
         remembered = (
-            self._changes.read()
-            .join(messages.select(*self._PAIR).distinct(), list(self._PAIR), "left_semi")
+            concerning(self._changes.read(), messages, self._PAIR)
             .groupBy(*self._PAIR)
             .agg(*named(text=f"max_by(text, {order})"))
         )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.operators.enrichments import accepted_writes, is_alert, winning_writes
+from newsloom.operators.skew import concerning
 from newsloom.settings import ALERT_THRESHOLD
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import run_stream
@@ -44,7 +45,8 @@ class AlertNotifier:
         )
         # An article whose stored enrichment is an alert was announced when that was stored.
         announced = self._store.enrichments.read().where(self._is_alert).select("article_id")
-        notified = announced.union(self._alerts.read().select("article_id"))
+        announced = announced.union(self._alerts.read().select("article_id"))
+        notified = concerning(announced, writes, ["article_id"])
         articles = self._store.silver.read().select("article_id", "title", "url")
         due = firsts.join(notified, "article_id", "left_anti").join(articles, "article_id")
         self._alerts.append(due, label)
@@ -92,7 +94,7 @@ class EnrichmentStats:
             self._count(stored.selectExpr("*", "NULL AS write_id", "NULL AS replaced"), "start")
 
     def _handle(self, writes: DataFrame, label: str) -> None:
-        current = self._scores.read().selectExpr(
+        current = concerning(self._scores.read(), writes, ["article_id"]).selectExpr(
             "article_id", "struct(write_id, category, importance) AS replaced"
         )
         winners = winning_writes(writes).join(current, "article_id", "left")

@@ -7,6 +7,8 @@ from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.functions.times import floor_time
 from newsloom.operators.messages import validate
+from newsloom.operators.skew import concerning
+from newsloom.session import materialize
 from newsloom.settings import STALE_AFTER_MIN
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import maintain, run_stream
@@ -53,17 +55,16 @@ class SourceVolume:
 
     def _handle(self, messages: DataFrame, label: str) -> None:
         sighting = [*self._GROUP, "article_id"]
-        first_sightings = self._increments.read().where("articles = 1")
-        counted = first_sightings.selectExpr(*sighting, "0 AS articles")
-        sightings = messages.groupBy(*sighting).agg(
-            *named(messages="count(*)", late="count_if(is_late)")
+        sightings = materialize(
+            messages.groupBy(*sighting).agg(*named(messages="count(*)", late="count_if(is_late)"))
         )
+        firsts = self._increments.read().where("articles = 1")
+        counted = concerning(firsts, sightings, sighting).selectExpr(*sighting, "0 AS articles")
         increments = self._increments.append(
             sightings.join(counted, sighting, "left").fillna({"articles": 1}), label
         ).drop("article_id")
 
-        touched = increments.select(*self._GROUP).distinct()
-        so_far = self._counts.read().join(touched, list(self._GROUP), "left_semi")
+        so_far = concerning(self._counts.read(), increments, self._GROUP)
         sums = named(**{name: f"sum({name})" for name in self._COUNTERS})
         self._counts.upsert(so_far.union(increments).groupBy(*self._GROUP).agg(*sums), label)
 

@@ -27,7 +27,8 @@ def filled(document):
 
 
 def test_listings_drop_blanks_and_keep_repeats(spark):
-    lists = [{"producer_id": 1, "feed_urls": " http://a/,,\u00a0,\nhttp://a/ ,b"}, {"producer_id": 2}]
+    lists = [{"producer_id": 1, "feed_urls": " http://a/,,\u00a0,\nhttp://a/ ,b"}]
+    lists += [{"producer_id": 2}]
     assert tuples(feeds.listings(local_rows(spark, lists, schemas.FEED_LISTS))) == [
         (1, 0, "http://a/", "a"),
         (1, 1, "http://a/", "a"),
