@@ -12,7 +12,7 @@ from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.functions.text import words
 from newsloom.learning.examples import TEXT, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import top_k_per_group
+from newsloom.operators.ordering import largest, top_k_per_group
 from newsloom.session import materialize
 
 FEWEST_KEYWORDS = 3
@@ -33,6 +33,9 @@ _ROLE = (
     "CAST(least(count(*), 5) AS INT) * 4 + max(in_title) * 2 + min(CAST(written != word AS INT))"
 )
 
+# In single precision, so that the order in which tasks summed the evidence cannot break ties.
+_CHANCE = "CAST(coalesce(rate, 0.1D) * coalesce(lift, 1D) AS FLOAT)"
+
 _ROLES = schemas.record(role=schemas.INT, rate=schemas.DOUBLE)
 _WORDS = schemas.record(word=schemas.STRING, lift=schemas.DOUBLE)
 
@@ -62,7 +65,7 @@ def train(examples: Examples, path: str) -> None:
         .groupBy("word")
         .agg(*named(tagged="sum(tagged)", expected="sum(seen * rate)"))
     )
-    best_known = per_word.orderBy(F.expr("tagged + expected").desc(), "word").limit(KNOWN_WORDS)
+    best_known = largest(per_word, "tagged + expected", "word", KNOWN_WORDS)
     best_known.selectExpr("word", "(tagged + 1) / (expected + 1) AS lift").write.parquet(
         f"{path}/words"
     )
@@ -79,7 +82,7 @@ def tag(articles: DataFrame, path: str) -> DataFrame:
         .agg(*named(role=_ROLE))
         .join(F.broadcast(roles), "role", "left")
         .join(F.broadcast(known), "word", "left")
-        .selectExpr("article_id", "word", "coalesce(rate, 0.1D) * coalesce(lift, 1D) AS chance")
+        .selectExpr("article_id", "word", f"{_CHANCE} AS chance")
     )
     chosen = top_k_per_group(scored, ["article_id"], ["chance DESC", "word"], MOST_KEYWORDS)
     lists = (

@@ -11,11 +11,11 @@ from pyspark.sql.types import ArrayType
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literal, text_literals
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import top_k
+from newsloom.operators.ordering import largest
 
 VOCABULARY = 50_000
 
-# A term that every article has once. Its weights are the labels' prior probabilities.
+# A term that every article has once. It is always kept, and its weights are the labels' priors.
 _PRIOR = "'*'"
 
 _MODEL = schemas.record(
@@ -40,7 +40,7 @@ def train(examples: Examples, path: str, count_repeats: bool) -> None:
         .groupBy("term")
         .agg(*named(total="count(*)", **tallies))
     )
-    kept = top_k(counts, [f"term != {_PRIOR}", "total DESC", "term"], VOCABULARY)
+    kept = largest(counts, f"IF(term = {_PRIOR}, 1e30, total)", "term", VOCABULARY)
     weights = (f"ln(({n} + 1) / sum({n} + 1) OVER (PARTITION BY term = {_PRIOR}))" for n in tallies)
     kept.selectExpr(
         "term",

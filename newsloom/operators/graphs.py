@@ -86,7 +86,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     kind, levels = links.schema["a"].dataType, []
     schema = schemas.record(node=kind, root=kind)
     for seed in count():
-        roots = links.distinct().mapInPandas(partial(_contract, seed=seed), schema)
+        # Rebalancing brings a node's links together, yet splits a hub's over several tasks.
+        roots = links.hint("rebalance", "b").mapInPandas(partial(_contract, seed=seed), schema)
         chosen = f"min_by(root, struct(xxhash64(root, {seed}), root)) OVER (PARTITION BY node)"
         level, measured = materialize_measuring(
             roots.selectExpr("*", f"{chosen} AS component"), disputed="count_if(root != component)"

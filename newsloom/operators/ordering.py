@@ -10,6 +10,7 @@ ones have their nulls last.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,20 @@ def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str = "pos") -> D
     return first.selectExpr(f"row_number() {over([], order)} AS {name}", "*")
 
 
+def largest(rows: DataFrame, size: str, tie_break: str, k: int) -> DataFrame:
+    """:func:`top_k` by a positive ``size``, for a ``k`` so large that ``k`` per task is too much.
+
+    A histogram with 16 bands per doubling first shows which rows cannot be among them.
+    """
+    rows, measured = materialize_measuring(rows, rows="count(*)")
+    if measured["rows"] > 10 * k:
+        band = f"floor(16 * log2({size}))"
+        bands = sorted(rows.groupBy(F.expr(band)).count().collect(), reverse=True)
+        reached = zip(bands, accumulate(count for _, count in bands), strict=True)
+        rows = rows.where(f"{band} >= {next(row[0] for row, total in reached if total >= k)}")
+    return top_k(rows, [f"{size} DESC", tie_break], k)
+
+
 def choose_top_k(
     rows: DataFrame, order: Sequence[str], k: int, key: str, name: str = "pos"
 ) -> tuple[DataFrame, str]:

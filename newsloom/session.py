@@ -58,7 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate named SQL aggregates in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**aggregates)))

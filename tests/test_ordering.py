@@ -9,8 +9,10 @@ from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.operators.ordering import (
     Sequences,
+    choose_top_k,
     distribution,
     exact_percentile,
+    largest,
     top_k,
     with_position,
 )
@@ -95,6 +97,18 @@ def test_percentiles_are_exact(spark, events, percent):
     assert tuples(found.agg(*named(x=exact_percentile("x", percent)))) == expected
 
 
+def test_the_largest_rows_are_those_of_a_full_sort(spark):
+    sizes = spark.range(5000).selectExpr("id", "1 + id * id % 997 AS size")
+    assert tuples(largest(sizes, "size", "id", 60)) == tuples(top_k(sizes, ["size DESC", "id"], 60))
+
+
+@pytest.mark.parametrize("k", [0, 3, 1500])
+def test_the_filter_of_a_choice_lets_all_chosen_rows_through(spark, k):
+    names = spark.range(2000).selectExpr("concat(id, chr(39)) AS name")
+    chosen, among_them = choose_top_k(names, ["name DESC"], k, "name")
+    assert names.where(among_them).join(chosen, "name").count() == k
+
+
 def test_empty_input_gives_empty_output(spark):
     nothing = local_rows(spark, [], SCHEMA)
     assert rows(with_position(nothing, ["time"], "pos")) == []
