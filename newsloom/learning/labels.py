@@ -1,7 +1,7 @@
 """A category or sentiment from an article's words, by multinomial naive Bayes.
 
 Training is one aggregation, and the model is a table with one weight per label and term. Its size
-is bounded by the vocabulary and the handful of labels, not by the number of articles.
+is bounded by the numbers of terms and labels below, however many articles there are.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,11 @@ from pyspark.sql.types import ArrayType
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literal, text_literals
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import largest
+from newsloom.operators.ordering import largest, top_k
 
+# The model knows the commonest terms and labels, up to this many.
 VOCABULARY = 50_000
+LABELS = 50
 
 # A term that every article has once. It is always kept, and its weights are the labels' priors.
 _PRIOR = "'*'"
@@ -33,7 +35,8 @@ def train(examples: Examples, path: str, count_repeats: bool) -> None:
 
     How often a word occurs tells much about a topic and little about a tone, hence the choice.
     """
-    labels = sorted(row.actual for row in examples.training.select("actual").distinct().collect())
+    taught = top_k(examples.training.groupBy("actual").count(), ["count DESC", "actual"], LABELS)
+    labels = sorted(row.actual for row in taught.collect())
     tallies = {f"n{i}": f"count_if(actual = {text_literal(name)})" for i, name in enumerate(labels)}
     counts = (
         _occurrences(examples.training, count_repeats, "actual")

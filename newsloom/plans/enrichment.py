@@ -1,7 +1,7 @@
 """The model stage: pick articles from the backlog, score them and store the results."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import count, groupby
@@ -17,7 +17,7 @@ from newsloom.functions.expressions import time_literal
 from newsloom.operators import backlog, enrichments
 from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, stop_at_quota
 from newsloom.operators.ordering import choose_top_k
-from newsloom.session import materialize, materialize_measuring
+from newsloom.session import materialize_measuring
 from newsloom.settings import Allowance
 from newsloom.sources.store import Store
 from newsloom.sources.tables import local_rows
@@ -26,6 +26,16 @@ log = logging.getLogger(__name__)
 
 REJECTED_WRITES = schemas.record(schemas.ENRICHMENT_WRITES, bad_fields=schemas.STRING)
 
+TURNS = schemas.record(
+    run_at=schemas.TIMESTAMP,
+    batch_pos=schemas.INT,
+    article_id=schemas.STRING,
+    status=schemas.STRING,
+    attempts=schemas.INT,
+    model=schemas.STRING,
+    result=schemas.MODEL_RESULT,
+)
+
 # A backfill prepares its articles for this many passes at a time.
 _PASSES_PREPARED = 4
 
@@ -65,52 +75,34 @@ def enrich(store: Store, failover: Failover, allowance: Allowance | None, now: d
 
 
 def drain_backlog(
-    store: Store,
-    failover: Failover,
-    allowance: Allowance,
-    cycles: Sequence[datetime],
-    wait_until: Callable[[datetime], None] = lambda moment: None,
+    store: Store, failover: Failover, allowance: Allowance, cycles: Sequence[datetime]
 ) -> DataFrame:
-    """Run the model stage at each of ``cycles``, and return every selected article's outcome.
+    """Run the model stage as of each time in ``cycles``, back to back, with no new articles.
 
     The budget bounds how far into the queue these cycles can get. So the large tables are read
-    once, for that head, and each cycle is one small job. Results and run rows are stored whenever
-    a day's work is done.
+    once, for that head, and each cycle is one small job. Results and run rows are stored day by
+    day. Returns every selected article's outcome, as kept in the table ``turns``.
     """
     days = [list(day) for _, day in groupby(cycles, lambda cycle: cycle.astimezone(UTC).date())]
     reach = sum(min(allowance.daily_budget, allowance.cycle_cap * len(day)) for day in days)
-    head = failover.prepare(_queue_head(store, reach), turns=len(cycles))
-    queue, left = materialize_measuring(head, waiting="count(*)")
+    queue = _Queue(failover.prepare(_queue_head(store, reach), len(cycles)), failover, allowance)
+    turns = store.table("turns", TURNS)
+    earlier = turns.version()
 
-    columns = ["run_at", "batch_pos", "article_id", *OUTCOME]
-    nothing = _not_tried(queue.limit(0), "NULL").selectExpr(
-        "CAST(NULL AS TIMESTAMP) AS run_at", "queue_pos AS batch_pos", *columns[2:]
-    )
-    stored = [nothing]
     for day in days:
         remaining = backlog.budget(store.runs.read(), allowance, day[0]).first().remaining
-        batches, runs = [nothing], []
+        batches, runs = [], []
         for now in day:
-            size = min(allowance.cycle_cap, remaining, left["waiting"])
-            runs.append({"run_at": now, "ai_calls": size, "failures": 0})
-            if not size:
-                continue
-            wait_until(now)
-            ranked = queue.coalesce(1).selectExpr(
-                "*", "row_number() OVER (ORDER BY queue_pos) AS batch_pos"
-            )
-            tried, left = materialize_measuring(
-                _score_batch(ranked, "batch_pos", size, failover, allowance),
-                waiting="count_if(status IS DISTINCT FROM 'enriched')",
-            )
-            selected = tried.where("status IS NOT NULL")
-            batches.append(selected.selectExpr(f"{time_literal(now)} AS run_at", *columns[1:]))
-            queue = _still_waiting(tried, failover).drop("batch_pos")
+            size = min(allowance.cycle_cap, remaining, queue.length)
             remaining -= size
-        stored.append(materialize(reduce(DataFrame.union, batches).coalesce(1)))
-        store.enrichments.upsert(enrichments.to_enrichments(stored[-1], "run_at"))
-        store.runs.append(local_rows(store.spark, runs, schemas.RUN_LOG).coalesce(1))
-    return reduce(DataFrame.union, stored)
+            runs.append({"run_at": now, "ai_calls": size, "failures": 0})
+            if size:
+                batches.append(queue.serve(size).selectExpr("*", f"{time_literal(now)} AS run_at"))
+        if batches:
+            taken = turns.append(reduce(DataFrame.union, batches).hint("rebalance"))
+            store.enrichments.upsert(enrichments.to_enrichments(taken, "run_at"))
+        store.runs.append(local_rows(store.spark, runs, schemas.RUN_LOG))
+    return turns.read(after=earlier)
 
 
 def backfill(store: Store, failover: Failover, clock: Clock = utc_now) -> DataFrame:
@@ -159,6 +151,29 @@ def apply_writes(store: Store, writes: DataFrame) -> DataFrame:
     return rejected
 
 
+class _Queue:
+    """The prepared head of the queue, from which enriched articles leave as cycles go by."""
+
+    def __init__(self, head: DataFrame, failover: Failover, allowance: Allowance) -> None:
+        self._waiting, measured = materialize_measuring(head, length="count(*)")
+        self._failover, self._allowance = failover, allowance
+        self.length = measured["length"]
+
+    def serve(self, size: int) -> DataFrame:
+        """Score the first ``size`` articles and return their outcomes with their ``batch_pos``."""
+        # The head is no longer than the budget, so one task holds it and a cycle needs no shuffle.
+        ranked = self._waiting.coalesce(1).selectExpr(
+            "*", "row_number() OVER (ORDER BY queue_pos) AS batch_pos"
+        )
+        tried, measured = materialize_measuring(
+            _score_batch(ranked, "batch_pos", size, self._failover, self._allowance),
+            length="count_if(status IS DISTINCT FROM 'enriched')",
+        )
+        self._waiting = _still_waiting(tried, self._failover).drop("batch_pos")
+        self.length = measured["length"]
+        return tried.where("status IS NOT NULL").selectExpr("batch_pos", "article_id", *OUTCOME)
+
+
 def _backlog(store: Store) -> DataFrame:
     articles = store.silver.read().drop("fetched_at", "ingested_at", "kafka_offset")
     return backlog.unenriched(articles, store.enrichments.history())

@@ -60,8 +60,11 @@ def catch_up(store: Store) -> None:
         merge_load(store.bronze.read(after=silver_at), store.silver, f"{_REFLECTS}{version}")
     if writes := [write for write in store.silver.writes() if write.number > gold_at]:
         changed = store.silver.read(after=gold_at)
-        only_new = all(write.mode == "append" for write in writes)
-        write_gold = store.gold.append if only_new else store.gold.upsert
+        modes = {write.mode for write in writes}
+        if "replace" in modes:
+            write_gold = store.gold.replace
+        else:
+            write_gold = store.gold.upsert if "upsert" in modes else store.gold.append
         _check(changed, write_gold(to_gold(changed), f"{_REFLECTS}{writes[-1].number}"))
 
 

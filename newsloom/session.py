@@ -17,6 +17,8 @@ _DEFAULTS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One cycle generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A resident scheduler would otherwise pile up one checkpoint after another.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

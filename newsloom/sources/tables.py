@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from newsloom import schemas
 from newsloom.sources import folders
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FINISHED = re.compile(r"/(write=(\d+)\.(append|upsert|replace)\.([\w-]*)\.\w+)/_SUCCESS\Z")
 
 
@@ -66,7 +67,8 @@ class Table:
         """All finished writes, oldest first."""
         markers = folders.glob(self.spark, f"{folders.escape_glob(self.path)}/write=*/_SUCCESS")
         names = filter(None, map(_FINISHED.search, markers))
-        return sorted(Write(int(name[2]), name[3], name[4], name[1]) for name in names)
+        writes = (Write(int(name[2]), name[3], name[4], name[1]) for name in names)
+        return sorted(writes, key=lambda write: (write.number, write.mode == "replace"))
 
     def exists(self) -> bool:
         """Whether the table has a base or was ever written."""
@@ -79,18 +81,18 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that a later replacement made obsolete, for a retention policy to expire."""
         writes = self.writes()
-        return [f"{self.path}/{w.folder}" for w in writes if w.number < _last_replacement(writes)]
+        return [f"{self.path}/{write.folder}" for write in writes[: _live_from(writes)]]
 
     def history(self) -> DataFrame:
         """Every version of every row with its ``write_no``; the base counts as write 0.
 
         Where only the keys matter this is cheaper than :meth:`read`.
         """
-        return self._versions(self.writes(), after=None)[0]
+        return self._versions(after=None)[0]
 
     def read(self, after: int | None = None) -> DataFrame:
         """The current rows, or only those written ``after`` a version. A missing table is empty."""
-        rows, writes = self._versions(self.writes(), after)
+        rows, writes = self._versions(after)
         upserts = [write for write in writes if write.mode == "upsert"]
         if upserts:
             rewritten = self._scan(upserts).selectExpr(
@@ -121,38 +123,40 @@ class Table:
         return self._write(rows, "replace", label)
 
     def compact(self) -> None:
-        """Fold all writes into one, so that reads have fewer files and no upserts to resolve."""
+        """Fold all writes into one, so that reads have fewer files and no upserts to resolve.
+
+        The version stays as it is, so tables that follow this one have nothing to catch up on.
+        """
         writes = self.writes()
         if writes and writes[-1].mode != "replace":
-            self.replace(self.read().hint("rebalance"), writes[-1].label)
+            last = writes[-1]
+            self._store(self.read().hint("rebalance"), last.number, "replace", last.label)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+        writes = self.writes()
+        done = [write for write in writes if label and mode != "replace" and write.label == label]
+        number = writes[-1].number + 1 if writes else 1
+        return self._scan(done[:1] or [self._store(rows, number, mode, label)]).drop("write_no")
+
+    def _store(self, rows: DataFrame, number: int, mode: str, label: str) -> Write:
         if self._read_only:
             raise PermissionError(f"{self.path} was opened read-only")
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may only hold letters, digits, '_' and '-': {label!r}")
-        writes = self.writes()
-        done = [w for w in writes if label and mode != "replace" and w.label == label]
-        if done:
-            return self._scan(done[:1]).drop("write_no")
-
-        number = writes[-1].number + 1 if writes else 1
         # The random suffix keeps a retry clear of whatever an interrupted attempt left behind.
         folder = f"write={number:09d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-        writer = self._typed(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/{folder}"
-        )
-        return self._scan([Write(number, mode, label, folder)]).drop("write_no")
+        self._typed(rows).write.option(_MARK_SUCCESS, "true").parquet(f"{self.path}/{folder}")
+        return Write(number, mode, label, folder)
 
     def _typed(self, rows: DataFrame, *more: str) -> DataFrame:
         casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
         return rows.selectExpr(*casts, *more)
 
-    def _versions(self, writes: list[Write], after: int | None) -> tuple[DataFrame, list[Write]]:
-        first = max(_last_replacement(writes), 0 if after is None else after + 1)
-        live = [write for write in writes if write.number >= first]
-        if self._base is None or first > 0:
+    def _versions(self, after: int | None) -> tuple[DataFrame, list[Write]]:
+        writes = self.writes()
+        live = [write for write in writes[_live_from(writes) :] if write.number > (after or 0)]
+        replaced = any(write.mode == "replace" for write in writes)
+        if self._base is None or replaced or after is not None:
             return self._scan(live), live
         base = self._typed(self._base, "0 AS write_no")
         return base.union(self._scan(live)) if live else base, live
@@ -168,5 +172,6 @@ class Table:
         return rows.selectExpr(*self.schema.names, number)
 
 
-def _last_replacement(writes: Sequence[Write]) -> int:
-    return max((write.number for write in writes if write.mode == "replace"), default=0)
+def _live_from(writes: Sequence[Write]) -> int:
+    """The index of the last replacement; the writes before it no longer count."""
+    return max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)

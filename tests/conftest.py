@@ -14,6 +14,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving and a half-hour offset: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -53,6 +55,12 @@ def empty_dir(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """An ordinary export and the odd one, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from newsloom import schemas
+from newsloom.functions.replies import INSTRUCTION
 from newsloom.operators import backlog, enrichments
 from newsloom.operators.failover import Failover
 from newsloom.plans import enrichment as stage
@@ -177,18 +178,17 @@ def test_models_are_read_from_the_session_and_keys_from_the_environment(spark, m
     ]
 
 
-def test_prompts_of_an_export(spark, data_dir):
-    waiting = run_sql(data_dir, "unenriched_articles").to_pylist()
-    prompts = {row["article_id"]: row for row in rows(queries.enrich_prompts(spark, data_dir))}
+def test_a_prompt_is_the_instruction_and_the_article_and_nothing_else(spark, any_dir):
+    waiting = run_sql(any_dir, "unenriched_articles").to_pylist()
+    prompts = {row["article_id"]: row for row in rows(queries.enrich_prompts(spark, any_dir))}
     assert len(prompts) == len(waiting)
-    assert len({p["prompt"].removesuffix(p["article_block"]) for p in prompts.values()}) == 1
     for article in waiting:
         found, text = prompts[article["article_id"]], article["content_clean"]
         source = "unknown" if article["source"] is None else article["source"]
         head = f"Source: {source}\nTitle: {article['title'] or ''}\n\n"
         assert found["article_block"] == head + text[:1500]
         assert found["truncated"] == (len(text) > 1500)
-        assert article["article_id"] not in found["prompt"]
+        assert found["prompt"] == INSTRUCTION + found["article_block"]
 
 
 def test_the_last_accepted_write_wins_and_a_repeat_changes_nothing(spark, store):
@@ -232,12 +232,10 @@ class PlainTurns:
         return "failed", 3, {}
 
 
-@pytest.mark.parametrize("export", ["data_dir", "tiny_dir"])
-def test_draining_equals_running_every_cycle_by_hand(spark, request, export):
-    data_dir = request.getfixturevalue(export)
-    queue = run_sql(data_dir, "unenriched_articles").sort_by("queue_pos")["article_id"].to_pylist()
-    log = [(run["run_at"], run["ai_calls"] or 0) for run in exported(data_dir, "cycle_runs")]
-    turns, expected = PlainTurns(data_dir), []
+def test_draining_equals_running_every_cycle_by_hand(spark, any_dir):
+    queue = run_sql(any_dir, "unenriched_articles").sort_by("queue_pos")["article_id"].to_pylist()
+    log = [(run["run_at"], run["ai_calls"] or 0) for run in exported(any_dir, "cycle_runs")]
+    turns, expected = PlainTurns(any_dir), []
     for now in (AS_OF + timedelta(minutes=5 * cycle) for cycle in range(312)):
         midnight = now.replace(hour=0, minute=0)
         used = sum(calls for run_at, calls in log if run_at >= midnight)
@@ -249,7 +247,7 @@ def test_draining_equals_running_every_cycle_by_hand(spark, request, export):
             stopped |= status == "quota_exhausted"
             if call:
                 queue.remove(article_id)
-    assert tuples(queries.backlog_drain(spark, data_dir)) == expected
+    assert tuples(queries.backlog_drain(spark, any_dir)) == expected
 
 
 def test_draining_stores_results_and_logs_every_cycle(spark, store):
@@ -267,9 +265,9 @@ def test_draining_stores_results_and_logs_every_cycle(spark, store):
     ]
 
 
-def test_backfilling_equals_running_every_pass_by_hand(spark, data_dir):
-    waiting = run_sql(data_dir, "unenriched_articles")["article_id"].to_pylist()
-    turns, calls, accepted = PlainTurns(data_dir), Counter(), {}
+def test_backfilling_equals_running_every_pass_by_hand(spark, any_dir):
+    waiting = run_sql(any_dir, "unenriched_articles")["article_id"].to_pylist()
+    turns, calls, accepted = PlainTurns(any_dir), Counter(), {}
     for pass_no in range(1, 100):
         before = len(accepted)
         for article_id in set(waiting) - set(accepted):
@@ -279,7 +277,7 @@ def test_backfilling_equals_running_every_pass_by_hand(spark, data_dir):
         if len(accepted) == before:
             break
     fields = ("pass_no", "model", "importance", "category")
-    found = queries.enrich_backfill(spark, data_dir)
+    found = queries.enrich_backfill(spark, any_dir)
     assert tuples(found, "article_id", "calls", "enriched_in", *fields[1:]) == sorted(
         (name, calls[name], *map(accepted.get(name, {}).get, fields)) for name in waiting
     )

@@ -1,4 +1,3 @@
-import json
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -8,9 +7,10 @@ import pytest
 from newsloom import schemas
 from newsloom.analytics import stories
 from newsloom.operators import graphs
+from newsloom.operators.medallion import clean_deliveries
 from newsloom.queries import insights
 from newsloom.sources.tables import local_rows
-from tests.support import assert_same_rows, at, delivery, enrichment, exported, rows, tuples
+from tests.support import assert_same_rows, at, delivery, enrichment, rows, run_sql, tuples
 
 LINKS = schemas.record(a=schemas.LONG, b=schemas.LONG)
 
@@ -98,10 +98,10 @@ def test_stories_equal_a_comparison_of_all_pairs(spark, many_tasks, vocabulary,
     assert groups_of(tuples(found, "article_id", "story_id")) == expected
 
 
-def plain_influence(bronze):
+def plain_influence(deliveries):
     origins, carriers = {}, defaultdict(set)
-    for row in sorted(bronze, key=lambda row: (row["ingested_at"], row["kafka_offset"])):
-        source = json.loads(row["payload"]).get("source")
+    for row in sorted(deliveries, key=lambda row: (row["ingested_at"], row["kafka_offset"])):
+        source = row["source"]
         origins.setdefault(row["article_id"], source)
         carriers[row["article_id"]] |= {source} - {None}
     nodes = set().union(*carriers.values())
@@ -122,9 +122,9 @@ def plain_influence(bronze):
     return [{"source": n, "score": scores[n], "carried_by": voters[n]} for n in nodes]
 
 
-def test_influence_equals_plain_page_rank(spark, data_dir):
-    expected = plain_influence(exported(data_dir, "bronze_news"))
-    assert_same_rows(rows(insights.source_influence(spark, data_dir)), expected)
+def test_influence_equals_plain_page_rank(spark, any_dir):
+    expected = plain_influence(run_sql(any_dir, "silver_normalize").to_pylist())
+    assert_same_rows(rows(insights.source_influence(spark, any_dir)), expected)
 
 
 def test_influence_without_broadcasts_and_with_unknown_sources(spark, monkeypatch):
@@ -132,5 +132,6 @@ def test_influence_without_broadcasts_and_with_unknown_sources(spark, monkeypatc
     sightings = [("a", "x"), ("a", "y"), ("a", "y"), ("b", "y"), ("b", "x"), ("b", "")]
     sightings += [("c", ...), ("c", "z"), ("a", ...)]
     bronze = [delivery(name, n, source=source) for n, (name, source) in enumerate(sightings)]
-    found = stories.source_influence(local_rows(spark, bronze, schemas.BRONZE))
-    assert_same_rows(rows(found), plain_influence(bronze))
+    frame = local_rows(spark, bronze, schemas.BRONZE)
+    expected = plain_influence(rows(clean_deliveries(frame)))
+    assert_same_rows(rows(stories.source_influence(frame)), expected)

@@ -45,9 +45,8 @@ def test_search_terms(silver, enrichments, term, found):
     assert tuples(page, "pos", "article_id") == list(enumerate(found, 1))
 
 
-@pytest.mark.parametrize("export", ["data_dir", "odd_dir"])
-def test_too_many_terms_to_scan_are_joined_with_the_same_result(spark, request, export):
-    tables = Export(spark, request.getfixturevalue(export))
+def test_too_many_terms_to_scan_are_joined_with_the_same_result(spark, any_dir):
+    tables = Export(spark, any_dir)
     terms = tables.table("search_terms").selectExpr("lower(term) AS term").where("term != ''")
     scanned, joined = (
         tuples(search.matching_each(tables.silver(), terms.distinct(), ["article_id"], limit))

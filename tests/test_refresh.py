@@ -61,18 +61,29 @@ def test_catching_up_equals_rebuilding_despite_a_crash_and_a_compaction(
         patch.setattr(store.gold, "upsert", lambda *_: 1 / 0)
         refresh.catch_up(store)
 
-    store.gold.compact()
+    store.silver.compact()
     store.bronze.append(bronze_of(spark, *loads[2]))
     refresh.catch_up(store)
     caught_up, version = tuples(store.gold.read()), store.gold.version()
     assert caught_up == tuples(to_gold(to_silver(store.bronze.read())))
 
+    for table in store.main_tables.values():
+        table.compact()
     refresh.catch_up(store)
     assert store.gold.version() == version
     refresh.rebuild(store)
     assert tuples(store.gold.read()) == caught_up
 
 
+def test_only_a_late_delivery_makes_a_refresh_upsert(spark, store):
+    loads = [delivery("a", 1, 5), delivery("b", 2, 10), delivery("a", 3, 0, title="early")]
+    for load in loads:
+        store.bronze.append(bronze_of(spark, load))
+        refresh.catch_up(store)
+    assert [write.mode for write in store.gold.writes()] == ["replace", "append", "upsert"]
+    assert tuples(store.gold.read(), "article_id", "title") == [("a", "early"), ("b", "t")]
+
+
 @pytest.mark.parametrize("update", [refresh.rebuild, refresh.catch_up])
 def test_a_violated_check_fails_the_refresh_but_keeps_its_tables(spark, store, update):
     refresh.rebuild(store)
