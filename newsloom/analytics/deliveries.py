@@ -31,7 +31,9 @@ def batches(bronze: DataFrame) -> DataFrame:
         *named(first_time="min_by(deliveries, ingested_at)", ingested_at="min(ingested_at)")
     )
     first_seen = bronze.groupBy("article_id").agg(*named(ingested_at="min(ingested_at)", new="1"))
-    facts = per_offset.unionByName(first_landed, True).unionByName(first_seen, True)
+    facts = per_offset.unionByName(first_landed, allowMissingColumns=True).unionByName(
+        first_seen, allowMissingColumns=True
+    )
     per_batch = facts.groupBy("ingested_at").agg(
         *named(
             deliveries="sum(deliveries)",

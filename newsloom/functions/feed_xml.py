@@ -118,7 +118,11 @@ def _well_formed_entries(body: bytes) -> list[Element]:
 
 
 def _finished_part(fragment: str) -> Element | None:
-    """The entry that a fragment starts with, holding the children that end before any damage."""
+    """The entry that a fragment starts with, holding the children that end before any damage.
+
+    An entry that the damage left without id and link is given up: it would get the same article
+    id as every other such entry of its source.
+    """
     builder, finished = TreeBuilder(), set()
     holder = builder.start("fragment", {})
     try:
@@ -128,7 +132,8 @@ def _finished_part(fragment: str) -> Element | None:
             return None
     entry = holder[0]
     entry[:] = [child for child in entry if child in finished]
-    return entry
+    fields = _fields(entry)
+    return entry if entry in finished or fields["guid"] or fields["link"] else None
 
 
 def _salvaged_entries(body: bytes) -> list[Element]:
@@ -141,7 +146,7 @@ def _salvaged_entries(body: bytes) -> list[Element]:
     text = _STRAY_MARKUP.sub(lambda found: f"&#{ord(found[1])};" if found[1] else found[0], text)
     starts = [found.start() for found in _ENTRY_START.finditer(text) if found[1]]
     entries = (_finished_part(text[a:b]) for a, b in zip(starts, [*starts[1:], None], strict=False))
-    return [entry for entry in entries if entry is not None and len(entry)]
+    return [entry for entry in entries if entry is not None]
 
 
 def _document(body: bytes, salvage: bool) -> dict[str, Any]:
@@ -163,4 +168,5 @@ def parse_feed(body: str, salvage: bool = False) -> Column:
         documents = [_document(body.as_py() or b"", salvage) for body in bodies]
         return pa.array(documents, to_arrow_type(DOCUMENT))
 
-    return parse(F.expr(body))
+    # The mark keeps Spark from copying the call into a filter, which would parse each body twice.
+    return parse.asNondeterministic()(F.expr(body))

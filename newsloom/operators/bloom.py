@@ -16,13 +16,12 @@ BLOCK_BITS = 32768
 BITS_PER_VALUE = 16
 PROBES = 7
 
+_POSITIONS = [f"CAST(pmod(xxhash64(code, {n}), {BLOCK_BITS}) AS INT)" for n in range(PROBES)]
 
-def _block(value: str, blocks: int) -> str:
-    return f"pmod(xxhash64({value}), {blocks}L)"
 
-
-def _positions(value: str) -> list[str]:
-    return [f"CAST(pmod(xxhash64({value}, {i}), {BLOCK_BITS}) AS INT)" for i in range(PROBES)]
+def _locate(value: str, blocks: int) -> list[str]:
+    """A value's ``block``, and an independent hash, ``code``, from which its probes derive."""
+    return [f"pmod(xxhash64(1, {value}), {blocks}L) AS block", f"xxhash64(2, {value}) AS code"]
 
 
 def build_filter(rows: DataFrame, value: str) -> DataFrame:
@@ -30,11 +29,11 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
     distinct = rows.selectExpr(f"approx_count_distinct({value})").first()[0]
     blocks = max(1, math.ceil(distinct * BITS_PER_VALUE / BLOCK_BITS))
     # Values are shuffled to their block first: partial bitmaps would cost a block per task.
-    values = rows.selectExpr(f"{_block(value, blocks)} AS block", f"xxhash64({value}, -1) AS code")
     probes = (
-        values.distinct()
+        rows.selectExpr(*_locate(value, blocks))
+        .distinct()
         .repartition("block")
-        .selectExpr("block", f"explode(array({', '.join(_positions('code'))})) AS position")
+        .selectExpr("block", f"explode(array({', '.join(_POSITIONS)})) AS position")
     )
     return probes.groupBy("block").agg(
         *named(blocks=f"{blocks}L", bits="bitmap_construct_agg(position)")
@@ -47,7 +46,7 @@ def with_membership(rows: DataFrame, value: str, bloom: DataFrame, name: str) ->
     is_set = [
         f"getbit(CAST(conv(hex(substr(bits, CAST({p} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), "
         f"{p} % 8) = 1"
-        for p in _positions(f"xxhash64({value}, -1)")
+        for p in _POSITIONS
     ]
-    located = rows.selectExpr("*", f"{_block(value, blocks)} AS block").join(bloom, "block", "left")
+    located = rows.selectExpr("*", *_locate(value, blocks)).join(bloom, "block", "left")
     return located.selectExpr(*rows.columns, f"coalesce({' AND '.join(is_set)}, false) AS {name}")

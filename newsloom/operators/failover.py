@@ -7,7 +7,6 @@ articles that are still open. The rules are column expressions, the same for eve
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import cycle
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -77,8 +76,10 @@ class Failover:
             call_no = f"IF({is_open}, calls[{index}] + {lap + 1}, NULL)"
             asked = self.providers[index].answer(asked, f"_context_{index}", call_no, answer)
 
-        labels = (text_literal(provider.label) for provider in cycle(self.providers))
-        models = (f"WHEN {a}.outcome = 'ok' THEN {label}" for a, label in zip(answers, labels))
+        models = (
+            f"WHEN {answer}.outcome = 'ok' THEN {text_literal(self.providers[n % count].label)}"
+            for n, answer in enumerate(answers)
+        )
         return asked.selectExpr(
             f"* EXCEPT ({', '.join(answers)})",
             f"IF({where}, coalesce({self._ending(answers)}, 'failed'), NULL) AS status",

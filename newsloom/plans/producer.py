@@ -52,7 +52,8 @@ def harvest(
     """One message per listing, poll and entry. A failing feed is reported and affects no other.
 
     A feed is downloaded and parsed once, however many producers list it. With ``salvage``,
-    damaged documents give what can still be read.
+    damaged documents give what can still be read. That is off by default, because silver would
+    keep a cut-off entry even after the next poll has brought the whole one.
     """
     listings = feeds.listings(feed_lists).drop("source")
     responses = transport.poll(listings, policy)

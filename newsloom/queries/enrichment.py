@@ -111,7 +111,8 @@ def enrich_live_model(
     """
     export = Export(spark, data_dir)
     store = export.store("silver", "enrichments", "runs")
-    if models := configured_providers(spark) if models is None else models:
+    models = configured_providers(spark) if models is None else models
+    if models:
         stage.enrich(store, Failover(models), allowance, now)
     else:
         log.warning("nothing was sent: %s names no model", MODELS_SETTING)

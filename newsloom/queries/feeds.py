@@ -65,8 +65,7 @@ def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_recover_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that can be saved from damaged documents, with safe HTML and the ``problem``."""
-    documents = materialize(_documents(spark, data_dir, salvage=True))
-    damaged = documents.where("problem IS NOT NULL")
+    damaged = _documents(spark, data_dir, salvage=True).where("problem IS NOT NULL")
     return feeds.sanitize_entries(feeds.explode_entries(damaged, ["response_id", "problem"]))
 
 

@@ -76,8 +76,10 @@ class FeedChanges:
             .groupBy(*self._PAIR)
             .agg(*named(text=f"max_by(text, {order})"))
         )
-        sightings = messages.select(*self._PAIR, *self._ORDER, "text")
-        sequences = Sequences.of(sightings.unionByName(remembered, True), self._PAIR, self._ORDER)
+        sightings = remembered.unionByName(
+            messages.select(*self._PAIR, *self._ORDER, "text"), allowMissingColumns=True
+        )
+        sequences = Sequences.of(sightings, self._PAIR, self._ORDER)
         changed = (
             sequences.with_previous("text", "previous")
             .rows.where("entry_id IS NOT NULL AND text IS DISTINCT FROM previous")
@@ -153,7 +155,8 @@ class ScoringDeadlines:
         would keep every delivery.
         """
         arrivals = bronze.selectExpr("article_id", "ingested_at AS arrived_at")
-        events = arrivals.unionByName(enrichments.select("article_id", "processed_at"), True)
+        results = enrichments.select("article_id", "processed_at")
+        events = arrivals.unionByName(results, allowMissingColumns=True)
         earliest = events.groupBy("article_id").agg(
             *named(arrived_at="min(arrived_at)", processed_at="min(processed_at)")
         )

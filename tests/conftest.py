@@ -14,8 +14,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving and a half-hour offset: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",

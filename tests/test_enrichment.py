@@ -232,11 +232,13 @@ class PlainTurns:
         return "failed", 3, {}
 
 
-def test_draining_equals_running_every_cycle_by_hand(spark, any_dir):
-    queue = run_sql(any_dir, "unenriched_articles").sort_by("queue_pos")["article_id"].to_pylist()
-    log = [(run["run_at"], run["ai_calls"] or 0) for run in exported(any_dir, "cycle_runs")]
-    turns, expected = PlainTurns(any_dir), []
-    for now in (AS_OF + timedelta(minutes=5 * cycle) for cycle in range(312)):
+@pytest.mark.parametrize(("export", "hours"), [("data_dir", 26), ("tiny_dir", 26), ("odd_dir", 3)])
+def test_draining_equals_running_every_cycle_by_hand(spark, request, export, hours):
+    data_dir = request.getfixturevalue(export)
+    queue = run_sql(data_dir, "unenriched_articles").sort_by("queue_pos")["article_id"].to_pylist()
+    log = [(run["run_at"], run["ai_calls"] or 0) for run in exported(data_dir, "cycle_runs")]
+    turns, expected = PlainTurns(data_dir), []
+    for now in (AS_OF + timedelta(minutes=5 * cycle) for cycle in range(12 * hours)):
         midnight = now.replace(hour=0, minute=0)
         used = sum(calls for run_at, calls in log if run_at >= midnight)
         batch, stopped = queue[: max(0, min(10, 200 - used))], False
@@ -247,7 +249,7 @@ def test_draining_equals_running_every_cycle_by_hand(spark, any_dir):
             stopped |= status == "quota_exhausted"
             if call:
                 queue.remove(article_id)
-    assert tuples(queries.backlog_drain(spark, any_dir)) == expected
+    assert tuples(queries.backlog_drain(spark, data_dir, hours=hours)) == expected
 
 
 def test_draining_stores_results_and_logs_every_cycle(spark, store):

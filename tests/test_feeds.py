@@ -115,13 +115,17 @@ def test_declared_encodings(spark, declared, codec):
 # Documents damaged on purpose for the test, and the entries that can be saved from each.
 DAMAGED = {
     "cut off": (
+        rss("<title>a</title>", "<link>b</link><title>cut here")[:-23],
+        [{"title": "a"}, {"link": "b"}],
+    ),
+    "cut off before any identity": (
         rss("<title>a</title>", "<title>b</title><link>http://cut")[:-23],
-        [{"title": "a"}, {"title": "b"}],
+        [{"title": "a"}],
     ),
     "stray markup": (rss("<title>Q&A: 1 < 2 &zzq;\x0b</title>"), [{"title": "Q&A: 1 < 2 &zzq;"}]),
     "unclosed tag": (
-        rss("<title>a</title><description><br></description>", "<title>b</title>"),
-        [{"title": "a"}, {"title": "b"}],
+        rss("<link>a</link><description><br></description>", "<title>b</title>"),
+        [{"link": "a"}, {"title": "b"}],
     ),
     "wrong encoding": (rss("<title>é</title>").encode("latin-1"), [{"title": "\ufffd"}]),
     "unknown encoding": (
