@@ -58,10 +58,12 @@ def enrichment_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged_calls(spark, data_dir).drop("latency_ms", "result")
 
 
-def enrich_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_failover(
+    spark: SparkSession, data_dir: str, models: Sequence[Provider] | None = None
+) -> DataFrame:
     """Every backlog article scored through the providers in turn."""
     export = Export(spark, data_dir)
-    outcomes = export.failover().score(export.backlog())
+    outcomes = export.failover(models).score(export.backlog())
     return enrichments.with_keywords_joined(
         outcomes.selectExpr("article_id", "status", "attempts", "model", "result.*")
     )
@@ -87,12 +89,16 @@ def enrich_quota_stop(
 
 
 def enrichment_stage(
-    spark: SparkSession, data_dir: str, allowance: Allowance = UNPACED, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[Provider] | None = None,
+    allowance: Allowance = UNPACED,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Run the model stage once within the budget, and return the whole enrichment table."""
     export = Export(spark, data_dir)
     store = export.store("silver", "enrichments", "runs")
-    stage.enrich(store, export.failover(), allowance, now)
+    stage.enrich(store, export.failover(models), allowance, now)
     return enrichments.with_keywords_joined(store.enrichments.read())
 
 

@@ -1,10 +1,11 @@
 """An export seen as a service: its tables, a store that continues it, and its recordings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators.failover import Failover
+from newsloom.operators.failover import Failover, Provider
 from newsloom.operators.medallion import to_gold, to_silver, to_silver_except
 from newsloom.operators.skew import across_cores
 from newsloom.plans import producer
@@ -14,7 +15,7 @@ from newsloom.sources.dataset import read_table, table_path
 from newsloom.sources.providers import RecordedProvider
 from newsloom.sources.store import Store
 from newsloom.sources.topics import FolderTopic
-from newsloom.sources.transports import RecordedTransport
+from newsloom.sources.transports import RecordedTransport, Transport
 
 # The models of the recorded replies, in order of preference.
 PRIMARY_MODEL = "primary/large"
@@ -82,12 +83,14 @@ class Export:
         """An empty topic to publish to."""
         return FolderTopic(self.spark, scratch_folder(self.spark, "topic"))
 
-    def harvest(self) -> producer.Harvest:
-        """What the producers get from the recorded feed servers."""
-        transport = RecordedTransport(self.table("feed_responses"))
+    def harvest(self, transport: Transport | None = None) -> producer.Harvest:
+        """What the producers get from the feed servers; by default from the recorded ones."""
+        transport = transport or RecordedTransport(self.table("feed_responses"))
         return producer.harvest(self.table("feed_lists"), transport)
 
-    def failover(self) -> Failover:
-        """The recorded providers."""
-        replies = self.table("model_replies")
-        return Failover([RecordedProvider(m, replies) for m in (PRIMARY_MODEL, FALLBACK_MODEL)])
+    def failover(self, providers: Sequence[Provider] | None = None) -> Failover:
+        """Failover between providers; by default between the recorded ones."""
+        if providers is None:
+            replies = self.table("model_replies")
+            providers = [RecordedProvider(m, replies) for m in (PRIMARY_MODEL, FALLBACK_MODEL)]
+        return Failover(providers)

@@ -14,7 +14,8 @@ from newsloom.session import materialize, materialize_measuring, scratch_folder
 from newsloom.settings import RetryPolicy
 from newsloom.sources.dataset import read_table
 from newsloom.sources.folders import qualified
-from newsloom.sources.senders import FolderSender
+from newsloom.sources.senders import FolderSender, Sender
+from newsloom.sources.topics import Topic
 from newsloom.sources.transports import HttpTransport, Transport
 
 log = logging.getLogger(__name__)
@@ -93,25 +94,30 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Poll every listed feed, publish its entries to a topic, and return the messages sent."""
     export = Export(spark, data_dir)
-    return producer.publish(export.harvest(), export.new_topic()).sent
+    return producer.publish(export.harvest(transport), topic or export.new_topic()).sent
 
 
-def _post_to_folder(spark: SparkSession, data_dir: str, per_feed: bool) -> DataFrame:
-    sender = FolderSender(qualified(spark, scratch_folder(spark, "endpoint")))
-    return producer.post(Export(spark, data_dir).harvest(), sender, per_feed=per_feed).sent
+def _new_endpoint(spark: SparkSession) -> Sender:
+    return FolderSender(qualified(spark, scratch_folder(spark, "endpoint")))
 
 
-def feed_ingest_http(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest_http(spark: SparkSession, data_dir: str, sender: Sender | None = None) -> DataFrame:
     """Post each producer's messages of a tick as one request body, and return the requests."""
-    return _post_to_folder(spark, data_dir, per_feed=False)
+    return producer.post(Export(spark, data_dir).harvest(), sender or _new_endpoint(spark)).sent
 
 
-def rest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def rest_batches(spark: SparkSession, data_dir: str, sender: Sender | None = None) -> DataFrame:
     """Post one request per listed feed and tick, so that no body grows with a producer's list."""
-    return _post_to_folder(spark, data_dir, per_feed=True)
+    crop = Export(spark, data_dir).harvest()
+    return producer.post(crop, sender or _new_endpoint(spark), per_feed=True).sent
 
 
 def feed_failures(spark: SparkSession, data_dir: str) -> DataFrame:

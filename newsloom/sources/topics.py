@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literal
 from newsloom.operators.ordering import sort_columns
+from newsloom.session import materialize_measuring
 from newsloom.sources import folders
 
 RAW_TOPIC = "news.raw"
@@ -31,11 +32,6 @@ class Topic(Protocol):
         """
 
 
-def _counted(records: DataFrame) -> tuple[DataFrame, Observation]:
-    sent = Observation()
-    return records.observe(sent, *named(records="count(*)")), sent
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic with one publisher, kept as Parquet. Offsets rise, with gaps."""
@@ -57,8 +53,8 @@ class FolderTopic:
         """Append records, then read them back and fail unless every one of them is there."""
         folders.make_folder(self.spark, self.path)
         first = self.read().selectExpr("coalesce(max(kafka_offset) + 1, 0)").first()[0]
-        counted, sent = _counted(records.orderBy(*sort_columns(order)) if order else records)
-        counted.selectExpr(
+        ordered, sent = records.orderBy(*sort_columns(order)) if order else records, Observation()
+        ordered.observe(sent, *named(records="count(*)")).selectExpr(
             f"{first}L + monotonically_increasing_id() AS kafka_offset",
             f"{text_literal(self.name)} AS topic",
             "CAST(record_key AS BINARY) AS record_key",
@@ -102,8 +98,8 @@ class KafkaTopic:
         if order:
             # A key lives in one Kafka partition, which keeps the order of a single sender only.
             records = records.repartition("record_key").sortWithinPartitions(*sort_columns(order))
-        counted, sent = _counted(records)
+        stored, measured = materialize_measuring(records, records="count(*)")
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all"}
-        keyed = counted.selectExpr("record_key AS key", "record_value AS value")
+        keyed = stored.selectExpr("record_key AS key", "record_value AS value")
         keyed.write.save(format="kafka", topic=self.name, **options)
-        return sent.get["records"]
+        return measured["records"]

@@ -1,6 +1,8 @@
 import logging
 import re
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
@@ -79,6 +81,24 @@ def test_a_stream_replays_a_batch_that_it_could_not_land(topic, settings, monkey
     assert logged(settings.store) == [(0, 0, 0, 1), (1, 1, 1, 0)]
 
 
+def test_a_resident_stream_cycles_as_records_arrive(spark, topic, settings):
+    deadline = time.monotonic() + 180
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(cycle.stream_cycles, topic, settings, 0.5)
+        try:
+            for number, name in enumerate("ab", 1):
+                publish(topic, message(name))
+                while settings.store.runs.version() < number:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert logged(settings.store) == [(1, 1, 1, 0)] * 2
+
+
 def cycles_by_hand(data_dir, count):
     """The rows of ``count`` undisturbed cycles, of which only the first has records to land."""
     landed = run_sql(data_dir, "topic_to_bronze").num_rows

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -92,3 +93,9 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = (session.scratch_folder(spark, "job") for _ in range(2))
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", session.shared_folder(spark)))
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        session.shared_folder(on_cluster)
