@@ -27,8 +27,8 @@ def to_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
 
 def open_envelopes(dead_topic: DataFrame) -> DataFrame:
     """Each letter with its envelope's typed fields; whatever is absent or unreadable is null."""
-    envelope = "IF(_readable, _doc, NULL) AS envelope"
-    return with_document(dead_topic).selectExpr("*", envelope).selectExpr(
+    opened = with_document(dead_topic).selectExpr("*", "IF(_readable, _doc, NULL) AS envelope")
+    return opened.selectExpr(
         "dead_offset",
         "record_key",
         f"{field('envelope', 'error')} AS error",

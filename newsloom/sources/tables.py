@@ -88,20 +88,11 @@ class Table:
 
         Where only the keys matter this is cheaper than :meth:`read`.
         """
-        return self._versions(after=None)[0]
+        return self._versions(self.writes(), after=None)[0]
 
     def read(self, after: int | None = None) -> DataFrame:
         """The current rows, or only those written ``after`` a version. A missing table is empty."""
-        rows, writes = self._versions(after)
-        upserts = [write for write in writes if write.mode == "upsert"]
-        if upserts:
-            rewritten = self._scan(upserts).selectExpr(
-                *(f"{name} AS _new_{name}" for name in (*self.key, "write_no"))
-            )
-            same_key = " AND ".join(f"{name} = _new_{name}" for name in self.key)
-            outdated = F.expr(f"{same_key} AND write_no < _new_write_no")
-            rows = rows.join(rewritten, outdated, "left_anti")
-        return rows.drop("write_no")
+        return self._current(self.writes(), after)
 
     def create(self) -> None:
         """Store an empty, typed table unless there is one."""
@@ -125,12 +116,13 @@ class Table:
     def compact(self) -> None:
         """Fold all writes into one, so that reads have fewer files and no upserts to resolve.
 
-        The version stays as it is, so tables that follow this one have nothing to catch up on.
+        The version stays as it is, so tables that follow this one have nothing to catch up on,
+        and a write that finishes meanwhile still comes after it.
         """
         writes = self.writes()
         if writes and writes[-1].mode != "replace":
-            last = writes[-1]
-            self._store(self.read().hint("rebalance"), last.number, "replace", last.label)
+            rows, last = self._current(writes, after=None).hint("rebalance"), writes[-1]
+            self._store(rows, last.number, "replace", last.label)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         writes = self.writes()
@@ -152,8 +144,19 @@ class Table:
         casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
         return rows.selectExpr(*casts, *more)
 
-    def _versions(self, after: int | None) -> tuple[DataFrame, list[Write]]:
-        writes = self.writes()
+    def _current(self, writes: list[Write], after: int | None) -> DataFrame:
+        rows, live = self._versions(writes, after)
+        upserts = [write for write in live if write.mode == "upsert"]
+        if upserts:
+            rewritten = self._scan(upserts).selectExpr(
+                *(f"{name} AS _new_{name}" for name in (*self.key, "write_no"))
+            )
+            same_key = " AND ".join(f"{name} = _new_{name}" for name in self.key)
+            outdated = F.expr(f"{same_key} AND write_no < _new_write_no")
+            rows = rows.join(rewritten, outdated, "left_anti")
+        return rows.drop("write_no")
+
+    def _versions(self, writes: list[Write], after: int | None) -> tuple[DataFrame, list[Write]]:
         live = [write for write in writes[_live_from(writes) :] if write.number > (after or 0)]
         replaced = any(write.mode == "replace" for write in writes)
         if self._base is None or replaced or after is not None:

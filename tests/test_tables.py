@@ -47,6 +47,16 @@ def test_a_label_is_written_once_even_after_compaction(table, pairs):
     assert tuples(table.read()) == [("a", 1)]
 
 
+def test_a_write_during_a_compaction_is_kept_once(table, pairs, monkeypatch):
+    table.append(pairs(a=1))
+    listed = table.writes()
+    table.append(pairs(b=2))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "writes", iter([listed, table.writes()]).__next__)
+        table.compact()
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_table_can_replace_itself_while_a_reader_keeps_its_view(table, pairs):
     table.append(pairs(a=1))
     earlier = table.read()
