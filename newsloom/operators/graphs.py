@@ -61,7 +61,7 @@ def _chunks(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
-def _contract(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+def contract(batches: Iterable[pd.DataFrame], seed: int = 0) -> Iterator[pd.DataFrame]:
     """Map each node of a chunk of links to the node of least hash that it reaches in the chunk."""
     for links in _chunks(batches, LINKS_PER_CHUNK):
         codes, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
@@ -87,7 +87,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     schema = schemas.record(node=kind, root=kind)
     for seed in count():
         # Rebalancing brings a node's links together, yet splits a hub's over several tasks.
-        roots = links.hint("rebalance", "b").mapInPandas(partial(_contract, seed=seed), schema)
+        roots = links.hint("rebalance", "b").mapInPandas(partial(contract, seed=seed), schema)
         chosen = f"min_by(root, struct(xxhash64(root, {seed}), root)) OVER (PARTITION BY node)"
         level, measured = materialize_measuring(
             roots.selectExpr("*", f"{chosen} AS component"), disputed="count_if(root != component)"
