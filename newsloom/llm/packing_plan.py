@@ -14,13 +14,11 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# The share of what is still missing of each length that a phase covers.
-STEP = 0.5
-
 # Covering a share s of what is missing of a length multiplies its weight by (1 - s) ** RATE.
 RATE = 0.05
-BIAS = 0.05
-UP = 1e-6
+
+# A sequence is tight if it is at least this full.
+TIGHT = 0.9995
 
 # How many configurations are taken from one knapsack table before it is computed again.
 REPRICE_AFTER = 256
@@ -53,35 +51,36 @@ def _dearest_with(first: int, prices: np.ndarray, best: np.ndarray, stock: list[
 def solve_program(histogram: np.ndarray) -> dict[Configuration, float]:
     """Amounts of configurations that cover ``histogram`` exactly, by multiplicative weights.
 
-    A length's price is its size times a weight that shrinks as the length gets covered. In each
-    phase, as in the scheme of Garg and Könemann, every length that lags behind is covered by the
-    dearest configuration that holds it. Prices only fall, so an older table still bounds them.
+    A length's price is its size times a weight that shrinks as the length gets covered. Each phase
+    halves what is missing: as in the scheme of Garg and Könemann, every length that lags behind is
+    covered by the dearest configuration that holds it. No length gets more than a phase ahead, and
+    the last phase covers a rest of about one sequence.
     """
     stock = histogram.tolist()
     lengths = np.flatnonzero(histogram)[::-1].tolist()
     sizes = np.arange(len(stock)) / (len(stock) - 1)
     # Short pieces fit anywhere. A slight bias saves them for the gaps that nothing else fills.
-    prices = np.where(histogram > 0, sizes * np.exp(BIAS * sizes), -math.inf)
-    # Phases go on until the fractions that they leave would fill about one sequence.
-    phases = math.ceil(math.log(max(sizes @ histogram, 1), 1 / (1 - STEP)))
+    weights = np.exp(RATE * sizes)
+    phases = math.ceil(math.log2(max(sizes @ histogram, 2)))
+    slack = 1e-6 / 2**phases
     missing, amounts, taken = histogram.astype(float).tolist(), Counter(), 0
-    levels = [(1 - STEP) ** phase for phase in range(max(phases - 4, 1))]
-    for before, after in pairwise([*levels, 0]):
-        quota = [pieces * (before - after) for pieces in stock]
+    for target, floor in pairwise([*(0.5**phase for phase in range(1, phases)), 0, 0]):
+        prices = np.where(missing > (floor + slack) * histogram, sizes * weights, -math.inf)
         for first in lengths:
-            while (lag := missing[first] - after * stock[first]) > 1e-6 * quota[first]:
+            while (lag := missing[first] - target * stock[first]) > slack * stock[first]:
                 if taken % REPRICE_AFTER == 0:
                     best = knapsack_values(prices)
                 taken += 1
                 chosen = _dearest_with(first, prices, best, stock)
-                steps = {n: min(missing[n], quota[n]) for n in chosen} | {first: lag}
+                steps = {n: missing[n] - floor * stock[n] for n in chosen} | {first: lag}
                 amount = min(steps[length] / copies for length, copies in chosen.items())
                 amounts[tuple(sorted(chosen.elements(), reverse=True))] += amount
                 for length, copies in chosen.items():
-                    missing[length] -= amount * copies
-                    prices[length] *= math.exp(-RATE * amount * copies / quota[length])
-                    if missing[length] <= 1e-6 * quota[length]:
-                        missing[length], prices[length] = 0, -math.inf
+                    remains = max(1 - amount * copies / missing[length], 0)
+                    missing[length] *= remains
+                    weights[length] *= remains**RATE
+                    spare = missing[length] > (floor + slack) * stock[length]
+                    prices[length] = sizes[length] * weights[length] if spare else -math.inf
     return amounts
 
 
@@ -108,13 +107,13 @@ def _best_fit(plan: Counter, left: list[int]) -> Counter:
 def round_solution(amounts: dict[Configuration, float], histogram: np.ndarray) -> Counter:
     """Whole sequences per configuration that hold every piece exactly once.
 
-    Amounts are rounded down, and then up, largest fraction first, while pieces last. The few that
-    remain go where they fit best.
+    Amounts are rounded to the nearest number, upwards only while pieces last and by the largest
+    fraction first. The pieces that remain go where they fit best.
     """
     left, plan = histogram.tolist(), Counter()
     down = [(held, int(amount + 1e-6)) for held, amount in amounts.items()]
     fractions = sorted(((amounts[held] - whole, held) for held, whole in down), reverse=True)
-    for held, wanted in [*down, *((held, 1) for fraction, held in fractions if fraction > UP)]:
+    for held, wanted in [*down, *((held, 1) for fraction, held in fractions if fraction >= 0.5)]:
         needs = Counter(held)
         if copies := min(wanted, *(left[length] // n for length, n in needs.items())):
             plan[held] += copies
@@ -124,5 +123,11 @@ def round_solution(amounts: dict[Configuration, float], histogram: np.ndarray) -
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter:
-    """Sequences per configuration, for the number of pieces of each length up to the capacity."""
-    return round_solution(solve_program(histogram), histogram)
+    """Sequences per configuration, for the number of pieces of each length up to the capacity.
+
+    An approximate solution has some needlessly loose configurations, and in a hard instance some
+    needed ones. So it is rounded both with and without the loose ones, and the better result wins.
+    """
+    amounts, capacity = solve_program(histogram), len(histogram) - 1
+    tight = {held: amount for held, amount in amounts.items() if sum(held) >= TIGHT * capacity}
+    return min((round_solution(some, histogram) for some in (amounts, tight)), key=Counter.total)
