@@ -11,26 +11,25 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from newsloom import schemas
 from newsloom.functions.expressions import once, text_literal
 from newsloom.llm.corpus import keyed, unpacked
 from newsloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, logistic
+from newsloom.llm.linear_fit import fit_logistic
 from newsloom.operators.skew import across_cores
 from newsloom.session import materialize
 
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 
 # Labellers abstain on fewer words, and features are damped as if a text had so many more.
 MIN_WORDS = 8
 
+_EXAMPLES = "text_hash BIGINT, votes ARRAY<INT>, buckets ARRAY<SMALLINT>, values ARRAY<FLOAT>"
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -156,20 +155,26 @@ def _votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
     )
 
 
-def _examples(batches: Iterable[pd.DataFrame], labels: LabelModel) -> Iterator[pd.DataFrame]:
-    for batch in filter(len, batches):
-        vectors = []
-        for buckets, value in map(hashed_features, batch["text"]):
-            distinct, counts = np.unique(buckets, return_counts=True)
-            vectors.append(VectorUDT().serialize(SparseVector(FEATURES, distinct, counts * value)))
-        yield pd.DataFrame({"features": vectors, "good": labels.posterior(np.stack(batch["votes"]))})
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets, values = [], []
+        for text in batch["text"]:
+            occurrences, value = hashed_features(text.as_py())
+            distinct, counts = np.unique(occurrences, return_counts=True)
+            buckets.append(distinct.astype(np.int16))
+            values.append((counts * value).astype(np.float32))
+        yield (
+            batch.drop_columns("text")
+            .append_column("buckets", pa.array(buckets, pa.list_(pa.int16())))
+            .append_column("values", pa.array(values, pa.list_(pa.float32())))
+        )
 
 
 def train_quality_model(
     documents: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
-    training_texts: int = 20_000,
-    penalty: float = 1e-6,
+    training_texts: int = 5_000,
+    penalty: float = 1e-5,
 ) -> QualityModel:
     """Learn from ``documents`` themselves what a good one looks like.
 
@@ -193,16 +198,15 @@ def train_quality_model(
 
     chosen = F.broadcast(voted.orderBy("text_hash").limit(training_texts))
     sample = texts.join(chosen, "text_hash").dropDuplicates(["text_hash"])
-    examples = sample.selectExpr("binary(text) AS text", "votes").mapInPandas(
-        lambda batches: _examples(batches, labels),
-        schemas.record(features=VectorUDT(), good=DoubleType()),
-    )
-    # A probability is learnt as both labels with weights, neither of which is quite zero.
-    weighted = materialize(examples).selectExpr(
-        "features", "stack(2, 1D, good + 1e-6D, 0D, 1 - good + 1e-6D) AS (label, weight)"
+    examples = (
+        sample.selectExpr("text_hash", "votes", "binary(text) AS text")
+        .mapInArrow(_examples, _EXAMPLES)
+        .toArrow()
+        .sort_by("text_hash")
     )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=40
+    sizes = pc.list_value_length(examples["buckets"]).to_numpy()
+    buckets, values, cast = (
+        pc.list_flatten(examples[name]).to_numpy() for name in ("buckets", "values", "votes")
     )
-    fitted = regression.fit(weighted.coalesce(training_texts // 5000 + 1))
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
+    targets = labels.posterior(cast.reshape(-1, len(labellers)))
+    return QualityModel(labels, *fit_logistic(sizes, buckets, values, targets, FEATURES, penalty))
