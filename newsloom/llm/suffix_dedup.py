@@ -24,6 +24,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from newsloom.functions.expressions import named, struct
 from newsloom.llm.batches import (
     distinct_documents,
     enumerate_repeats,
@@ -34,7 +35,7 @@ from newsloom.llm.batches import (
     text_slices,
 )
 from newsloom.llm.bwt import build
-from newsloom.llm.corpus import DOCUMENT_TYPE, keyed
+from newsloom.llm.corpus import DOCUMENT_TYPE, TEXT, keyed
 from newsloom.llm.parcels import PARCELS, pack, unpack
 from newsloom.llm.spans import SPANS_TYPE, without_bytes
 from newsloom.operators.skew import across_cores
@@ -269,6 +270,26 @@ class _Collections:
         return self._to_documents(records[lost])
 
 
+def _keyed_and_measured(documents: DataFrame) -> tuple[DataFrame, int]:
+    """``(document, text)`` and the bytes of all texts.
+
+    Every record carries its document's key, and a hash does not compress. So the text's hash is
+    zeroed unless some id needs it to tell two texts apart.
+    """
+    texts = keyed(documents).drop("row")
+    per_id = texts.groupBy("document.doc_id").agg(
+        *named(
+            bytes="sum(octet_length(text))",
+            ambiguous="min(document.text_hash) != max(document.text_hash)",
+        )
+    )
+    size, ambiguous = per_id.dropna().selectExpr("sum(bytes)", "bool_or(ambiguous)").first()
+    if not ambiguous:
+        key = struct(doc_id="CAST(doc_id AS BIGINT)", text_hash=f"nvl2(doc_id, 0L, xxhash64({TEXT}))")
+        texts = documents.selectExpr(f"{key} AS document", f"{TEXT} AS text")
+    return texts, size or 0
+
+
 def remove_repeated_substrings(
     documents: DataFrame, min_bytes: int = 50, work_folder: str | None = None
 ) -> DataFrame:
@@ -287,8 +308,7 @@ def remove_repeated_substrings(
     if min_bytes not in WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from {WINDOW_BYTES[0]} to {WINDOW_BYTES[-1]}")
     spark = documents.sparkSession
-    texts = keyed(documents).drop("row")
-    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    texts, size = _keyed_and_measured(documents)
     count = max(math.ceil(size / COLLECTION_WINDOWS), shuffle_partitions(spark))
     plan = _Collections(min_bytes, count, work_folder or shared_folder(spark))
 
