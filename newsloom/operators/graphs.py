@@ -1,7 +1,7 @@
 """Linking rows into groups, and ranking the nodes of a weighted graph."""
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -18,7 +18,7 @@ from newsloom.session import materialize, materialize_measuring
 # The most links that a task contracts at once; this bounds its memory.
 LINKS_PER_CHUNK = 1_000_000
 
-# The most scores that are broadcast to the edges. Beyond this they are shuffled.
+# The most scores that are broadcast to the edges. Beyond this they are shuffled, with a salt.
 BROADCAST_SCORES = 500_000
 
 
@@ -122,24 +122,29 @@ def page_rank(
     size = nodes.count()
     sent = edges.groupBy("sender").agg(*named(total="sum(weight)"))
     shares = materialize(
-        salted_lookup(edges, sent, ["sender"], "receiver").selectExpr(
-            "sender AS node", "receiver", "weight / total AS share"
+        with_salt(salted_lookup(edges, sent, ["sender"], "receiver"), "receiver").selectExpr(
+            "sender AS node", "_salt", "receiver", "weight / total AS share"
         )
     )
+    # Where each sender's edges lie, so that its score is copied only there.
+    lanes = cache(lambda: materialize(shares.select("node", "_salt").distinct()))
     received = nodes.limit(0).selectExpr("node", "0D AS received")
-    common = 1 / max(size, 1)
+    common, receivers = 1 / max(size, 1), 0
 
     def score() -> str:
         return f"({common!r}D + {damping!r}D * coalesce(received, 0D))"
 
     for _ in range(iterations if size else 0):
-        flows = shares.join(received, "node", "left").groupBy(F.expr("receiver AS node"))
+        if receivers <= BROADCAST_SCORES:
+            scored = shares.join(F.broadcast(received), "node", "left")
+        else:
+            scored = shares.join(lanes().join(received, "node"), ["node", "_salt"], "left")
+        flows = scored.groupBy(F.expr("receiver AS node"))
         received, measured = materialize_measuring(
             flows.agg(*named(received=f"sum(share * {score()})")),
             receivers="count(*)",
             passed_on="coalesce(sum(received), 0D)",
         )
-        if measured["receivers"] <= BROADCAST_SCORES:
-            received = F.broadcast(received)
+        receivers = measured["receivers"]
         common = (1 - damping * measured["passed_on"]) / size
     return nodes.join(received, "node", "left").selectExpr("node", f"{score()} AS score")

@@ -10,7 +10,6 @@ ones have their nulls last.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import named, text_literals
 from newsloom.session import materialize, materialize_measuring
 
-# The most keys that are spelt out in a filter.
-MAX_LISTED_KEYS = 1000
+# The longest top list that one task ranks, that is broadcast, and whose keys a filter spells out.
+SHORT_LIST = 1000
+
+_ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -38,25 +39,14 @@ def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
 
 
 def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str = "pos") -> DataFrame:
-    """The first ``k`` rows, numbered from 1. Each task keeps ``k`` rows; nothing else is sorted."""
+    """The first ``k`` rows, numbered from 1. For a short list each task keeps only ``k`` rows."""
+    if k > SHORT_LIST:
+        numbered = with_position(rows, order, name).where(f"{name} <= {k}")
+        return numbered.selectExpr(f"CAST({name} AS INT) AS {name}", *rows.columns)
     first = rows.orderBy(*sort_columns(order)).limit(k)
     return first.selectExpr(f"row_number() {over([], order)} AS {name}", "*")
 
 
-def largest(rows: DataFrame, size: str, tie_break: str, k: int) -> DataFrame:
-    """:func:`top_k` by a positive ``size``, for a ``k`` so large that ``k`` per task is too much.
-
-    A histogram with 16 bands per doubling first shows which rows cannot be among them.
-    """
-    rows, measured = materialize_measuring(rows, rows="count(*)")
-    if measured["rows"] > 10 * k:
-        band = f"floor(16 * log2({size}))"
-        bands = sorted(rows.groupBy(F.expr(band)).count().collect(), reverse=True)
-        reached = zip(bands, accumulate(count for _, count in bands), strict=True)
-        rows = rows.where(f"{band} >= {next(row[0] for row, total in reached if total >= k)}")
-    return top_k(rows, [f"{size} DESC", tie_break], k)
-
-
 def choose_top_k(
     rows: DataFrame, order: Sequence[str], k: int, key: str, name: str = "pos"
 ) -> tuple[DataFrame, str]:
@@ -66,10 +56,10 @@ def choose_top_k(
     join, the filter reaches the scan. It may let more through, so join with the rows as well.
     """
     first = top_k(rows, order, k, name)
-    if k > MAX_LISTED_KEYS:
+    if k > SHORT_LIST:
         return materialize(first), "true"
     chosen, measured = materialize_measuring(first, keys=f"collect_list({key})")
-    return chosen, f"{key} IN ({text_literals(measured['keys']) or 'NULL'})"
+    return F.broadcast(chosen), f"{key} IN ({text_literals(measured['keys']) or 'NULL'})"
 
 
 def top_k_per_group(
@@ -145,7 +135,7 @@ class Sequences:
 
     def with_running_total(self, amount: str, name: str) -> "Sequences":
         """Add the sum up to and including each row, and the key's whole sum as ``<name>_all``."""
-        earlier = over(self.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        earlier = over(self.keys, ["_slice"], _ROWS_BEFORE)
         within = over(self._piece, self.order, "ROWS UNBOUNDED PRECEDING")
         return self._carry(
             f"sum({amount})",
@@ -159,23 +149,65 @@ class Sequences:
         One row per run: the keys, ``run_no`` from 1, the value, ``run_rows``, the ``time`` at
         which it ``started_at``, and that of the next run as ``ended_at``, null for the last.
         """
-        starts = f"NOT ({value} <=> _previous)"
-        numbered = self.with_previous(value, "_previous").with_running_total(
-            f"CAST({starts} AS INT)", "_run"
-        )
-        # The row that starts a run also reports to the run before it, which saves a self-join.
-        reports = numbered.rows.selectExpr(
-            "*", f"explode(IF({starts} AND _run > 1, array(_run, _run - 1), array(_run))) AS run_no"
+        within, across = over(self._piece, self.order), over(self.keys, ["_slice"])
+        onwards = over(self.keys, ["_slice DESC"], _ROWS_BEFORE)
+        so_far = over(self.keys, ["_slice"], "ROWS UNBOUNDED PRECEDING")
+
+        # One sorted pass keeps the rows that start a run in their piece.
+        starts = self.sliced.selectExpr(
+            "*",
+            f"row_number() {within} AS _row",
+            f"count(*) {over(self._piece)} AS _rows",
+            f"{value} <=> lag({value}) {within} AS _repeats",
+        ).where("NOT _repeats")
+        local = materialize(
+            starts.selectExpr(
+                "*",
+                f"row_number() {within} AS _run",
+                f"lead(struct(_row, {time})) {within} AS _next",
+            )
         )
-        own = "FILTER (WHERE run_no = _run)"
-        return reports.groupBy(*self.keys, "run_no").agg(
+
+        # One row per piece tells whether its first run continues the last one of the piece before.
+        pieces = local.groupBy(*self._piece).agg(
             *named(
-                **{value: f"any_value({value}) {own}"},
-                run_rows=f"count(*) {own}",
-                started_at=f"min({time}) {own}",
-                ended_at=f"min({time}) FILTER (WHERE run_no < _run)",
+                rows="max(_rows)",
+                runs="count(*)",
+                first=f"min_by({value}, _run)",
+                last=f"max_by({value}, _run)",
+                first_start=f"min(struct(_row, {time}))",
+                second_start="min(IF(_run = 1, _next, NULL))",
             )
         )
+        stitched = pieces.selectExpr(
+            "*",
+            f"CAST(first <=> lag(last) {across} AS INT) AS _continues",
+            f"sum(rows) {so_far} - rows AS _rows_before",
+        )
+
+        def in_key(start: str) -> str:
+            place = f"struct({start}._row + _rows_before AS row, {start}.{time} AS time)"
+            return f"IF({start} IS NULL, NULL, {place})"
+
+        opening = in_key("IF(_continues = 1, second_start, first_start)")
+        carries = stitched.selectExpr(
+            *self._piece,
+            "_continues",
+            "_rows_before",
+            f"sum(runs - _continues) {so_far} - runs AS _runs_before",
+            f"sum(rows) {over(self.keys)} AS _all_rows",
+            f"min({opening}) {onwards} AS _later",
+        )
+        joined = local.join(carries, self._piece).where("_run > _continues")
+        following = f"coalesce({in_key('_next')}, _later)"
+        return joined.selectExpr(
+            *self.keys,
+            "_runs_before + _run AS run_no",
+            value,
+            f"coalesce({following}.row, _all_rows + 1) - _row - _rows_before AS run_rows",
+            f"{time} AS started_at",
+            f"{following}.time AS ended_at",
+        )
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

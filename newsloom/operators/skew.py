@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.session import shuffle_partitions
 
+# The most rows of a narrow table that are broadcast.
+BROADCAST_ROWS = 1_000_000
+
 
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits, ahead of costly work on each row.
@@ -29,7 +33,7 @@ def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``per_key``, which has one row per key, to ``rows``, where one key may dominate.
+    """Join ``per_key``, which has few rows per key, to ``rows``, where one key may dominate.
 
     Each row of ``per_key`` is copied only to the salts that its key really has, so the work stays
     proportional to ``rows`` and nothing needs to know beforehand which keys are hot.
@@ -39,6 +43,20 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def counted_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """:func:`salted_lookup`, or a broadcast if the counted ``size`` of ``per_key`` allows one."""
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_lookup(rows, per_key, keys, spread_by, how)
+
+
 def concerning(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a batch.
 

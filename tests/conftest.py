@@ -62,3 +62,21 @@ def any_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as if no table were small enough for Spark to broadcast it unasked."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def stored_plans(spark, no_broadcasts, monkeypatch, capsys):
+    """A function that gives the plans of all steps stored, or explained, since its last call."""
+    frame = type(spark.range(0))
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda step: step.explain() or store(step))
+    return lambda: capsys.readouterr().out

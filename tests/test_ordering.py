@@ -12,7 +12,6 @@ from newsloom.operators.ordering import (
     choose_top_k,
     distribution,
     exact_percentile,
-    largest,
     top_k,
     with_position,
 )
@@ -97,9 +96,10 @@ def test_percentiles_are_exact(spark, events, percent):
     assert tuples(found.agg(*named(x=exact_percentile("x", percent)))) == expected
 
 
-def test_the_largest_rows_are_those_of_a_full_sort(spark):
+def test_a_long_top_list_equals_a_full_sort(spark, many_tasks):
     sizes = spark.range(5000).selectExpr("id", "1 + id * id % 997 AS size")
-    assert tuples(largest(sizes, "size", "id", 60)) == tuples(top_k(sizes, ["size DESC", "id"], 60))
+    expected = sorted(range(5000), key=lambda n: (-(n * n % 997), n))[:1200]
+    assert tuples(top_k(sizes, ["size DESC", "id"], 1200), "pos", "id") == [*enumerate(expected, 1)]
 
 
 @pytest.mark.parametrize("k", [0, 3, 1500])
