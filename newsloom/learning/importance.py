@@ -1,41 +1,36 @@
-"""Importance from an article's words, by ridge regression on length-normalised counts.
+"""Importance from an article's words, by ridge regression on length-normalised, hashed terms.
 
-Training takes two passes, one for the vocabulary and one for the normal equations, however many
-articles there are.
+Every term takes part, however rare. Hashing fixes the model's size, and the fit is iterative.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from newsloom.functions.expressions import named
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import top_k
 from newsloom.settings import MAX_IMPORTANCE, MIN_IMPORTANCE
 
-# The regression is solved exactly, from a matrix that grows with the square of this.
-VOCABULARY = 1024
+BUCKETS = 1 << 17
 RIDGE_PENALTY = 0.5
+ITERATIONS = 60
 
 
-def train(examples: Examples, path: str) -> None:
+def train(examples: Examples, path: str, buckets: int = BUCKETS) -> None:
     """Fit the model to the importance in ``actual`` and save it at ``path``, which must be new."""
-    training = examples.training.selectExpr("actual", f"{TERMS} AS terms")
-    terms = training.selectExpr("explode(array_distinct(terms)) AS term")
-    frequencies = terms.groupBy("term").agg(*named(articles="count(*)"))
-    # Ties are broken by name, so the same articles always give the same model.
-    commonest = top_k(frequencies, ["articles DESC", "term"], VOCABULARY).collect()
     stages = [
-        CountVectorizerModel.from_vocabulary([row.term for row in commonest], "terms", "counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
+        HashingTF(numFeatures=buckets, binary=True, inputCol="terms", outputCol="present"),
+        Normalizer(inputCol="present", outputCol="features"),
         LinearRegression(
             labelCol="actual",
-            solver="normal",
+            solver="l-bfgs",
+            maxIter=ITERATIONS,
+            tol=1e-4,
             standardization=False,
             regParam=RIDGE_PENALTY / examples.training_size,
         ),
     ]
+    training = examples.training.selectExpr("actual", f"{TERMS} AS terms")
     Pipeline(stages=stages).fit(training).save(path)
 
 

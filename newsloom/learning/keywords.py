@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, text_literals
 from newsloom.functions.text import words
-from newsloom.learning.examples import TEXT, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import largest, top_k_per_group
+from newsloom.learning.examples import Evaluation, Examples, evaluate
+from newsloom.operators.ordering import top_k, top_k_per_group
+from newsloom.operators.skew import counted_lookup
 from newsloom.session import materialize
 
 FEWEST_KEYWORDS = 3
@@ -21,13 +22,6 @@ MOST_KEYWORDS = 6
 # Beyond the fewest, a word is taken if it is at least this likely to be a keyword.
 LIKELY = 0.3
 
-# The model keeps the words with the most evidence, which bounds its broadcast.
-KNOWN_WORDS = 500_000
-
-# Fills the list of a text with only one or two distinct words, unless it is shorter than this.
-GENERIC_KEYWORDS = "array('news', 'article', 'report')"
-SHORT_TEXT_LENGTH = 19
-
 # One of 20 values, from a word's occurrences in an article.
 _ROLE = (
     "CAST(least(count(*), 5) AS INT) * 4 + max(in_title) * 2 + min(CAST(written != word AS INT))"
@@ -37,7 +31,7 @@ _ROLE = (
 _CHANCE = "CAST(coalesce(rate, 0.1D) * coalesce(lift, 1D) AS FLOAT)"
 
 _ROLES = schemas.record(role=schemas.INT, rate=schemas.DOUBLE)
-_WORDS = schemas.record(word=schemas.STRING, lift=schemas.DOUBLE)
+_WORDS = schemas.record(word=schemas.STRING, lift=schemas.DOUBLE, tagged=schemas.LONG)
 
 
 def _occurrences(articles: DataFrame, *keep: str) -> DataFrame:
@@ -65,25 +59,26 @@ def train(examples: Examples, path: str) -> None:
         .groupBy("word")
         .agg(*named(tagged="sum(tagged)", expected="sum(seen * rate)"))
     )
-    best_known = largest(per_word, "tagged + expected", "word", KNOWN_WORDS)
-    best_known.selectExpr("word", "(tagged + 1) / (expected + 1) AS lift").write.parquet(
-        f"{path}/words"
-    )
+    known = per_word.selectExpr("word", "(tagged + 1) / (expected + 1) AS lift", "tagged")
+    known.write.parquet(f"{path}/words")
 
 
 def tag(articles: DataFrame, path: str) -> DataFrame:
-    """Add the list of keywords ``predicted`` by the model saved at ``path``, likeliest first."""
+    """Add the list of keywords ``predicted`` by the model saved at ``path``, likeliest first.
+
+    An article with too few words of its own also gets the keywords that were learnt most often.
+    """
     reader = articles.sparkSession.read
     roles = reader.schema(_ROLES).parquet(f"{path}/roles")
     known = reader.schema(_WORDS).parquet(f"{path}/words")
-    scored = (
+    candidates = (
         _occurrences(articles)
         .groupBy("article_id", "word")
         .agg(*named(role=_ROLE))
         .join(F.broadcast(roles), "role", "left")
-        .join(F.broadcast(known), "word", "left")
-        .selectExpr("article_id", "word", f"{_CHANCE} AS chance")
     )
+    looked_up = counted_lookup(candidates, known, known.count(), ["word"], "article_id", "left")
+    scored = looked_up.selectExpr("article_id", "word", f"{_CHANCE} AS chance")
     chosen = top_k_per_group(scored, ["article_id"], ["chance DESC", "word"], MOST_KEYWORDS)
     lists = (
         chosen.where(f"pos <= {FEWEST_KEYWORDS} OR chance >= {LIKELY}")
@@ -91,14 +86,11 @@ def tag(articles: DataFrame, path: str) -> DataFrame:
         .agg(*named(found="sort_array(collect_list(struct(pos, word))).word"))
     )
     found = "coalesce(found, array())"
-    filled = f"slice(array_union({found}, {GENERIC_KEYWORDS}), 1, {FEWEST_KEYWORDS})"
-    return (
-        articles.selectExpr("*", f"length({TEXT}) < {SHORT_TEXT_LENGTH} AS is_short")
-        .join(lists, "article_id", "left")
-        .selectExpr(
-            *articles.columns,
-            f"IF(is_short OR size({found}) >= {FEWEST_KEYWORDS}, {found}, {filled}) AS predicted",
-        )
+    usual = top_k(known, ["tagged DESC", "word"], FEWEST_KEYWORDS).collect()
+    filled = f"array_union({found}, array({text_literals(row.word for row in usual)}))"
+    return articles.join(lists, "article_id", "left").selectExpr(
+        *articles.columns,
+        f"slice({filled}, 1, greatest(size({found}), {FEWEST_KEYWORDS})) AS predicted",
     )
 
 

@@ -1,27 +1,26 @@
 """A category or sentiment from an article's words, by multinomial naive Bayes.
 
-Training is one aggregation, and the model is a table with one weight per label and term. Its size
-is bounded by the numbers of terms and labels below, however many articles there are.
+The model is a table with a row for each term and each label that it occurred with, so it holds all
+terms and labels however many there are. With add-one smoothing, a term seen ``n`` times adds
+``ln(n + 1) - ln(all terms of the label + vocabulary)`` to a label's score. The first part is the
+row's ``weight``; the second is the label's ``cost`` for each known term of an article.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from newsloom import schemas
-from newsloom.functions.expressions import named, text_literal, text_literals
+from newsloom.functions.expressions import named
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
-from newsloom.operators.ordering import largest, top_k
+from newsloom.operators.ordering import over
+from newsloom.operators.skew import counted_lookup
+from newsloom.session import materialize_measuring
 
-# The model knows the commonest terms and labels, up to this many.
-VOCABULARY = 50_000
-LABELS = 50
-
-# A term that every article has once. It is always kept, and its weights are the labels' priors.
+# A term that every article has once. Its rows hold the labels' priors and costs.
 _PRIOR = "'*'"
 
+# Each term also has a row without a label and of weight 1, by which known terms are counted.
 _MODEL = schemas.record(
-    term=schemas.STRING, labels=ArrayType(schemas.STRING), weights=ArrayType(schemas.DOUBLE)
+    term=schemas.STRING, label=schemas.STRING, weight=schemas.DOUBLE, cost=schemas.DOUBLE
 )
 
 
@@ -35,38 +34,40 @@ def train(examples: Examples, path: str, count_repeats: bool) -> None:
 
     How often a word occurs tells much about a topic and little about a tone, hence the choice.
     """
-    taught = top_k(examples.training.groupBy("actual").count(), ["count DESC", "actual"], LABELS)
-    labels = sorted(row.actual for row in taught.collect())
-    tallies = {f"n{i}": f"count_if(actual = {text_literal(name)})" for i, name in enumerate(labels)}
-    counts = (
-        _occurrences(examples.training, count_repeats, "actual")
-        .groupBy("term")
-        .agg(*named(total="count(*)", **tallies))
+    occurrences = _occurrences(examples.training, count_repeats, "actual AS label")
+    by_label = occurrences.groupBy("term", "label").agg(*named(n="count(*)"))
+    counts, measured = materialize_measuring(
+        by_label.cube("term", "label").agg(
+            *named(n="sum(n)", articles=f"sum(IF(term = {_PRIOR}, n, 0))")
+        ),
+        vocabulary=f"count_if(label IS NULL AND term != {_PRIOR})",
     )
-    kept = largest(counts, f"IF(term = {_PRIOR}, 1e30, total)", "term", VOCABULARY)
-    weights = (f"ln(({n} + 1) / sum({n} + 1) OVER (PARTITION BY term = {_PRIOR}))" for n in tallies)
-    kept.selectExpr(
-        "term",
-        f"IF(term = {_PRIOR}, array({text_literals(labels)}), NULL) AS labels",
-        f"array({', '.join(weights)}) AS weights",
+    counts.where(f"coalesce(term != {_PRIOR}, label IS NOT NULL)").selectExpr(
+        f"coalesce(term, {_PRIOR}) AS term",
+        "label",
+        "IF(label IS NULL, 1D, ln(IF(term IS NULL, articles, n) + 1)) AS weight",
+        f"IF(term IS NULL, ln(n - articles + {measured['vocabulary']}L), 0D) AS cost",
     ).write.parquet(path)
 
 
 def classify(articles: DataFrame, path: str, count_repeats: bool, *keep: str) -> DataFrame:
     """Each article's id, the columns ``keep``, and the label ``predicted`` by a saved model."""
     model = articles.sparkSession.read.schema(_MODEL).parquet(path)
-    labels = model.where(f"term = {_PRIOR}").first().labels
-    sums = ", ".join(f"sum(weights[{index}])" for index in range(len(labels)))
-    scored = (
-        _occurrences(articles, count_repeats, "article_id", *keep)
-        .join(F.broadcast(model.drop("labels")), "term")
-        .groupBy("article_id", *keep)
-        .agg(*named(scores=f"array({sums})"))
+    occurrences = _occurrences(articles, count_repeats, "article_id")
+    sums = (
+        counted_lookup(occurrences, model, model.count(), ["term"], "article_id")
+        .groupBy("article_id", "label")
+        .agg(*named(weight="sum(weight)", cost="max(cost)"))
     )
-    best = "CAST(array_position(scores, array_max(scores)) AS INT)"
-    return scored.selectExpr(
-        "article_id", *keep, f"element_at(array({text_literals(labels)}), {best}) AS predicted"
+    known_terms = f"sum(IF(label IS NULL, weight, 0D)) {over(['article_id'])}"
+    # Rounded, so that the order in which tasks summed the weights cannot break ties.
+    best = (
+        sums.selectExpr("*", f"round(cost * {known_terms} - weight, 6) AS loss")
+        .where("label IS NOT NULL")
+        .groupBy("article_id")
+        .agg(*named(predicted="min_by(label, struct(loss, label))"))
     )
+    return articles.select("article_id", *keep).join(best, "article_id")
 
 
 def learn_label(examples: Examples, path: str, count_repeats: bool) -> Evaluation:

@@ -1,43 +1,44 @@
-"""Topics found in the articles' own text, by spherical k-means on TF-IDF vectors."""
+"""Topics found in the articles' own text, by spherical k-means on weighted, hashed words."""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 
-from newsloom.functions.expressions import text_literals
+from newsloom.functions.expressions import named
 from newsloom.learning.examples import TEXT
-from newsloom.session import materialize_measuring
+from newsloom.operators.ordering import over, top_k_per_group
+from newsloom.operators.skew import counted_lookup
+from newsloom.session import materialize, materialize_measuring
 
 TOPICS = 40
-VOCABULARY = 20_000
+BUCKETS = 1 << 15
 ITERATIONS = 10
 NAMING_TERMS = 5
 
-# A word counts if it is in at least this share of an average topic's articles. Rarer ones, mostly
-# names, would give a topic to a single story.
-LEAST_SHARE_OF_TOPIC = 0.2
-
 
 def with_terms(articles: DataFrame) -> DataFrame:
     """Each article's id and lower-cased words.
 
-    ``floor`` is a tiny extra feature that gives an article without known words a direction.
+    ``floor`` is a tiny extra feature that gives an article without words a direction.
     """
     terms = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{M}}]+', 0)"
     return articles.selectExpr("article_id", f"{terms} AS terms", "1e-3 AS floor")
 
 
-def discover(documents: DataFrame, topics: int = TOPICS, seed: int = 1) -> PipelineModel:
-    """Fit at most ``topics`` topics to the output of :func:`with_terms`."""
-    counting = CountVectorizer(
-        inputCol="terms",
-        outputCol="counts",
-        vocabSize=VOCABULARY,
-        minDF=LEAST_SHARE_OF_TOPIC / topics,
-    )
-    weighting = IDF(inputCol="counts", outputCol="weights")
+def discover(
+    documents: DataFrame, topics: int = TOPICS, buckets: int = BUCKETS, seed: int = 1
+) -> PipelineModel:
+    """Fit at most ``topics`` topics to the output of :func:`with_terms`. Every word takes part.
+
+    By inverse document frequency alone, names would weigh most and give topics to single stories.
+    So a word's weight also grows slowly with the number of articles that have it.
+    """
+    counting = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts")
+    rarity = IDF(inputCol="counts").fit(counting.transform(documents))
+    scale = rarity.idf.toArray() * np.log1p(rarity.numDocs / np.exp(rarity.idf.toArray()))
+    weighting = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weights")
     assembling = VectorAssembler(inputCols=["weights", "floor"], outputCol="features")
     clustering = KMeans(
         k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic_id"
@@ -46,16 +47,22 @@ def discover(documents: DataFrame, topics: int = TOPICS, seed: int = 1) -> Pipel
 
 
 def assign(documents: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each article's ``topic_id``, and the ``topic_terms`` that set that topic apart."""
-    vocabulary = model.stages[0].vocabulary
-    centres = np.array(model.stages[-1].clusterCenters())[:, : len(vocabulary)]
-    typical = centres.mean(axis=0) if len(centres) > 1 else 0
+    """Each article's ``topic_id``, and ``topic_terms`` that are common there and rare elsewhere."""
+    assigned = materialize(model.transform(documents).select("article_id", "topic_id", "terms"))
+    usage = (
+        assigned.selectExpr("topic_id", "explode(array_distinct(terms)) AS term")
+        .groupBy("topic_id", "term")
+        .agg(*named(articles="count(*)"))
+        .selectExpr("*", f"articles / sum(articles) {over(['term'])} * articles AS merit")
+    )
     names = (
-        ", ".join(vocabulary[term] for term in np.argsort(typical - centre)[:NAMING_TERMS])
-        for centre in centres
+        top_k_per_group(usage, ["topic_id"], ["merit DESC", "term"], NAMING_TERMS)
+        .groupBy("topic_id")
+        .agg(*named(named_by="sort_array(collect_list(struct(pos, term))).term"))
     )
-    return model.transform(documents).selectExpr(
-        "article_id", "topic_id", f"array({text_literals(names)})[topic_id] AS topic_terms"
+    topics = model.stages[-1].getK()
+    return counted_lookup(assigned, names, topics, ["topic_id"], "article_id", "left").selectExpr(
+        "article_id", "topic_id", "concat_ws(', ', named_by) AS topic_terms"
     )
 
 

@@ -9,6 +9,7 @@ from newsloom import schemas
 from newsloom.learning import importance, keywords, topics
 from newsloom.learning.examples import split_examples
 from newsloom.learning.labels import learn_label
+from newsloom.operators import skew
 from newsloom.queries import learning
 from newsloom.sources.tables import local_rows
 from tests.support import START, at, enrichment, exported, rows, run_sql, tuples
@@ -85,7 +86,8 @@ def test_topics_are_finer_than_categories_and_follow_them(spark, data_dir, label
 
 @pytest.fixture
 def odd_articles(spark):
-    texts = ["goal match", "vote bill", "goal", "vote", "", "灯台 🚨", "echo " * 30, "!? " * 30]
+    texts = ["goal match", "vote bill", "a late goal", "a close vote"]
+    texts += ["", "灯台 🚨", "echo " * 30, "!? " * 30]
     articles = [{"article_id": str(n), "content_clean": text} for n, text in enumerate(texts)]
     return local_rows(spark, articles, schemas.SILVER)
 
@@ -115,8 +117,50 @@ def test_odd_texts_get_predictions_that_ignore_test_labels(
     assert honest == swapped and honest_quality != swapped_quality
     assert len(honest) == 6 and None not in honest.values()
     if label == "keywords":
-        assert [len(honest[name]) for name in "467"] == [0, 3, 3]
+        assert honest["4"] == honest["7"] == ["goal", "vote", "bill"]
+        assert honest["6"] == ["echo", "goal", "vote"]
 
 
 def test_fewer_articles_than_topics(odd_articles):
     assert len(tuples(topics.learn_topics(odd_articles).dropna())) == 8
+
+
+def examples_of(spark, label, taught, asked):
+    """Examples from ``(text, value)`` pairs; those ``asked`` are scored after the cutoff."""
+    pairs = list(enumerate([*taught, *asked]))
+    articles = [{"article_id": str(n), "content_clean": text} for n, (text, _) in pairs]
+    stored = [
+        enrichment(str(n), processed_at=at(n - len(taught)), **{label: value})
+        for n, (_, value) in pairs
+    ]
+    silver = local_rows(spark, articles, schemas.SILVER)
+    return split_examples(silver, local_rows(spark, stored, schemas.ENRICHMENTS), label, START)
+
+
+def filler(words):
+    return " ".join(f"w{n}" for n in range(words))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_any_number_of_labels_and_terms_is_learnt(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    classes = [(f"only{n}", f"class {n}") for n in range(60)]
+    examples = examples_of(spark, "category", classes + [(filler(60_000), "wordy")] * 2, classes)
+    assert learn_label(examples, str(tmp_path / "model"), count_repeats=True).quality == 1
+
+
+def test_importance_is_learnt_from_a_rare_word(spark, tmp_path):
+    rare = [("earthquake", 10), ("weather", 2)]
+    examples = examples_of(spark, "importance", [(filler(2000), 4)] * 20 + rare * 3, rare)
+    assert importance.learn_importance(examples, str(tmp_path / "model")).quality < 1
+
+
+def test_a_topic_of_three_articles_in_a_thousand_is_found(spark):
+    texts = ["goal match"] * 500 + ["vote bill"] * 497 + ["comet orbit"] * 3
+    articles = [{"article_id": str(n), "content_clean": text} for n, text in enumerate(texts)]
+    assigned = topics.learn_topics(local_rows(spark, articles, schemas.SILVER))
+    assert tuples(assigned.groupBy("topic_terms").count()) == [
+        ("bill, vote", 497),
+        ("comet, orbit", 3),
+        ("goal, match", 500),
+    ]
