@@ -6,16 +6,13 @@ from newsloom.functions.expressions import named
 from newsloom.functions.text import normal_keywords
 from newsloom.operators.graphs import chain_links, page_rank, with_component
 from newsloom.operators.medallion import DELIVERY_ORDER, clean_headers
-from newsloom.operators.skew import salted_lookup
+from newsloom.operators.skew import counted_lookup, salted_lookup
 from newsloom.session import materialize, materialize_measuring
 
 # Articles belong to one story if they share this many keywords within a day.
 SHARED_KEYWORDS = 3
 STORY_GAP_MICROS = 24 * 3600 * 1_000_000
 
-# An article's keywords are expanded into triples up to this many, which gives 560 triples.
-EXPANDED_KEYWORDS = 16
-
 
 def alias_groups(bronze: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Groups of ids that are chained by a common link, or by a common source and title."""
@@ -41,7 +38,7 @@ def alias_groups(bronze: DataFrame, enrichments: DataFrame) -> DataFrame:
 def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Enriched articles chained into stories, each led by its most important, earliest article."""
     # An article is named by a number while it is copied into each of its keyword triples.
-    articles, measured = materialize_measuring(
+    articles = materialize(
         silver.join(enrichments, "article_id").selectExpr(
             "article_id",
             "monotonically_increasing_id() AS node",
@@ -49,15 +46,9 @@ def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
             f"array_sort({normal_keywords('keywords')}) AS keywords",
             "source",
             "importance",
-        ),
-        long_lists=f"count_if(size(keywords) > {EXPANDED_KEYWORDS})",
-    )
-    tagged = articles.select("node", "time", "keywords").where(
-        f"size(keywords) >= {SHARED_KEYWORDS}"
+        )
     )
-    links = _links_of_long_lists(tagged) if measured["long_lists"] else _links_by_triple(tagged)
-
-    members = with_component(articles.drop("keywords"), links)
+    members = with_component(articles.drop("keywords"), _story_links(articles))
     stories = members.groupBy("component").agg(
         *named(
             story_id="min(article_id)",
@@ -71,60 +62,49 @@ def story_threads(silver: DataFrame, enrichments: DataFrame) -> DataFrame:
     )
 
 
-def _links_by_triple(articles: DataFrame) -> DataFrame:
-    """Sharing three keywords is sharing a sorted triple, so no pair of articles is compared."""
-    after = "slice({0}, {1} + 2, size({0}))".format
-    triples = (
-        articles.selectExpr("*", "posexplode(keywords) AS (i, first)")
-        .selectExpr("node", "time", "first", f"{after('keywords', 'i')} AS rest")
-        .selectExpr("*", "posexplode(rest) AS (j, second)")
-        .selectExpr("*", f"explode({after('rest', 'j')}) AS third")
-        .selectExpr("node", "time", "array(first, second, third) AS key")
-    )
-    return chain_links(triples, STORY_GAP_MICROS)
-
+def _story_links(articles: DataFrame) -> DataFrame:
+    """Sharing three keywords is sharing a sorted triple, so no pair of articles is compared.
 
-def _links_of_long_lists(articles: DataFrame) -> DataFrame:
-    """The same connections when some lists have too many triples to write out.
-
-    Articles with equal lists are chained, and only each day's first and last go on. Of these, the
-    commonest keywords are expanded into triples. Any other shared triple has one of an article's
-    rarer keywords in it, so the few articles around that keyword are compared directly.
+    Articles with equal lists are chained by the whole list. Among different lists, sets grow from
+    one keyword to three, and a set that no other list of about the same time has is not grown.
     """
-    day = f"floor(time / {STORY_GAP_MICROS})"
-    ends = materialize(
-        articles.groupBy("keywords", *named(day=day))
-        .agg(*named(ends="array(min(struct(time, node)), max(struct(time, node)))"))
-        .selectExpr("keywords", "day", "inline(array_distinct(ends))")
-    )
-    postings = ends.selectExpr("node", "time", "day", "explode(keywords) AS keyword")
-    frequencies = postings.groupBy("keyword").agg(*named(frequency="count(*)"))
-    rank = "row_number() OVER (PARTITION BY node ORDER BY frequency DESC, keyword)"
-    ranked = materialize(
-        salted_lookup(postings, frequencies, ["keyword"], "node").selectExpr(
-            "*", f"{rank} <= {EXPANDED_KEYWORDS} AS common"
-        )
-    )
-    expanded = ranked.where("common").groupBy("node", "time")
-    rare = ranked.where("NOT common").selectExpr(
-        "node AS a", "time AS a_time", "keyword", "explode(sequence(day - 1, day + 1)) AS day"
-    )
-    candidates = (
-        rare.join(postings, ["keyword", "day"])
-        .where(f"a != node AND abs(time - a_time) <= {STORY_GAP_MICROS}")
-        .selectExpr("a", "node AS b")
-        .distinct()
-    )
-    compared = (
-        candidates.join(ends.selectExpr("node AS a", "keywords AS of_a"), "a")
-        .join(ends.selectExpr("node AS b", "keywords AS of_b"), "b")
-        .where(f"size(array_intersect(of_a, of_b)) >= {SHARED_KEYWORDS}")
-    )
-    return (
-        chain_links(articles.selectExpr("node", "time", "keywords AS key"), STORY_GAP_MICROS)
-        .union(_links_by_triple(expanded.agg(*named(keywords="sort_array(collect_list(keyword))"))))
-        .union(compared.select("a", "b"))
-    )
+    tagged = articles.where(f"size(keywords) >= {SHARED_KEYWORDS}")
+    sets = tagged.selectExpr(
+        "node",
+        "time",
+        f"floor(time / {STORY_GAP_MICROS}) AS day",
+        "xxhash64(keywords) AS list",
+        "CAST(array() AS ARRAY<STRING>) AS prefix",
+        "keywords AS rest",
+    )
+    for _ in range(SHARED_KEYWORDS - 1):
+        sets = _shared_extensions(sets).selectExpr("*", "posexplode(rest) AS (place, next)")
+        sets = sets.selectExpr(
+            "* EXCEPT (prefix, rest, place, next)",
+            "array_append(prefix, next) AS prefix",
+            "slice(rest, place + 2, size(rest)) AS rest",
+        ).where(f"size(prefix) + size(rest) >= {SHARED_KEYWORDS}")
+    triples = sets.selectExpr("node", "time", "prefix", "explode(rest) AS next").selectExpr(
+        "node", "time", "array_append(prefix, next) AS key"
+    )
+    return chain_links(triples.union(tagged.select("node", "time", "keywords")), STORY_GAP_MICROS)
+
+
+def _shared_extensions(sets: DataFrame) -> DataFrame:
+    """Narrow each ``rest`` to the keywords that follow ``prefix`` in another list within a day."""
+    extended = sets.selectExpr("* EXCEPT (rest)", "explode(rest) AS next").selectExpr(
+        "*", "xxhash64(prefix, next) AS extension"
+    )
+    shared, measured = materialize_measuring(
+        extended.selectExpr("extension", "list", "explode(sequence(day - 1, day + 1)) AS day")
+        .groupBy("extension", "day")
+        .agg(*named(varied="min(list) != max(list)"))
+        .where("varied"),
+        rows="count(*)",
+    )
+    kept = counted_lookup(extended, shared, measured["rows"], ["extension", "day"], "node")
+    by_set = kept.groupBy(*sets.drop("rest").columns)
+    return by_set.agg(*named(rest="sort_array(collect_list(next))"))
 
 
 def source_influence(bronze: DataFrame) -> DataFrame:

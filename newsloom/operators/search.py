@@ -4,83 +4,55 @@ Case does not matter; accents and spaces do. ``%`` stands for any run of charact
 exactly one. Everything else is literal.
 """
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from newsloom.functions.expressions import text_literal
+from newsloom.functions.expressions import once, struct, text_literal
 from newsloom.functions.text import matches_wildcards
+from newsloom.session import materialize
 
-# Up to this many distinct terms are tested directly, in one scan without a shuffle.
-MAX_SCANNED_TERMS = 256
+# One scan of the articles tests this many terms, without a shuffle. More terms take more scans.
+TERMS_PER_SCAN = 1000
 
-# Beyond that, a term meets only the articles that hold its anchor, a literal piece this long.
-ANCHOR_LENGTH = 4
-ANCHOR_SALTS = 32
 
-_WILDCARD = "[%_]"
-
-
-def _lowered(articles: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return articles.selectExpr(*keep, "lower(title) AS _title", "lower(content_clean) AS _content")
-
-
-def _occurs(term: str, pieces: Sequence[str], has_wildcards: str) -> str:
-    """Plain searches for the term's literal pieces spare most texts the pattern match."""
+def _scan(articles: DataFrame, terms: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """A row per article and matching term. Literal pieces spare most texts the pattern match."""
 
     def found_in(text: str) -> str:
-        tests = [f"contains({text}, {piece})" for piece in pieces]
-        return " AND ".join([*tests, f"(NOT {has_wildcards} OR {matches_wildcards(text, term)})"])
-
-    return f"{found_in('_title')} OR {found_in('_content')}"
-
-
-def _literal_occurs(term: str) -> str:
-    lowered = f"lower({text_literal(term)})"
-    count = len(re.split(_WILDCARD, term))
-    pieces = [f"split({lowered}, '{_WILDCARD}')[{index}]" for index in range(count)]
-    return _occurs(lowered, pieces, str(count > 1))
+        pattern = matches_wildcards(text, "asked.term")
+        return (
+            f"forall(asked.pieces, piece -> contains({text}, piece))"
+            f" AND (size(asked.pieces) = 1 OR {pattern})"
+        )
+
+    lowered = (f"lower({text_literal(term)})" for term in terms)
+    listed = ", ".join(struct(term=term, pieces=f"split({term}, '[%_]')") for term in lowered)
+    asked = f"CAST(array({listed}) AS ARRAY<STRUCT<term: STRING, pieces: ARRAY<STRING>>>)"
+    hits = f"filter({asked}, asked -> {found_in('_text.title')} OR {found_in('_text.content')})"
+    texts = once(struct(title="lower(title)", content="lower(content_clean)"))
+    return articles.selectExpr(*keep, f"{texts} AS _text").selectExpr(
+        f"explode({hits}.term) AS term", *keep
+    )
 
 
 def matching(articles: DataFrame, term: str | None, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of the articles that match one term. An empty term matches nothing."""
-    return _lowered(articles, keep).where(_literal_occurs(term) if term else "false").select(*keep)
+    return _scan(articles, [term] if term else [], keep).select(*keep)
 
 
 def matching_each(
-    articles: DataFrame, terms: DataFrame, keep: Sequence[str], scanned: int = MAX_SCANNED_TERMS
+    articles: DataFrame, terms: DataFrame, keep: Sequence[str], per_scan: int = TERMS_PER_SCAN
 ) -> DataFrame:
     """One row per ``term`` and article that matches it, with the article's columns ``keep``.
 
     ``terms`` holds distinct, non-empty, lower-case terms.
     """
-    texts = _lowered(articles, keep)
-    few = [row.term for row in terms.limit(scanned + 1).collect()]
-    if len(few) > scanned:
-        return _join_on_anchors(texts, terms).select("term", *keep)
-    hits = [f"IF({_literal_occurs(term)}, {text_literal(term)}, '')" for term in few]
-    return texts.selectExpr(f"explode(array_remove(array({', '.join(hits)}), '')) AS term", *keep)
-
-
-def _join_on_anchors(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Match any number of terms by an equi-join, salted because some anchors are in every text."""
-    pieces = f"transform(split(term, '{_WILDCARD}'), piece -> struct(length(piece), piece))"
-    anchored = terms.selectExpr(
-        "term",
-        f"left(array_max({pieces}).piece, {ANCHOR_LENGTH}) AS anchor",
-        f"explode(sequence(0, {ANCHOR_SALTS - 1})) AS salt",
-    )
-    lengths = [row[0] for row in anchored.selectExpr("length(anchor)").distinct().collect()]
-    grams = ", ".join(
-        f"regexp_extract_all(concat_ws(' ', _title, _content), '(?s)(?=(.{{{length}}}))', 1)"
-        for length in lengths
-    )
-    postings = texts.selectExpr(
-        "article_id",
-        f"pmod(hash(article_id), {ANCHOR_SALTS}) AS salt",
-        f"explode(array_distinct(concat({grams}))) AS anchor",
-    )
-    candidates = postings.join(anchored, ["anchor", "salt"]).select("article_id", "term")
-    matches = _occurs("term", [f"split(term, '{_WILDCARD}')[0]"], f"term RLIKE '{_WILDCARD}'")
-    return candidates.join(texts, "article_id").where(matches)
+    waiting, found = (row.term for row in terms.toLocalIterator()), []
+    group = list(islice(waiting, per_scan))
+    while following := list(islice(waiting, per_scan)):
+        found.append(materialize(_scan(articles, group, keep)))
+        group = following
+    return reduce(DataFrame.union, found, _scan(articles, group, keep))

@@ -45,14 +45,20 @@ def test_search_terms(silver, enrichments, term, found):
     assert tuples(page, "pos", "article_id") == list(enumerate(found, 1))
 
 
-def test_too_many_terms_to_scan_are_joined_with_the_same_result(spark, any_dir):
+def test_terms_give_the_same_result_in_one_scan_or_several(spark, any_dir):
     tables = Export(spark, any_dir)
     terms = tables.table("search_terms").selectExpr("lower(term) AS term").where("term != ''")
-    scanned, joined = (
-        tuples(search.matching_each(tables.silver(), terms.distinct(), ["article_id"], limit))
-        for limit in (1000, 3)
+    at_once, in_groups = (
+        tuples(search.matching_each(tables.silver(), terms.distinct(), ["article_id"], per_scan))
+        for per_scan in (1000, 7)
     )
-    assert scanned and joined == scanned
+    assert at_once and in_groups == at_once
+
+
+def test_thousands_of_terms(spark, silver):
+    terms = spark.range(2500).selectExpr("concat(id, '%sure') AS term")
+    found = search.matching_each(silver, terms, ["article_id"])
+    assert tuples(found) == [(f"{number}%sure", "a1") for number in (0, 1, 10, 100)]
 
 
 def test_enrichments_without_an_article_take_no_place_among_the_alerts(silver, enrichments):

@@ -10,16 +10,14 @@ QUERIES = queries.by_name()
 
 
 @pytest.fixture
-def plan(spark, tiny_dir, capsys):
+def plan(spark, tiny_dir, no_broadcasts, capsys):
     """The plan of a query as it would be if no table were small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def explain(name):
         QUERIES[name](spark, tiny_dir).explain("formatted")
         return capsys.readouterr().out
 
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 def operators(plan_text):
@@ -84,3 +82,12 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan, name):
 
 def test_the_alerts_page_reads_only_its_own_articles(plan):
     assert re.search(r"PushedFilters: \[.*In\(article_id", plan("alerts_feed"))
+
+
+def test_a_search_parses_each_article_once(spark, tiny_dir, stored_plans):
+    QUERIES["article_search"](spark, tiny_dir, "urgent%plan")
+    assert len(re.findall("from_json|JsonToStructs", stored_plans())) == 1
+
+
+def test_revisions_are_stitched_with_few_shuffles(plan):
+    assert operators(plan("article_revisions")).count("Exchange") <= 4
