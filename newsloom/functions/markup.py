@@ -1,6 +1,7 @@
 """HTML entity decoding and sanitising, for which Spark has no built-in."""
 
 import html
+import re
 from collections.abc import Callable
 from html.parser import HTMLParser
 
@@ -21,16 +22,29 @@ SAFE_LINK_PREFIXES = ("http://", "https://", "mailto:", "/", "#")
 # Tags whose content is code rather than text.
 CODE_TAGS = frozenset({"script", "style"})
 
+# Python refuses to read numbers of thousands of digits. Eight digits are beyond Unicode already.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def _rewrite_if_contains(text: str, marker: str, rewrite: Callable[[str], str]) -> Column:
-    """Apply a Python function to the texts that hold ``marker``. The others never leave the JVM."""
+    """Apply a Python function to the texts that hold ``marker``. The others never leave the JVM.
+
+    A text on which the function fails becomes null, so that it cannot take others with it.
+    """
+
+    def attempt(value: str | None) -> str | None:
+        try:
+            return value and rewrite(_LONG_NUMBER.sub(r"&#\1", value))
+        except Exception:
+            return None
 
     @F.arrow_udf(schemas.STRING)
     def rewrite_all(texts: pa.Array) -> pa.Array:
-        return pa.array([text and rewrite(text) for text in texts.to_pylist()], pa.string())
+        return pa.array(map(attempt, texts.to_pylist()), pa.string())
 
-    marked = F.expr(f"IF(contains({text}, '{marker}'), {text}, NULL)")
-    return F.coalesce(rewrite_all(marked), F.expr(text))
+    is_marked = f"contains({text}, '{marker}')"
+    rewritten = rewrite_all(F.expr(f"IF({is_marked}, make_valid_utf8({text}), NULL)"))
+    return F.coalesce(rewritten, F.expr(f"IF({is_marked}, NULL, {text})"))
 
 
 def decode_entities(text: str) -> Column:

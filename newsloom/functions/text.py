@@ -28,8 +28,10 @@ def strip_white_space(text: str) -> str:
 
 def strip_markup(html: str) -> str:
     """Replace each tag by one space and trim. Null becomes empty; inner spaces stay as they are."""
-    without_tags = f"regexp_replace({html}, '<[^>]*+>', ' ')"
-    return trim_spaces(f"IF(contains({html}, '>'), {without_tags}, coalesce({html}, ''))")
+    # No tag ends after the last ">", and each "<" there would be followed to the end of the text.
+    tail = f"substring_index({html}, '>', -1)"
+    head = f"left({html}, length({html}) - length({tail}))"
+    return trim_spaces(f"coalesce(regexp_replace({head}, '<[^>]*+>', ' ') || {tail}, '')")
 
 
 def word_count(text: str) -> str:

@@ -65,6 +65,12 @@ def iso_text(instant: str) -> str:
     return f"concat(replace({utc_text(instant)}, ' ', 'T'), {fraction}, 'Z')"
 
 
+def within_calendar(instant: str) -> str:
+    """An instant, or null if its UTC year is not from 1 to 9999 and so has no ISO text."""
+    first, last = "TIMESTAMP '0001-01-01 00:00:00Z'", "TIMESTAMP '9999-12-31 23:59:59.999999Z'"
+    return f"IF({instant} BETWEEN {first} AND {last}, {instant}, NULL)"
+
+
 def parse_iso_time(text: str) -> str:
     """An ISO 8601 date-time, cut to microseconds; no zone means UTC. Anything else is null.
 

@@ -6,12 +6,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from newsloom import schemas
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, once
 from newsloom.functions.feed_xml import parse_feed
 from newsloom.functions.identity import article_id, identity_basis, source_name
 from newsloom.functions.markup import decode_entities, sanitize_html
 from newsloom.functions.text import strip_white_space
-from newsloom.functions.times import normal_feed_time, parse_feed_time, utc_text
+from newsloom.functions.times import normal_feed_time, parse_feed_time, utc_text, within_calendar
 from newsloom.operators.skew import across_cores
 from newsloom.settings import RetryPolicy
 
@@ -86,10 +86,12 @@ def with_publish_time(entries: DataFrame) -> DataFrame:
     normal = entries.selectExpr(
         "*", *(f"{normal_feed_time(name)} AS _{name}" for name in ("published", "updated"))
     )
-    parsed = normal.selectExpr("*", f"{parse_feed_time('_published')} AS _first_choice")
-    chosen = parsed.selectExpr(
-        "*", f"coalesce(_first_choice, {parse_feed_time('_updated')}) AS published_at"
+    parsed = normal.selectExpr("*", f"{parse_feed_time('_published')} AS _first").selectExpr(
+        "*", f"{within_calendar('_first')} AS _first_choice"
     )
+    chosen = parsed.selectExpr(
+        "*", f"coalesce(_first_choice, {parse_feed_time('_updated')}) AS _chosen"
+    ).selectExpr("*", f"{within_calendar('_chosen')} AS published_at")
     return chosen.selectExpr(
         *entries.columns,
         "published_at",
@@ -109,17 +111,27 @@ def with_identity(entries: DataFrame) -> DataFrame:
     )
 
 
-def to_messages(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One message per entry, after the columns in ``keep``. Only ``published`` can be null."""
-    decoded = with_identity(entries).withColumns(
-        {name: decode_entities(name) for name in ("title", "summary")}
+def decode_entries(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` and the message of each entry, and whether it was ``decoded``."""
+    texts = with_identity(entries).selectExpr(
+        "* EXCEPT (title, summary)",
+        "coalesce(title, '') AS title",
+        "coalesce(summary, '') AS content",
     )
+    decoded = texts.withColumns({name: decode_entities(name) for name in ("title", "content")})
     fields = {
-        "title": f"coalesce({strip_white_space('title')}, '')",
+        "title": strip_white_space("title"),
         "url": "coalesce(link, '')",
         "published": "published_at",
-        "content": "coalesce(summary, '')",
     }
     return decoded.selectExpr(
         *keep, *(f"{fields.get(name, name)} AS {name}" for name in schemas.MESSAGE.names)
-    )
+    ).selectExpr("*", f"{once('title IS NOT NULL AND content IS NOT NULL')} AS decoded")
+
+
+def to_messages(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One message per entry, after the columns in ``keep``. Only ``published`` can be null.
+
+    An entry whose text cannot be decoded is dropped alone.
+    """
+    return decode_entries(entries, keep).where("decoded").drop("decoded")

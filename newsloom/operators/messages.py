@@ -50,7 +50,7 @@ def request_bodies(
     )
     gathered = placed.groupBy(*keys).agg(*named(records="sort_array(collect_list(record))"))
     return requests.join(gathered, list(keys), "left").selectExpr(
-        *keys,
+        *requests.columns,
         "coalesce(array_size(records), 0L) AS published",
         "sha2(concat_ws(',', records.article_id), 256) AS keys_digest",
         """concat('{"records":[', concat_ws(',', records.json), ']}') AS body""",
@@ -95,6 +95,13 @@ def validate(records: DataFrame) -> DataFrame:
     )
 
 
+def first_valid(checked: DataFrame) -> DataFrame:
+    """Of a validated batch, each article's valid record of least offset."""
+    fields = ", ".join(["kafka_offset", "valid", *schemas.MESSAGE.names])
+    articles = checked.where("valid").groupBy("article_id")
+    return articles.agg(*named(first=f"min_by(struct({fields}), kafka_offset)")).select("first.*")
+
+
 def to_bronze(checked: DataFrame, ingested_at: datetime) -> DataFrame:
     """The valid records as bronze rows of one batch.
 

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from newsloom import schemas
+from newsloom.functions.expressions import named
 from newsloom.operators import feeds
 from newsloom.operators.messages import request_bodies, to_records
+from newsloom.operators.skew import salted_lookup
 from newsloom.session import materialize_measuring
 from newsloom.settings import RetryPolicy
 from newsloom.sources.senders import Sender, send_all
@@ -25,12 +27,13 @@ SIGHTING_ORDER = ("fetched_at", "producer_id", "list_pos", "entry_no")
 
 @dataclass(frozen=True)
 class Harvest:
-    """What polling brought in."""
+    """What polling brought in; ``fetched`` is the number of ``messages``."""
 
     listings: DataFrame
     polls: DataFrame
     messages: DataFrame
     failures: DataFrame
+    fetched: int
 
 
 @dataclass(frozen=True)
@@ -43,50 +46,75 @@ class ProducerReport:
     published: int
 
 
+def _poll(
+    listings: DataFrame, transport: Transport, policy: RetryPolicy, salvage: bool
+) -> tuple[DataFrame, DataFrame]:
+    """How each poll of a listed feed ended, and the parsed documents of those that were fetched."""
+    responses = transport.poll(listings, policy)
+    settled = feeds.settle_polls(responses, policy).drop("body_bytes")
+    polls, measured = materialize_measuring(
+        settled.join(listings.select("feed_url").distinct(), "feed_url", "left_semi"),
+        skipped="count_if(outcome = 'skipped')",
+    )
+    if measured["skipped"]:
+        log.warning("polls skipped=%d", measured["skipped"])
+    return polls, feeds.polled_documents(polls, responses, salvage)
+
+
+def _skipped(polls: DataFrame) -> DataFrame:
+    return polls.where("outcome = 'skipped'").selectExpr(
+        "feed_url", "polled_at", "'no good answer in ' || attempts || ' attempts' AS problem"
+    )
+
+
+def failed_polls(
+    feed_lists: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """The polls of listed feeds that bring no sound document, and why. No message is built."""
+    polls, documents = _poll(feeds.listings(feed_lists), transport, policy, salvage=False)
+    unreadable = documents.where("problem IS NOT NULL").select("feed_url", "polled_at", "problem")
+    return _skipped(polls).union(unreadable)
+
+
 def harvest(
     feed_lists: DataFrame,
     transport: Transport,
     policy: RetryPolicy = RetryPolicy(),
     salvage: bool = False,
 ) -> Harvest:
-    """One message per listing, poll and entry. A failing feed is reported and affects no other.
+    """One message per listing, poll and entry. What fails is reported and affects nothing else.
 
     A feed is downloaded and parsed once, however many producers list it. With ``salvage``,
     damaged documents give what can still be read. That is off by default, because silver would
     keep a cut-off entry even after the next poll has brought the whole one.
     """
     listings = feeds.listings(feed_lists).drop("source")
-    responses = transport.poll(listings, policy)
-    settled = feeds.settle_polls(responses, policy).drop("body_bytes")
-    polls, polled = materialize_measuring(
-        settled.join(listings.select("feed_url").distinct(), "feed_url", "left_semi"),
-        skipped="count_if(outcome = 'skipped')",
-    )
+    polls, documents = _poll(listings, transport, policy, salvage)
     # A document without entries keeps one row, so that its problem is stored with the messages.
-    entries = feeds.polled_documents(polls, responses, salvage).selectExpr(
+    entries = documents.selectExpr(
         "feed_url", "polled_at", "problem", "posexplode_outer(entries) AS (entry_no, entry)"
     )
+    problem = """CASE WHEN NOT decoded THEN 'entry ' || entry_no || ' cannot be decoded'
+        WHEN coalesce(entry_no, 0) = 0 THEN problem END"""
     per_feed, parsed = materialize_measuring(
-        feeds.to_messages(
+        feeds.decode_entries(
             entries.selectExpr("* EXCEPT (entry)", "polled_at AS fetched_at", "entry.*"),
             ["feed_url", "problem", "entry_no"],
-        ),
-        unreadable="count_if(problem IS NOT NULL AND coalesce(entry_no, 0) = 0)",
+        ).selectExpr("* EXCEPT (problem)", f"{problem} AS problem"),
+        unreadable="count(problem)",
     )
-    if polled["skipped"] or parsed["unreadable"]:
-        log.warning("polls skipped=%d unreadable=%d", polled["skipped"], parsed["unreadable"])
-
-    skipped = polls.where("outcome = 'skipped'").selectExpr(
-        "feed_url", "polled_at", "'no good answer in ' || attempts || ' attempts' AS problem"
-    )
-    unreadable = per_feed.where("problem IS NOT NULL AND coalesce(entry_no, 0) = 0")
-    messages = per_feed.where("entry_no IS NOT NULL").join(listings, "feed_url")
-    return Harvest(
-        listings,
-        polls,
-        messages.selectExpr("producer_id", "list_pos", "entry_no", *schemas.MESSAGE.names),
-        skipped.union(unreadable.select("feed_url", "fetched_at", "problem")),
+    if parsed["unreadable"]:
+        log.warning("documents or entries unreadable=%d", parsed["unreadable"])
+
+    # A feed that many producers list is copied out by many tasks.
+    sound = per_feed.where("entry_no IS NOT NULL AND decoded")
+    copies = salted_lookup(listings, sound, ["feed_url"], "producer_id, list_pos")
+    messages, counted = materialize_measuring(
+        copies.selectExpr("producer_id", "list_pos", "entry_no", *schemas.MESSAGE.names),
+        fetched="count(*)",
     )
+    unreadable = per_feed.where("problem IS NOT NULL").select("feed_url", "fetched_at", "problem")
+    return Harvest(listings, polls, messages, _skipped(polls).union(unreadable), counted["fetched"])
 
 
 def publish(crop: Harvest, topic: Topic, ordered: bool = False) -> ProducerReport:
@@ -109,22 +137,20 @@ def post(
     request per listing instead, which is never much larger than the feed's own document.
     """
     keys = ["producer_id", "polled_at", *(["list_pos"] if per_feed else [])]
-    bodies = request_bodies(
-        crop.listings.join(crop.polls, "feed_url").select(*keys).distinct(),
-        crop.messages.selectExpr("*", "fetched_at AS polled_at"),
-        keys,
-        ["list_pos", "entry_no"],
-    )
+    messages = crop.messages.selectExpr("*", "fetched_at AS polled_at")
+    ticks = salted_lookup(crop.listings, crop.polls, ["feed_url"], "producer_id, list_pos")
+    due = ticks.selectExpr(*keys, "0L AS n").union(messages.selectExpr(*keys, "1L"))
+    counted = due.groupBy(*keys).agg(*named(fetched="sum(n)"))
+    bodies = request_bodies(counted, messages, keys, ["list_pos", "entry_no"])
     name = ", ".join(key.replace("polled_at", "unix_micros(polled_at)") for key in keys)
     requests = bodies.selectExpr("*", f"concat_ws('-', {name}) AS request_name")
     sent, measured = materialize_measuring(
         send_all(requests, sender, policy), published="coalesce(sum(published), 0)"
     )
-    receipts = sent.selectExpr(*keys, "published AS fetched", "published", "keys_digest", "body")
+    receipts = sent.selectExpr(*keys, "fetched", "published", "keys_digest", "body")
     return _report(receipts, crop, measured["published"])
 
 
-def _report(sent: DataFrame, crop: Harvest, delivered: int) -> ProducerReport:
-    """Delivery is all or nothing, so a run that ends has published all that it fetched."""
-    log.info("producer fetched=%d published=%d", delivered, delivered)
-    return ProducerReport(sent, crop.failures, fetched=delivered, published=delivered)
+def _report(sent: DataFrame, crop: Harvest, published: int) -> ProducerReport:
+    log.info("producer fetched=%d published=%d", crop.fetched, published)
+    return ProducerReport(sent, crop.failures, crop.fetched, published)

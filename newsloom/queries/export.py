@@ -83,10 +83,13 @@ class Export:
         """An empty topic to publish to."""
         return FolderTopic(self.spark, scratch_folder(self.spark, "topic"))
 
+    def transport(self) -> Transport:
+        """The recorded feed servers."""
+        return RecordedTransport(self.table("feed_responses"))
+
     def harvest(self, transport: Transport | None = None) -> producer.Harvest:
         """What the producers get from the feed servers; by default from the recorded ones."""
-        transport = transport or RecordedTransport(self.table("feed_responses"))
-        return producer.harvest(self.table("feed_lists"), transport)
+        return producer.harvest(self.table("feed_lists"), transport or self.transport())
 
     def failover(self, providers: Sequence[Provider] | None = None) -> Failover:
         """Failover between providers; by default between the recorded ones."""

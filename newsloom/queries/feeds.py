@@ -122,7 +122,8 @@ def rest_batches(spark: SparkSession, data_dir: str, sender: Sender | None = Non
 
 def feed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls of listed feeds that the producer had to skip, and why."""
-    return Export(spark, data_dir).harvest().failures
+    export = Export(spark, data_dir)
+    return producer.failed_polls(export.table("feed_lists"), export.transport())
 
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ WITH dates AS (
             THEN try_cast(regexp_replace(text, '\.\d+', '') AS TIMESTAMPTZ)
         ELSE try_strptime(rfc.clock || ' ' || coalesce(printf('%+03d00', hours), rfc.zone),
                           ['%d %b %Y %H:%M:%S %z', '%d %b %Y %H:%M %z'])
-    END AS moment
+    END AS parsed,
+    CASE WHEN parsed BETWEEN '0001-01-01 00:00:00Z' AND '9999-12-31 23:59:59Z' THEN parsed END AS moment
     FROM pieces LEFT JOIN zones ON name = rfc.zone
 )
 SELECT entry_id, arg_min(moment, field) AS published_at,

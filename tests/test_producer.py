@@ -69,8 +69,8 @@ def test_offsets_keep_rising_from_one_publication_to_the_next(spark, tmp_path):
 
 def test_publishing_fails_if_records_go_missing(spark, tmp_path):
     class LeakyTopic(FolderTopic):
-        def read(self):
-            return super().read().where("kafka_offset > 0")
+        def read(self, publication=None):
+            return super().read(publication).where("kafka_offset > 0")
 
     records = spark.range(0, 3, 1, 1).selectExpr("'k' AS record_key", "'v' AS record_value")
     with pytest.raises(UndeliveredError, match="2 of 3"):
@@ -204,3 +204,30 @@ def test_an_exchange_quotes_spaces_and_returns_refusals(monkeypatch):
 def test_a_feed_list_cannot_read_local_files():
     with pytest.raises(ValueError, match="not an HTTP address"):
         http.exchange(http.Request("file:///etc/hostname", 1))
+
+
+def feed_with(*descriptions):
+    """A feed whose descriptions, made up for the test, may be corrupt on purpose."""
+    items = (f"<item><description><![CDATA[{text}]]></description></item>" for text in descriptions)
+    return http.Response(200, f"<rss><channel>{''.join(items)}</channel></rss>".encode())
+
+
+def test_an_endless_character_reference_harms_nothing(spark):
+    answer = feed_with(f"a&#{'9' * 5000};b", f"&#{'0' * 5000}65;")
+    crop = harvest_of(spark, "http://a.example", lambda request: answer)
+    assert tuples(crop.messages, "entry_no", "content") == [(0, "a\ufffdb"), (1, "A")]
+
+
+def test_an_entry_that_fails_is_dropped_alone_and_reported(spark, monkeypatch):
+    monkeypatch.setattr("html.unescape", lambda text: text.encode("ascii").decode())
+    answer = feed_with("tea & cake", "café & cake", "last")
+    crop = harvest_of(spark, "http://a.example", lambda request: answer)
+    assert tuples(crop.messages, "entry_no") == [(0,), (2,)] and crop.fetched == 2
+    assert tuples(crop.failures, "problem") == [("entry 1 cannot be decoded",)]
+
+
+def test_a_feed_with_many_listings_is_copied_out_by_many_tasks(spark, many_tasks, no_broadcasts):
+    answer = feed_with("one", "two")
+    crop = harvest_of(spark, "http://hot.example," * 400, lambda request: answer)
+    per_task = crop.messages.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert crop.fetched == 800 and max(tuples(per_task, "count")) < (200,)

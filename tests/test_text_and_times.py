@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -9,6 +10,8 @@ from newsloom import schemas
 from newsloom.functions import display, identity, text, times
 from newsloom.functions.expressions import text_literal, time_literal
 from newsloom.functions.markup import decode_entities, sanitize_html
+from newsloom.operators.feeds import to_messages
+from newsloom.operators.messages import to_records, validate
 from newsloom.sources.tables import local_rows
 from tests.support import rows
 
@@ -178,3 +181,22 @@ def test_sanitising_keeps_formatting_and_drops_code(spark):
         None: None,
     }
     assert_maps(spark, sanitize_html("x"), cases)
+
+
+def test_stray_tag_openings_are_cleaned_in_linear_time(spark):
+    stray, started = "a < " * 250_000, time.monotonic()
+    assert_maps(spark, text.strip_markup("x"), {f"<p>{stray}": stray.strip()})
+    assert time.monotonic() - started < 30
+
+
+def test_a_time_beyond_the_calendar_is_unreadable_and_its_record_stays_valid(spark):
+    late = "Fri, 31 Dec 9999 23:59:59 EST"
+    dates = [(late, None), (late, "2026-01-02"), ("0001-01-01T00:00:00+01:00", late)]
+    entries = [
+        {"feed_url": "http://a.test", "fetched_at": utc(2026, 1, 3), "published": p, "updated": u}
+        for p, u in dates
+    ]
+    records = to_records(to_messages(local_rows(spark, entries, schemas.PARSED_ENTRIES), []))
+    checked = rows(validate(records.selectExpr("binary(record_value) AS record_value")))
+    assert all(row["valid"] for row in checked)
+    assert [row["published"] for row in checked] == [None, utc(2026, 1, 2), None]
