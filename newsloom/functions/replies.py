@@ -25,6 +25,28 @@ QUOTA_MARKERS = ("quota", "resource_exhausted")
 # How much of an article goes into its prompt, in code points. This bounds the price of a call.
 PROMPT_CONTENT_LENGTH = 1500
 
+_REPLY_FIELDS = {
+    "summary": {"type": "string"},
+    "importance": {"type": "integer", "minimum": MIN_IMPORTANCE, "maximum": MAX_IMPORTANCE},
+    "category": {"type": "string", "enum": CATEGORIES},
+    "keywords": {
+        "type": "array",
+        "items": {"type": "string"},
+        "minItems": 1,
+        "maxItems": MAX_KEYWORDS,
+    },
+    "sentiment": {"type": "string", "enum": SENTIMENTS},
+    "reason": {"type": "string"},
+}
+
+# A valid reply as a JSON schema, for providers that can hold a model to one.
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": _REPLY_FIELDS,
+    "required": list(_REPLY_FIELDS),
+    "additionalProperties": False,
+}
+
 INSTRUCTION = (
     "Rate the news story that follows. Answer with one JSON object and nothing else, "
     "with these keys:\n"
@@ -57,10 +79,10 @@ def is_quota_error(error_text: str) -> str:
 
 
 def judge_reply(reply: str, error_text: str) -> str:
-    """The verdict on one call: a struct of ``outcome``, ``bad_fields`` and ``result``.
+    """The verdict on one call: a struct of ``outcome``, ``bad_fields``, ``result`` and ``error``.
 
     The outcome is ``quota`` or ``error`` if the call failed, ``invalid`` if the reply breaks the
-    schema, else ``ok``. Only then is the typed result filled in.
+    schema, else ``ok``. Only then is the typed result filled in; otherwise ``error`` says why not.
     """
     digits = rf"regexp_extract({field('doc', 'importance')}, r'\A\s*\+?(\d+)(?:\.0+)?\s*\z', 1)"
     result = struct(
@@ -85,13 +107,14 @@ def judge_reply(reply: str, error_text: str) -> str:
         outcome="IF(bad = '', 'ok', 'invalid')",
         bad_fields="bad",
         result="IF(bad = '', given, NULL)",
+        error="'invalid reply: ' || nullif(bad, '')",
     )
     bad = f"IF({is_one_object('doc', reply)}, {bad_fields}, 'json')"
     answered = let("doc", parse_sealed(reply), let("given", result, let("bad", bad, judged)))
-    failed = failed_call(f"IF({is_quota_error(error_text)}, 'quota', 'error')")
+    failed = failed_call(f"IF({is_quota_error(error_text)}, 'quota', 'error')", error_text)
     return f"IF({error_text} IS NULL, {answered}, {failed})"
 
 
-def failed_call(outcome: str) -> str:
+def failed_call(outcome: str, error: str) -> str:
     """The verdict on a call that brought no reply."""
-    return struct(outcome=outcome, bad_fields="NULL", result="NULL")
+    return struct(outcome=outcome, bad_fields="NULL", result="NULL", error=error)

@@ -29,6 +29,7 @@ def judge_calls(model_replies: DataFrame) -> DataFrame:
         model_replies.distinct()
         .selectExpr("*", f"{once(judge_reply('reply', 'error_text'))} AS verdict")
         .selectExpr("* EXCEPT (reply, error_text, verdict)", "verdict.*")
+        .drop("error")
     )
 
 

@@ -16,14 +16,15 @@ from newsloom.operators.ordering import over
 
 ARTICLE_TEXT = ("title", "source", "url", "content_clean")
 
-# The columns that scoring adds.
-OUTCOME = ("status", "attempts", "model", "result")
+# The columns that scoring adds. ``error`` is that of the last attempt, if it failed.
+OUTCOME = ("status", "attempts", "model", "result", "error")
 
 
 class Provider(Protocol):
-    """A model that can be asked about articles."""
+    """A model that can be asked about articles; ``live`` if a call has a price or any effect."""
 
     label: str
+    live: bool
 
     def prepare(self, articles: DataFrame, context: str, calls: int) -> DataFrame:
         """Add the column ``context``: all that is needed for an article's first ``calls`` calls."""
@@ -49,6 +50,11 @@ class Failover:
         if self.attempts < 1:
             raise ValueError("an article needs at least one attempt")
 
+    @property
+    def live(self) -> bool:
+        """Whether a turn makes real calls, which cannot be taken back."""
+        return any(provider.live for provider in self.providers)
+
     def prepare(self, articles: DataFrame, turns: int = 1) -> DataFrame:
         """Swap the articles' text for what the providers need to serve that many turns.
 
@@ -62,17 +68,14 @@ class Failover:
             articles = provider.prepare(articles, f"_context_{index}", turns * per_turn)
         return articles.drop(*ARTICLE_TEXT)
 
-    def take_turn(self, prepared: DataFrame, where: str = "true") -> DataFrame:
-        """Try the prepared articles that ``where`` selects, adding the ``OUTCOME`` columns.
-
-        The others get no call and a null status.
-        """
+    def take_turn(self, prepared: DataFrame) -> DataFrame:
+        """Try the prepared articles, adding the ``OUTCOME`` columns."""
         count = len(self.providers)
         answers = [f"_answer_{attempt}" for attempt in range(self.attempts)]
         asked = prepared
         for attempt, answer in enumerate(answers):
             lap, index = divmod(attempt, count)
-            is_open = f"({where}) AND {self._ending(answers[:attempt])} IS NULL"
+            is_open = f"{self._ending(answers[:attempt])} IS NULL"
             call_no = f"IF({is_open}, calls[{index}] + {lap + 1}, NULL)"
             asked = self.providers[index].answer(asked, f"_context_{index}", call_no, answer)
 
@@ -82,10 +85,11 @@ class Failover:
         )
         return asked.selectExpr(
             f"* EXCEPT ({', '.join(answers)})",
-            f"IF({where}, coalesce({self._ending(answers)}, 'failed'), NULL) AS status",
+            f"coalesce({self._ending(answers)}, 'failed') AS status",
             f"{' + '.join(f'IF({a} IS NULL, 0, 1)' for a in answers)} AS attempts",
             f"CASE {' '.join(models)} END AS model",
             f"coalesce({', '.join(f'{a}.result' for a in answers)}) AS result",
+            f"coalesce({', '.join(reversed(answers))}).error AS error",
         )
 
     def score(self, articles: DataFrame) -> DataFrame:
@@ -118,11 +122,15 @@ def stop_at_quota(outcomes: DataFrame, batch: Sequence[str], position: str) -> D
     A batch is bounded by the cycle cap, so a window over it is small.
     """
     stop = f"min(IF(status = 'quota_exhausted', {position}, NULL)) {over(batch)}"
-    marked = outcomes.selectExpr("*", f"status IS NOT NULL AND {position} > {stop} AS _deferred")
+    return defer(outcomes, f"{position} > {stop}")
+
+
+def defer(outcomes: DataFrame, condition: str) -> DataFrame:
+    """Take back the turns that ``condition`` selects, as if they had not been made."""
+    marked = outcomes.selectExpr("*", f"{condition} AS _deferred")
     return marked.selectExpr(
         f"* EXCEPT (_deferred, {', '.join(OUTCOME)})",
         "IF(_deferred, 'deferred', status) AS status",
         "IF(_deferred, 0, attempts) AS attempts",
-        "IF(_deferred, NULL, model) AS model",
-        "IF(_deferred, NULL, result) AS result",
+        *(f"IF(_deferred, NULL, {name}) AS {name}" for name in ("model", "result", "error")),
     )

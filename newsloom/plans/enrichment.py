@@ -15,12 +15,12 @@ from newsloom import schemas
 from newsloom.clock import Clock, utc_now
 from newsloom.functions.expressions import time_literal
 from newsloom.operators import backlog, enrichments
-from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, stop_at_quota
-from newsloom.operators.ordering import choose_top_k
+from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, defer
+from newsloom.operators.ordering import choose_top_k, top_k
 from newsloom.session import materialize_measuring
 from newsloom.settings import Allowance
 from newsloom.sources.store import Store
-from newsloom.sources.tables import local_rows
+from newsloom.sources.tables import Table, local_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ TURNS = schemas.record(
     attempts=schemas.INT,
     model=schemas.STRING,
     result=schemas.MODEL_RESULT,
+    error=schemas.STRING,
 )
 
 # A backfill prepares its articles for this many passes at a time.
@@ -47,31 +48,51 @@ class Scored(NamedTuple):
     enriched: int = 0
 
 
+def turns_table(store: Store) -> Table:
+    """Where :func:`drain_backlog` keeps every turn."""
+    return store.table("turns", TURNS)
+
+
+def rejected_writes_table(store: Store) -> Table:
+    """Where :func:`apply_writes` keeps the writes that it refused."""
+    return store.table("rejected_writes", REJECTED_WRITES, ["write_id"])
+
+
 def enrich(store: Store, failover: Failover, allowance: Allowance | None, now: datetime) -> Scored:
     """Score the head of the queue within the allowance, or without one the whole backlog.
 
     Failed and deferred articles get no row, so they stay in the backlog.
     """
+    return enrich_with_outcomes(store, failover, allowance, now)[0]
+
+
+def enrich_with_outcomes(
+    store: Store, failover: Failover, allowance: Allowance | None, now: datetime
+) -> tuple[Scored, DataFrame]:
+    """:func:`enrich`, and each selected article's status, attempts, model, result or error."""
     if allowance is None:
         outcomes = failover.score(_backlog(store))
-    else:
-        size = backlog.budget(store.runs.read(), allowance, now).first().batch_size
-        if not size:
-            log.warning("no articles scored: today's model budget is used up")
-            return Scored()
+    elif size := backlog.budget(store.runs.read(), allowance, now).first().batch_size:
         batch = failover.prepare(_queue_head(store, size))
-        outcomes = _score_batch(batch, "queue_pos", size, failover, allowance)
+        outcomes = _score_batch(batch, "queue_pos", failover, allowance)
+    else:
+        log.warning("no articles scored: today's model budget is used up")
+        return Scored(), local_rows(store.spark, [], TURNS).select("article_id", *OUTCOME)
 
-    outcomes, counts = materialize_measuring(
+    outcomes, measured = materialize_measuring(
         outcomes.select("article_id", *OUTCOME),
         selected="count(*)",
         enriched="count_if(status = 'enriched')",
+        failed="count(error)",
+        reason="min(error)",
     )
-    scored = Scored(**counts)
+    scored = Scored(measured["selected"], measured["enriched"])
     if scored.enriched:
         store.enrichments.upsert(enrichments.to_enrichments(outcomes, time_literal(now)))
+    if measured["failed"]:
+        log.warning("%(failed)d articles failed, for example with: %(reason)s", measured)
     log.info("model stage selected=%d enriched=%d", *scored)
-    return scored
+    return scored, outcomes
 
 
 def drain_backlog(
@@ -80,24 +101,41 @@ def drain_backlog(
     """Run the model stage as of each time in ``cycles``, back to back, with no new articles.
 
     The budget bounds how far into the queue these cycles can get. So the large tables are read
-    once, for that head, and each cycle is one small job. Results and run rows are stored day by
-    day. Returns every selected article's outcome, as kept in the table ``turns``.
+    once, for that head, from which each cycle takes its batch. Results and run rows are stored day
+    by day. Returns every selected article's outcome, as kept in the table ``turns``.
     """
     days = [list(day) for _, day in groupby(cycles, lambda cycle: cycle.astimezone(UTC).date())]
     reach = sum(min(allowance.daily_budget, allowance.cycle_cap * len(day)) for day in days)
-    queue = _Queue(failover.prepare(_queue_head(store, reach), len(cycles)), failover, allowance)
-    turns = store.table("turns", TURNS)
+    head, measured = materialize_measuring(
+        failover.prepare(_queue_head(store, reach), len(cycles)), length="count(*)"
+    )
+    # The queue is the articles that ``returned`` from a batch, then the head beyond ``reached``.
+    returned, reached, length = head.limit(0), 0, measured["length"]
+    turns = turns_table(store)
     earlier = turns.version()
 
     for day in days:
         remaining = backlog.budget(store.runs.read(), allowance, day[0]).first().remaining
         batches, runs = [], []
         for now in day:
-            size = min(allowance.cycle_cap, remaining, queue.length)
+            size = min(allowance.cycle_cap, remaining, length)
             remaining -= size
             runs.append({"run_at": now, "ai_calls": size, "failures": 0})
-            if size:
-                batches.append(queue.serve(size).selectExpr("*", f"{time_literal(now)} AS run_at"))
+            if not size:
+                continue
+            queue = returned.union(head.where(f"queue_pos > {reached}"))
+            batch = top_k(queue, ["queue_pos"], size, "batch_pos")
+            tried, served = materialize_measuring(
+                _score_batch(batch, "batch_pos", failover, allowance),
+                enriched="count_if(status = 'enriched')",
+                last="max(queue_pos)",
+            )
+            batches.append(tried.selectExpr("*", f"{time_literal(now)} AS run_at"))
+            unserved = returned.where(f"queue_pos BETWEEN {served['last'] + 1} AND {reached}")
+            returned = _still_waiting(tried, failover).select(*head.columns)
+            if served["last"] < reached:
+                returned = returned.union(unserved)
+            reached, length = max(reached, served["last"]), length - served["enriched"]
         if batches:
             taken = turns.append(reduce(DataFrame.union, batches).hint("rebalance"))
             store.enrichments.upsert(enrichments.to_enrichments(taken, "run_at"))
@@ -144,36 +182,13 @@ def apply_writes(store: Store, writes: DataFrame) -> DataFrame:
     Rejected writes change nothing. They are kept in the table ``rejected_writes`` and returned.
     """
     store.enrichments.upsert(enrichments.winning_writes(writes))
-    table = store.table("rejected_writes", REJECTED_WRITES, ["write_id"])
+    table = rejected_writes_table(store)
     rejected = table.upsert(enrichments.rejected_writes(writes))
     if refused := rejected.count():
         log.warning("%d writes were rejected; they are kept in %s", refused, table.path)
     return rejected
 
 
-class _Queue:
-    """The prepared head of the queue, from which enriched articles leave as cycles go by."""
-
-    def __init__(self, head: DataFrame, failover: Failover, allowance: Allowance) -> None:
-        self._waiting, measured = materialize_measuring(head, length="count(*)")
-        self._failover, self._allowance = failover, allowance
-        self.length = measured["length"]
-
-    def serve(self, size: int) -> DataFrame:
-        """Score the first ``size`` articles and return their outcomes with their ``batch_pos``."""
-        # The head is no longer than the budget, so one task holds it and a cycle needs no shuffle.
-        ranked = self._waiting.coalesce(1).selectExpr(
-            "*", "row_number() OVER (ORDER BY queue_pos) AS batch_pos"
-        )
-        tried, measured = materialize_measuring(
-            _score_batch(ranked, "batch_pos", size, self._failover, self._allowance),
-            length="count_if(status IS DISTINCT FROM 'enriched')",
-        )
-        self._waiting = _still_waiting(tried, self._failover).drop("batch_pos")
-        self.length = measured["length"]
-        return tried.where("status IS NOT NULL").selectExpr("batch_pos", "article_id", *OUTCOME)
-
-
 def _backlog(store: Store) -> DataFrame:
     articles = store.silver.read().drop("fetched_at", "ingested_at", "kafka_offset")
     return backlog.unenriched(articles, store.enrichments.history())
@@ -184,7 +199,7 @@ def _queue_head(store: Store, size: int) -> DataFrame:
     waiting = _backlog(store).select("article_id", "published")
     head, in_head = choose_top_k(waiting, backlog.NEWEST_FIRST, size, "article_id", "queue_pos")
     texts = store.silver.read().where(in_head).selectExpr("article_id", *ARTICLE_TEXT)
-    return texts.join(F.broadcast(head.drop("published")), "article_id")
+    return texts.join(head.drop("published"), "article_id")
 
 
 def _still_waiting(tried: DataFrame, failover: Failover) -> DataFrame:
@@ -194,31 +209,33 @@ def _still_waiting(tried: DataFrame, failover: Failover) -> DataFrame:
     )
 
 
-def _not_tried(prepared: DataFrame, status: str) -> DataFrame:
-    return prepared.selectExpr(
-        "*", f"CAST({status} AS STRING) AS status", "0 AS attempts", "CAST(NULL AS STRING) AS model"
-    ).withColumn("result", F.lit(None).cast(schemas.MODEL_RESULT))
+def _deferred(prepared: DataFrame) -> DataFrame:
+    unset = {name: F.lit(None).cast(TURNS[name].dataType) for name in OUTCOME}
+    return prepared.withColumns(unset | {"status": F.lit("deferred"), "attempts": F.lit(0)})
 
 
 def _score_batch(
-    prepared: DataFrame, position: str, size: int, failover: Failover, allowance: Allowance
+    batch: DataFrame, position: str, failover: Failover, allowance: Allowance
 ) -> DataFrame:
-    """Give the first ``size`` articles a turn, at the allowed pace, until quota runs out."""
-    if not allowance.pace_s:
-        return stop_at_quota(failover.take_turn(prepared, f"{position} <= {size}"), [], position)
+    """Give the articles a turn in the order of ``position``, from 1, until quota runs out.
+
+    Calls go out in waves, and none follows the wave in which it ran out. Recorded answers cost
+    nothing, so without a pace they are looked up at once and the later ones are taken back.
+    """
+    stop = f"min(IF(status = 'quota_exhausted', {position}, NULL))"
+    if not (failover.live or allowance.pace_s):
+        tried, measured = materialize_measuring(failover.take_turn(batch), stop=stop)
+        return defer(tried, f"{position} > {measured['stop']}") if measured["stop"] else tried
 
-    prepared, counts = materialize_measuring(prepared, selected=f"count_if({position} <= {size})")
+    batch, counts = materialize_measuring(batch, selected="count(*)")
     waves, done = [], 0
     while done < counts["selected"]:
         sleep(allowance.pace_s if done else 0)
-        first, done = done + 1, min(done + allowance.paced_together, size)
+        first, done = done + 1, done + allowance.paced_together
         wave, measured = materialize_measuring(
-            failover.take_turn(prepared.where(f"{position} BETWEEN {first} AND {done}")),
-            exhausted="count_if(status = 'quota_exhausted')",
+            failover.take_turn(batch.where(f"{position} BETWEEN {first} AND {done}")), stop=stop
         )
         waves.append(wave)
-        if measured["exhausted"]:
+        if measured["stop"]:
             break
-    rest = prepared.where(f"{position} > {done}")
-    deferred = _not_tried(rest, f"IF({position} <= {size}, 'deferred', NULL)")
-    return reduce(DataFrame.unionByName, waves, deferred)
+    return reduce(DataFrame.unionByName, waves, _deferred(batch.where(f"{position} > {done}")))

@@ -1,6 +1,5 @@
 """The model stage: the queue, the budget, failover and the enrichment table."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.analytics import operations, providers
 from newsloom.clock import ticks
 from newsloom.operators import backlog, enrichments
-from newsloom.operators.failover import Failover, Provider, stop_at_quota
+from newsloom.operators.failover import OUTCOME, Failover, Provider, stop_at_quota
 from newsloom.plans import enrichment as stage
 from newsloom.queries.export import FALLBACK_MODEL, PRIMARY_MODEL, UNPACED, Export
 from newsloom.settings import Allowance
 from newsloom.sources.dataset import AS_OF, read_table
-from newsloom.sources.providers import MODELS_SETTING, configured_providers
-
-log = logging.getLogger(__name__)
+from newsloom.sources.providers import configured_providers
 
 
 def _judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +72,7 @@ def enrich_quota_stop(
     """The whole queue scored in batches, each abandoned once every provider is out of quota."""
     export = Export(spark, data_dir)
     outcomes = export.failover().score(export.backlog())
-    queue = backlog.with_queue_position(
-        outcomes.select("article_id", "published", "status", "attempts", "model", "result")
-    )
+    queue = backlog.with_queue_position(outcomes.select("article_id", "published", *OUTCOME))
     batches = queue.selectExpr(
         "*",
         f"(queue_pos - 1) DIV {batch_size} + 1 AS batch_no",
@@ -111,23 +106,13 @@ def enrich_live_model(
 ) -> DataFrame:
     """Have hosted models score the next batch, paced and within the budget.
 
-    ``models`` defaults to those named in the session's settings. Returns the batch with each
-    article's ``status``, ``enriched`` or still ``waiting``, and its enrichment. If no model is
-    configured, nothing is sent and the whole batch is waiting.
+    ``models`` defaults to those named in the session's settings; having none is a ``ValueError``.
+    Returns each selected article's ``status`` and ``attempts``, and its result or last ``error``.
     """
-    export = Export(spark, data_dir)
-    store = export.store("silver", "enrichments", "runs")
-    models = configured_providers(spark) if models is None else models
-    if models:
-        stage.enrich(store, Failover(models), allowance, now)
-    else:
-        log.warning("nothing was sent: %s names no model", MODELS_SETTING)
-
-    batch = backlog.next_batch(export.backlog(), export.runs(), allowance, now)
-    results = enrichments.with_keywords_joined(store.enrichments.read(after=0))
-    return batch.join(results, "article_id", "left").selectExpr(
-        "queue_pos", "nvl2(model, 'enriched', 'waiting') AS status", "title", *results.columns
-    )
+    failover = Failover(configured_providers(spark) if models is None else models)
+    store = Export(spark, data_dir).store("silver", "enrichments", "runs")
+    _, outcomes = stage.enrich_with_outcomes(store, failover, allowance, now)
+    return enrichments.with_keywords_joined(outcomes.selectExpr("* EXCEPT (result)", "result.*"))
 
 
 def backlog_drain(

@@ -37,7 +37,7 @@ class Allowance:
     """How much model work a cycle may do, and how fast.
 
     ``paced_together`` articles are sent at once, every ``pace_s`` seconds, so the two set a rate
-    for the whole cluster. With ``pace_s`` 0 the whole batch is sent at once.
+    for the whole cluster. A spent quota is noticed between two sendings, also with ``pace_s`` 0.
     """
 
     cycle_cap: int = 10

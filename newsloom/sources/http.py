@@ -30,6 +30,14 @@ class Response(NamedTuple):
     body: bytes
 
 
+class Refusal(OSError):
+    """A server answered with an error ``status``."""
+
+    def __init__(self, response: Response) -> None:
+        super().__init__(f"{response.status} {response.body.decode(errors='replace')}")
+        self.status = response.status
+
+
 Exchange = Callable[[Request], Response]
 
 
@@ -61,5 +69,5 @@ def post(send: Exchange, request: Request, api_key: str = "") -> bytes:
     authorization = {"Authorization": f"Bearer {api_key}"} if api_key else {}
     response = send(request._replace(headers={**(request.headers or {}), **authorization}))
     if response.status >= 300:
-        raise OSError(f"{response.status} {response.body.decode(errors='replace')}")
+        raise Refusal(response)
     return response.body

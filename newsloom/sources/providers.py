@@ -2,9 +2,11 @@
 
 import json
 import os
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from newsloom import schemas
 from newsloom.functions.expressions import named, text_literal
-from newsloom.functions.replies import INSTRUCTION, article_block, failed_call, judge_reply, prompt
+from newsloom.functions.replies import (
+    INSTRUCTION,
+    REPLY_SCHEMA,
+    article_block,
+    failed_call,
+    judge_reply,
+    prompt,
+)
 from newsloom.session import materialize, shuffle_partitions
+from newsloom.settings import RetryPolicy
 from newsloom.sources import http
 
 MODELS_SETTING = "spark.newsloom.models"
@@ -28,6 +38,7 @@ class RecordedProvider:
 
     label: str
     replies: DataFrame
+    live: ClassVar[bool] = False
 
     def prepare(self, articles: DataFrame, context: str, calls: int) -> DataFrame:
         """Attach the verdicts on each article's first ``calls`` calls, so that one join serves all.
@@ -48,7 +59,7 @@ class RecordedProvider:
 
     def answer(self, articles: DataFrame, context: str, call_no: str, name: str) -> DataFrame:
         """Look the verdicts up. A call that the recording lacks is an error."""
-        unanswered = failed_call("'error'")
+        unanswered = failed_call("'error'", "'the recording has no such call'")
         verdict = f"coalesce(try_element_at({context}, {call_no}), {unanswered})"
         return articles.selectExpr("*", f"IF({call_no} IS NULL, NULL, {verdict}) AS {name}")
 
@@ -64,6 +75,7 @@ class LiveProvider:
     model: Callable[[str], str]
     instruction: str = INSTRUCTION
     calls_per_task: int = 4
+    live: ClassVar[bool] = True
 
     def prepare(self, articles: DataFrame, context: str, calls: int) -> DataFrame:
         """Attach each article's prompt."""
@@ -78,7 +90,7 @@ class LiveProvider:
             try:
                 return text and {"reply": model(text)}
             except Exception as error:
-                return {"error_text": str(error)}
+                return {"error_text": str(error) or type(error).__name__}
 
         @F.arrow_udf(_CALL)
         def call_all(prompts: pa.Array) -> pa.Array:
@@ -96,30 +108,47 @@ class LiveProvider:
 
 @dataclass(frozen=True)
 class ChatModel:
-    """A hosted model behind the widely used ``/chat/completions`` HTTP interface."""
+    """A hosted model behind the widely used ``/chat/completions`` HTTP interface.
+
+    Replies are bound to the schema. Network and server errors are retried under ``policy``; any
+    other refusal, such as a wrong key or a spent quota, is raised at once for failover to handle.
+    """
 
     base_url: str
     name: str
     api_key: str = field(default="", repr=False)
     temperature: float = 0.2
-    timeout_s: float = 60
+    policy: RetryPolicy = RetryPolicy(attempts=3, timeout_s=60)
     exchange: http.Exchange = http.exchange
 
     def __call__(self, text: str) -> str:
         body = {
             "model": self.name,
             "temperature": self.temperature,
-            "response_format": {"type": "json_object"},
+            "response_format": {
+                "type": "json_schema",
+                "json_schema": {"name": "enrichment", "strict": True, "schema": REPLY_SCHEMA},
+            },
             "messages": [{"role": "user", "content": text}],
         }
         request = http.Request(
             f"{self.base_url.rstrip('/')}/chat/completions",
-            self.timeout_s,
+            self.policy.timeout_s,
             json.dumps(body).encode(),
             {"Content-Type": "application/json"},
         )
-        answer = json.loads(http.post(self.exchange, request, self.api_key))
-        return answer["choices"][0]["message"]["content"]
+        return json.loads(self._post(request))["choices"][0]["message"]["content"]
+
+    def _post(self, request: http.Request) -> bytes:
+        for wait_s in self.policy.waits():
+            time.sleep(wait_s)
+            try:
+                return http.post(self.exchange, request, self.api_key)
+            except http.NETWORK_ERRORS as error:
+                if isinstance(error, http.Refusal) and error.status < 500:
+                    raise
+                cause = error
+        raise cause
 
 
 def configured_providers(spark: SparkSession) -> list[LiveProvider]:

@@ -1,6 +1,7 @@
 """The model stage. All replies and error texts here are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from newsloom.operators.failover import Failover
 from newsloom.plans import enrichment as stage
 from newsloom.queries import enrichment as queries
 from newsloom.queries.export import FALLBACK_MODEL, PRIMARY_MODEL, UNPACED
-from newsloom.settings import Allowance
+from newsloom.settings import Allowance, RetryPolicy
 from newsloom.sources import http
 from newsloom.sources.dataset import AS_OF
 from newsloom.sources.providers import (
@@ -163,8 +164,42 @@ def test_a_chat_model_scores_the_next_batch(spark, data_dir):
     allowance = Allowance(daily_budget=10_000, pace_s=0.01, paced_together=6)
     scored = queries.enrich_live_model(spark, data_dir, models, allowance)
     assert tuples(scored, "status", "model", "importance") == [("enriched", "small", 9)] * 10
-    unsent = queries.enrich_live_model(spark, data_dir, allowance=allowance)
-    assert tuples(unsent, "status", "model") == [("waiting", None)] * 10
+    with pytest.raises(ValueError, match="no model provider"):
+        queries.enrich_live_model(spark, data_dir, allowance=allowance)
+
+
+def test_an_unpaced_quota_stop_makes_no_further_call_and_gives_the_reason(spark, store, tmp_path):
+    calls = tmp_path / "calls"
+
+    def spent(prompt):
+        with open(calls, "a") as file:
+            file.write(".")
+        raise OSError("out of quota")
+
+    store.silver.append(articles_of(spark, "abcdefg"))
+    failover = Failover([LiveProvider(label, spent) for label in "AB"])
+    _, outcomes = stage.enrich_with_outcomes(store, failover, UNPACED, START)
+    assert calls.read_text() == ".."
+    assert tuples(outcomes, "article_id", "status", "attempts", "error") == [
+        ("a", "quota_exhausted", 2, "out of quota"),
+        *((name, "deferred", 0, None) for name in "bcdefg"),
+    ]
+
+
+def test_a_chat_model_binds_the_schema_and_retries_only_server_errors():
+    good = json.dumps({"choices": [{"message": {"content": "fine"}}]}).encode()
+    answers = [(503, b"busy"), (200, good), (401, b"bad key")]
+
+    def endpoint(request):
+        binding = json.loads(request.body)["response_format"]["json_schema"]
+        assert "importance" in binding["schema"]["required"]
+        return http.Response(*answers.pop(0))
+
+    policy = RetryPolicy(first_wait_s=0)
+    model = ChatModel("https://models.example", "m", policy=policy, exchange=endpoint)
+    assert model("prompt") == "fine"
+    with pytest.raises(OSError, match="401 bad key"):
+        model("prompt")
 
 
 def test_models_are_read_from_the_session_and_keys_from_the_environment(spark, monkeypatch):
@@ -302,3 +337,13 @@ def test_an_empty_backlog_is_no_error(spark, store):
     assert stage.enrich(store, failover, Allowance(), START) == (0, 0)
     assert rows(stage.backfill(store, failover)) == []
     assert rows(stage.drain_backlog(store, failover, UNPACED, [START])) == []
+
+
+def test_a_huge_cap_passes_through_no_single_task_and_no_broadcast(spark, store, stored_plans):
+    store.silver.append(articles_of(spark, "abc"))
+    scripts = {"a": "A ok", "b": "A quota, B quota", "c": "A ok"}
+    allowance = Allowance(cycle_cap=10**6, daily_budget=10**6, pace_s=0)
+    assert stage.enrich(store, recorded(spark, scripts), allowance, START) == (3, 1)
+    plans = stored_plans()
+    assert not re.search(r"TakeOrdered|Coalesce|BroadcastHashJoin \[article_id", plans)
+    assert all("_slice" in window for window in re.findall("Window .*", plans))
