@@ -21,6 +21,8 @@ from newsloom.sources.senders import FolderSender, RestProxySender
 from newsloom.sources.store import Store
 from newsloom.sources.topics import RAW_TOPIC, FolderTopic, KafkaTopic, Topic
 from newsloom.sources.transports import HttpTransport, RecordedTransport
+from newsloom.streaming import articles, traffic
+from newsloom.streaming.scores import AlertNotifier, EnrichmentStats
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,19 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 TOPIC_HELP = "a folder, or kafka://SERVERS/TOPIC"
 ENDPOINT_KEY_VARIABLE = "NEWSLOOM_ENDPOINT_KEY"
 
+# Given a store, each of these opens a job's own tables in it.
+_TABLE_OWNERS = (
+    enrichment.turns_table,
+    enrichment.rejected_writes_table,
+    articles.FeedChanges,
+    articles.ArticlePresence,
+    articles.ScoringDeadlines,
+    traffic.SourceVolume,
+    traffic.DeadLetterRate,
+    AlertNotifier,
+    EnrichmentStats,
+)
+
 
 class CycleFailed(RuntimeError):
     """A single cycle logged a failed stage."""
@@ -57,7 +72,8 @@ def produce(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def consume(spark: SparkSession, arguments: Arguments) -> None:
     """Drain the topic into bronze and the dead letters."""
-    consumer.drain(_topic(spark, arguments.topic), Store.open(spark, arguments.store))
+    store, dead_topic = Store.open(spark, arguments.store), _dead_topic(spark, arguments)
+    consumer.drain(_source(spark, arguments), store, dead_topic=dead_topic)
 
 
 def refresh_tables(spark: SparkSession, arguments: Arguments) -> None:
@@ -73,7 +89,7 @@ def backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def run_cycles(spark: SparkSession, arguments: Arguments) -> None:
     """Consume, refresh, enrich and log, at every interval or just once."""
-    settings, topic = _cycle_settings(spark, arguments), _topic(spark, arguments.topic)
+    settings, topic = _cycle_settings(spark, arguments), _source(spark, arguments)
     run = cycle.run_cycle(topic, settings)
     while not arguments.once:
         time.sleep(max(0, arguments.every - run.duration_s))
@@ -84,7 +100,7 @@ def run_cycles(spark: SparkSession, arguments: Arguments) -> None:
 
 def stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a cycle on every micro-batch of the topic."""
-    topic, every_s = _topic(spark, arguments.topic), None if arguments.once else arguments.every
+    topic, every_s = _source(spark, arguments), None if arguments.once else arguments.every
     cycle.stream_cycles(topic, _cycle_settings(spark, arguments), every_s)
 
 
@@ -98,7 +114,9 @@ def replay(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def compact(spark: SparkSession, arguments: Arguments) -> None:
     """Fold each table's writes into one; lists the folders that may then be expired."""
     store = Store.open(spark, arguments.store)
-    for table in (*store.main_tables.values(), store.dead_letters):
+    for open_tables in _TABLE_OWNERS:
+        open_tables(store)
+    for table in store.opened.values():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -127,11 +145,20 @@ def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return queries.by_name()[arguments.name](spark, arguments.data_dir)
 
 
-def _topic(spark: SparkSession, address: str) -> Topic:
+def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, RAW_TOPIC, batch_limit or FolderTopic.files_per_batch)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or RAW_TOPIC)
+    limit = batch_limit or KafkaTopic.records_per_batch
+    return KafkaTopic(spark, servers, name or RAW_TOPIC, limit)
+
+
+def _source(spark: SparkSession, arguments: Arguments) -> Topic:
+    return _topic(spark, arguments.topic, arguments.batch_limit)
+
+
+def _dead_topic(spark: SparkSession, arguments: Arguments) -> Topic | None:
+    return _topic(spark, arguments.dead_topic) if arguments.dead_topic else None
 
 
 def _failover(spark: SparkSession, arguments: Arguments) -> Failover:
@@ -145,8 +172,8 @@ def _failover(spark: SparkSession, arguments: Arguments) -> Failover:
 def _cycle_settings(spark: SparkSession, arguments: Arguments) -> cycle.CycleSettings:
     failover = _failover(spark, arguments)
     allowance = Allowance(arguments.cap, arguments.budget, arguments.pace, arguments.together)
-    store = Store.open(spark, arguments.store)
-    return cycle.CycleSettings(store, failover, allowance, arguments.refresh)
+    store, dead_topic = Store.open(spark, arguments.store), _dead_topic(spark, arguments)
+    return cycle.CycleSettings(store, failover, allowance, arguments.refresh, dead_topic=dead_topic)
 
 
 def _add_store(parser: argparse.ArgumentParser) -> None:
@@ -154,7 +181,10 @@ def _add_store(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_topic(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help=TOPIC_HELP)
+    add = parser.add_argument
+    add("--topic", required=True, help=TOPIC_HELP)
+    add("--batch-limit", type=int, help="the most files, or Kafka records, in one micro-batch")
+    add("--dead-topic", help=f"also publish dead letters here: {TOPIC_HELP}")
 
 
 def _add_refresh(parser: argparse.ArgumentParser) -> None:

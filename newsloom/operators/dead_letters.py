@@ -11,11 +11,15 @@ from newsloom.operators.messages import with_document
 
 
 def to_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
-    """The invalid records of a validated batch as dead-topic rows under their original keys."""
+    """The invalid records of a validated batch as dead-topic rows under their original keys.
+
+    Records without a ``kafka_partition`` come from a single log, which is partition 0.
+    """
     envelope = json_text(
         error="IF(bad_fields = 'json', 'unreadable: not one JSON object in UTF-8', "
         "'bad fields: ' || bad_fields)",
         source_topic="topic",
+        source_partition="kafka_partition" if "kafka_partition" in checked.columns else "0",
         source_offset="kafka_offset",
         dead_lettered_at=iso_text(time_literal(now)),
         original_value=f"coalesce({lenient_utf8('record_value')}, '')",
@@ -28,11 +32,13 @@ def to_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
 def open_envelopes(dead_topic: DataFrame) -> DataFrame:
     """Each letter with its envelope's typed fields; whatever is absent or unreadable is null."""
     opened = with_document(dead_topic).selectExpr("*", "IF(_readable, _doc, NULL) AS envelope")
+    partition = f"try_cast({field('envelope', 'source_partition')} AS INT)"
     return opened.selectExpr(
         "dead_offset",
         "record_key",
         f"{field('envelope', 'error')} AS error",
         f"{field('envelope', 'source_topic')} AS source_topic",
+        f"coalesce({partition}, 0) AS source_partition",
         f"try_cast({field('envelope', 'source_offset')} AS BIGINT) AS source_offset",
         f"{parse_iso_time(field('envelope', 'dead_lettered_at'))} AS dead_lettered_at",
         f"{field('envelope', 'original_value')} AS original_value",
@@ -42,7 +48,11 @@ def open_envelopes(dead_topic: DataFrame) -> DataFrame:
 def original_records(letters: DataFrame) -> DataFrame:
     """Each record that opened letters name, once, from its first letter, with its ``letters``."""
     traceable = letters.where("source_topic IS NOT NULL AND source_offset IS NOT NULL")
-    records = traceable.groupBy(*named(topic="source_topic", kafka_offset="source_offset"))
+    records = traceable.groupBy(
+        *named(
+            topic="source_topic", kafka_partition="source_partition", kafka_offset="source_offset"
+        )
+    )
     return records.agg(
         *named(
             record_key="min_by(record_key, dead_offset)",
@@ -60,7 +70,7 @@ def errors_by_day(letters: DataFrame) -> DataFrame:
     return groups.agg(
         *named(
             letters="count(*)",
-            records="count(DISTINCT source_topic, source_offset)",
+            records="count(DISTINCT source_topic, source_partition, source_offset)",
             first_offset="min(source_offset)",
             last_offset="max(source_offset)",
         )

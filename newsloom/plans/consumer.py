@@ -28,8 +28,17 @@ class Landed(NamedTuple):
     dead_letters: int = 0
 
 
-def land(records: DataFrame, store: Store, now: datetime, label: str = "") -> Landed:
-    """Validate a batch once and write both parts. Landing a label again adds nothing."""
+def land(
+    records: DataFrame,
+    store: Store,
+    now: datetime,
+    label: str = "",
+    dead_topic: Topic | None = None,
+) -> Landed:
+    """Validate a batch once and write both parts. Landing a label again stores nothing.
+
+    Dead letters are also published to ``dead_topic``, if given, at least once.
+    """
     # The original bytes are only needed for dead letters, and would double what is stored.
     checked = validate(across_cores(records)).selectExpr(
         "* EXCEPT (record_value)", "IF(valid, NULL, record_value) AS record_value"
@@ -41,12 +50,16 @@ def land(records: DataFrame, store: Store, now: datetime, label: str = "") -> La
     if landed.messages:
         store.bronze.append(to_bronze(checked, now), label)
     if landed.dead_letters:
-        store.dead_letters.append(to_dead_letters(checked, now), label)
+        letters = store.dead_letters.append(to_dead_letters(checked, now), label)
+        if dead_topic:
+            dead_topic.publish(letters)
     log.info("landed messages=%d dead_letters=%d", *landed)
     return landed
 
 
-def drain(topic: Topic, store: Store, clock: Clock = utc_now) -> Landed:
+def drain(
+    topic: Topic, store: Store, clock: Clock = utc_now, dead_topic: Topic | None = None
+) -> Landed:
     """Land all that the topic holds beyond the store's committed position.
 
     Spark commits the position only after both writes, so a crash in between loses nothing.
@@ -54,7 +67,7 @@ def drain(topic: Topic, store: Store, clock: Clock = utc_now) -> Landed:
     batches = [Landed()]
     run_stream(
         topic.stream(),
-        lambda records, label: batches.append(land(records, store, clock(), label)),
+        lambda records, label: batches.append(land(records, store, clock(), label, dead_topic)),
         store.position(CONSUMER),
     )
     return Landed(*map(sum, zip(*batches, strict=True)))
@@ -75,9 +88,8 @@ def replay_dead_letters(dead_topic: DataFrame, store: Store, now: datetime) -> D
         to_bronze(checked, now).join(bronze.select(*delivery).distinct(), delivery, "left_anti")
     )
     quarantined = original_records(open_envelopes(store.dead_letters.read()))
-    store.dead_letters.append(
-        to_dead_letters(checked.join(quarantined, ["topic", "kafka_offset"], "left_anti"), now)
-    )
+    unknown = checked.join(quarantined, ["topic", "kafka_partition", "kafka_offset"], "left_anti")
+    store.dead_letters.append(to_dead_letters(unknown, now))
 
     known = bronze.selectExpr("article_id", "true AS known").distinct()
     outcomes = salted_lookup(checked, known, ["article_id"], "kafka_offset", "left")

@@ -25,13 +25,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CycleSettings:
-    """What a cycle works with. Without an ``allowance`` it scores the whole backlog."""
+    """What a cycle works with. Without an ``allowance`` it scores the whole backlog.
+
+    Dead letters go to ``dead_topic``, if there is one, as well as to the store.
+    """
 
     store: Store
     failover: Failover
     allowance: Allowance | None = Allowance()
     refresh: Callable[[Store], None] = catch_up
     clock: Clock = utc_now
+    dead_topic: Topic | None = None
 
 
 @dataclass
@@ -55,20 +59,28 @@ def run_cycle(topic: Topic, settings: CycleSettings) -> Run:
     A failed stage stops the later ones and is logged, not raised. What was written stays, and the
     next cycle continues from there.
     """
-    return _cycle(lambda now: consumer.drain(topic, settings.store, lambda: now), settings)
+    store, dead_topic = settings.store, settings.dead_topic
+    return _cycle(lambda now: consumer.drain(topic, store, lambda: now, dead_topic), settings)
 
 
 def stream_cycles(
     topic: Topic, settings: CycleSettings, every_s: float | None = CYCLE_INTERVAL_S
 ) -> None:
-    """Run a cycle on each micro-batch: every ``every_s`` seconds, or with None until drained."""
+    """Run a cycle on each micro-batch: every ``every_s`` seconds, or with None until drained.
+
+    An interval in which nothing arrives has its cycle too, so the backlog is still worked off.
+    """
+    store, dead_topic = settings.store, settings.dead_topic
 
     def handle(records: DataFrame, label: str) -> None:
-        run = _cycle(lambda now: consumer.land(records, settings.store, now, label), settings)
+        run = _cycle(lambda now: consumer.land(records, store, now, label, dead_topic), settings)
         if run.failed_stage == "consume":
             raise RuntimeError("the batch was not landed, so its position must not be committed")
 
-    run_stream(topic.stream(), handle, settings.store.position(consumer.CONSUMER), every_s)
+    def idle() -> None:
+        _cycle(lambda now: consumer.Landed(), settings)
+
+    run_stream(topic.stream(), handle, store.position(consumer.CONSUMER), every_s, on_idle=idle)
 
 
 def _cycle(consume: Callable[[datetime], consumer.Landed], settings: CycleSettings) -> Run:

@@ -48,9 +48,10 @@ def merge_load(load: DataFrame, silver: Table, label: str = "") -> DataFrame:
 
 
 def catch_up(store: Store) -> None:
-    """Like :func:`rebuild`, but merge and check only what was landed since the last refresh.
+    """Like :func:`rebuild`, but merge only what was landed since the last refresh.
 
     Each table remembers its own progress, so a refresh that failed halfway is simply continued.
+    The checks cover the whole tables, so a violation fails every refresh until it is mended.
     """
     silver_at, gold_at = _reflected(store.silver), _reflected(store.gold)
     if silver_at is None or gold_at is None:
@@ -65,7 +66,8 @@ def catch_up(store: Store) -> None:
             write_gold = store.gold.replace
         else:
             write_gold = store.gold.upsert if "upsert" in modes else store.gold.append
-        _check(changed, write_gold(to_gold(changed), f"{_REFLECTS}{writes[-1].number}"))
+        write_gold(to_gold(changed), f"{_REFLECTS}{writes[-1].number}")
+    _check(store.silver.read(), store.gold.read())
 
 
 def _reflected(table: Table) -> int | None:

@@ -32,10 +32,10 @@ def stream_dedup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 def stream_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a producer that publishes only new and edited entries."""
     export = Export(spark, data_dir)
-    job = articles.FeedChanges(export.store(), export.new_topic())
+    job, topic = articles.FeedChanges(export.store()), export.new_topic()
     entries = Replay(export.table("parsed_entries"), "unix_micros(fetched_at)")
     while entries.deliver():
-        job.run(entries.stream())
+        job.run(entries.stream(), topic)
     return job.changes().select(
         "entry_id", "feed_url", "article_id", "change_type", "title", "fetched_at"
     )

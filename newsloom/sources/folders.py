@@ -44,9 +44,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(located)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, or all files that appear below a folder, as a stream."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or all files that appear below a folder, as a stream.
+
+    Files beyond ``files_per_batch`` wait for a later micro-batch.
+    """
     parent, _, name = str(path).rstrip("/").rpartition("/")
     # The file source takes a plain path only if it is an existing folder; a pattern takes both.
     pattern = f"{escape_glob(parent or '.')}/{{{escape_glob(name)}}}"
-    return spark.readStream.schema(schema).parquet(pattern, recursiveFileLookup=True)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(schema).options(**limit)
+    return reader.parquet(pattern, recursiveFileLookup=True)

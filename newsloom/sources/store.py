@@ -30,6 +30,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._history = dict(history or {})
         self._read_only = read_only
+        self.opened: dict[str, Table] = {}
         self.bronze = self.table("bronze", schemas.BRONZE)
         self.dead_letters = self.table("dead_letters", schemas.DEAD_TOPIC)
         self.silver = self.table("silver", schemas.SILVER, _BY_ARTICLE)
@@ -47,9 +48,10 @@ class Store:
         return store
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        """A table in this store; jobs use it for tables of their own."""
-        path = f"{self.root}/{name}"
-        return Table(self.spark, path, schema, key, self._history.get(name), self._read_only)
+        """A table in this store; jobs use it for tables of their own. It joins ``opened``."""
+        path, base = f"{self.root}/{name}", self._history.get(name)
+        self.opened[name] = Table(self.spark, path, schema, key, base, self._read_only)
+        return self.opened[name]
 
     def position(self, job: str) -> str:
         """Where a streaming job keeps its committed position and its state."""

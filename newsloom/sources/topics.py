@@ -14,6 +14,13 @@ from newsloom.sources import folders
 
 RAW_TOPIC = "news.raw"
 
+# A micro-batch takes at most so much of a topic. The rest waits for the next one.
+FILES_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 10_000_000
+
+# A publication's folder is named by this and its first offset.
+_PUBLICATION = "from-"
+
 
 class UndeliveredError(RuntimeError):
     """Records were handed to a topic or an endpoint and did not arrive."""
@@ -34,25 +41,36 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic with one publisher, kept as Parquet. Offsets rise, with gaps."""
+    """A topic with one publisher, kept as a Parquet folder per publication. Offsets have gaps."""
 
     spark: SparkSession
     path: str
     name: str = RAW_TOPIC
+    files_per_batch: int = FILES_PER_BATCH
 
-    def read(self) -> DataFrame:
-        """All records so far."""
+    def read(self, publication: str | None = None) -> DataFrame:
+        """All records so far, or those in the folder of one publication."""
         reader = self.spark.read.schema(schemas.TOPIC_RECORDS)
-        return reader.parquet(folders.escape_glob(self.path), recursiveFileLookup=True)
+        folder = folders.escape_glob(publication or self.path)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """All records, from the start, as a stream."""
-        return folders.stream_parquet(self.spark, self.path, schemas.TOPIC_RECORDS)
+        schema = schemas.TOPIC_RECORDS
+        return folders.stream_parquet(self.spark, self.path, schema, self.files_per_batch)
+
+    def _next_offset(self) -> int:
+        """Only the last publication is read; without any, whatever files the folder was given."""
+        folders.make_folder(self.spark, self.path)
+        pattern = f"{folders.escape_glob(self.path)}/{_PUBLICATION}*"
+        last = max(folders.glob(self.spark, pattern), default=None)
+        taken = int(last.rpartition(_PUBLICATION)[2]) if last else -1
+        return self.read(last).selectExpr(f"greatest(max(kafka_offset), {taken}L) + 1").first()[0]
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> int:
         """Append records, then read them back and fail unless every one of them is there."""
-        folders.make_folder(self.spark, self.path)
-        first = self.read().selectExpr("coalesce(max(kafka_offset) + 1, 0)").first()[0]
+        first = self._next_offset()
+        publication = f"{self.path}/{_PUBLICATION}{first:019d}"
         ordered, sent = records.orderBy(*sort_columns(order)) if order else records, Observation()
         ordered.observe(sent, *named(records="count(*)")).selectExpr(
             f"{first}L + monotonically_increasing_id() AS kafka_offset",
@@ -60,10 +78,10 @@ class FolderTopic:
             "CAST(record_key AS BINARY) AS record_key",
             "CAST(record_value AS BINARY) AS record_value",
             "current_timestamp() AS appended_at",
-        ).write.parquet(self.path, mode="append")
+        ).write.parquet(publication)
 
         expected = sent.get["records"]
-        delivered = self.read().where(f"kafka_offset >= {first}").count()
+        delivered = self.read(publication).count()
         if delivered != expected:
             raise UndeliveredError(f"{self.path} received {delivered} of {expected} records")
         return delivered
@@ -73,20 +91,26 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector.
 
-    Offsets count per partition. That is enough to order an article's deliveries, because records
-    are keyed by article.
+    Offsets count per ``kafka_partition``. That is enough to order an article's deliveries, because
+    records are keyed by article; dead letters name the partition too.
     """
 
     spark: SparkSession
     servers: str
     name: str = RAW_TOPIC
+    records_per_batch: int = RECORDS_PER_BATCH
 
     def stream(self) -> DataFrame:
         """All records, from the start, as a stream."""
-        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": self.records_per_batch,
+        }
         records = self.spark.readStream.load(format="kafka", subscribe=self.name, **options)
         return records.selectExpr(
             "offset AS kafka_offset",
+            "partition AS kafka_partition",
             "topic",
             "key AS record_key",
             "value AS record_value",

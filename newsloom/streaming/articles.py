@@ -1,6 +1,7 @@
 """Streams that follow articles: first sightings, edits, presence on the feeds and deadlines."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,8 @@ from newsloom.functions.expressions import named, time_literal
 from newsloom.functions.text import fingerprint
 from newsloom.functions.times import floor_time
 from newsloom.operators.feeds import to_messages
-from newsloom.operators.medallion import clean_headers, to_silver_except
-from newsloom.operators.messages import to_bronze, to_records, validate
+from newsloom.operators.medallion import clean_deliveries, clean_headers
+from newsloom.operators.messages import first_valid, to_bronze, to_records, validate
 from newsloom.operators.ordering import Sequences, over
 from newsloom.operators.skew import across_cores, concerning
 from newsloom.session import materialize
@@ -30,9 +31,10 @@ def pass_on_new_articles(
     """
 
     def handle(batch: DataFrame, label: str) -> None:
-        load = materialize(to_bronze(validate(across_cores(batch)), clock()))
-        seen = concerning(store.silver.history(), load, ["article_id"])
-        store.silver.append(to_silver_except(load, seen), label)
+        firsts = materialize(first_valid(validate(across_cores(batch))))
+        seen = concerning(store.silver.history(), firsts, ["article_id"])
+        new = firsts.join(seen, "article_id", "left_anti")
+        store.silver.append(clean_deliveries(to_bronze(new, clock())), label)
 
     run_stream(records, handle, store.position("new_articles"), every_s)
 
@@ -50,20 +52,19 @@ class FeedChanges:
         text=schemas.BINARY,
     )
 
-    def __init__(self, store: Store, topic: Topic) -> None:
+    def __init__(self, store: Store) -> None:
         self._changes = store.table("feed_changes", self._SCHEMA)
         self._position = store.position("feed_changes")
-        self._topic = topic
 
-    def run(self, entries: DataFrame, every_s: float | None = None) -> None:
+    def run(self, entries: DataFrame, topic: Topic, every_s: float | None = None) -> None:
         """Follow a stream of parsed entries that arrive in the order in which they were fetched."""
-        run_stream(entries, self._handle, self._position, every_s)
+        run_stream(entries, partial(self._handle, topic), self._position, every_s)
 
     def changes(self) -> DataFrame:
         """Every message published so far, with its ``change_type``."""
         return self._changes.read().drop("text")
 
-    def _handle(self, entries: DataFrame, label: str) -> None:
+    def _handle(self, topic: Topic, entries: DataFrame, label: str) -> None:
         messages = materialize(
             to_messages(entries, ["entry_id", "feed_url"]).selectExpr(
                 "*", f"concat({fingerprint('title')}, {fingerprint('content')}) AS text"
@@ -87,7 +88,7 @@ class FeedChanges:
         )
         # Stored first: a crash before the commit publishes the same messages again, never others.
         stored = self._changes.append(messages.join(changed, "entry_id"), label)
-        self._topic.publish(to_records(stored, self._ORDER), self._ORDER)
+        topic.publish(to_records(stored, self._ORDER), self._ORDER)
 
 
 class ArticlePresence:

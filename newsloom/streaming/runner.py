@@ -1,14 +1,32 @@
 """Running a stream so that each micro-batch takes effect once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Event, Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.sources.tables import Table
 
 # Takes a micro-batch and its label, which is the same whenever that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start meanwhile keep their state off the heap, unless the session has chosen."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
 
 def run_stream(
     stream: DataFrame,
@@ -16,23 +34,32 @@ def run_stream(
     position: str,
     every_s: float | None = None,
     output_mode: str = "append",
+    on_idle: Callable[[], object] | None = None,
 ) -> None:
-    """Handle micro-batches from the saved ``position``: until drained, or every ``every_s``."""
+    """Handle micro-batches from the saved ``position``: until drained, or every ``every_s``.
+
+    ``on_idle`` is called after each such interval without a batch, never at the same time as one.
+    """
+    turn, handled = Lock(), Event()
 
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new position; the query id tells the two series apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with turn:
+            handled.set()
+            handle(batch, f"{query_id}-{batch_id}")
 
     periodic = {"processingTime": f"{every_s} seconds"}
     trigger = {"availableNow": True} if every_s is None else periodic
-    query = (
-        stream.writeStream.foreachBatch(handle_labelled)
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .start(checkpointLocation=position)
-    )
+    writer = stream.writeStream.foreachBatch(handle_labelled).outputMode(output_mode)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(**trigger).start(checkpointLocation=position)
     try:
+        while on_idle and every_s and not query.awaitTermination(every_s):
+            with turn:
+                if not handled.is_set():
+                    on_idle()
+                handled.clear()
         query.awaitTermination()
     finally:
         query.stop()

@@ -1,10 +1,15 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from newsloom import cli, schemas
 from newsloom.queries.export import FALLBACK_MODEL, PRIMARY_MODEL
 from newsloom.sources.dataset import table_path
+from newsloom.sources.folders import stream_parquet
 from newsloom.sources.tables import local_rows
+from newsloom.streaming.articles import ArticlePresence
+from newsloom.streaming.runner import STATE_ON_DISK
 from tests.support import delivery, tuples
 
 
@@ -53,3 +58,15 @@ def test_a_cycle_without_models_does_not_start(run, store, tmp_path):
 def test_a_query_is_shown(run, tiny_dir, capsys):
     assert run("query", "daily_budget", tiny_dir) == 0
     assert "batch_size" in capsys.readouterr().out
+
+
+def test_a_stream_keeps_its_state_on_disk_and_its_table_is_compacted(run, spark, store, tmp_path):
+    job, inbox = ArticlePresence(store), str(tmp_path / "inbox")
+    for offset in (1, 2):
+        load = local_rows(spark, [delivery("a", offset, offset)], schemas.BRONZE)
+        load.write.parquet(inbox, mode="append")
+        job.run(stream_parquet(spark, inbox, schemas.BRONZE))
+    assert STATE_ON_DISK in Path(store.position("presence"), "offsets", "0").read_text()
+    assert run("compact", "--store", store.root) == 0
+    assert store.opened["presence"].writes()[-1].mode == "replace"
+    assert tuples(job.sessions(), "deliveries") == [(2,)]

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -150,3 +151,20 @@ def test_replaying_twice_lands_each_passing_record_once(spark, store):
     assert tuples(store.bronze.read(), "kafka_offset") == [(1,), (2,), (100,)]
     quarantined = rows(open_envelopes(store.dead_letters.read()))
     assert sorted(letter["source_offset"] for letter in quarantined) == [3, 4]
+
+
+def test_equal_offsets_of_two_partitions_both_survive_a_replay(spark, store, topic):
+    junk = records_of(spark, "junk").selectExpr("*", "explode(array(0, 1)) AS kafka_partition")
+    consumer.land(junk, store, START, dead_topic=topic)
+    assert tuples(topic.read(), "record_value") == tuples(store.dead_letters.read(), "record_value")
+    outcomes = consumer.replay_dead_letters(store.dead_letters.read(), store, START)
+    assert tuples(outcomes, "outcome", "letters") == [("invalid", 1)] * 2
+    assert store.dead_letters.read().count() == 2
+
+
+def test_a_batch_limit_delays_records_and_drops_none(spark, store, topic):
+    for name in "abc":
+        topic.publish(records_of(spark, message(name)))
+    assert consumer.drain(replace(topic, files_per_batch=1), store) == (3, 0)
+    assert len(store.bronze.writes()) == 3
+    assert consumer.drain(topic, store) == (0, 0)

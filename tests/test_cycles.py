@@ -45,7 +45,8 @@ def settings(spark, store):
 
 
 def publish(topic, *values):
-    topic.publish(local_rows(topic.spark, [record(0, v) for v in values], schemas.TOPIC_RECORDS))
+    records = local_rows(topic.spark, [record(0, v) for v in values], schemas.TOPIC_RECORDS)
+    topic.publish(records.coalesce(1))
 
 
 def logged(store):
@@ -81,22 +82,21 @@ def test_a_stream_replays_a_batch_that_it_could_not_land(topic, settings, monkey
     assert logged(settings.store) == [(0, 0, 0, 1), (1, 1, 1, 0)]
 
 
-def test_a_resident_stream_cycles_as_records_arrive(spark, topic, settings):
-    deadline = time.monotonic() + 180
+def test_a_resident_stream_cycles_as_records_arrive_and_when_none_do(spark, topic, settings):
+    deadline, store = time.monotonic() + 180, settings.store
     with ThreadPoolExecutor(1) as background:
         running = background.submit(cycle.stream_cycles, topic, settings, 0.5)
         try:
-            for number, name in enumerate("ab", 1):
-                publish(topic, message(name))
-                while settings.store.runs.version() < number:
-                    assert not running.done() and time.monotonic() < deadline
-                    time.sleep(0.2)
+            publish(topic, *map(message, "abc"))
+            while sum(ai_calls for _, _, ai_calls, _ in logged(store)) < 3:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.5)
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
         running.result()
-    assert logged(settings.store) == [(1, 1, 1, 0)] * 2
+    assert [run for run in logged(store) if any(run)] == [(3, 3, 2, 0), (0, 0, 1, 0)]
 
 
 def cycles_by_hand(data_dir, count):

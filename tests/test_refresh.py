@@ -93,6 +93,20 @@ def test_a_violated_check_fails_the_refresh_but_keeps_its_tables(spark, store, u
     assert store.gold.read().count() == 2
 
 
+def test_a_violation_fails_every_refresh_until_it_is_mended(spark, store):
+    refresh.rebuild(store)
+    for load in ([delivery("a", 1, 5, title=...)], [], [delivery("b", 2, 10)]):
+        store.bronze.append(bronze_of(spark, *load))
+        with pytest.raises(refresh.CheckViolation, match="title not_null"):
+            refresh.catch_up(store)
+    store.bronze.append(bronze_of(spark, delivery("a", 0, 0)))
+    refresh.catch_up(store)
+
+    store.silver.append(to_silver(bronze_of(spark, delivery("b", 3, 15))))
+    with pytest.raises(refresh.CheckViolation, match="article_id unique"):
+        refresh.catch_up(store)
+
+
 def test_checks_count_repeated_keys_and_null_rows(spark):
     table = spark.sql("VALUES ('a', 1), ('a', NULL), ('a', NULL), ('b', 1), (NULL, 1), (NULL, 1)")
     assert tuples(check_table(table, "col1", ["col1", "col2"])) == [

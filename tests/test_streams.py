@@ -81,7 +81,7 @@ def test_feed_changes_reach_the_topic_under_their_article(spark, tiny_dir, store
     export = Export(spark, tiny_dir)
     topic, entries = export.new_topic(), Replay(export.table("parsed_entries"), "0", portions=1)
     entries.deliver()
-    articles.FeedChanges(store, topic).run(entries.stream())
+    articles.FeedChanges(store).run(entries.stream(), topic)
     assert tuples(topic.read(), "string(record_key)") == sorted(
         (change[2],) for change in changes_by_hand(tiny_dir)
     )
