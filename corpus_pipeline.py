@@ -14,7 +14,6 @@ from newsloom.llm.quality import train_quality_model
 from newsloom.llm.queries import SEQUENCE_TOKENS, read_corpus, training_pieces
 from newsloom.llm.secret_scan import scan_secrets
 from newsloom.llm.simhash import drop_near_duplicates
-from newsloom.operators.skew import across_cores
 from newsloom.session import scratch_folder
 
 REDACTED = "[REDACTED]"
@@ -37,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    redacted = scan_secrets(across_cores(docs), redact_with=REDACTED)
+    redacted = scan_secrets(docs, redact_with=REDACTED)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

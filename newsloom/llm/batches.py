@@ -47,6 +47,18 @@ def enumerate_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def group_least(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each element, the least whole-number value in its numbered group."""
+    least = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, np.ascontiguousarray(values))
+    return least[groups]
+
+
+def group_varies(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each element, whether its numbered group holds different values."""
+    return group_least(groups, values) != ~group_least(groups, ~values)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     done = 1

@@ -100,7 +100,8 @@ class _Scan:
         above[firsts] = -1
         shared = _range_minima(prefixes, above + 1, rows + 1)
         shared[firsts] = np.minimum(shared[firsts], self.shared_since[present])
-        self.found.append((symbol, slots + (self.counts - starts)[symbol], strings[rows], shared + 1))
+        ranks = slots + (self.counts - starts)[symbol]
+        self.found.append((symbol, ranks, strings[rows], shared + 1))
 
         after_last = order[(starts + counts - 1)[present]] + 1
         ends = np.full(len(present), len(order))

@@ -116,7 +116,8 @@ def remove_repeated_chunks(
     shorter than ``min_bytes``, because it is then a stock phrase rather than a passage.
 
     Returns, per row, ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the removed ``spans`` of
-    UTF-8 bytes and the remaining ``text``. A null text is empty and loses nothing.
+    UTF-8 bytes and the remaining ``text``. A null text is empty and loses nothing. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     texts = across_cores(keyed(documents).drop("row"))
     chunks = texts.mapInArrow(partial(_chunks, chunker=chunker), _CHUNKS)
@@ -125,7 +126,8 @@ def remove_repeated_chunks(
         ["digest", "IF(digest IS NULL, xxhash64(document), 0)"],
         ["document.doc_id NULLS LAST", "document.text_hash", "start"],
     )
-    repeats = chunks.selectExpr("*", f"rank() {by_digest} AS seen").where("digest IS NULL OR seen > 1")
+    ranked = chunks.selectExpr("*", f"rank() {by_digest} AS occurrence")
+    repeats = ranked.where("digest IS NULL OR occurrence > 1")
     runs = merged("collect_set(struct(start, stop))")
     removals = repeats.groupBy("document").agg(
         *named(spans=f"filter({runs}, run -> run.stop - run.start >= {min_bytes})")

@@ -3,7 +3,8 @@
 Words are runs of digits, ASCII letters and non-ASCII characters, compared with A to Z in lower
 case. A window is ``window`` consecutive words of a benchmark item, or the whole of a shorter item.
 Null and wordless texts have no windows and no hits. An item with a null id marks words like any
-other but cannot be listed, and a repeated item counts once.
+other but cannot be listed, and a repeated item counts once. Documents are judged row by row, so
+null ids and repeated rows need no care, and an empty benchmark finds nothing.
 """
 
 import math
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import let, named, once, struct, text_literal
 from newsloom.llm.corpus import ascii_lower, keyed, unpacked
 from newsloom.llm.spans import covered, matches, merged, replaced
-from newsloom.operators.skew import across_cores
 from newsloom.session import materialize, materialize_measuring
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -39,7 +39,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _scan(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     """Per document, the ``spans`` of words that equal one of ``windows``, and their ``items``."""
     wanted = windows.groupBy("phrase").agg(*named(items="collect_set(item_id)"))
-    fitting = f"filter(CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>), n -> n <= size(words))"
+    listed = f"CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)"
+    fitting = f"filter({listed}, width -> width <= size(words))"
     seen = (
         texts.selectExpr("document", f"{_WORDS} AS words")
         .selectExpr("*", f"explode({fitting}) AS width")
@@ -69,8 +70,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
         widths=f"collect_set({width})",
     )
     parts = max(1, math.ceil(measured["bytes"] / BROADCAST_BYTES))
-    texts = across_cores(keyed(documents).drop("row"))
-    shares = (windows.where(f"pmod(xxhash64(phrase, item_id), {parts}) = {n}") for n in range(parts))
+    texts = keyed(documents).drop("row")
+    part = f"pmod(xxhash64(phrase, item_id), {parts})"
+    shares = (windows.where(f"{part} = {number}") for number in range(parts))
     hits = [materialize(_scan(texts, share, sorted(measured["widths"]))) for share in shares]
     return (
         reduce(DataFrame.union, hits)

@@ -10,10 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import named, once, struct, text_literal
+from newsloom.functions.expressions import named, once, struct, text_literal, text_literals
 from newsloom.llm.corpus import keyed, unpacked
 from newsloom.llm.license_templates import TEMPLATES
-from newsloom.operators.skew import across_cores
 
 # Templates are broadcast, so their total length is limited. All SPDX texts together fit.
 MAX_TEMPLATE_CHARACTERS = 20_000_000
@@ -32,7 +31,8 @@ _REWRITES = {
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _WORD = r"[a-z0-9\p{L}\p{N}]++"
 
-_BIGRAMS = "array_distinct(transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word)))"
+_BIGRAMS = """array_distinct(
+    transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word)))"""
 
 
 def _normalised(text: str) -> str:
@@ -59,11 +59,12 @@ def _template_index(
         for name, known in templates.items()
         for text in (*known, f"SPDX-License-Identifier: {name}")
     ]
-    if sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"templates are longer than {MAX_TEMPLATE_CHARACTERS} characters")
+    if not 0 < sum(len(text) for _, text in texts) <= MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
+    values = ", ".join(f"({text_literals(template)})" for template in texts)
     ratio = (2 - threshold) / threshold + 1e-9
     return (
-        spark.createDataFrame(texts, "license STRING, text STRING")
+        spark.sql(f"VALUES {values} AS templates(license, text)")
         .selectExpr("license", f"{once(_words(_normalised('text')))} AS words")
         .where("size(words) > 1")
         .selectExpr("license", f"{once(_BIGRAMS)} AS known")
@@ -103,16 +104,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row with the ``licenses`` found in it, and the best as ``license`` and ``dice``.
 
-    ``templates`` gives each licence's texts; its SPDX tag line is added. A passage names the licence
-    of its most similar template, if the coefficient is at least ``threshold``. ``licenses`` holds
-    each named licence once, as ``(license, dice)``, best first. Ties go to the name that sorts
-    first. A text without a match, such as a null or empty one, has an empty list and two nulls.
+    ``templates`` gives each licence's texts; its SPDX tag line is added. A passage names the
+    licence of its most similar template, if the coefficient is at least ``threshold``.
+    ``licenses`` holds each named licence once, as ``(license, dice)``, best first. Ties go to the
+    name that sorts first. A text without a match, such as a null or empty one, has an empty list
+    and two nulls. Rows with null or repeated ids are judged by their own texts, and other columns
+    pass through unless they are named like a result.
     """
     index = _template_index(documents.sparkSession, templates, threshold)
     rows = keyed(documents)
     dice = "2D * size(array_intersect(bigrams, known)) / (size(bigrams) + size(known))"
     similar = (
-        _passages(across_cores(rows.drop("row")))
+        _passages(rows.drop("row"))
         .join(F.broadcast(index), "size_class")
         .where("size(bigrams) BETWEEN smallest AND largest")
         .selectExpr("document", "passage", "license", f"{once(dice)} AS dice")

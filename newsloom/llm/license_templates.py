@@ -59,7 +59,12 @@ _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pu
 https://mozilla.org/MPL/2.0/."""
 
 # The conditions of Creative Commons licences, short and in words.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 
 
 def _gnu(kind: str, version: str, work: str = "program") -> list[str]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from newsloom.llm.kd_tree import KdTree
 from newsloom.operators.ordering import top_k_per_group
@@ -39,8 +39,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable lies with the given probability."""
 
     def below(value: float) -> float:
-        powers = (degrees / 2 + n for n in range(20 * degrees + 200))
-        logs = (power * math.log(value / 2) - value / 2 - math.lgamma(power + 1) for power in powers)
+        half, powers = value / 2, (degrees / 2 + n for n in range(20 * degrees + 200))
+        logs = (power * math.log(half) - half - math.lgamma(power + 1) for power in powers)
         return math.fsum(map(math.exp, logs))
 
     low, high = 0.0, 10.0 * degrees + 100
@@ -131,7 +131,7 @@ def _usable(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     return stored, math.ceil(max(measured["rows"] / block_rows, measured["bytes"] / BLOCK_BYTES, 1))
 
 
-def _in_grid(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
+def _in_grid(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> GroupedData:
     copies = rows.selectExpr(
         "*",
         f"int(pmod(key, {blocks})) AS {own}",
@@ -159,7 +159,8 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
     non-finite component. Vectors meet only those of their own length. Repeated rows count once;
-    different vectors under one id are searched and ranked separately.
+    different vectors under one id are searched and ranked separately. Other columns are ignored,
+    and an empty table on either side gives an empty result.
     """
     search = _Search(k, projections, chi_square_quantile(confidence, projections), seed)
     asked, query_blocks = _usable(queries, BLOCK_QUERIES)

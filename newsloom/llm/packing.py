@@ -51,7 +51,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0, and their pieces follow each other from offset 0 without gaps.
     Repeated rows are separate pieces. Pieces of equal length take their places in the order in
     which they were read. A length that is null, below 1 or above ``capacity`` is a ``ValueError``;
-    :func:`newsloom.llm.tokens.token_pieces` makes none.
+    :func:`newsloom.llm.tokens.token_pieces` makes none. Columns named like the two results are
+    replaced, and an empty table stays empty.
     """
     stored = materialize(
         pieces.selectExpr("struct(*) AS row", "CAST(length AS BIGINT) AS length")

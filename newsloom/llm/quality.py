@@ -134,7 +134,8 @@ class QualityModel:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each row with its ``quality``, and ``keep`` if that is at least ``threshold``.
 
-        Null, empty and blank texts have the quality 0.
+        Null, empty and blank texts have the quality 0. Rows are scored one by one whatever their
+        ids, and other columns pass through unless they are named like a result.
         """
         return unpacked(self._scored(documents), quality="score", keep=f"score >= {threshold}")
 

@@ -17,7 +17,6 @@ from newsloom.llm.sharding import assign_shards, shard_of
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.llm.suffix_dedup import remove_repeated_substrings
 from newsloom.llm.tokens import Vocabulary, token_pieces
-from newsloom.operators.skew import across_cores
 from newsloom.sources.dataset import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -56,9 +55,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the matches of each rule, a digest of their places, and all secrets' places."""
 
     def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+        places = f"transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.stop))"
+        return f"array_join({places}, ',')"
 
-    return scan_secrets(across_cores(_texts(spark, data_dir))).selectExpr(
+    return scan_secrets(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{r.kind}'))) AS n_{r.kind}" for r in RULES),
         f"sha2({listed('filter(secrets, s -> s.entropy IS NULL)')}, 256) AS base_sha256",

@@ -121,14 +121,15 @@ def scan_secrets(
 
     They are sorted by start, then by kind in the order given, and different kinds may overlap.
     ``allow_list`` holds patterns that clear a candidate of the entropy test; it never suppresses
-    a rule's match, which has no entropy. A null or empty text has no secrets.
+    a rule's match, which has no entropy. A null or empty text has no secrets. Rows are judged one
+    by one whatever their ids, and other columns pass through, except one named ``secrets``.
 
     With ``redact_with``, no column is added. That text takes the place of every stretch of secrets
     instead, and a text without secrets stays as it is, even if null.
     """
     found = [_by_rule(rank, rule) for rank, rule in enumerate(rules)]
     found += [_by_entropy(rank, each, allow_list) for rank, each in enumerate(classes, len(rules))]
-    secret = "struct(hit.kind AS kind, hit.start AS start, hit.stop AS stop, hit.entropy AS entropy)"
+    secret = struct(kind="hit.kind", start="hit.start", stop="hit.stop", entropy="hit.entropy")
     secrets = f"transform(sort_array(concat({', '.join(found)})), hit -> {secret})"
     scanned = keyed(documents).selectExpr("row", f"{once(secrets)} AS secrets")
     if redact_with is None:

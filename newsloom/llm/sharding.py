@@ -42,7 +42,8 @@ def jump_hash(key: str, shards: int) -> str:
     turns = f"sequence(0, {math.isqrt(shards)})"
 
     def repeat(first: str, step: str) -> str:
-        return f"aggregate({turns}, {first}, (walk, turn) -> IF(walk.next < {shards}, {step}, walk))"
+        unless_done = f"IF(walk.next < {shards}, {step}, walk)"
+        return f"aggregate({turns}, {first}, (walk, turn) -> {unless_done})"
 
     start = struct(state=key, shard="-1L", next="0L")
     return f"CAST({repeat(start, repeat('walk', jump))}.shard AS INT)"
@@ -60,6 +61,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow a hash of the key, which shuffles a shard reproducibly. Rows with equal keys, null
     included, share a shard and take neighbouring slots in any order. No task sorts a whole shard.
+    Columns named like the two results are replaced, and an empty table stays empty.
     """
     placed = rows.selectExpr(
         "struct(*) AS row",

@@ -9,12 +9,12 @@ pair shares a key, and few other pairs do.
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice, product, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from newsloom.functions.expressions import named
@@ -22,7 +22,7 @@ from newsloom.llm.batches import text_slices
 from newsloom.llm.corpus import DOCUMENT_TYPE, keyed, unpacked
 from newsloom.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
 from newsloom.operators.graphs import contract, with_component
-from newsloom.operators.skew import across_cores, salted_lookup
+from newsloom.operators.skew import across_cores, counted_lookup, salted_lookup
 from newsloom.session import materialize, materialize_measuring
 
 # Two segments that each tolerate two differences find every pair up to this distance.
@@ -31,9 +31,6 @@ MAX_DISTANCE = 5
 # The most fingerprints that are compared under one key. A fuller bucket is split without loss.
 BUCKET_SIZE = 2048
 
-# The most overfull keys that are broadcast. Beyond this they are looked up with a salted join.
-BROADCAST_KEYS = 1_000_000
-
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -93,8 +90,8 @@ def _near_pairs(batches: Iterable[pd.DataFrame], distance: int) -> Iterator[pd.D
 
 def _verified_links(members: DataFrame, distance: int) -> DataFrame:
     """Links that connect what the near pairs under each key connect; the pairs stay in the task."""
-    buckets = members.groupBy("key").agg(*named(nodes="collect_list(node)")).where("size(nodes) > 1")
-    stars = buckets.select("nodes").mapInPandas(
+    buckets = members.groupBy("key").agg(*named(nodes="collect_list(node)"))
+    stars = buckets.where("size(nodes) > 1").mapInPandas(
         lambda batches: contract(_near_pairs(batches, distance)), "node BIGINT, root BIGINT"
     )
     return stars.where("node != root").selectExpr("node AS a", "root AS b")
@@ -124,24 +121,27 @@ def near_links(nodes: DataFrame, distance: int) -> DataFrame:
         )
         if not measured["keys"]:
             return reduce(DataFrame.union, links, _verified_links(members, distance))
-        if measured["keys"] <= BROADCAST_KEYS:
-            members = members.join(F.broadcast(overfull), "key", "left")
-        else:
-            members = salted_lookup(members, overfull, ["key"], "node", "left")
+        members = counted_lookup(members, overfull, measured["keys"], ["key"], "node", "left")
         links.append(_verified_links(members.where("varying IS NULL"), distance))
         members = materialize(_split(members.where("varying IS NOT NULL"), distance))
 
 
-def _groups(documents: DataFrame, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
-    """``(document, node)`` for each row, and ``(node, leader)`` with each group's first document."""
+class _Groups(NamedTuple):
+    """Each row's fingerprint, each fingerprint's component, and each component's first document."""
+
+    printed: DataFrame
+    linked: DataFrame
+    leaders: DataFrame
+
+
+def _groups(documents: DataFrame, words: int, distance: int) -> _Groups:
     texts = across_cores(keyed(documents).drop("row"))
     schema = f"document {DOCUMENT_TYPE}, node BIGINT"
     printed = materialize(texts.mapInArrow(partial(_fingerprints, words=words), schema))
     first = named(document="min_by(document, struct(document.doc_id IS NULL, document))")
     nodes = materialize(printed.groupBy("node").agg(*first))
     linked = with_component(nodes, near_links(across_cores(nodes), distance))
-    leaders = linked.groupBy("component").agg(*first).withColumnRenamed("document", "leader")
-    return printed, salted_lookup(linked.drop("document"), leaders, ["component"], "node")
+    return _Groups(printed, linked.drop("document"), linked.groupBy("component").agg(*first))
 
 
 def near_duplicate_groups(
@@ -151,19 +151,24 @@ def near_duplicate_groups(
 
     A group is all that chains of fingerprints at most ``max_distance`` bits apart connect. It is
     named by its least ``doc_id``, which is null only if all of its ids are. Null, empty and blank
-    texts have the fingerprint 0 and are linked like any other.
+    texts have the fingerprint 0 and are linked like any other. Repeated rows each get their
+    result, other columns are ignored, and an empty table gives an empty result.
     """
-    printed, leaders = _groups(documents, shingle_words, max_distance)
-    return salted_lookup(printed, leaders, ["node"], "document").selectExpr(
-        "document.doc_id", "node AS fingerprint", "leader.doc_id AS component_id"
+    printed, linked, leaders = _groups(documents, shingle_words, max_distance)
+    names = leaders.selectExpr("component", "document.doc_id AS component_id")
+    labelled = salted_lookup(linked, names, ["component"], "node")
+    return salted_lookup(printed, labelled, ["node"], "document").selectExpr(
+        "document.doc_id", "node AS fingerprint", "component_id"
     )
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`, one with its least id."""
-    _, leaders = _groups(documents, shingle_words, max_distance)
-    staying = leaders.selectExpr("leader AS document").distinct()
+    """Exactly one row of each of the :func:`near_duplicate_groups`, one with its least id.
+
+    Among rows of that id a hash of the text decides, and of rows equal in text any one stays.
+    """
+    staying = _groups(documents, shingle_words, max_distance).leaders
     rows = keyed(documents).drop("text").dropDuplicates(["document"])
     return unpacked(rows.join(staying, "document", "left_semi"))

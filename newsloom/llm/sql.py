@@ -1,4 +1,4 @@
-"""What some corpus queries compute, stated again in DuckDB SQL so that tests can compare the two."""
+"""Corpus queries stated a second time in DuckDB SQL, so that tests can compare the two."""
 
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (

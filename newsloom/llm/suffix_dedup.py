@@ -1,18 +1,17 @@
 """Exact removal of substrings that an earlier document holds, through sorted suffixes.
 
 One transform of the whole corpus would need a shuffle for every byte of its longest document. So
-the corpus is dealt into collections that keep equal *windows*, strings of the least length to
-remove, together, and each task sorts the suffixes of one collection with :mod:`newsloom.llm.bwt`.
+the corpus is cut into :mod:`~newsloom.llm.fragments` and dealt by anchor into collections, which
+keeps equal windows together, and each task builds the :mod:`~newsloom.llm.bwt` of one collection.
 
-1. A window's *anchor* is the least hash among its substrings of half its length, so equal windows
-   have equal anchors. Neighbouring windows with one anchor form a *fragment*.
-2. Anchors alone are shuffled first. A fragment whose anchor no other document has cannot repeat
+1. Anchors alone are shuffled first. A fragment whose anchor no other document has cannot repeat,
    and travels no further.
-3. The other fragments meet in the collection of their anchor. Suffixes whose common prefix is a
-   window long form a class there, and all but the class's least document lose that window.
+2. The other fragments meet in their collections. Suffixes whose common prefix is a window long
+   form a class there, and all but the class's least document lose that window.
+3. The lost spans return to their documents and are cut out.
 
 Frequent text overloads no task. A slice of input sends a repeated anchor or fragment on only once,
-and a collection that step 2 finds too large is dealt out again window by window.
+and a collection that step 1 finds too large is dealt out again window by window.
 """
 
 import math
@@ -30,16 +29,19 @@ from newsloom.llm.batches import (
     enumerate_repeats,
     equal_rows,
     flat_bytes,
+    group_least,
+    group_varies,
     run_starts,
-    sliding_min,
     text_slices,
 )
 from newsloom.llm.bwt import build
 from newsloom.llm.corpus import DOCUMENT_TYPE, TEXT, keyed
+from newsloom.llm.fragments import cut_fragments, mixed, most_windows, substring_hashes
 from newsloom.llm.parcels import PARCELS, pack, unpack
 from newsloom.llm.spans import SPANS_TYPE, without_bytes
 from newsloom.operators.skew import across_cores
 from newsloom.session import materialize_measuring, shared_folder, shuffle_partitions
+from newsloom.sources.folders import qualified
 
 # There is a collection for this many windows of the corpus. One with twice as many is split.
 COLLECTION_WINDOWS = 4 << 20
@@ -47,69 +49,55 @@ COLLECTION_WINDOWS = 4 << 20
 # Window lengths whose anchors fill a machine word and whose fragments fit the transform.
 WINDOW_BYTES = range(16, 161)
 
-_PLACE = [("doc_id", "i8"), ("text_hash", "i8"), ("start", "i4"), ("size", "u1")]
-_SPAN = np.dtype(_PLACE)
-_ANCHOR = np.dtype([*_PLACE, ("tag", "u4"), ("shared", "?"), ("also_stands_for", "i4")])
+# So many fragments of overfull collections are split into windows at once.
+_SPLIT_AT_ONCE = 1 << 14
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_AT_ONCE = 1 << 15
-_LAST_ID = np.iinfo(np.int64).max
+# A span of one document, and the anchor of such a span of window starts. The ``tag`` is part of
+# the anchor; if two collide, a fragment merely travels in vain. Where a slice has ``shared`` an
+# anchor among its documents, one record ``stands_for`` all their windows.
+_SPAN = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("start", "i4"), ("size", "u1")])
+_ANCHOR = np.dtype([*_SPAN.descr, ("tag", "u4"), ("shared", "?"), ("stands_for", "i4")])
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes * _MIXER
-    hashes ^= hashes >> 32
-    return hashes
-
-
-def _hashes(data: np.ndarray, length: int, step: int = 1) -> np.ndarray:
-    """A hash of the ``length`` bytes at every ``step``-th position, read eight bytes at a time."""
-    count = (len(data) - length) // step + 1
-    hashes = np.zeros(count, np.uint64)
-    for skip in [*range(0, length - 8, 8), length - 8]:
-        hashes = _mixed(hashes ^ np.ndarray(count, "<u8", data, skip, (step,)))
-    return hashes
-
-
-def _least(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each element, the least value in its group."""
-    least = np.full(groups.max(initial=0) + 1, _LAST_ID)
-    np.minimum.at(least, groups, np.ascontiguousarray(values))
-    return least[groups]
-
-
-def _varies(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each element, whether its group holds different values."""
-    return _least(groups, values) != ~_least(groups, ~values)
+def _identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the distinct documents that have an id."""
+    with_id = (batch.filter(batch["document"].field("doc_id").is_valid()) for batch in batches)
+    return map(distinct_documents, text_slices(with_id))
 
 
-def _records(dtype: np.dtype, documents: pa.StructArray, row: np.ndarray, **fields) -> np.ndarray:
-    records = np.zeros(len(row), dtype)
-    records["doc_id"], records["text_hash"] = (key.to_numpy()[row] for key in documents.flatten())
+def _records(dtype: np.dtype, batch: pa.RecordBatch, rows: np.ndarray, **fields) -> np.ndarray:
+    """A record for each of the ``rows`` of a batch, with its document's key and ``fields``."""
+    records = np.zeros(len(rows), dtype)
+    for name in ("doc_id", "text_hash"):
+        records[name] = batch["document"].field(name).to_numpy()[rows]
     for name, values in fields.items():
         records[name] = values
     return records
 
 
-def _identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the distinct documents that have an id."""
-    with_id = (batch.filter(batch["document"].field("doc_id").is_valid()) for batch in batches)
-    return map(distinct_documents, text_slices(with_id))
+def _copy_texts(
+    records: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> None:
+    """Fill each record's ``text``. Its last byte is the length, so equal rows mean equal texts."""
+    width = records["text"].shape[1]
+    padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+    records["text"] = padded[starts] * np.tri(width, k=-1, dtype=np.uint8)[lengths]
+    records["text"][:, -1] = records["size"] = lengths
 
 
 def _spans_by_document(parcels: pa.Table) -> pa.Table:
-    spans = unpack(parcels, _SPAN)
-    spans = spans[np.lexsort([spans["start"], spans["text_hash"], spans["doc_id"]])]
-    firsts = run_starts(spans["doc_id"], spans["text_hash"])
+    spans, keys = unpack(parcels, _SPAN), ["doc_id", "text_hash"]
+    spans = spans[np.lexsort([spans[name] for name in ("start", *keys)])]
+    firsts = run_starts(*(spans[key] for key in keys))
     # With documents far apart on one axis, a single running maximum merges the spans of all.
-    starts = (enumerate_repeats(np.diff(firsts, append=len(spans)))[0] << 32) + spans["start"]
+    document, _ = enumerate_repeats(np.diff(firsts, append=len(spans)))
+    starts = (document << 32) + spans["start"]
     reach = np.maximum.accumulate(starts + spans["size"])
     bounds = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1], [True]]))
     ends = [starts[bounds[:-1]].astype(np.int32), reach[bounds[1:] - 1].astype(np.int32)]
     offsets = np.searchsorted(bounds, np.append(firsts, len(spans))).astype(np.int32)
-    keys = ["doc_id", "text_hash"]
-    documents = pa.StructArray.from_arrays([spans[key][firsts] for key in keys], keys)
     merged = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["start", "stop"]))
+    documents = pa.StructArray.from_arrays([spans[key][firsts] for key in keys], keys)
     return pa.table({"document": documents, "spans": merged})
 
 
@@ -121,7 +109,10 @@ def _gathered(parcels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Collections:
-    """How windows are dealt into collections, and the steps that run inside tasks."""
+    """How windows are dealt into collections, and the steps that run inside tasks.
+
+    The windows of the ``overfull`` collections go to ``spare`` ones after the first ``count``.
+    """
 
     window: int
     count: int
@@ -130,139 +121,110 @@ class _Collections:
     spare: int = 1
 
     @property
-    def per_fragment(self) -> int:
-        """The most windows that hold one occurrence of an anchor. They all overlap."""
-        return self.window - self.window // 2 + 1
-
-    @property
-    def fragment_type(self) -> np.dtype:
-        """A fragment's place and bytes. Its length comes last, so that equal rows mean equal text."""
-        return np.dtype([*_PLACE, ("settled", "?"), ("text", "u1", self.window + self.per_fragment)])
+    def _fragment(self) -> np.dtype:
+        width = self.window + most_windows(self.window)
+        return np.dtype([*_SPAN.descr, ("settled", "?"), ("text", "u1", width)])
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32).astype(np.int64) % self.count
 
-    def _home(self, records: np.ndarray) -> np.ndarray:
-        return self._bucket(_mixed((records["doc_id"] ^ records["text_hash"]).view(np.uint64)))
+    def _by_document(self, records: np.ndarray) -> np.ndarray:
+        return self._bucket(mixed((records["doc_id"] ^ records["text_hash"]).view(np.uint64)))
 
     def _to_documents(self, records: np.ndarray) -> pa.Table:
-        return pa.table(pack(records[list(_SPAN.names)].astype(_SPAN), self._home(records)))
-
-    def _fragments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each fragment's text number, place in ``data``, number of windows and anchor."""
-        anchors = np.empty(max(len(data) - self.window + 1, 0), np.uint64)
-        for first in range(0, len(anchors), _AT_ONCE):
-            hashes = _hashes(data[first : first + _AT_ONCE + self.window - 1], self.window // 2)
-            anchors[first : first + _AT_ONCE] = sliding_min(hashes, self.per_fragment)
-        begins = np.ones(len(anchors), bool)
-        begins[1:] = anchors[1:] != anchors[:-1]
-        begins[offsets[offsets < len(anchors)]] = True
-        starts = np.flatnonzero(begins)
-        text = np.searchsorted(offsets, starts, "right") - 1
-        room = offsets[text + 1] - self.window + 1 - starts
-        sizes = np.clip(room, 0, np.diff(starts, append=len(anchors)))
-        run, part = enumerate_repeats(-(-sizes // self.per_fragment))
-        skipped = part * self.per_fragment
-        windows = np.minimum(sizes[run] - skipped, self.per_fragment)
-        return text[run], starts[run] + skipped, windows, _mixed(anchors[starts[run]])
-
-    def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = records[list(_SPAN.names)].astype(_SPAN)
+        return pa.table(pack(spans, self._by_document(spans)))
+
+    def send_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal out the anchors of ``(document, text)``."""
         for batch in _identified(batches):
             data, offsets = flat_bytes(batch["text"])
-            row, starts, windows, anchors = self._fragments(data, offsets)
-            _, firsts, group = np.unique(anchors, return_index=True, return_inverse=True)
-            shared = _varies(group, row)
-            follows = shared & (firsts[group] != np.arange(len(group)))
-            others = np.where(follows, 0, np.bincount(group, windows)[group]) - windows
+            rows, starts, windows, anchors = cut_fragments(data, offsets, self.window)
+            group, firsts = equal_rows(anchors.view(np.uint8).reshape(-1, 8))
+            shared, leads = group_varies(group, rows), firsts[group] == np.arange(len(group))
             records = _records(
                 _ANCHOR,
-                batch["document"],
-                row,
-                start=starts - offsets[row],
+                batch,
+                rows,
+                start=starts - offsets[rows],
                 size=windows,
                 tag=anchors,
                 shared=shared,
-                also_stands_for=np.where(shared, others, 0),
+                stands_for=np.where(shared & leads, np.bincount(group, windows)[group], 0),
             )
-            yield pack(records, np.where(follows, self._home(records), self._bucket(anchors)))
+            spread = self._by_document(records)
+            yield pack(records, np.where(shared & ~leads, spread, self._bucket(anchors)))
 
-    def candidates(self, parcels: pa.Table) -> pa.Table:
+    def find_candidates(self, parcels: pa.Table) -> pa.Table:
         """Return the window starts with a shared anchor, and note the collection's ``load``."""
         records = unpack(parcels, _ANCHOR)
         _, group = np.unique(records["tag"], return_inverse=True)
         known = np.bincount(group, records["shared"])[group] > 0
-        shared = records[known | _varies(group, records["doc_id"])]
-        load = int(shared["size"].sum()) + int(shared["also_stands_for"].sum())
-        spans = self._to_documents(shared)
+        found = records[known | group_varies(group, records["doc_id"])]
+        load = int(np.where(found["shared"], found["stands_for"], found["size"]).sum())
+        spans = self._to_documents(found)
         spans = spans.append_column("collection", pa.repeat(parcels["bucket"][0], len(spans)))
         return spans.append_column("load", pa.repeat(load, len(spans)))
 
-    def fragments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_fragments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal out the fragments whose windows start in the ``spans`` of ``(document, text)``."""
         for batch in _identified(batches):
             data, offsets = flat_bytes(batch["text"])
-            row, _ = enumerate_repeats(batch["spans"].value_lengths().fill_null(0).to_numpy())
+            rows, _ = enumerate_repeats(batch["spans"].value_lengths().fill_null(0).to_numpy())
             first, last = (ends.to_numpy() for ends in batch["spans"].flatten().flatten())
             lengths = last - first + self.window - 1
             bounds = np.append(0, np.cumsum(lengths))
-            data = data[np.repeat(offsets[row] + first - bounds[:-1], lengths) + np.arange(bounds[-1])]
-            span, starts, windows, anchors = self._fragments(data, bounds)
-            records = _records(
-                self.fragment_type,
-                batch["document"],
-                row[span],
-                start=first[span] + starts - bounds[span],
-            )
-            self._fill(records, data, starts, windows + self.window - 1)
-            yield from self._deal(records, self._bucket(anchors))
+            shifts = np.repeat(offsets[rows] + first - bounds[:-1], lengths)
+            marked = data[np.arange(bounds[-1]) + shifts]
 
-    def _fill(
-        self, records: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> None:
-        width = records["text"].shape[1]
-        padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
-        records["text"] = padded[starts] * (np.arange(width) < lengths[:, None])
-        records["text"][:, -1] = records["size"] = lengths
+            span, starts, windows, anchors = cut_fragments(marked, bounds, self.window)
+            places = first[span] + starts - bounds[span]
+            records = _records(self._fragment, batch, rows[span], start=places)
+            _copy_texts(records, marked, starts, windows + self.window - 1)
+            yield from self._deal(records, self._bucket(anchors))
 
     def _deal(self, records: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Parcel fragments. A later document's copy is settled here and travels without text."""
-        settled = records["doc_id"] > _least(equal_rows(records["text"])[0], records["doc_id"])
+        """Parcel fragments. A later document's copy of one is ``settled``, and loses its text."""
+        ids = records["doc_id"]
+        settled = ids > group_least(equal_rows(records["text"])[0], ids)
         records["settled"], records["text"][settled] = settled, 0
+        buckets = np.where(settled, self._by_document(records), buckets)
         crowded = ~settled & np.isin(buckets, self.overfull)
-        yield pack(records[~crowded], np.where(settled, self._home(records), buckets)[~crowded])
+        yield pack(records[~crowded], buckets[~crowded])
+
         records = records[crowded]
-        for first in range(0, len(records), _AT_ONCE):
-            some = records[first : first + _AT_ONCE]
+        for first in range(0, len(records), _SPLIT_AT_ONCE):
+            some = records[first : first + _SPLIT_AT_ONCE]
             fragment, skipped = enumerate_repeats(some["size"].astype(int) - self.window + 1)
             singles, width = some[fragment], some["text"].shape[1]
             singles["start"] += skipped
             lengths = np.full(len(singles), self.window)
-            self._fill(singles, some["text"].ravel(), fragment * width + skipped, lengths)
-            hashes = _hashes(singles["text"].ravel(), self.window, step=width)
+            _copy_texts(singles, some["text"].ravel(), fragment * width + skipped, lengths)
+            hashes = substring_hashes(singles["text"].ravel(), self.window, step=width)
             yield from self._deal(singles, self.count + (hashes % self.spare).astype(np.int64))
 
-    def _earliest(self, texts: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
-        """Offset by offset, the least owner of each fragment's window among all ``texts``."""
+    def _earliest_owners(self, texts: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+        """Offset by offset, the least owner of each text's window among all ``texts``."""
         transform = build(texts, texts[:, -1], self.work_folder)
         class_of_row = np.cumsum(transform.prefixes < self.window, dtype=np.int32)
-        classes = class_of_row[transform.suffix_rows(self.per_fragment).T]
+        classes = class_of_row[transform.suffix_rows(most_windows(self.window)).T]
         ids, ranks = np.unique(owners, return_inverse=True)
         least = np.full(class_of_row[-1] + 1, len(ids), np.int32)
         for at_offset in classes:
             np.minimum.at(least, at_offset, ranks.astype(np.int32))
         return (ids[least[at_offset]] for at_offset in classes)
 
-    def repeats(self, parcels: pa.Table) -> pa.Table:
+    def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Return the byte spans that the documents of one collection lose."""
-        records = unpack(parcels, self.fragment_type)
+        records = unpack(parcels, self._fragment)
         lost = records["settled"].copy()
         if len(pending := np.flatnonzero(~lost)):
-            ids = records["doc_id"][pending]
-            text, firsts = equal_rows(records["text"][pending])
-            earliest = self._earliest(records["text"][pending[firsts]], _least(text, ids)[firsts])
-            repeated = np.array([least[text] < ids for least in earliest])
-            repeated &= np.arange(self.per_fragment)[:, None] + self.window <= records["size"][pending]
+            ids, sizes, texts = (records[name][pending] for name in ("doc_id", "size", "text"))
+            text, firsts = equal_rows(texts)
+            owners = enumerate(self._earliest_owners(texts[firsts], group_least(text, ids)[firsts]))
+            repeated = np.array(
+                [(least[text] < ids) & (offset + self.window <= sizes) for offset, least in owners]
+            )
             first, last = repeated.argmax(axis=0), len(repeated) - 1 - repeated[::-1].argmax(axis=0)
             lost[pending] = repeated.any(axis=0)
             records["start"][pending] += first
@@ -285,7 +247,7 @@ def _keyed_and_measured(documents: DataFrame) -> tuple[DataFrame, int]:
     )
     size, ambiguous = per_id.dropna().selectExpr("sum(bytes)", "bool_or(ambiguous)").first()
     if not ambiguous:
-        key = struct(doc_id="CAST(doc_id AS BIGINT)", text_hash=f"nvl2(doc_id, 0L, xxhash64({TEXT}))")
+        key = struct(doc_id="bigint(doc_id)", text_hash=f"nvl2(doc_id, 0L, xxhash64({TEXT}))")
         texts = documents.selectExpr(f"{key} AS document", f"{TEXT} AS text")
     return texts, size or 0
 
@@ -296,11 +258,12 @@ def remove_repeated_substrings(
     """Remove each byte inside ``min_bytes`` that also occur in a document with a smaller id.
 
     Texts are compared as UTF-8 bytes and as they were given, not as they are left. Rows with equal
-    ids never remove from each other, and a row with a null id neither loses bytes nor causes any
-    loss. A null text is empty.
+    ids are parts of one document and never remove from each other. A row with a null id neither
+    loses bytes nor causes any loss. A null text is empty.
 
     Returns, per row, ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the removed ``spans``
-    and the bytes ``kept``, which may be cut inside a character.
+    and the bytes ``kept``, which may be cut inside a character. Other columns are ignored, and an
+    empty table gives an empty result.
 
     Tasks keep their files in new subfolders of ``work_folder``, a path or URI that pyarrow can
     open. It defaults to the session's shared folder.
@@ -310,22 +273,21 @@ def remove_repeated_substrings(
     spark = documents.sparkSession
     texts, size = _keyed_and_measured(documents)
     count = max(math.ceil(size / COLLECTION_WINDOWS), shuffle_partitions(spark))
-    plan = _Collections(min_bytes, count, work_folder or shared_folder(spark))
+    folder = work_folder or qualified(spark, shared_folder(spark)).replace("s3a://", "s3://", 1)
+    plan = _Collections(min_bytes, count, folder)
 
-    anchors = across_cores(texts).mapInArrow(plan.anchors, PARCELS).groupBy("bucket")
-    limit = 2 * COLLECTION_WINDOWS
+    anchors = across_cores(texts).mapInArrow(plan.send_anchors, PARCELS).groupBy("bucket")
+    noted, limit = f"{PARCELS}, collection BIGINT, load BIGINT", 2 * COLLECTION_WINDOWS
     candidates, measured = materialize_measuring(
-        anchors.applyInArrow(
-            lambda parcels: plan.candidates(parcels), f"{PARCELS}, collection BIGINT, load BIGINT"
-        ),
+        anchors.applyInArrow(lambda parcels: plan.find_candidates(parcels), noted),
         overfull=f"collect_set(IF(load > {limit}, struct(collection, load), NULL))",
     )
     loads = dict(measured["overfull"])
-    spare = sum(loads.values()) * plan.per_fragment // limit + 1
+    spare = sum(loads.values()) * most_windows(min_bytes) // limit + 1
     split = replace(plan, overfull=tuple(loads), spare=spare)
 
     # Like the final join this one is a left join, so that both read the same shuffle of the texts.
     marked = texts.join(_gathered(candidates), "document", "left")
-    fragments = marked.mapInArrow(split.fragments, PARCELS).groupBy("bucket")
-    removals = fragments.applyInArrow(lambda parcels: split.repeats(parcels), PARCELS)
+    fragments = marked.mapInArrow(split.send_fragments, PARCELS).groupBy("bucket")
+    removals = fragments.applyInArrow(lambda parcels: split.find_repeats(parcels), PARCELS)
     return without_bytes(texts, _gathered(removals))

@@ -126,12 +126,13 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and
-    bytes that are no UTF-8 count as U+FFFD.
+    bytes that are no UTF-8 count as U+FFFD. Repeated rows and rows with a null id get their pieces
+    like any other, and other columns are ignored.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(vocabulary.file).read_text(encoding="utf-8"))
     encoder = _WordEncoder if vocabulary.by_word else _TextEncoder
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"make_valid_utf8({TEXT}) AS text")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"make_valid_utf8({TEXT}) AS text")
     return across_cores(texts).mapInArrow(
         lambda batches: _pieces(batches, encoder(definition.value), vocabulary.end_id, capacity),
         _PIECES,

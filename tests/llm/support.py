@@ -11,7 +11,7 @@ CLASHING = ["row", "document", "words", "spans", "node", "key", "score", "part",
 def prose(seed, words=120):
     """Sentences of invented words; equal seeds give equal texts."""
     draw = random.Random(seed)
-    syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vö", "za", "qui", "dor", "é", "fen"]
+    syllables = "ba ke li mo nu ra se ti vö za qui dor é fen".split()
     common = ["the", "of", "and", "to", "in"]
     made = [
         draw.choice(common) if draw.random() < 0.25 else "".join(draw.choices(syllables, k=3))

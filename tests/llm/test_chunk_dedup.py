@@ -24,7 +24,8 @@ def plainly(pairs):
             marks += ("x" if chunk in seen else ".") * len(chunk)
             seen.add(chunk)
         marks = re.sub("x{64,}", lambda run: "-" * len(run[0]), marks)
-        yield doc_id, bytes(b for b, m in zip(text.encode(), marks, strict=True) if m != "-").decode()
+        kept = (byte for byte, mark in zip(text.encode(), marks, strict=True) if mark != "-")
+        yield doc_id, bytes(kept).decode()
 
 
 def test_gear_hash_equals_the_rolling_form():
@@ -68,4 +69,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_query_equals_one_pass_in_id_order(spark, data_dir):
     given = [(row["doc_id"], row["text"]) for row in exported(data_dir, "documents")]
-    assert tuples(queries.chunk_deduplicated(spark, data_dir), "doc_id", "text") == list(plainly(given))
+    found = queries.chunk_deduplicated(spark, data_dir)
+    assert tuples(found, "doc_id", "text") == list(plainly(given))

@@ -27,7 +27,8 @@ def test_pruning_by_size_loses_no_match(spark):
         return (name, pytest.approx(-loss)) if -loss >= 0.8 else (None, None)
 
     found = scan_licenses(corpus(spark, list(enumerate(texts))), templates)
-    assert tuples(found, "doc_id", "license", "dice") == [(n, *best(t)) for n, t in enumerate(texts)]
+    expected = [(n, *best(text)) for n, text in enumerate(texts)]
+    assert tuples(found, "doc_id", "license", "dice") == expected
 
 
 def test_every_template_is_recognised_inside_a_page(spark):
@@ -48,7 +49,8 @@ def test_wording_varies_and_a_page_may_name_several_licences(spark):
         ]
     )
     (row,) = rows(scan_licenses(corpus(spark, [(1, page)])))
-    assert [each["license"] for each in row["licenses"]] == ["LicenseRef-Proprietary", "MIT", "MPL-2.0"]
+    names = [each["license"] for each in row["licenses"]]
+    assert names == ["LicenseRef-Proprietary", "MIT", "MPL-2.0"]
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -102,7 +102,8 @@ def test_assembled_sequences_give_the_pieces_back(spark):
 
 def test_query_packs_the_table_tightly(spark, data_dir):
     given = [(row["doc_id"], row["text"]) for row in exported(data_dir, "documents")]
-    expected = [(*at, zlib.crc32(ids)) for *at, ids in plain_pieces(given, "word_bpe_49k.json", 2048)]
+    pieces = plain_pieces(given, "word_bpe_49k.json", 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     packed = rows(queries.packed_pieces(spark, data_dir))
     assert sorted(tuple(row.values())[:5] for row in packed) == sorted(expected)
     assert count_gapless_sequences(packed, 2048) <= sum(row["length"] for row in packed) / 2048 + 3

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -20,7 +22,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # The junk and the password are made up for the test.
     junk = [(100 + n, prose(-n).upper().replace(" ", "!! ")) for n in range(8)]
     copies = [(200, clean[0][1]), (201, clean[1][1] + " the")]
-    leak, secret = (300, f"{prose(300)} {prose('question', 20)}"), (400, f"{prose(400)} passwd=hunter22")
+    leak = (300, f"{prose(300)} {prose('question', 20)}")
+    secret = (400, f"{prose(400)} passwd=hunter22")
     data_dir = folder(spark, tmp_path, [*clean, *junk, *copies, leak, secret, *odd_documents()])
 
     docs, lost = queries.read_corpus(spark, data_dir), {}
@@ -55,10 +58,6 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
         queries.document_shards,
     ],
 )
-def test_scans_and_sharding_run_no_python_and_no_cross_join(spark, tiny_dir, monkeypatch, capsys, query):
-    frame = type(spark.range(0))
-    store = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint", lambda step: step.explain() or store(step))
+def test_scans_and_sharding_run_no_python_and_no_cross_join(spark, tiny_dir, stored_plans, query):
     query(spark, tiny_dir).explain()
-    plans = capsys.readouterr().out
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", stored_plans())

@@ -24,8 +24,12 @@ TEXTS = [
 
 
 def by_rules(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    rules = [
+        ("assign", f"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -66,7 +70,8 @@ def test_entropy_finds_bare_keys_and_the_allow_list_clears_harmless_strings(spar
         f"{RANDOM_KEY}EXAMPLE",
     ]
     documents = corpus(spark, list(enumerate(keys + harmless)))
-    assert tuples(scan_secrets(documents).where("size(secrets) > 0"), "doc_id") == [(0,), (1,), (2,)]
+    flagged = scan_secrets(documents).where("size(secrets) > 0")
+    assert tuples(flagged, "doc_id", "text") == list(enumerate(keys))
     assert scan_secrets(documents, allow_list=[]).where("size(secrets) > 0").count() > len(keys)
 
 

@@ -27,8 +27,10 @@ def assert_gapless(assigned):
 @pytest.mark.parametrize("shards", [1, 2, 24, 1000, 1_000_000])
 def test_jump_hash_equals_the_published_loop(spark, shards):
     draw = random.Random(11)
-    keys = [0, -1, 2**63 - 1, -(2**63), 2**32 - 1, *(draw.getrandbits(64) - 2**63 for _ in range(300))]
-    found = tuples(corpus(spark, [(key, None) for key in keys]), "doc_id", jump_hash("doc_id", shards))
+    keys = [0, -1, 2**63 - 1, -(2**63), 2**32 - 1]
+    keys += [draw.getrandbits(64) - 2**63 for _ in range(300)]
+    table = corpus(spark, [(key, None) for key in keys])
+    found = tuples(table, "doc_id", jump_hash("doc_id", shards))
     assert found == [(key, plain_jump(key, shards)) for key in sorted(keys)]
 
 
@@ -57,7 +59,8 @@ def test_written_shards_do_not_depend_on_the_input_layout(spark, tmp_path):
 
 def test_query_places_every_document(spark, data_dir):
     assigned = rows(queries.document_shards(spark, data_dir))
-    sizes = {row["doc_id"]: len(row["text"].encode()) + 8 for row in exported(data_dir, "documents")}
+    documents = exported(data_dir, "documents")
+    sizes = {row["doc_id"]: len(row["text"].encode()) + 8 for row in documents}
     assert {row["doc_id"]: row["size"] for row in assigned} == sizes
     assert all(row["grown_shard"] in (row["shard"], 24) for row in assigned)
     assert_gapless(assigned)

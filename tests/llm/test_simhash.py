@@ -32,7 +32,8 @@ def components(nodes, links):
 
 def near(nodes, distance):
     pairs = combinations(set(nodes), 2)
-    return components(nodes, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return components(nodes, links)
 
 
 def plain_groups(pairs):
@@ -73,7 +74,7 @@ def test_keys_find_every_near_pair_and_no_other(spark, distance):
 @pytest.mark.parametrize("broadcast_keys", [0, 1000])
 def test_overfull_buckets_are_split_without_loss(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(simhash, "BUCKET_SIZE", 64)
-    monkeypatch.setattr(simhash, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("newsloom.operators.skew.BROADCAST_ROWS", broadcast_keys)
     draw = random.Random(8)
     cloud = {sum(1 << bit for bit in draw.sample(range(20, 64), 4)) for _ in range(400)}
     found, expected = linked(spark, cloud, 3)
@@ -97,5 +98,5 @@ def test_an_empty_table(spark):
 
 def test_query_equals_comparing_all_pairs(spark, data_dir):
     given = [(row["doc_id"], row["text"]) for row in exported(data_dir, "documents")]
-    expected = sorted((doc_id, f"{bits:016x}", least) for doc_id, bits, least in plain_groups(given))
+    expected = sorted((row, f"{bits:016x}", least) for row, bits, least in plain_groups(given))
     assert tuples(queries.simhash_groups(spark, data_dir)) == expected
