@@ -17,11 +17,8 @@ Configuration = tuple[int, ...]
 # Covering a share s of what is missing of a length multiplies its weight by (1 - s) ** RATE.
 RATE = 0.05
 
-# A sequence is tight if it is at least this full.
-TIGHT = 0.9995
-
-# How many configurations are taken from one knapsack table before it is computed again.
-REPRICE_AFTER = 256
+# A knapsack table serves one more configuration for every so many pairs of lengths.
+_PAIRS_PER_REUSE = 1 << 14
 
 
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
@@ -33,19 +30,27 @@ def knapsack_values(prices: np.ndarray) -> np.ndarray:
 
 
 def _dearest_with(first: int, prices: np.ndarray, best: np.ndarray, stock: list[int]) -> Counter:
-    """Trace the dearest configuration that holds ``first`` back through a knapsack table."""
-    chosen, room = Counter([first]), len(prices) - 1 - first
-    while room:
-        worth = prices[room:0:-1] + best[:room]
-        for length, copies in chosen.items():
-            if length <= room and copies >= stock[length]:
-                worth[room - length] = -math.inf
-        left = int(worth.argmax())
-        if worth[left] == -math.inf:
-            break
-        chosen[room - left] += 1
-        room = left
-    return chosen
+    """Trace the dearest configuration that holds ``first`` back through a knapsack table.
+
+    Prices have fallen since the table was made, so its entries are corrected on the way. A trace
+    that an outdated entry led into leaving room is made again.
+    """
+    while True:
+        chosen, room, misled = Counter([first]), len(prices) - 1 - first, False
+        while room:
+            worth = prices[room:0:-1] + best[:room]
+            left = int(worth.argmax())
+            if (value := max(worth[left], 0)) < best[room] - 1 / len(prices):
+                best[room], misled = value, True
+            while worth[left] > -math.inf and chosen[room - left] >= stock[room - left]:
+                worth[left] = -math.inf
+                left = int(worth.argmax())
+            if worth[left] == -math.inf:
+                break
+            chosen[room - left] += 1
+            room = left
+        if not (room and misled):
+            return chosen
 
 
 def solve_program(histogram: np.ndarray) -> dict[Configuration, float]:
@@ -62,13 +67,13 @@ def solve_program(histogram: np.ndarray) -> dict[Configuration, float]:
     # Short pieces fit anywhere. A slight bias saves them for the gaps that nothing else fills.
     weights = np.exp(RATE * sizes)
     phases = math.ceil(math.log2(max(sizes @ histogram, 2)))
-    slack = 1e-6 / 2**phases
+    slack, reuses = 1e-6 / 2**phases, 1 + len(lengths) ** 2 // _PAIRS_PER_REUSE
     missing, amounts, taken = histogram.astype(float).tolist(), Counter(), 0
     for target, floor in pairwise([*(0.5**phase for phase in range(1, phases)), 0, 0]):
         prices = np.where(missing > (floor + slack) * histogram, sizes * weights, -math.inf)
         for first in lengths:
             while (lag := missing[first] - target * stock[first]) > slack * stock[first]:
-                if taken % REPRICE_AFTER == 0:
+                if taken % reuses == 0:
                     best = knapsack_values(prices)
                 taken += 1
                 chosen = _dearest_with(first, prices, best, stock)
@@ -123,11 +128,5 @@ def round_solution(amounts: dict[Configuration, float], histogram: np.ndarray) -
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter:
-    """Sequences per configuration, for the number of pieces of each length up to the capacity.
-
-    An approximate solution has some needlessly loose configurations, and in a hard instance some
-    needed ones. So it is rounded both with and without the loose ones, and the better result wins.
-    """
-    amounts, capacity = solve_program(histogram), len(histogram) - 1
-    tight = {held: amount for held, amount in amounts.items() if sum(held) >= TIGHT * capacity}
-    return min((round_solution(some, histogram) for some in (amounts, tight)), key=Counter.total)
+    """Sequences per configuration, for the number of pieces of each length up to the capacity."""
+    return round_solution(solve_program(histogram), histogram)

@@ -65,6 +65,12 @@ def test_the_program_beats_greedy_packing():
     assert plan_sequences(histogram).total() == 9000
 
 
+def test_pieces_of_middle_size_are_packed_without_small_ones_to_fill_gaps():
+    # Longest first, these need 4% more sequences than their tokens would fill.
+    lengths = np.random.default_rng(0).integers(40, 130, 100_000)
+    assert plan_sequences(np.bincount(lengths, minlength=257)).total() < 1.001 * lengths.sum() / 256
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_equal_plain_tokenization_on_odd_rows(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
