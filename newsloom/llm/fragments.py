@@ -1,7 +1,7 @@
 """Cutting texts into overlapping fragments so that equal windows get equal anchors.
 
 A *window* is a substring of a fixed length. Its *anchor* is the least hash among its substrings of
-half that length, also known as its minimizer. Neighbouring windows mostly have the same anchor, and
+a shorter length, also known as its minimizer. Neighbouring windows mostly have the same anchor, and
 together they form a *fragment*.
 """
 
@@ -42,17 +42,15 @@ def substring_hashes(data: np.ndarray, length: int, step: int = 1) -> np.ndarray
     return hashes
 
 
-def most_windows(window: int) -> int:
-    """The most windows of a fragment: those that hold one occurrence of an anchor. All overlap."""
-    return window - window // 2 + 1
+def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Fragments:
+    """Fragments that hold every window once, for texts that meet at ``offsets`` in ``data``.
 
-
-def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragments:
-    """Fragments that hold every window once, for texts that meet at ``offsets`` in ``data``."""
-    most = most_windows(window)
+    A fragment has no more windows than can hold one substring of the ``anchor`` length.
+    """
+    most = window - anchor + 1
     anchors = np.empty(max(len(data) - window + 1, 0), np.uint64)
     for first in range(0, len(anchors), _AT_ONCE):
-        hashes = substring_hashes(data[first : first + _AT_ONCE + window - 1], window // 2)
+        hashes = substring_hashes(data[first : first + _AT_ONCE + window - 1], anchor)
         anchors[first : first + _AT_ONCE] = sliding_min(hashes, most)
 
     begins = np.ones(len(anchors), bool)

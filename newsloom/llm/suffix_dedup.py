@@ -36,7 +36,7 @@ from newsloom.llm.batches import (
 )
 from newsloom.llm.bwt import build
 from newsloom.llm.corpus import DOCUMENT_TYPE, TEXT, keyed
-from newsloom.llm.fragments import cut_fragments, mixed, most_windows, substring_hashes
+from newsloom.llm.fragments import cut_fragments, mixed, substring_hashes
 from newsloom.llm.parcels import PARCELS, pack, unpack
 from newsloom.llm.spans import SPANS_TYPE, without_bytes
 from newsloom.operators.skew import across_cores
@@ -120,9 +120,18 @@ class _Collections:
     overfull: tuple[int, ...] = ()
     spare: int = 1
 
+    @property
+    def _anchor(self) -> int:
+        return self.window // 2
+
+    @property
+    def most_windows(self) -> int:
+        """The most windows of a fragment. They all overlap."""
+        return self.window - self._anchor + 1
+
     @property
     def _fragment(self) -> np.dtype:
-        width = self.window + most_windows(self.window)
+        width = self.window + self.most_windows
         return np.dtype([*_SPAN.descr, ("settled", "?"), ("text", "u1", width)])
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
@@ -139,7 +148,7 @@ class _Collections:
         """Deal out the anchors of ``(document, text)``."""
         for batch in _identified(batches):
             data, offsets = flat_bytes(batch["text"])
-            rows, starts, windows, anchors = cut_fragments(data, offsets, self.window)
+            rows, starts, windows, anchors = cut_fragments(data, offsets, self.window, self._anchor)
             group, firsts = equal_rows(anchors.view(np.uint8).reshape(-1, 8))
             shared, leads = group_varies(group, rows), firsts[group] == np.arange(len(group))
             records = _records(
@@ -175,12 +184,12 @@ class _Collections:
             lengths = last - first + self.window - 1
             bounds = np.append(0, np.cumsum(lengths))
             shifts = np.repeat(offsets[rows] + first - bounds[:-1], lengths)
-            marked = data[np.arange(bounds[-1]) + shifts]
+            text = data[np.arange(bounds[-1]) + shifts]
 
-            span, starts, windows, anchors = cut_fragments(marked, bounds, self.window)
+            span, starts, windows, anchors = cut_fragments(text, bounds, self.window, self._anchor)
             places = first[span] + starts - bounds[span]
             records = _records(self._fragment, batch, rows[span], start=places)
-            _copy_texts(records, marked, starts, windows + self.window - 1)
+            _copy_texts(records, text, starts, windows + self.window - 1)
             yield from self._deal(records, self._bucket(anchors))
 
     def _deal(self, records: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -203,11 +212,27 @@ class _Collections:
             hashes = substring_hashes(singles["text"].ravel(), self.window, step=width)
             yield from self._deal(singles, self.count + (hashes % self.spare).astype(np.int64))
 
+    def _may_repeat(self, records: np.ndarray) -> np.ndarray:
+        """Whether a fragment also shares a longer anchor with another document.
+
+        The larger the corpus, the more of the short anchors are shared by mere chance.
+        """
+        text, firsts = equal_rows(records["text"])
+        texts, sizes, ids = records["text"][firsts], records["size"][firsts], records["doc_id"]
+        data = texts[np.arange(texts.shape[1]) < sizes[:, None]]
+        offsets = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        finer = cut_fragments(data, offsets, self.window, 3 * self.window // 4)
+        _, group = np.unique(finer.anchors, return_inverse=True)
+        shared = group_varies(text, ids)[firsts]
+        contested = np.bincount(group, shared[finer.texts])[group] > 0
+        shared[finer.texts[contested | group_varies(group, ids[firsts][finer.texts])]] = True
+        return shared[text]
+
     def _earliest_owners(self, texts: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
         """Offset by offset, the least owner of each text's window among all ``texts``."""
         transform = build(texts, texts[:, -1], self.work_folder)
         class_of_row = np.cumsum(transform.prefixes < self.window, dtype=np.int32)
-        classes = class_of_row[transform.suffix_rows(most_windows(self.window)).T]
+        classes = class_of_row[transform.suffix_rows(self.most_windows).T]
         ids, ranks = np.unique(owners, return_inverse=True)
         least = np.full(class_of_row[-1] + 1, len(ids), np.int32)
         for at_offset in classes:
@@ -218,7 +243,7 @@ class _Collections:
         """Return the byte spans that the documents of one collection lose."""
         records = unpack(parcels, self._fragment)
         lost = records["settled"].copy()
-        if len(pending := np.flatnonzero(~lost)):
+        if len(pending := np.flatnonzero(~lost)[self._may_repeat(records[~lost])]):
             ids, sizes, texts = (records[name][pending] for name in ("doc_id", "size", "text"))
             text, firsts = equal_rows(texts)
             owners = enumerate(self._earliest_owners(texts[firsts], group_least(text, ids)[firsts]))
@@ -283,7 +308,7 @@ def remove_repeated_substrings(
         overfull=f"collect_set(IF(load > {limit}, struct(collection, load), NULL))",
     )
     loads = dict(measured["overfull"])
-    spare = sum(loads.values()) * most_windows(min_bytes) // limit + 1
+    spare = sum(loads.values()) * plan.most_windows // limit + 1
     split = replace(plan, overfull=tuple(loads), spare=spare)
 
     # Like the final join this one is a left join, so that both read the same shuffle of the texts.
