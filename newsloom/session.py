@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,19 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("newsloom").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has chosen one itself."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None)

@@ -1,33 +1,21 @@
 """Running a stream so that each micro-batch takes effect once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Event, Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from newsloom.session import by_default
 from newsloom.sources.tables import Table
 
 # Takes a micro-batch and its label, which is the same whenever that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
+# Aggregates never expire, so their state is kept on the executors' disks, not on their heaps.
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start meanwhile keep their state off the heap, unless the session has chosen."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
-
-
 def run_stream(
     stream: DataFrame,
     handle: BatchHandler,
@@ -52,7 +40,7 @@ def run_stream(
     periodic = {"processingTime": f"{every_s} seconds"}
     trigger = {"availableNow": True} if every_s is None else periodic
     writer = stream.writeStream.foreachBatch(handle_labelled).outputMode(output_mode)
-    with _state_on_disk(stream.sparkSession):
+    with by_default(stream.sparkSession, STATE_STORE_SETTING, STATE_ON_DISK):
         query = writer.trigger(**trigger).start(checkpointLocation=position)
     try:
         while on_idle and every_s and not query.awaitTermination(every_s):
