@@ -40,7 +40,7 @@ from newsloom.llm.fragments import cut_fragments, mixed, substring_hashes
 from newsloom.llm.parcels import PARCELS, pack, unpack
 from newsloom.llm.spans import SPANS_TYPE, without_bytes
 from newsloom.operators.skew import across_cores
-from newsloom.session import materialize_measuring, shared_folder, shuffle_partitions
+from newsloom.session import by_default, materialize_measuring, shared_folder, shuffle_partitions
 from newsloom.sources.folders import qualified
 
 # There is a collection for this many windows of the corpus. One with twice as many is split.
@@ -49,6 +49,9 @@ COLLECTION_WINDOWS = 4 << 20
 # Window lengths whose anchors fill a machine word and whose fragments fit the transform.
 WINDOW_BYTES = range(16, 161)
 
+# Has Spark free a query's shuffle files when it ends, rather than at some garbage collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # So many fragments of overfull collections are split into windows at once.
 _SPLIT_AT_ONCE = 1 << 14
 
@@ -303,10 +306,11 @@ def remove_repeated_substrings(
 
     anchors = across_cores(texts).mapInArrow(plan.send_anchors, PARCELS).groupBy("bucket")
     noted, limit = f"{PARCELS}, collection BIGINT, load BIGINT", 2 * COLLECTION_WINDOWS
-    candidates, measured = materialize_measuring(
-        anchors.applyInArrow(lambda parcels: plan.find_candidates(parcels), noted),
-        overfull=f"collect_set(IF(load > {limit}, struct(collection, load), NULL))",
-    )
+    with by_default(spark, _FREE_SHUFFLES, "true"):
+        candidates, measured = materialize_measuring(
+            anchors.applyInArrow(lambda parcels: plan.find_candidates(parcels), noted),
+            overfull=f"collect_set(IF(load > {limit}, struct(collection, load), NULL))",
+        )
     loads = dict(measured["overfull"])
     spare = sum(loads.values()) * plan.most_windows // limit + 1
     split = replace(plan, overfull=tuple(loads), spare=spare)
