@@ -3,8 +3,8 @@
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,11 @@ from newsloom.llm.batches import enumerate_repeats, text_slices
 from newsloom.llm.corpus import TEXT
 from newsloom.operators.skew import across_cores
 
-# The most words whose ids a task remembers.
-CACHED_WORDS = 500_000
-
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 # Set between words so that one call encodes many of them; any rare word of one token would do.
 _DIVIDER = "~"
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -31,7 +28,7 @@ class Vocabulary:
     """A ``tokenizers`` file, which only the submitting machine has to see.
 
     Set ``by_word`` if the tokenizer splits at white space and drops it. A text's ids are then those
-    of its words in a row, and each distinct word is encoded only once, which is much faster.
+    of its words in a row, and each distinct word of a batch is encoded only once.
     """
 
     file: str
@@ -44,67 +41,67 @@ class Vocabulary:
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), **options)
 
 
-class _TextEncoder:
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the position at which each text's ids end."""
-        encoded = [np.array(self.ids(text), "<u4") for text in texts.to_pylist()]
-        return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
-
-
-class _WordEncoder(_TextEncoder):
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self.divider = self.ids(_DIVIDER)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.known = pa.array([], pa.large_list(pa.uint32()))
-
-    def _each(self, words: list[str]) -> Iterator[list[int]]:
-        ids = self.ids("".join(f"{word} {_DIVIDER} " for word in words))
-        if len(self.divider) != 1 or ids.count(self.divider[0]) != len(words):
-            yield from map(self.ids, words)
-            return
-        start = 0
-        for _ in words:
-            stop = ids.index(self.divider[0], start)
-            yield ids[start:stop]
-            start = stop + 1
-
-    def _numbers_of(self, words: list[str]) -> np.ndarray:
-        if len(self.numbers) > CACHED_WORDS:
-            self._forget()
-        cache = self.numbers
-        numbers = np.array([cache.setdefault(word, len(cache)) for word in words], np.int64)
-        new = [words[place] for place in np.flatnonzero(numbers >= len(self.known))]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        learnt = pa.array(chain.from_iterable(map(self._each, calls)), self.known.type)
-        self.known = pa.concat_arrays([self.known, learnt])
-        return numbers
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        numbers = self._numbers_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded = self.known.take(numbers[words.indices.to_numpy()])
-        last_words = np.cumsum(split.value_lengths().to_numpy())
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[last_words]
+class _Encoded(NamedTuple):
+    """The ``ids`` of some documents in a row, and the positions at which each one's end."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    ends: np.ndarray
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each text has."""
+    calls = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    encoded = [np.array(encoding.ids, np.uint32) for (encoding,) in calls]
+    return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The list of ids of each word."""
+    divider, _ = _encode_each(tokenizer, [_DIVIDER])
+
+    def together(some: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _encode_each(tokenizer, [f" {_DIVIDER} ".join([*some, ""])])
+        if len(divider) != 1 or np.count_nonzero(ids == divider) != len(some):
+            return _encode_each(tokenizer, some)
+        return ids[ids != divider], np.diff(np.flatnonzero(ids == divider), prepend=-1) - 1
+
+    calls = (words.slice(at, _WORDS_PER_CALL) for at in range(0, len(words), _WORDS_PER_CALL))
+    encoded = [together(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
+    ids, counts = map(np.concatenate, zip(*encoded, strict=True))
+    return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), ids)
+
+
+def _by_text(batch: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[_Encoded]:
+    for some in text_slices([batch]):
+        ids, counts = _encode_each(tokenizer, some["text"].to_pylist())
+        yield _Encoded(some["doc_id"], ids, np.cumsum(counts))
+
+
+def _by_word(batch: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[_Encoded]:
+    words = pc.ascii_split_whitespace(batch["text"])
+    offsets, words = words.offsets, words.flatten().dictionary_encode()
+    known = _encode_words(tokenizer, words.dictionary)
+    numbered = batch.append_column("words", pa.ListArray.from_arrays(offsets, words.indices))
+    for some in text_slices([numbered]):
+        encoded = known.take(some["words"].flatten())
+        ends = encoded.offsets.to_numpy()[np.cumsum(some["words"].value_lengths().to_numpy())]
+        yield _Encoded(some["doc_id"], encoded.flatten().to_numpy(), ends)
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], encoder: _TextEncoder, end_id: int, capacity: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, vocabulary: Vocabulary, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        ids, ends = encoder.encode(batch["text"])
+    encode, end_id = _by_word if vocabulary.by_word else _by_text, vocabulary.end_id
+    encoded = (some for batch in filter(len, batches) for some in encode(batch, tokenizer))
+    for doc_ids, ids, ends in encoded:
         ids, sizes = np.insert(ids, ends, end_id).astype("<u4"), np.diff(ends, prepend=0) + 1
         row, piece = enumerate_repeats(-(-sizes // capacity))
         lengths = np.minimum(sizes[row] - piece * capacity, capacity)
@@ -112,7 +109,7 @@ def _pieces(
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(row),
+                "doc_id": doc_ids.take(row),
                 "piece": piece.astype(np.int32),
                 "start": piece * capacity,
                 "length": lengths,
@@ -131,9 +128,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(vocabulary.file).read_text(encoding="utf-8"))
-    encoder = _WordEncoder if vocabulary.by_word else _TextEncoder
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"make_valid_utf8({TEXT}) AS text")
     return across_cores(texts).mapInArrow(
-        lambda batches: _pieces(batches, encoder(definition.value), vocabulary.end_id, capacity),
-        _PIECES,
+        lambda batches: _pieces(batches, _load(definition.value), vocabulary, capacity), _PIECES
     )
