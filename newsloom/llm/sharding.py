@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import let, named, struct
 from newsloom.llm.corpus import unpacked
 from newsloom.operators.ordering import with_position
+from newsloom.session import materialize
 
 # Bounds the table of shard starts that is broadcast.
 MAX_SHARDS = 1_000_000
@@ -69,7 +70,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
         f"xxhash64('slot', CAST({key} AS STRING)) AS draw",
         "monotonically_increasing_id() AS tie",
     )
-    numbered = with_position(placed, ["shard", "draw", "tie"], "place")
+    # Ties split a frequent key over many tasks. They are stored, so a retry sees the same ones.
+    numbered = with_position(materialize(placed), ["shard", "draw", "tie"], "place")
     starts = numbered.groupBy("shard").agg(*named(first_place="min(place)"))
     slotted = numbered.join(F.broadcast(starts), "shard")
     return unpacked(slotted, shard="shard", slot="place - first_place")
