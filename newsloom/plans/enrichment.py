@@ -15,9 +15,9 @@ from newsloom import schemas
 from newsloom.clock import Clock, utc_now
 from newsloom.functions.expressions import time_literal
 from newsloom.operators import backlog, enrichments
-from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, defer
-from newsloom.operators.ordering import choose_top_k, top_k
-from newsloom.session import materialize_measuring
+from newsloom.operators.failover import ARTICLE_TEXT, OUTCOME, Failover, defer, stop_at_quota
+from newsloom.operators.ordering import SHORT_LIST, choose_top_k, top_k
+from newsloom.session import materialize, materialize_measuring
 from newsloom.settings import Allowance
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Table, local_rows
@@ -74,7 +74,7 @@ def enrich_with_outcomes(
         outcomes = failover.score(_backlog(store))
     elif size := backlog.budget(store.runs.read(), allowance, now).first().batch_size:
         batch = failover.prepare(_queue_head(store, size))
-        outcomes = _score_batch(batch, "queue_pos", failover, allowance)
+        outcomes = _score_batch(batch, "queue_pos", size, failover, allowance)
     else:
         log.warning("no articles scored: today's model budget is used up")
         return Scored(), local_rows(store.spark, [], TURNS).select("article_id", *OUTCOME)
@@ -106,11 +106,10 @@ def drain_backlog(
     """
     days = [list(day) for _, day in groupby(cycles, lambda cycle: cycle.astimezone(UTC).date())]
     reach = sum(min(allowance.daily_budget, allowance.cycle_cap * len(day)) for day in days)
-    head, measured = materialize_measuring(
+    queue, measured = materialize_measuring(
         failover.prepare(_queue_head(store, reach), len(cycles)), length="count(*)"
     )
-    # The queue is the articles that ``returned`` from a batch, then the head beyond ``reached``.
-    returned, reached, length = head.limit(0), 0, measured["length"]
+    length = measured["length"]
     turns = turns_table(store)
     earlier = turns.version()
 
@@ -123,19 +122,18 @@ def drain_backlog(
             runs.append({"run_at": now, "ai_calls": size, "failures": 0})
             if not size:
                 continue
-            queue = returned.union(head.where(f"queue_pos > {reached}"))
             batch = top_k(queue, ["queue_pos"], size, "batch_pos")
             tried, served = materialize_measuring(
-                _score_batch(batch, "batch_pos", failover, allowance),
+                _score_batch(batch, "batch_pos", size, failover, allowance),
                 enriched="count_if(status = 'enriched')",
                 last="max(queue_pos)",
             )
-            batches.append(tried.selectExpr("*", f"{time_literal(now)} AS run_at"))
-            unserved = returned.where(f"queue_pos BETWEEN {served['last'] + 1} AND {reached}")
-            returned = _still_waiting(tried, failover).select(*head.columns)
-            if served["last"] < reached:
-                returned = returned.union(unserved)
-            reached, length = max(reached, served["last"]), length - served["enriched"]
+            batches.append(tried.selectExpr(f"{time_literal(now)} AS run_at", *TURNS.names[1:]))
+            returning = _still_waiting(tried, failover).select(*queue.columns)
+            if size < length:
+                behind = queue.where(f"queue_pos > {served['last']}")
+                returning = materialize(returning.union(behind).hint("rebalance"))
+            queue, length = returning, length - served["enriched"]
         if batches:
             taken = turns.append(reduce(DataFrame.union, batches).hint("rebalance"))
             store.enrichments.upsert(enrichments.to_enrichments(taken, "run_at"))
@@ -215,15 +213,17 @@ def _deferred(prepared: DataFrame) -> DataFrame:
 
 
 def _score_batch(
-    batch: DataFrame, position: str, failover: Failover, allowance: Allowance
+    batch: DataFrame, position: str, size: int, failover: Failover, allowance: Allowance
 ) -> DataFrame:
-    """Give the articles a turn in the order of ``position``, from 1, until quota runs out.
+    """Give up to ``size`` articles a turn, by ``position`` from 1, until quota runs out.
 
     Calls go out in waves, and none follows the wave in which it ran out. Recorded answers cost
     nothing, so without a pace they are looked up at once and the later ones are taken back.
     """
     stop = f"min(IF(status = 'quota_exhausted', {position}, NULL))"
     if not (failover.live or allowance.pace_s):
+        if size <= SHORT_LIST:
+            return stop_at_quota(failover.take_turn(batch), [], position)
         tried, measured = materialize_measuring(failover.take_turn(batch), stop=stop)
         return defer(tried, f"{position} > {measured['stop']}") if measured["stop"] else tried
 
