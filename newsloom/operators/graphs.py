@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.operators.ordering import over
-from newsloom.operators.skew import salted_lookup, with_salt
+from newsloom.operators.skew import counted_lookup, salted_lookup, with_salt
 from newsloom.session import materialize, materialize_measuring
 
 # The most links that a task contracts at once; this bounds its memory.
 LINKS_PER_CHUNK = 1_000_000
 
+# A level with no more links than this is contracted by one task, which makes it the last.
+LAST_LEVEL_LINKS = 100_000
+
 # The most scores that are broadcast to the edges. Beyond this they are shuffled, with a salt.
 BROADCAST_SCORES = 500_000
 
@@ -85,23 +88,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     kind, levels = links.schema["a"].dataType, []
     schema = schemas.record(node=kind, root=kind)
+    # Rebalancing brings a node's links together, yet splits a hub's over several tasks.
+    links = links.hint("rebalance", "b")
     for seed in count():
-        # Rebalancing brings a node's links together, yet splits a hub's over several tasks.
-        roots = links.hint("rebalance", "b").mapInPandas(partial(contract, seed=seed), schema)
+        roots = links.mapInPandas(partial(contract, seed=seed), schema)
         chosen = f"min_by(root, struct(xxhash64(root, {seed}), root)) OVER (PARTITION BY node)"
         level, measured = materialize_measuring(
-            roots.selectExpr("*", f"{chosen} AS component"), disputed="count_if(root != component)"
+            roots.selectExpr("*", f"{chosen} AS component").distinct(),
+            nodes="count_if(root = component)",
+            disputed="count_if(root != component)",
         )
-        levels.append(level.select("node", "component").distinct())
+        levels.append((level.where("root = component").drop("root"), measured["nodes"]))
         if not measured["disputed"]:
             break
         links = level.where("root != component").selectExpr("root AS a", "component AS b")
+        is_last = measured["disputed"] <= LAST_LEVEL_LINKS
+        links = links.repartition(1) if is_last else links.hint("rebalance", "b")
 
-    labels = levels.pop()
-    for level in reversed(levels):
+    labels, size = levels.pop()
+    for level, nodes in reversed(levels):
         above = labels.selectExpr("node AS component", "component AS merged")
-        merged = salted_lookup(level, above, ["component"], "node", "left")
+        merged = counted_lookup(level, above, size, ["component"], "node", "left")
         labels = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
+        size = nodes
     return labels
 
 

@@ -40,8 +40,11 @@ GRAPHS = {
 }
 
 
+@pytest.mark.parametrize("small", [0, 100])
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_of_links_spread_over_many_tasks(spark, many_tasks, shape):
+def test_components_of_links_spread_over_many_tasks(spark, many_tasks, monkeypatch, shape, small):
+    monkeypatch.setattr(graphs, "LAST_LEVEL_LINKS", small)
+    monkeypatch.setattr("newsloom.operators.skew.BROADCAST_ROWS", small)
     links = GRAPHS[shape]
     frame = local_rows(spark, [{"a": a, "b": b} for a, b in links], LINKS)
     assert groups_of(tuples(graphs.connected_components(frame))) == connected(links)
