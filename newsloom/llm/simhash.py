@@ -22,7 +22,7 @@ from newsloom.llm.batches import text_slices
 from newsloom.llm.corpus import DOCUMENT_TYPE, keyed, unpacked
 from newsloom.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
 from newsloom.operators.graphs import contract, with_component
-from newsloom.operators.skew import across_cores, counted_lookup, salted_lookup
+from newsloom.operators.skew import across_cores, counted_lookup
 from newsloom.session import materialize, materialize_measuring
 
 # Two segments that each tolerate two differences find every pair up to this distance.
@@ -138,10 +138,11 @@ def _groups(documents: DataFrame, words: int, distance: int) -> _Groups:
     texts = across_cores(keyed(documents).drop("row"))
     schema = f"document {DOCUMENT_TYPE}, node BIGINT"
     printed = materialize(texts.mapInArrow(partial(_fingerprints, words=words), schema))
-    first = named(document="min_by(document, struct(document.doc_id IS NULL, document))")
-    nodes = materialize(printed.groupBy("node").agg(*first))
+    first = "min_by(document, struct(document.doc_id IS NULL, document))"
+    nodes = materialize(printed.groupBy("node").agg(*named(document=first, rows="count(*)")))
     linked = with_component(nodes, near_links(across_cores(nodes), distance))
-    return _Groups(printed, linked.drop("document"), linked.groupBy("component").agg(*first))
+    leaders = linked.groupBy("component").agg(*named(document=first, rows="sum(rows)"))
+    return _Groups(printed, linked.select("node", "component"), leaders)
 
 
 def near_duplicate_groups(
@@ -155,10 +156,15 @@ def near_duplicate_groups(
     result, other columns are ignored, and an empty table gives an empty result.
     """
     printed, linked, leaders = _groups(documents, shingle_words, max_distance)
-    names = leaders.selectExpr("component", "document.doc_id AS component_id")
-    labelled = salted_lookup(linked, names, ["component"], "node")
-    return salted_lookup(printed, labelled, ["node"], "document").selectExpr(
-        "document.doc_id", "node AS fingerprint", "component_id"
+    # Most rows are alone and name their own group, so only the others are looked up.
+    names, groups = materialize_measuring(
+        leaders.where("rows > 1").selectExpr("component", "document.doc_id AS name"), n="count(*)"
+    )
+    labelled, nodes = materialize_measuring(
+        counted_lookup(linked, names, groups["n"], ["component"], "node"), n="count(*)"
+    )
+    return counted_lookup(printed, labelled, nodes["n"], ["node"], "document", "left").selectExpr(
+        "document.doc_id", "node AS fingerprint", "coalesce(name, document.doc_id) AS component_id"
     )
 
 
