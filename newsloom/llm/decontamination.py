@@ -23,51 +23,55 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The most windows, in bytes, that are broadcast at once. A larger benchmark takes several scans.
 BROADCAST_BYTES = 128 << 20
 
-_WORDS = once(f"regexp_extract_all({ascii_lower('text')}, {text_literal(WORD)}, 0)")
+_WORDS = once(f"regexp_extract_all(text, {text_literal(WORD)}, 0)")
 
+# Words that are equal with A to Z folded are also equal with all letters folded, which is faster.
+_HASHES = once("transform(words, word -> hash(lower(word)))")
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
-    firsts = f"explode(sequence(1, greatest(size(words) - {window} + 1, 1)))"
+# The ``width`` words from ``start`` on, as a hash and as text.
+_DIGEST = "xxhash64(slice(hashes, start + 1, width))"
+_PHRASE = ascii_lower("array_join(slice(words, start + 1, width), ' ')")
+
+
+def _windows(texts: DataFrame, key: str, widths: str) -> DataFrame:
+    """A row for each ``start`` in a text's ``words``, for each ``width`` among ``widths``."""
     return (
-        items.selectExpr("*", f"{firsts} AS first")
-        .selectExpr("item_id", f"array_join(slice(words, first, {window}), ' ') AS phrase")
-        .distinct()
+        texts.selectExpr(key, f"{_WORDS} AS words")
+        .selectExpr("*", f"{_HASHES} AS hashes")
+        .selectExpr("*", f"explode(filter({widths}, n -> n BETWEEN 1 AND size(words))) AS width")
+        .selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
     )
 
 
 def _scan(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Per document, the ``spans`` of words that equal one of ``windows``, and their ``items``."""
-    wanted = windows.groupBy("phrase").agg(*named(items="collect_set(item_id)"))
-    listed = f"CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)"
-    fitting = f"filter({listed}, width -> width <= size(words))"
-    seen = (
-        texts.selectExpr("document", f"{_WORDS} AS words")
-        .selectExpr("*", f"explode({fitting}) AS width")
-        .selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
-        .selectExpr(
-            "document",
-            "struct(start, start + width AS stop) AS span",
-            "array_join(slice(words, start + 1, width), ' ') AS passage",
-        )
-    )
-    # The probe is by hash alone. Written as two bounds, the comparison of the words stays out of
-    # the join key and runs only on what the probe finds.
-    found = "xxhash64(passage) = xxhash64(phrase) AND passage >= phrase AND passage <= phrase"
+    """Per document, the ``spans`` of words that equal one of ``windows``, and their ``items``.
+
+    Up to the aggregate this is one generated loop, in which a document's words are not copied.
+    """
+    wanted = windows.groupBy("digest", "phrase").agg(*named(items="collect_set(item_id)"))
+    seen = _windows(texts, "document", f"CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)")
+    # The probe is by hash alone. An equals sign would make the phrase a join key too, and it would
+    # be built for every window instead of only for those that the probe finds.
+    found = f"{_DIGEST} = digest AND array_contains(array(phrase), {_PHRASE})"
     return (
         seen.join(F.broadcast(wanted), F.expr(found))
         .groupBy("document")
-        .agg(*named(spans="collect_set(span)", items="array_distinct(flatten(collect_set(items)))"))
+        .agg(
+            *named(
+                spans="collect_set(struct(start, start + width AS stop))",
+                items="array_distinct(flatten(collect_set(items)))",
+            )
+        )
     )
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``(document, hit_spans, item_ids)`` of the documents that hold a window."""
-    width = "size(split(phrase, ' '))"
+    items = _windows(benchmark, "item_id", f"array(least(size(words), {window}))")
     windows, measured = materialize_measuring(
-        _item_windows(benchmark, window),
+        items.select("item_id", "width", *named(digest=_DIGEST, phrase=_PHRASE)).distinct(),
         bytes="coalesce(sum(octet_length(concat_ws('', phrase, string(item_id))) + 96), 0)",
-        widths=f"collect_set({width})",
+        widths="collect_set(width)",
     )
     parts = max(1, math.ceil(measured["bytes"] / BROADCAST_BYTES))
     texts = keyed(documents).drop("row")
