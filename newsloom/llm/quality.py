@@ -5,9 +5,10 @@ a probability of being good, and those probabilities train a logistic regression
 The regression then scores by itself, and also judges texts on which the heuristics are silent.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from zlib import crc32
 
 import numpy as np
@@ -52,15 +53,16 @@ def _per_word(pattern: str) -> str:
     return f"regexp_count(text, {text_literal(pattern)}) / size(words)"
 
 
+_MARK = f"[{re.escape(punctuation)}]"
 _PAIR_HASHES = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1)))"
 
 # They overlap on purpose: the label model learns from objections that coincide.
 LABELLERS = (
     Labeller("symbols", _per_word(r"[#$%&*|^~=<>{}\\]"), 0.1, 0.4),
-    Labeller("punctuation_runs", _per_word(r"[!-/:-@\[-`{-~]{2,}+"), 0.1, 0.4),
-    Labeller("odd_word_endings", _per_word(r"[!#-&*+/<-@\[-`{-~](?!\S)"), 0.1, 0.3),
+    Labeller("punctuation_runs", _per_word(_MARK + "{2,}+"), 0.1, 0.4),
+    Labeller("odd_word_endings", _per_word(r"[!?#$%&*+/<=>@^_|~](?!\S)"), 0.1, 0.3),
     Labeller("capitals", _per_word(r"\p{Lu}{2,}+"), 0.1, 0.5),
-    Labeller("wordless_tokens", _per_word(r"\s[!-@\[-`{-~]++(?!\S)"), 0.1, 0.3),
+    Labeller("wordless_tokens", _per_word(rf"\s[{digits}{re.escape(punctuation)}]++(?!\S)"), 0.1, 0.3),
     Labeller(
         "stutter",
         "size(filter(words, (word, n) -> word = get(words, n + 1))) / size(words)",
