@@ -1,11 +1,15 @@
-"""A balanced kd-tree that hands out its leaves nearest first, to many queries at once."""
+"""A balanced kd-tree that hands out its points from the nearest leaf outwards."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 LEAF_POINTS = 128
 
+# A walk takes one leaf at first, and then as many as it has seen, up to this many at a step.
+LEAVES_PER_STEP = 16
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -37,15 +41,15 @@ class KdTree:
         held = np.where(rows[..., None] >= 0, points[rows], np.nan)
         return cls(rows, held, np.nanmin(held, axis=1), np.nanmax(held, axis=1))
 
-    def leaves_by_distance(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the leaves in best-first order, and the squared distance to each one's box."""
-        gaps = np.clip(queries[:, None], self.low, self.high) - queries[:, None]
-        distances = np.einsum("qld,qld->ql", gaps, gaps)
-        order = np.argsort(distances, axis=1, kind="stable")
-        return order, np.take_along_axis(distances, order, axis=1)
-
-    def distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """The squared distances from each query to the points of the leaf given for it."""
-        gaps = self.points[leaves]
-        gaps -= queries[:, None]
-        return np.einsum("qpd,qpd->qp", gaps, gaps)
+    def walk(self, origin: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Visit the leaves best first, by the distance from ``origin`` to their boxes.
+
+        Each step gives a bound that no point still to come is nearer than, and the rows of the
+        next leaves with their distances. All distances are squared.
+        """
+        to_box = np.square(np.clip(origin, self.low, self.high) - origin).sum(axis=1)
+        order, seen = np.argsort(to_box, kind="stable"), 0
+        while len(leaves := order[seen : seen + min(seen + 1, LEAVES_PER_STEP)]):
+            gaps = self.points[leaves].reshape(-1, len(origin)) - origin
+            yield to_box[leaves[0]], self.rows[leaves].ravel(), np.einsum("nd,nd->n", gaps, gaps)
+            seen += len(leaves)

@@ -25,8 +25,6 @@ BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 BLOCK_BYTES = 64 << 20
 
-_QUERIES_AT_ONCE = 32
-
 # Added to squared distances on the unit sphere, so that rounding loses no tie.
 _SLACK = 1e-9
 
@@ -79,42 +77,35 @@ class _Search:
         return units @ directions[:-1], np.column_stack([scaled, lift]) @ directions, top_scores
 
     def run(self, query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
+        """Each query's best ``k`` among these vectors."""
         if not len(query_rows) or not len(vector_rows):
             return _FOUND.empty_table()
         vector_rows = vector_rows.sort_by([("id", "ascending"), ("key", "ascending")])
         queries, vectors = _matrix(query_rows), _matrix(vector_rows)
         query_ids, vector_ids = query_rows["id"].to_numpy(), vector_rows["id"].to_numpy()
         origins, points, top_scores = self._project(queries, vectors)
-        tree, found = KdTree.of(points), []
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            asked = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))
-            leaves, leaf_distances = tree.leaves_by_distance(origins[asked])
-            best, met = np.full((len(asked), self.k), -np.inf), []
-            for visit in range(leaves.shape[1]):
-                radius = self.quantile * (2 - 2 * best[:, 0] / top_scores[asked] + _SLACK)
-                if not len(walking := np.flatnonzero(leaf_distances[:, visit] <= radius)):
+        tree = KdTree.of(points)
+
+        def search(query: int) -> tuple[np.ndarray, ...]:
+            best, scores, radius = np.empty(0, np.int64), np.empty(0), math.inf
+            for bound, rows, distances in tree.walk(origins[query]):
+                if bound > radius:
                     break
-                query, leaf = asked[walking], leaves[walking, visit]
-                rows = tree.rows[leaf]
-                near = tree.distances(origins[query], leaf) <= radius[walking, None]
-                near &= vector_ids[rows] != query_ids[query, None]
-                scores = np.full(near.shape, -np.inf)
-                askers = queries[query].repeat(near.sum(axis=1), axis=0)
-                scores[near] = np.einsum("nd,nd->n", askers, vectors.take(rows[near], axis=0))
-                pooled = np.partition(np.hstack([scores, best[walking]]), -self.k, axis=1)
-                best[walking] = pooled[:, -self.k :]
-                good = near & (scores >= best[walking, :1])
-                met.append((query.repeat(good.sum(axis=1)), rows[good], scores[good]))
-            found.append(self._first_k(*map(np.concatenate, zip(*met, strict=True))))
-        query, row, score = map(np.concatenate, zip(*found, strict=True))
+                rows = rows.compress(distances <= radius)
+                rows = rows[vector_ids[rows] != query_ids[query]]
+                exact = np.einsum("nd,d->n", vectors.take(rows, axis=0), queries[query])
+                good = exact >= (scores[-1] if len(best) == self.k else -math.inf)
+                best, scores = np.append(best, rows[good]), np.append(scores, exact[good])
+                first = np.lexsort([best, -scores])[: self.k]
+                best, scores = best[first], scores[first]
+                if len(best) == self.k:
+                    radius = self.quantile * (2 - 2 * scores[-1] / top_scores[query] + _SLACK)
+            return np.full(len(best), query), best, scores
+
+        query, row, score = map(np.concatenate, zip(*map(search, range(len(queries))), strict=True))
         columns = [query_ids[query], query_rows["key"].take(query), vector_ids[row], score]
         return pa.table(columns, schema=_FOUND)
 
-    def _first_k(self, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
-        order = np.lexsort([row, -score, query])
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        return [column[order[place < self.k]] for column in (query, row, score)]
-
 
 def _usable(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """The distinct rows that take part, stored, and the number of blocks that they need."""

@@ -32,13 +32,14 @@ def test_chi_square_quantiles_equal_the_tables(degrees, value):
     assert chi_square_quantile(0.95, degrees) == pytest.approx(value, abs=1e-3)
 
 
-def test_no_point_is_nearer_than_its_leaf():
-    points = np.random.default_rng(0).standard_normal((1001, 3))
-    tree = KdTree.of(points)
-    (leaves,), (bounds,) = tree.leaves_by_distance(points[:1])
-    assert sorted(tree.rows[tree.rows >= 0]) == list(range(1001))
-    assert (np.diff(bounds) >= 0).all()
-    assert (np.nanmin(tree.distances(points[:1], leaves), axis=1) >= bounds).all()
+def test_a_walk_meets_every_point_once_and_none_nearer_than_its_bound():
+    points = np.random.default_rng(0).standard_normal((5001, 3))
+    met, bounds = [], []
+    for bound, held, distances in KdTree.of(points).walk(points[0]):
+        expected = np.square(points[held[held >= 0]] - points[0]).sum(axis=1)
+        assert distances[held >= 0] == pytest.approx(expected) and expected.min() >= bound
+        met, bounds = [*met, *held[held >= 0]], [*bounds, bound]
+    assert sorted(met) == list(range(5001)) and bounds == sorted(bounds)
 
 
 def test_recall_over_several_blocks_and_unequal_norms(spark, monkeypatch):
