@@ -6,4 +6,8 @@ SELECT article_id, title, source AS source_domain, published,
        coalesce(kept.model, turn.model) AS model
 FROM (SELECT * FROM silver_rebuild UNION ALL BY NAME SELECT * FROM stream_dedup)
 LEFT JOIN ai_results kept USING (article_id)
-LEFT JOIN first_turns turn USING (article_id)
+-- An article that lacks a required field fails the checks of every cycle, so nothing is scored.
+LEFT JOIN (
+    SELECT * FROM first_turns
+    WHERE NOT EXISTS (FROM silver_rebuild WHERE title IS NULL OR url IS NULL OR source IS NULL)
+) turn USING (article_id)
