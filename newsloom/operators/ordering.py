@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import named, text_literals
 from newsloom.session import materialize, materialize_measuring
 
-# The longest top list that one task ranks, that is broadcast, and whose keys a filter spells out.
+# The longest top list that one task ranks, and whose keys a filter spells out.
 SHORT_LIST = 1000
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -59,7 +59,7 @@ def choose_top_k(
     if k > SHORT_LIST:
         return materialize(first), "true"
     chosen, measured = materialize_measuring(first, keys=f"collect_list({key})")
-    return F.broadcast(chosen), f"{key} IN ({text_literals(measured['keys']) or 'NULL'})"
+    return chosen, f"{key} IN ({text_literals(measured['keys']) or 'NULL'})"
 
 
 def top_k_per_group(
