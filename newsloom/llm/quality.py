@@ -54,6 +54,7 @@ def _per_word(pattern: str) -> str:
 
 
 _MARK = f"[{re.escape(punctuation)}]"
+_MARK_OR_DIGIT = f"[{re.escape(punctuation)}{digits}]"
 _PAIR_HASHES = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1)))"
 
 # They overlap on purpose: the label model learns from objections that coincide.
@@ -62,7 +63,7 @@ LABELLERS = (
     Labeller("punctuation_runs", _per_word(_MARK + "{2,}+"), 0.1, 0.4),
     Labeller("odd_word_endings", _per_word(r"[!?#$%&*+/<=>@^_|~](?!\S)"), 0.1, 0.3),
     Labeller("capitals", _per_word(r"\p{Lu}{2,}+"), 0.1, 0.5),
-    Labeller("wordless_tokens", _per_word(rf"\s[{digits}{re.escape(punctuation)}]++(?!\S)"), 0.1, 0.3),
+    Labeller("wordless_tokens", _per_word(rf"\s{_MARK_OR_DIGIT}++(?!\S)"), 0.1, 0.3),
     Labeller(
         "stutter",
         "size(filter(words, (word, n) -> word = get(words, n + 1))) / size(words)",
