@@ -17,8 +17,8 @@ Configuration = tuple[int, ...]
 # Covering a share s of what is missing of a length multiplies its weight by (1 - s) ** RATE.
 RATE = 0.05
 
-# A knapsack table serves one more configuration for every so many pairs of lengths.
-_PAIRS_PER_REUSE = 1 << 14
+# A knapsack table serves one more configuration for every so many pairs of length and room.
+_CELLS_PER_REUSE = 24_000
 
 
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
@@ -53,21 +53,21 @@ def _dearest_with(first: int, prices: np.ndarray, best: np.ndarray, stock: list[
             return chosen
 
 
-def solve_program(histogram: np.ndarray) -> dict[Configuration, float]:
+def solve_program(histogram: np.ndarray, phases: int | None = None) -> dict[Configuration, float]:
     """Amounts of configurations that cover ``histogram`` exactly, by multiplicative weights.
 
     A length's price is its size times a weight that shrinks as the length gets covered. Each phase
     halves what is missing: as in the scheme of Garg and Könemann, every length that lags behind is
     covered by the dearest configuration that holds it. No length gets more than a phase ahead, and
-    the last phase covers a rest of about one sequence.
+    the last phase covers the rest, by default about one sequence.
     """
     stock = histogram.tolist()
     lengths = np.flatnonzero(histogram)[::-1].tolist()
     sizes = np.arange(len(stock)) / (len(stock) - 1)
     # Short pieces fit anywhere. A slight bias saves them for the gaps that nothing else fills.
     weights = np.exp(RATE * sizes)
-    phases = math.ceil(math.log2(max(sizes @ histogram, 2)))
-    slack, reuses = 1e-6 / 2**phases, 1 + len(lengths) ** 2 // _PAIRS_PER_REUSE
+    phases = phases or math.ceil(math.log2(max(sizes @ histogram, 2)))
+    slack, reuses = 1e-6 / 2**phases, 1 + len(lengths) * len(stock) // _CELLS_PER_REUSE
     missing, amounts, taken = histogram.astype(float).tolist(), Counter(), 0
     for target, floor in pairwise([*(0.5**phase for phase in range(1, phases)), 0, 0]):
         prices = np.where(missing > (floor + slack) * histogram, sizes * weights, -math.inf)
@@ -128,5 +128,12 @@ def round_solution(amounts: dict[Configuration, float], histogram: np.ndarray) -
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter:
-    """Sequences per configuration, for the number of pieces of each length up to the capacity."""
-    return round_solution(solve_program(histogram), histogram)
+    """Sequences per configuration, for the number of pieces of each length up to the capacity.
+
+    Phases share the short pieces out, which pays when they are scarce. When long pieces leave more
+    room than there is to fill, one phase can be better, so a loose plan is compared with that.
+    """
+    plan = round_solution(solve_program(histogram), histogram)
+    if plan.total() <= 1.001 * histogram @ np.linspace(0, 1, len(histogram)) + 1:
+        return plan
+    return min(plan, round_solution(solve_program(histogram, 1), histogram), key=Counter.total)
