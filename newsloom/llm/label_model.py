@@ -25,11 +25,16 @@ class LabelModel:
     accuracy_on_good: np.ndarray
     accuracy_on_bad: np.ndarray
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds of being good for a document of which nothing is known."""
+        return float(np.log(self.good_share / (1 - self.good_share)))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of being good, for each row of votes."""
         on_good, on_bad = self.accuracy_on_good, self.accuracy_on_bad
         log_odds = (
-            np.log(self.good_share / (1 - self.good_share))
+            self.prior_log_odds
             + (votes == GOOD) @ np.log(on_good / (1 - on_bad))
             + (votes == BAD) @ np.log((1 - on_good) / on_bad)
         )

@@ -49,20 +49,20 @@ def fit_logistic(
     values: np.ndarray,
     targets: np.ndarray,
     features: int,
+    intercept: float,
     penalty: float,
-) -> tuple[np.ndarray, float]:
-    """Weights and an intercept that predict the probabilities ``targets``, under a ridge penalty.
+) -> np.ndarray:
+    """Weights that predict the probabilities ``targets``, given an intercept and a ridge penalty.
 
     Each example has the next ``sizes`` of the ``buckets`` and their ``values``, at least one.
     """
     starts, buckets = np.cumsum(sizes) - sizes, buckets.astype(np.intp)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = np.add.reduceat(point[buckets] * values, starts) + point[-1]
+        scores = np.add.reduceat(point[buckets] * values, starts) + intercept
         errors = (logistic(scores) - targets) / len(targets)
         gradient = np.bincount(buckets, errors.repeat(sizes) * values, features)
         loss = np.mean(np.logaddexp(0, scores) - targets * scores) + penalty / 2 * (point @ point)
-        return loss, np.append(gradient, errors.sum()) + penalty * point
+        return loss, gradient + penalty * point
 
-    fitted = _minimize(objective, features + 1)
-    return fitted[:-1], float(fitted[-1])
+    return _minimize(objective, features)

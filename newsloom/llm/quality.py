@@ -112,18 +112,21 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, float]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear scorer over :func:`hashed_features`, and the label model that taught it."""
+    """A linear scorer over :func:`hashed_features`, and the label model that taught it.
+
+    Scores start from that model's prior, so a text of a few words is not rejected for want of
+    evidence.
+    """
 
     labels: LabelModel
     weights: np.ndarray
-    intercept: float
 
     def probability(self, text: bytes) -> float:
         """How likely a text is good; 0 if it has no words."""
         buckets, value = hashed_features(text)
         if not len(buckets):
             return 0.0
-        return float(logistic(self.intercept + value * self.weights[buckets].sum()))
+        return float(logistic(self.labels.prior_log_odds + value * self.weights[buckets].sum()))
 
     def _scored(self, documents: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
@@ -198,7 +201,7 @@ def train_quality_model(
     votes = np.array([pattern["votes"] for pattern in patterns]).reshape(-1, len(labellers))
     labels = LabelModel.fit(votes, np.array([pattern["count"] for pattern in patterns]))
     if not patterns:
-        return QualityModel(labels, np.zeros(FEATURES), 0.0)
+        return QualityModel(labels, np.zeros(FEATURES))
 
     chosen = F.broadcast(voted.orderBy("text_hash").limit(training_texts))
     sample = texts.join(chosen, "text_hash").dropDuplicates(["text_hash"])
@@ -212,5 +215,6 @@ def train_quality_model(
     buckets, values, cast = (
         pc.list_flatten(examples[name]).to_numpy() for name in ("buckets", "values", "votes")
     )
-    targets = labels.posterior(cast.reshape(-1, len(labellers)))
-    return QualityModel(labels, *fit_logistic(sizes, buckets, values, targets, FEATURES, penalty))
+    good = labels.posterior(cast.reshape(-1, len(labellers)))
+    weights = fit_logistic(sizes, buckets, values, good, FEATURES, labels.prior_log_odds, penalty)
+    return QualityModel(labels, weights)

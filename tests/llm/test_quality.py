@@ -30,6 +30,7 @@ def test_a_model_from_a_bounded_sample_judges_held_out_documents(spark, data_dir
     documents = queries.read_corpus(spark, data_dir)
     model = train_quality_model(documents.where("doc_id % 2 = 0"), training_texts=300)
     assert agreement(model.score(documents.where("doc_id % 2 = 1")), data_dir) >= 0.97
+    assert model.probability(b"Brief.") > 0.5
 
 
 def test_query_agrees_with_labels_that_it_never_saw(spark, data_dir):
