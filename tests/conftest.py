@@ -78,5 +78,5 @@ def stored_plans(spark, no_broadcasts, monkeypatch, capsys):
     """A function that gives the plans of all steps stored, or explained, since its last call."""
     frame = type(spark.range(0))
     store = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint", lambda step: step.explain() or store(step))
+    monkeypatch.setattr(frame, "checkpoint", lambda step: step.explain("formatted") or store(step))
     return lambda: capsys.readouterr().out

@@ -345,5 +345,5 @@ def test_a_huge_cap_passes_through_no_single_task_and_no_broadcast(spark, store,
     allowance = Allowance(cycle_cap=10**6, daily_budget=10**6, pace_s=0)
     assert stage.enrich(store, recorded(spark, scripts), allowance, START) == (3, 1)
     plans = stored_plans()
-    assert not re.search(r"TakeOrdered|Coalesce|BroadcastHashJoin \[article_id", plans)
-    assert all("_slice" in window for window in re.findall("Window .*", plans))
+    assert not re.search(r"TakeOrdered|Coalesce|BroadcastHashJoin\n.*article_id", plans)
+    assert all("_slice" in window for window in re.findall(".*windowspecdefinition.*", plans))

@@ -86,7 +86,7 @@ def test_the_alerts_page_reads_only_its_own_articles(plan):
 
 def test_a_search_parses_each_article_once(spark, tiny_dir, stored_plans):
     QUERIES["article_search"](spark, tiny_dir, "urgent%plan")
-    assert len(re.findall("from_json|JsonToStructs", stored_plans())) == 1
+    assert stored_plans().count("from_json") == 1
 
 
 def test_revisions_are_stitched_with_few_shuffles(plan):
