@@ -75,6 +75,7 @@ def test_pieces_of_middle_size_are_packed_without_small_ones_to_fill_gaps():
 def test_pieces_equal_plain_tokenization_on_odd_rows(spark, monkeypatch, name):
     monkeypatch.setattr("newsloom.llm.batches.SLICE_BYTES", 500)
     given = [*odd_documents(), (1, "it's ~ a~b é ́ 1 2 \x1c<|endoftext|>x 12,5%")]
+    given.append((2, "Word word, WORD. Éa, J\u030c. İ. a.. .a <|EndOfText|>. Ⅳ, ß."))
     vocabulary = Vocabulary.installed(name, by_word=name.startswith("word"))
     found = rows(token_pieces(corpus(spark, given, CLASHING), vocabulary, 64))
     assert Counter(tuple(row.values()) for row in found) == Counter(plain_pieces(given, name, 64))
