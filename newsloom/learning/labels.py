@@ -12,8 +12,8 @@ from newsloom import schemas
 from newsloom.functions.expressions import named
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
 from newsloom.operators.ordering import over
-from newsloom.operators.skew import counted_lookup
-from newsloom.session import materialize_measuring
+from newsloom.operators.skew import tiered_lookup
+from newsloom.session import materialize, materialize_measuring
 
 # A term that every article has once. Its rows hold the labels' priors and costs.
 _PRIOR = "'*'"
@@ -50,12 +50,28 @@ def train(examples: Examples, path: str, count_repeats: bool) -> None:
     ).write.parquet(path)
 
 
+def _evidence(occurrences: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's rows for every occurrence, in tasks that can sum them up article by article.
+
+    A term's rows are looked up as one list, and only unpacked beside the article's other terms.
+    """
+    terms = materialize(
+        model.groupBy("term").agg(
+            *named(
+                seen="sum(IF(label IS NULL, 0D, round(expm1(weight))))",
+                weights="collect_list(struct(label, weight, cost))",
+            )
+        )
+    )
+    found = tiered_lookup(occurrences, terms, "seen", "size(weights)", ["term"], "article_id")
+    return found.selectExpr("article_id", "inline(weights)")
+
+
 def classify(articles: DataFrame, path: str, count_repeats: bool, *keep: str) -> DataFrame:
     """Each article's id, the columns ``keep``, and the label ``predicted`` by a saved model."""
     model = articles.sparkSession.read.schema(_MODEL).parquet(path)
-    occurrences = _occurrences(articles, count_repeats, "article_id")
     sums = (
-        counted_lookup(occurrences, model, model.count(), ["term"], "article_id")
+        _evidence(_occurrences(articles, count_repeats, "article_id"), model)
         .groupBy("article_id", "label")
         .agg(*named(weight="sum(weight)", cost="max(cost)"))
     )

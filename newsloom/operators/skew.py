@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import named
 from newsloom.session import shuffle_partitions
 
 # The most rows of a narrow table that are broadcast.
@@ -57,6 +58,29 @@ def counted_lookup(
     return salted_lookup(rows, per_key, keys, spread_by, how)
 
 
+def tiered_lookup(
+    rows: DataFrame, per_key: DataFrame, frequency: str, size: str, keys: Sequence[str], owner: str
+) -> DataFrame:
+    """Join a stored ``per_key`` of any length, with one row per key, where some keys are common.
+
+    The keys of highest ``frequency`` are broadcast, as many as fit if each counts as ``size``
+    narrow rows, so most ``rows`` stay where they are. Only the others go through
+    :func:`salted_lookup`, and those of one ``owner`` come back in one task.
+    """
+    # Four tiers for each doubling, so there are a few hundred at most.
+    tier = f"floor(4 * log2(greatest({frequency}, 1)))"
+    tiers = per_key.groupBy(*named(tier=tier)).agg(*named(size=f"sum({size})"))
+    room = BROADCAST_ROWS
+    for level, needed in sorted(tiers.collect(), reverse=True):
+        room -= needed
+        if room < 0:
+            common = F.broadcast(per_key.where(f"{tier} > {level}"))
+            others = rows.join(common, list(keys), "left_anti")
+            rare = salted_lookup(others, per_key.where(f"{tier} <= {level}"), keys, owner)
+            return rows.join(common, list(keys)).unionByName(rare.repartition(owner))
+    return rows.join(F.broadcast(per_key), list(keys))
+
+
 def concerning(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a batch.
 

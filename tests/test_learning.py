@@ -149,6 +149,27 @@ def test_any_number_of_labels_and_terms_is_learnt(spark, tmp_path, monkeypatch,
     assert learn_label(examples, str(tmp_path / "model"), count_repeats=True).quality == 1
 
 
+@pytest.fixture
+def shuffled_terms(monkeypatch):
+    """Leave room for 100 broadcast rows, and count the terms that are looked up by a shuffle."""
+    shuffled, lookup = Counter(), skew.salted_lookup
+
+    def counting(occurrences, *more):
+        shuffled.update(term for (term,) in tuples(occurrences, "term"))
+        return lookup(occurrences, *more)
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(skew, "salted_lookup", counting)
+    return shuffled
+
+
+def test_a_model_too_large_to_broadcast_shuffles_only_rare_words(spark, tmp_path, shuffled_terms):
+    taught = [(f"{filler(10)} " * 5 + f"name{n}", f"class {n % 3}") for n in range(90)]
+    examples = examples_of(spark, "category", taught, taught)
+    assert learn_label(examples, str(tmp_path / "model"), count_repeats=True).quality == 1
+    assert shuffled_terms == {f"name{n}": 1 for n in range(90)}
+
+
 def test_importance_is_learnt_from_a_rare_word(spark, tmp_path):
     rare = [("earthquake", 10), ("weather", 2)]
     examples = examples_of(spark, "importance", [(filler(2000), 4)] * 20 + rare * 3, rare)
