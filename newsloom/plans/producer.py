@@ -13,7 +13,7 @@ from newsloom.functions.expressions import named
 from newsloom.operators import feeds
 from newsloom.operators.messages import request_bodies, to_records
 from newsloom.operators.skew import salted_lookup
-from newsloom.session import materialize_measuring
+from newsloom.session import materialize_measuring, small_python_batches
 from newsloom.settings import RetryPolicy
 from newsloom.sources.senders import Sender, send_all
 from newsloom.sources.topics import Topic
@@ -96,13 +96,14 @@ def harvest(
     )
     problem = """CASE WHEN NOT decoded THEN 'entry ' || entry_no || ' cannot be decoded'
         WHEN coalesce(entry_no, 0) = 0 THEN problem END"""
-    per_feed, parsed = materialize_measuring(
-        feeds.decode_entries(
-            entries.selectExpr("* EXCEPT (entry)", "polled_at AS fetched_at", "entry.*"),
-            ["feed_url", "problem", "entry_no"],
-        ).selectExpr("* EXCEPT (problem)", f"{problem} AS problem"),
-        unreadable="count(problem)",
-    )
+    with small_python_batches(feed_lists.sparkSession):
+        per_feed, parsed = materialize_measuring(
+            feeds.decode_entries(
+                entries.selectExpr("* EXCEPT (entry)", "polled_at AS fetched_at", "entry.*"),
+                ["feed_url", "problem", "entry_no"],
+            ).selectExpr("* EXCEPT (problem)", f"{problem} AS problem"),
+            unreadable="count(problem)",
+        )
     if parsed["unreadable"]:
         log.warning("documents or entries unreadable=%d", parsed["unreadable"])
 

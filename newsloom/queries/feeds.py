@@ -10,7 +10,12 @@ from newsloom.operators import feeds
 from newsloom.operators.messages import to_records
 from newsloom.plans import producer
 from newsloom.queries.export import Export
-from newsloom.session import materialize, materialize_measuring, scratch_folder
+from newsloom.session import (
+    materialize,
+    materialize_measuring,
+    scratch_folder,
+    small_python_batches,
+)
 from newsloom.settings import RetryPolicy
 from newsloom.sources.dataset import read_table
 from newsloom.sources.folders import qualified
@@ -56,9 +61,10 @@ def _documents(spark: SparkSession, data_dir: str, salvage: bool) -> DataFrame:
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every sound RSS or Atom response. Unreadable bodies are counted in the log."""
-    documents, measured = materialize_measuring(
-        _documents(spark, data_dir, salvage=False), unreadable="count(problem)"
-    )
+    with small_python_batches(spark):
+        documents, measured = materialize_measuring(
+            _documents(spark, data_dir, salvage=False), unreadable="count(problem)"
+        )
     if measured["unreadable"]:
         log.warning("unreadable feed documents: %d", measured["unreadable"])
     return feeds.explode_entries(documents, ["response_id"])

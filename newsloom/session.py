@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,9 @@ from newsloom.functions.expressions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How many bytes of documents a Python worker should have in hand at a time.
+PYTHON_BATCH_BYTES = 1 << 20
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,6 +47,15 @@ def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run meanwhile hand Python about ``PYTHON_BATCH_BYTES`` at a time.
+
+    Spark's own limits suit narrow rows. With whole documents a batch is tens of megabytes, and
+    each worker keeps several times that. A row beyond the limit is still handed over whole.
+    """
+    return by_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(PYTHON_BATCH_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None)

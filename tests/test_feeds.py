@@ -1,8 +1,10 @@
 import json
+import sys
 
 import pytest
 
 from newsloom import schemas
+from newsloom.functions import feed_xml
 from newsloom.operators import feeds
 from newsloom.operators.messages import validate
 from newsloom.queries import feeds as queries
@@ -226,3 +228,16 @@ def test_health_of_an_export(spark, data_dir):
             }
         )
     assert_same_rows(rows(queries.feed_health(spark, data_dir)), expected)
+
+
+def test_a_large_batch_is_never_held_as_parsed_documents(spark, monkeypatch):
+    shared = []
+
+    def count_held(body, salvage):
+        """Every document refers to the same list, so its references count those still held."""
+        return {"problem": str(sys.getrefcount(shared)), "entries": shared}
+
+    monkeypatch.setattr(feed_xml, "_document", count_held)
+    bodies = spark.range(0, 200, 1, 1).selectExpr("id", "binary(repeat('x', 100000)) AS body")
+    held = dict(tuples(feeds.parse_documents(bodies), "id", "int(problem)"))
+    assert list(held) == list(range(200)) and max(held.values()) < 20

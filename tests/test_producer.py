@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from newsloom import schemas
+from newsloom.operators import feeds
 from newsloom.plans import producer
 from newsloom.queries import feeds as queries
 from newsloom.queries.export import Export
@@ -19,7 +20,7 @@ from newsloom.sources import http
 from newsloom.sources.senders import FolderSender, RestProxySender
 from newsloom.sources.tables import local_rows
 from newsloom.sources.topics import FolderTopic, UndeliveredError
-from newsloom.sources.transports import HttpTransport
+from newsloom.sources.transports import HttpTransport, RecordedTransport
 from tests import plain_feeds
 from tests.support import START, assert_same_rows, rows, run_sql, tuples
 
@@ -231,3 +232,38 @@ def test_a_feed_with_many_listings_is_copied_out_by_many_tasks(spark, many_tasks
     crop = harvest_of(spark, "http://hot.example," * 400, lambda request: answer)
     per_task = crop.messages.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert crop.fetched == 800 and max(tuples(per_task, "count")) < (200,)
+
+
+def weigh_batches(monkeypatch, module, step, log):
+    """A function that gives the bytes of each batch in which a step's input has reached Python."""
+    original = getattr(module, step)
+
+    def weigh(batches):
+        for batch in batches:
+            with open(log, "a") as file:
+                file.write(f"{batch.nbytes}\n")
+            yield batch
+
+    monkeypatch.setattr(
+        module, step, lambda frame, *more: original(frame.mapInArrow(weigh, frame.schema), *more)
+    )
+    return lambda: [int(line) for line in log.read_text().split()]
+
+
+def bulky_harvest(spark, producers):
+    """Each producer lists one feed, whose only entry is 100 kB of filler made up for the test."""
+    numbers = spark.range(producers).selectExpr("id", "'http://a.example/' || id AS feed_url")
+    head, tail = feed_with("|").body.decode().split("|")
+    responses = numbers.selectExpr(
+        *("id AS response_id", "feed_url", "timestamp_seconds(0) AS polled_at"),
+        *("1 AS attempt", "200 AS http_status", "1 AS wait_ms"),
+        f"binary('{head}' || repeat('x', 100000) || id || '{tail}') AS body",
+    )
+    lists = numbers.selectExpr("id AS producer_id", "feed_url AS feed_urls")
+    return producer.harvest(lists, RecordedTransport(responses))
+
+
+def test_documents_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    sizes = weigh_batches(monkeypatch, feeds, "parse_documents", tmp_path / "batches")
+    assert bulky_harvest(spark, 400).fetched == 400
+    assert sum(sizes()) > 40_000_000 and max(sizes()) < 1_500_000
