@@ -170,6 +170,22 @@ def test_a_model_too_large_to_broadcast_shuffles_only_rare_words(spark, tmp_path
     assert shuffled_terms == {f"name{n}": 1 for n in range(90)}
 
 
+def test_a_tone_is_judged_by_common_and_rare_words_together(spark, tmp_path, shuffled_terms):
+    taught = [(f"good up{n}", "positive") for n in range(40)]
+    taught += [(f"bad down{n}", "negative") for n in range(40)]
+    asked = [
+        ("good bad bad up1", "positive"),
+        ("good good bad down1", "negative"),
+        ("good down2 unheard", "positive"),
+        ("bad up2 up3 up4 up5 up6 up7", "positive"),
+        ("", "negative"),
+    ]
+    examples = examples_of(spark, "sentiment", taught, asked)
+    evaluation = learn_label(examples, str(tmp_path / "model"), count_repeats=False)
+    assert evaluation.quality == 1 and evaluation.predictions.count() == len(asked)
+    assert set(shuffled_terms) == {"down1", "down2", "unheard", *(f"up{n}" for n in range(1, 8))}
+
+
 def test_importance_is_learnt_from_a_rare_word(spark, tmp_path):
     rare = [("earthquake", 10), ("weather", 2)]
     examples = examples_of(spark, "importance", [(filler(2000), 4)] * 20 + rare * 3, rare)
