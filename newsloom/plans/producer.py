@@ -145,9 +145,10 @@ def post(
     bodies = request_bodies(counted, messages, keys, ["list_pos", "entry_no"])
     name = ", ".join(key.replace("polled_at", "unix_micros(polled_at)") for key in keys)
     requests = bodies.selectExpr("*", f"concat_ws('-', {name}) AS request_name")
-    sent, measured = materialize_measuring(
-        send_all(requests, sender, policy), published="coalesce(sum(published), 0)"
-    )
+    with small_python_batches(requests.sparkSession):
+        sent, measured = materialize_measuring(
+            send_all(requests, sender, policy), published="coalesce(sum(published), 0)"
+        )
     receipts = sent.selectExpr(*keys, "fetched", "published", "keys_digest", "body")
     return _report(receipts, crop, measured["published"])
 

@@ -267,3 +267,10 @@ def test_documents_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
     sizes = weigh_batches(monkeypatch, feeds, "parse_documents", tmp_path / "batches")
     assert bulky_harvest(spark, 400).fetched == 400
     assert sum(sizes()) > 40_000_000 and max(sizes()) < 1_500_000
+
+
+def test_request_bodies_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    sizes = weigh_batches(monkeypatch, producer, "send_all", tmp_path / "batches")
+    report = producer.post(bulky_harvest(spark, 400), FolderSender(str(tmp_path / "endpoint")))
+    assert report.published == len(list((tmp_path / "endpoint").iterdir())) == 400
+    assert sum(sizes()) > 40_000_000 and max(sizes()) < 1_500_000
