@@ -7,13 +7,16 @@ row's ``weight``; the second is the label's ``cost`` for each known term of an a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsloom import schemas
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, struct
 from newsloom.learning.examples import TERMS, Evaluation, Examples, evaluate
 from newsloom.operators.ordering import over
 from newsloom.operators.skew import tiered_lookup
 from newsloom.session import materialize, materialize_measuring
+from newsloom.sources.tables import local_rows
 
 # A term that every article has once. Its rows hold the labels' priors and costs.
 _PRIOR = "'*'"
@@ -23,6 +26,13 @@ _MODEL = schemas.record(
     term=schemas.STRING, label=schemas.STRING, weight=schemas.DOUBLE, cost=schemas.DOUBLE
 )
 
+# For scoring, each label has a slot; slot 0 counts the known terms. An article's sums are shuffled
+# in pages of this many slots, since its id takes more room than a sum.
+_PAGE_SLOTS = 32
+
+_LABEL = schemas.record(slot=schemas.INT, label=schemas.STRING, cost=schemas.DOUBLE)
+_PAGE = schemas.record(page=schemas.LONG, labels=ArrayType(_LABEL))
+
 
 def _occurrences(articles: DataFrame, count_repeats: bool, *keep: str) -> DataFrame:
     terms = TERMS if count_repeats else f"array_distinct({TERMS})"
@@ -50,16 +60,18 @@ def train(examples: Examples, path: str, count_repeats: bool) -> None:
     ).write.parquet(path)
 
 
-def _evidence(occurrences: DataFrame, model: DataFrame) -> DataFrame:
-    """The model's rows for every occurrence, in tasks that can sum them up article by article.
+def _evidence(occurrences: DataFrame, model: DataFrame, labels: list[dict]) -> DataFrame:
+    """The ``weight`` that each occurrence adds to each ``slot`` of its article.
 
-    A term's rows are looked up as one list, and only unpacked beside the article's other terms.
+    A term's rows are looked up as one list, and only unpacked where they are summed.
     """
+    slots = local_rows(model.sparkSession, labels, _LABEL).select("label", "slot")
+    slotted = model.join(F.broadcast(slots), "label", "left").fillna({"slot": 0})
     terms = materialize(
-        model.groupBy("term").agg(
+        slotted.groupBy("term").agg(
             *named(
                 seen="sum(IF(label IS NULL, 0D, round(expm1(weight))))",
-                weights="collect_list(struct(label, weight, cost))",
+                weights="collect_list(struct(slot, weight))",
             )
         )
     )
@@ -67,21 +79,43 @@ def _evidence(occurrences: DataFrame, model: DataFrame) -> DataFrame:
     return found.selectExpr("article_id", "inline(weights)")
 
 
+def _page_sums(evidence: DataFrame, labels: list[dict]) -> DataFrame:
+    """For each article and page: its ``labels``, their ``sums`` and the count ``known_terms``."""
+    width = min(len(labels), _PAGE_SLOTS)
+    pages = [
+        {"page": first // width, "labels": labels[first : first + width]}
+        for first in range(0, len(labels), width)
+    ]
+    # A constant is left out of the shuffle's key, so later steps by article need no other shuffle.
+    page = f"slot DIV {width}" if len(pages) > 1 else "0L"
+    sums = ", ".join(f"sum(IF(slot % {width} = {place}, weight, 0D))" for place in range(width))
+    known_terms = f"sum(IF(page = 0, sums[0], 0D)) {over(['article_id'])}"
+    return (
+        evidence.groupBy("article_id", *named(page=page))
+        .agg(*named(sums=f"array({sums})"))
+        .selectExpr("*", f"{known_terms} AS known_terms")
+        .join(F.broadcast(local_rows(evidence.sparkSession, pages, _PAGE)), "page")
+    )
+
+
 def classify(articles: DataFrame, path: str, count_repeats: bool, *keep: str) -> DataFrame:
     """Each article's id, the columns ``keep``, and the label ``predicted`` by a saved model."""
     model = articles.sparkSession.read.schema(_MODEL).parquet(path)
-    sums = (
-        _evidence(_occurrences(articles, count_repeats, "article_id"), model)
-        .groupBy("article_id", "label")
-        .agg(*named(weight="sum(weight)", cost="max(cost)"))
-    )
-    known_terms = f"sum(IF(label IS NULL, weight, 0D)) {over(['article_id'])}"
+    costs = model.where(f"term = {_PRIOR}").select("label", "cost").collect()
+    labels = [
+        {"slot": slot, "label": label, "cost": cost}
+        for slot, (label, cost) in enumerate([(None, None), *sorted(costs)])
+    ]
+    evidence = _evidence(_occurrences(articles, count_repeats, "article_id"), model, labels)
     # Rounded, so that the order in which tasks summed the weights cannot break ties.
+    choice = struct(loss="round(one.cost * known_terms - weight, 6)", label="one.label")
+    choices = f"zip_with(labels, sums, (one, weight) -> {choice})"
+    page_best = f"array_min(filter({choices}, choice -> choice.label IS NOT NULL))"
     best = (
-        sums.selectExpr("*", f"round(cost * {known_terms} - weight, 6) AS loss")
-        .where("label IS NOT NULL")
+        _page_sums(evidence, labels)
+        .selectExpr("article_id", f"{page_best} AS choice")
         .groupBy("article_id")
-        .agg(*named(predicted="min_by(label, struct(loss, label))"))
+        .agg(*named(predicted="min(choice).label"))
     )
     return articles.select("article_id", *keep).join(best, "article_id")
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.session import shuffle_partitions
+from newsloom.operators import bloom
+from newsloom.session import materialize_measuring, shuffle_partitions
 
 # The most rows of a narrow table that are broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# The most blocks of a Bloom filter that are broadcast: 64 MB, which hold some 30 million keys.
+BROADCAST_BLOCKS = 16_384
+
 
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits, ahead of costly work on each row.
@@ -31,14 +35,38 @@ def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT) AS _salt")
 
 
+def _possible_matches(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in a stored ``per_key``, and few others, without moving any."""
+    # Equal values of different types have different hashes.
+    if rows.select(*keys).dtypes != per_key.select(*keys).dtypes:
+        return rows
+    key = f"xxhash64({', '.join(keys)})"
+    known, measured = materialize_measuring(bloom.build_filter(per_key, key), blocks="count(*)")
+    if measured["blocks"] > BROADCAST_BLOCKS:
+        return rows
+    keyed = rows.selectExpr("struct(*) AS whole", f"{key} AS key")
+    tested = bloom.with_membership(keyed, "key", F.broadcast(known), "possible")
+    return tested.where("possible").select("whole.*")
+
+
 def salted_lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    screen: bool = False,
 ) -> DataFrame:
     """Join ``per_key``, which has few rows per key, to ``rows``, where one key may dominate.
 
     Each row of ``per_key`` is copied only to the salts that its key really has, so the work stays
     proportional to ``rows`` and nothing needs to know beforehand which keys are hot.
+
+    With ``screen``, an inner join first drops the rows that a Bloom filter of ``per_key`` rules
+    out. That pays where many rows have no match and ``per_key`` is stored.
     """
+    if screen and how == "inner":
+        rows = _possible_matches(rows, per_key, keys)
     salted = with_salt(rows, spread_by)
     copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -65,7 +93,7 @@ def tiered_lookup(
 
     The keys of highest ``frequency`` are broadcast, as many as fit if each counts as ``size``
     narrow rows, so most ``rows`` stay where they are. Only the others go through
-    :func:`salted_lookup`, and those of one ``owner`` come back in one task.
+    :func:`salted_lookup`, spread by their ``owner`` and screened, so unknown keys hardly travel.
     """
     # Four tiers for each doubling, so there are a few hundred at most.
     tier = f"floor(4 * log2(greatest({frequency}, 1)))"
@@ -76,8 +104,9 @@ def tiered_lookup(
         if room < 0:
             common = F.broadcast(per_key.where(f"{tier} > {level}"))
             others = rows.join(common, list(keys), "left_anti")
-            rare = salted_lookup(others, per_key.where(f"{tier} <= {level}"), keys, owner)
-            return rows.join(common, list(keys)).unionByName(rare.repartition(owner))
+            rare = per_key.where(f"{tier} <= {level}")
+            found = salted_lookup(others, rare, keys, owner, "inner", True)
+            return rows.join(common, list(keys)).unionByName(found)
     return rows.join(F.broadcast(per_key), list(keys))
 
 

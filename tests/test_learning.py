@@ -1,6 +1,9 @@
 """The learnt models beat simple baselines on articles that they have not seen."""
 
+import re
 from collections import Counter, defaultdict
+from math import log
+from random import Random
 from statistics import mean
 
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from newsloom import schemas
 from newsloom.learning import importance, keywords, topics
 from newsloom.learning.examples import split_examples
-from newsloom.learning.labels import learn_label
+from newsloom.learning.labels import classify, learn_label, train
 from newsloom.operators import skew
 from newsloom.queries import learning
 from newsloom.sources.tables import local_rows
@@ -186,6 +189,62 @@ def test_a_tone_is_judged_by_common_and_rare_words_together(spark, tmp_path, shu
     assert set(shuffled_terms) == {"down1", "down2", "unheard", *(f"up{n}" for n in range(1, 8))}
 
 
+def test_words_that_a_large_model_never_saw_are_not_shuffled(spark, tmp_path, monkeypatch):
+    salted, with_salt = [], skew.with_salt
+
+    def recording(occurrences, spread_by):
+        salted.extend(term for (term,) in tuples(occurrences, "term"))
+        return with_salt(occurrences, spread_by)
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(skew, "with_salt", recording)
+    taught = [(f"up{n}", "positive") for n in range(40)]
+    taught += [(f"down{n}", "negative") for n in range(40)]
+    asked = [(f"up1 {filler(200)}", "positive"), (f"{filler(200)} down1", "negative")]
+    examples = examples_of(spark, "sentiment", taught, asked)
+    assert learn_label(examples, str(tmp_path / "model"), count_repeats=False).quality == 1
+    assert salted == ["down1", "up1"]
+
+
+def test_the_scores_of_all_tones_share_one_shuffle(spark, tmp_path, no_broadcasts, capsys):
+    tones = [("good", "positive"), ("bad", "negative"), ("plain", "neutral")]
+    examples, path = examples_of(spark, "sentiment", tones, tones), str(tmp_path / "model")
+    train(examples, path, count_repeats=False)
+    classify(examples.others, path, count_repeats=False).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    # One for the scores, and one for the columns that are kept beside them.
+    assert [re.sub(r"#\d+", "", keys) for keys in shuffles] == ["article_id", "article_id"]
+
+
+@pytest.mark.parametrize("classes", [1, 31, 32, 70])
+def test_labels_are_those_of_plain_naive_bayes(spark, tmp_path, monkeypatch, many_tasks, classes):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 200)
+    chance = Random(classes)
+
+    def text(vocabulary):
+        return " ".join(chance.choices(filler(vocabulary).split(), k=chance.randrange(12)))
+
+    taught = [(text(200), f"class {n % classes}") for n in range(150)]
+    asked = [text(300) for _ in range(100)]
+    articles, counts = Counter(label for _, label in taught), defaultdict(Counter)
+    for words, label in taught:
+        counts[label].update([*words.split(), "source:"])
+    known = set().union(*counts.values())
+
+    def loss(words, label):
+        total = counts[label].total() + len(known)
+        terms = [term for term in [*words.split(), "source:"] if term in known]
+        likelihood = sum(log((counts[label][term] + 1) / total) for term in terms)
+        return round(-log(articles[label] + 1) - likelihood, 6)
+
+    examples = examples_of(spark, "category", taught, [(words, "class 0") for words in asked])
+    evaluation = learn_label(examples, str(tmp_path / "model"), count_repeats=True)
+    assert tuples(evaluation.predictions, "article_id", "predicted") == [
+        (str(n), min((loss(words, label), label) for label in articles)[1])
+        for n, words in enumerate(asked, len(taught))
+    ]
+
+
 def test_importance_is_learnt_from_a_rare_word(spark, tmp_path):
     rare = [("earthquake", 10), ("weather", 2)]
     examples = examples_of(spark, "importance", [(filler(2000), 4)] * 20 + rare * 3, rare)

@@ -124,3 +124,21 @@ def test_a_salted_lookup_equals_a_join(spark, events, how):
     assert tuples(salted_lookup(frame, sizes, ["key"], "time", how), *columns) == tuples(
         frame.join(sizes, "key", how), *columns
     )
+
+
+@pytest.mark.parametrize(
+    ("how", "key_type", "known", "blocks"),
+    [
+        ("inner", "BIGINT", 3000, 100),
+        ("inner", "BIGINT", 3000, 1),
+        ("inner", "BIGINT", 0, 100),
+        ("inner", "INT", 3000, 100),
+        ("left", "BIGINT", 3000, 100),
+    ],
+)
+def test_a_screened_lookup_loses_no_row(spark, monkeypatch, how, key_type, known, blocks):
+    monkeypatch.setattr("newsloom.operators.skew.BROADCAST_BLOCKS", blocks)
+    frame = spark.range(8000).selectExpr("id", "nullif(id % 5000, 7) AS key")
+    doubles = spark.range(known).selectExpr(f"CAST(id AS {key_type}) AS key", "2 * id AS twice")
+    screened = salted_lookup(frame, doubles, ["key"], "id", how, screen=True)
+    assert tuples(screened) == tuples(frame.join(doubles, "key", how))
