embedding_neighbours: let a task's queries walk the kd-tree together

Symptom: Nearest-neighbour search spent most of its CPU in Python, 1,031 of 1,189 CPU seconds a GB on 51,282 vectors.
Evidence: The search stage took 22 task seconds, 1 of them in the JVM. Each query walked the tree alone and copied every leaf's points and candidate vectors for itself.
Fix: Queries that reach a leaf in the same step share one matrix product for distances and one to rule out low scores; the rest are scored exactly as before. Leaf order, stopping test and results are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 200 -> 156 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4878 -> 1001 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 186 -> 147 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,21 @@ LEAF_POINTS = 128
 # A walk takes one leaf at first, and then as many as it has seen, up to this many at a step.
 LEAVES_PER_STEP = 16
 
+# At most so many origins visit a leaf together, however many of them reach it in one step.
+ORIGINS_PER_VISIT = 512
+
+
+class Visit(NamedTuple):
+    """The numbers of some ``origins``, a leaf's ``rows``, and the matrix of their ``distances``.
+
+    No point that an origin meets from this step on is nearer to it than its entry in ``bounds``.
+    """
+
+    origins: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    distances: np.ndarray
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -41,15 +57,49 @@ class KdTree:
         held = np.where(rows[..., None] >= 0, points[rows], np.nan)
         return cls(rows, held, np.nanmin(held, axis=1), np.nanmax(held, axis=1))
 
-    def walk(self, origin: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Visit the leaves best first, by the distance from ``origin`` to their boxes.
+    def walk(self, origins: np.ndarray, radii: np.ndarray | float = np.inf) -> Iterator:
+        """Visit the leaves best first, by the distance from each of ``origins`` to their boxes.
 
-        Each step gives a bound that no point still to come is nearer than, and the rows of the
-        next leaves with their distances. All distances are squared.
+        Each step gives its visits, in which the origins that reach the same leaf are measured
+        together. An origin stops once its bound exceeds its radius, and the caller may lower
+        ``radii`` in place between steps. A single origin just gives the bound, rows and distances
+        of one leaf after another. All distances are squared.
         """
-        to_box = np.square(np.clip(origin, self.low, self.high) - origin).sum(axis=1)
-        order, seen = np.argsort(to_box, kind="stable"), 0
-        while len(leaves := order[seen : seen + min(seen + 1, LEAVES_PER_STEP)]):
-            gaps = self.points[leaves].reshape(-1, len(origin)) - origin
-            yield to_box[leaves[0]], self.rows[leaves].ravel(), np.einsum("nd,nd->n", gaps, gaps)
-            seen += len(leaves)
+        matrix = np.atleast_2d(origins)
+        steps = self._steps(matrix, np.broadcast_to(radii, len(matrix)))
+        if origins.ndim == 1:
+            return ((v.bounds[0], v.rows, v.distances[0]) for visits in steps for v in visits)
+        return steps
+
+    def _routes(self, origins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each step, every origin's bound and the leaves that it would take."""
+        to_box = np.empty((len(origins), len(self.rows)))
+        for leaf, box in enumerate(zip(self.low, self.high, strict=True)):
+            to_box[:, leaf] = np.square(np.clip(origins, *box) - origins).sum(axis=1)
+        order, seen, routes = np.argsort(to_box, axis=1, kind="stable"), 0, []
+        while (leaves := order[:, seen : seen + min(seen + 1, LEAVES_PER_STEP)]).size:
+            routes.append((to_box[np.arange(len(origins)), leaves[:, 0]], leaves))
+            seen += leaves.shape[1]
+        return routes
+
+    def _steps(self, origins: np.ndarray, radii: np.ndarray) -> Iterator[Iterator[Visit]]:
+        for bounds, leaves in self._routes(origins):
+            if not len(walking := np.flatnonzero(bounds <= radii)):
+                return
+            reached = np.zeros((len(self.rows), len(origins)), bool)
+            reached[leaves[walking], walking[:, None]] = True
+            yield self._visits(origins, bounds, reached)
+
+    def _visits(
+        self, origins: np.ndarray, bounds: np.ndarray, reached: np.ndarray
+    ) -> Iterator[Visit]:
+        norms = np.square(origins).sum(axis=1)
+        for leaf in np.flatnonzero(reached.any(axis=1)):
+            held, visitors = self.rows[leaf] >= 0, np.flatnonzero(reached[leaf])
+            rows, points = self.rows[leaf, held], self.points[leaf, held]
+            for first in range(0, len(visitors), ORIGINS_PER_VISIT):
+                group = visitors[first : first + ORIGINS_PER_VISIT]
+                distances = origins[group] @ (-2 * points.T)
+                distances += norms[group, None]
+                distances += np.square(points).sum(axis=1)
+                yield Visit(group, bounds[group], rows, distances)

@@ -3,20 +3,22 @@
 Vectors are projected onto a few Gaussian directions and indexed by a kd-tree. The Gaussian is
 2-stable, so a pair's squared projected distance over its true one follows a chi-square law. A query
 walks the tree outwards and verifies what it meets. It stops once a vector nearer than its k-th best
-would, with the chosen confidence, have been met already.
+would, with the chosen confidence, have been met already. A task's queries walk in step, so those
+that reach the same leaf share its matrix products.
 
 Inner products become distances by scaling the vectors into the unit ball and lifting them onto
 its sphere with one more coordinate.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from newsloom.llm.kd_tree import KdTree
+from newsloom.llm.kd_tree import KdTree, Visit
 from newsloom.operators.ordering import top_k_per_group
 from newsloom.session import materialize_measuring
 
@@ -25,7 +27,11 @@ BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 BLOCK_BYTES = 64 << 20
 
-# Added to squared distances on the unit sphere, so that rounding loses no tie.
+# Candidates are ranked once this many have gathered, and scored this many at a time.
+_RANKED_TOGETHER = 16_384
+_SCORED_TOGETHER = 512
+
+# Allowed on squared distances and scores on the unit sphere, so that rounding loses no tie.
 _SLACK = 1e-9
 
 _FOUND = pa.schema(
@@ -58,6 +64,64 @@ def _in_unit_ball(vectors: np.ndarray, axis: int | None) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).max(axis=axis, keepdims=True)
 
 
+class _Ranking:
+    """Per query, the ``rows`` and ``scores`` of the best ``k`` vectors so far, the best first.
+
+    A free place has the score minus infinity and a row beyond the last, so it loses every tie.
+    """
+
+    def __init__(self, query_rows: pa.Table, vector_rows: pa.Table, k: int) -> None:
+        self.queries, self.vectors = _matrix(query_rows), _matrix(vector_rows)
+        self.query_ids, self.vector_ids = query_rows["id"].to_numpy(), vector_rows["id"].to_numpy()
+        shape = (len(query_rows), min(k, len(vector_rows)))
+        self.rows, self.scores = np.full(shape, len(vector_rows)), np.full(shape, -math.inf)
+
+    def taken(self) -> np.ndarray:
+        """Which places hold a vector."""
+        return self.rows < len(self.vectors)
+
+    def candidates(
+        self, visits: Iterable[Visit], radii: np.ndarray, margins: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Batches of queries and rows that lie within ``radii`` and may beat the last place.
+
+        A matrix product can round the scores of equal vectors differently, so it only rules out
+        those that fall short by more than ``margins``.
+        """
+        pairs, count = [], 0
+        for query, _, row, distances in visits:
+            near = distances <= radii[query, None]
+            asking, wanted = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            query, row = query[asking], row[wanted]
+            floors = self.scores[query, -1] - margins[query]
+            beaten = self.queries[query] @ self.vectors[row].T < floors[:, None]
+            who, which = np.unravel_index(np.flatnonzero(~beaten), beaten.shape)
+            within = near[asking[who], wanted[which]]
+            pairs.append((query[who[within]], row[which[within]]))
+            count += np.count_nonzero(within)
+            if count >= _RANKED_TOGETHER:
+                yield np.hstack(pairs)
+                pairs, count = [], 0
+        if count:
+            yield np.hstack(pairs)
+
+    def offer(self, query: np.ndarray, row: np.ndarray) -> None:
+        """Score these pairs exactly and keep each query's best. Ties go to the smaller row."""
+        score = np.empty(len(row))
+        for first in range(0, len(row), _SCORED_TOGETHER):
+            some = slice(first, first + _SCORED_TOGETHER)
+            score[some] = np.einsum("nd,nd->n", self.vectors[row[some]], self.queries[query[some]])
+        good = (score >= self.scores[query, -1]) & (self.vector_ids[row] != self.query_ids[query])
+
+        changed, places = np.unique(query[good]), self.rows.shape[1]
+        query = np.append(changed.repeat(places), query[good])
+        row = np.append(self.rows[changed], row[good])
+        score = np.append(self.scores[changed], score[good])
+        order = np.lexsort([row, -score, query])
+        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(places)]
+        self.rows[changed], self.scores[changed] = row[best], score[best]
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search of one block of queries in one block of vectors."""
@@ -81,29 +145,21 @@ class _Search:
         if not len(query_rows) or not len(vector_rows):
             return _FOUND.empty_table()
         vector_rows = vector_rows.sort_by([("id", "ascending"), ("key", "ascending")])
-        queries, vectors = _matrix(query_rows), _matrix(vector_rows)
-        query_ids, vector_ids = query_rows["id"].to_numpy(), vector_rows["id"].to_numpy()
-        origins, points, top_scores = self._project(queries, vectors)
-        tree = KdTree.of(points)
-
-        def search(query: int) -> tuple[np.ndarray, ...]:
-            best, scores, radius = np.empty(0, np.int64), np.empty(0), math.inf
-            for bound, rows, distances in tree.walk(origins[query]):
-                if bound > radius:
-                    break
-                rows = rows.compress(distances <= radius)
-                rows = rows[vector_ids[rows] != query_ids[query]]
-                exact = np.einsum("nd,d->n", vectors.take(rows, axis=0), queries[query])
-                good = exact >= (scores[-1] if len(best) == self.k else -math.inf)
-                best, scores = np.append(best, rows[good]), np.append(scores, exact[good])
-                first = np.lexsort([best, -scores])[: self.k]
-                best, scores = best[first], scores[first]
-                if len(best) == self.k:
-                    radius = self.quantile * (2 - 2 * scores[-1] / top_scores[query] + _SLACK)
-            return np.full(len(best), query), best, scores
-
-        query, row, score = map(np.concatenate, zip(*map(search, range(len(queries))), strict=True))
-        columns = [query_ids[query], query_rows["key"].take(query), vector_ids[row], score]
+        origins, points, top_scores = self._project(_matrix(query_rows), _matrix(vector_rows))
+        best = _Ranking(query_rows, vector_rows, self.k)
+        radii = np.full(len(origins), math.inf)
+        margins = _SLACK * top_scores + np.finfo(float).tiny
+        for visits in KdTree.of(points).walk(origins, radii):
+            for query, row in best.candidates(visits, radii, margins):
+                best.offer(query, row)
+            full = best.taken()[:, -1]
+            last = best.scores[full, -1]
+            radii[full] = self.quantile * (2 - 2 * last / top_scores[full] + _SLACK)
+
+        query, place = np.nonzero(best.taken())
+        row, score = best.rows[query, place], best.scores[query, place]
+        keys = query_rows["key"].take(query)
+        columns = [best.query_ids[query], keys, best.vector_ids[row], score]
         return pa.table(columns, schema=_FOUND)
 
 

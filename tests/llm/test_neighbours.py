@@ -2,9 +2,10 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from newsloom.llm import neighbours, queries
+from newsloom.llm import kd_tree, neighbours, queries
 from newsloom.llm.kd_tree import KdTree
 from newsloom.llm.neighbours import chi_square_quantile, nearest_neighbours
 from tests.support import exported, rows, tuples
@@ -27,6 +28,14 @@ def recall(found, vectors, k):
     return hits / (k * len(answers))
 
 
+def searched(vectors, asked, k):
+    """What one task finds for the rows ``asked`` among ``vectors``."""
+    ids = np.arange(len(vectors))
+    block = pa.table({"id": ids, "key": ids, "vector": vectors.tolist()})
+    search = neighbours._Search(k, 12, chi_square_quantile(0.95, 12), seed=0)
+    return search.run(block.take(list(asked)), block).to_pylist()
+
+
 @pytest.mark.parametrize(("degrees", "value"), [(1, 3.841), (6, 12.592), (12, 21.026)])
 def test_chi_square_quantiles_equal_the_tables(degrees, value):
     assert chi_square_quantile(0.95, degrees) == pytest.approx(value, abs=1e-3)
@@ -42,6 +51,31 @@ def test_a_walk_meets_every_point_once_and_none_nearer_than_its_bound():
     assert sorted(met) == list(range(5001)) and bounds == sorted(bounds)
 
 
+def test_origins_share_their_visits_and_stop_at_their_own_radii(monkeypatch):
+    monkeypatch.setattr(kd_tree, "ORIGINS_PER_VISIT", 50)
+    points = np.random.default_rng(0).standard_normal((5001, 3))
+    tree, radii = KdTree.of(points), np.full(400, math.inf)
+    met, sizes = np.zeros((400, 5001), int), []
+    for visits in tree.walk(points[:400], radii):
+        for visit in visits:
+            met[np.ix_(visit.origins, visit.rows)] += 1
+            sizes.append(len(visit.origins))
+        radii[0] = 0.1
+    near = np.square(points - points[0]).sum(axis=1) <= 0.1
+    assert (met[1:] == 1).all() and met[0, near].all() and met[0].sum() < 2500
+    assert max(sizes) == 50 and len(sizes) < sum(sizes) / 10
+
+
+def test_queries_find_together_what_each_finds_alone(monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = draw.standard_normal((1500, 9)) * draw.uniform(0.2, 3, (1500, 1))
+    vectors[::5] = 4 * vectors[0]
+    asked = range(0, 1500, 37)
+    alone = [row for query in asked for row in searched(vectors, [query], 7)]
+    monkeypatch.setattr(neighbours, "_RANKED_TOGETHER", 100)
+    assert searched(vectors, asked, 7) == alone
+
+
 def test_recall_over_several_blocks_and_unequal_norms(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 1500)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 80)
@@ -63,6 +97,12 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     assert not rows(nearest_neighbours(given, given.limit(0)))
 
 
+def test_vectors_under_one_id_are_ranked_apart_and_never_meet(spark):
+    given = table(spark, [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 2.0]), (2, [1.0, 4.0])])
+    found = nearest_neighbours(given.where("vec_id = 1"), given)
+    assert tuples(found) == [(1, 1, 2, 3.0), (1, 1, 2, 4.0), (1, 2, 2, 1.0), (1, 2, 2, 2.0)]
+
+
 def test_many_equal_vectors_give_the_smallest_ids(spark):
     given = table(spark, ((n, [0.1, 0.7, 0.3]) for n in range(600)))
     found = nearest_neighbours(given.where("vec_id = 1"), given, 3)
