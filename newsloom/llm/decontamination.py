benchmark_overlap: split texts at a plain list of separators

Symptom: Decontamination took 436 CPU seconds a GB on 0.51 GB of documents, nearly all in the JVM.
Evidence: The stage that only counts words took 96 task seconds, and the one that also hashes and probes them 122. Both matched every character against a class of ranges, which Java tests slowly.
Fix: The same separators are listed one by one, so Java looks them up in a table, and texts are split at them instead of extracting each word. The words are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 889 -> 334 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6817 -> 1540 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 33 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 390 -> 240 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,12 +18,15 @@ from newsloom.llm.corpus import ascii_lower, keyed, unpacked
 from newsloom.llm.spans import covered, matches, merged, replaced
 from newsloom.session import materialize, materialize_measuring
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks such characters up in a table, and is several times slower on ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+WORD = f"[^{_SEPARATORS}]+"
 
 # The most windows, in bytes, that are broadcast at once. A larger benchmark takes several scans.
 BROADCAST_BYTES = 128 << 20
 
-_WORDS = once(f"regexp_extract_all(text, {text_literal(WORD)}, 0)")
+_WORDS = f"array_remove(split(text, {text_literal(f'[{_SEPARATORS}]+')}), '')"
 
 # Words that are equal with A to Z folded are also equal with all letters folded, which is faster.
 _HASHES = once("transform(words, word -> hash(lower(word)))")
@@ -36,7 +39,7 @@ _PHRASE = ascii_lower("array_join(slice(words, start + 1, width), ' ')")
 def _windows(texts: DataFrame, key: str, widths: str) -> DataFrame:
     """A row for each ``start`` in a text's ``words``, for each ``width`` among ``widths``."""
     return (
-        texts.selectExpr(key, f"{_WORDS} AS words")
+        texts.selectExpr(key, f"{once(_WORDS)} AS words")
         .selectExpr("*", f"{_HASHES} AS hashes")
         .selectExpr("*", f"explode(filter({widths}, n -> n BETWEEN 1 AND size(words))) AS width")
         .selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
@@ -105,7 +108,7 @@ def measure_contamination(
     Adds ``n_words``, the ``hit_spans`` of word positions that lie in a window, their size
     ``n_hit``, and the sorted ``item_ids`` of those windows.
     """
-    n_words = f"CAST(regexp_count(text, {text_literal(WORD)}) AS BIGINT)"
+    n_words = f"CAST(size({_WORDS}) AS BIGINT)"
     return unpacked(
         _with_leaks(documents, benchmark, window, n_words=n_words),
         n_words="n_words",

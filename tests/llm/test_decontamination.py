@@ -1,3 +1,5 @@
+import re
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -56,6 +58,21 @@ def test_odd_rows_stay_and_leaks_go(spark, benchmark):
     assert tuples(kept) == tuples(corpus(spark, odd_documents(), CLASHING))
 
 
+def test_words_end_at_every_ascii_character_but_letters_and_digits(spark, benchmark):
+    marks = [*map(chr, range(258)), "\u2003", "\ufeff", "😀"]
+    given = [*enumerate(f"{m}a{m}{m}b{m}c{m}" for m in marks), *odd_documents()]
+    found = tuples(measure_contamination(corpus(spark, given), benchmark), "text", "n_words")
+    assert len(found) == len(given)
+    for text, n_words in found:
+        assert n_words == len(re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text or ""))
+
+
+def test_texts_are_split_without_character_ranges(spark, benchmark, stored_plans):
+    measure_contamination(corpus(spark, LEAKS), benchmark).explain("formatted")
+    plans = stored_plans()
+    assert r"\x00\x01\x02" in plans and not re.search(r"\\x\w\w-\\x", plans)
+
+
 def test_empty_tables(spark, benchmark):
     assert not rows(measure_contamination(corpus(spark, []), benchmark))
     assert drop_contaminated(corpus(spark, LEAKS), benchmark.limit(0)).count() == len(LEAKS)
