@@ -27,13 +27,14 @@ log = logging.getLogger(__name__)
 class CycleSettings:
     """What a cycle works with. Without an ``allowance`` it scores the whole backlog.
 
-    Dead letters go to ``dead_topic``, if there is one, as well as to the store.
+    ``refresh`` returns by how many articles silver has grown. Dead letters go to ``dead_topic``,
+    if there is one, as well as to the store.
     """
 
     store: Store
     failover: Failover
     allowance: Allowance | None = Allowance()
-    refresh: Callable[[Store], None] = catch_up
+    refresh: Callable[[Store], int] = catch_up
     clock: Clock = utc_now
     dead_topic: Topic | None = None
 
@@ -91,9 +92,7 @@ def _cycle(consume: Callable[[datetime], consumer.Landed], settings: CycleSettin
         run.published = run.fetched
 
         stage = "refresh"
-        articles_before = store.silver.read().count()
-        settings.refresh(store)
-        run.new_articles = store.silver.read().count() - articles_before
+        run.new_articles = settings.refresh(store)
 
         stage = "enrich"
         run.ai_calls = enrich(store, settings.failover, settings.allowance, run.run_at).selected

@@ -1,7 +1,8 @@
 """Bringing silver and gold up to date with bronze, and checking them."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 
+from newsloom.functions.expressions import named
 from newsloom.operators.medallion import known_articles, to_gold, to_silver, to_silver_except
 from newsloom.operators.quality import check_layers
 from newsloom.session import materialize_measuring
@@ -28,26 +29,37 @@ def rebuild_silver(store: Store) -> DataFrame:
     return store.silver.replace(to_silver(store.bronze.read()), label)
 
 
-def rebuild(store: Store) -> None:
-    """Replace silver, then gold, and check both whole. Raises :class:`CheckViolation`."""
+def rebuild(store: Store) -> int:
+    """Replace silver, then gold, and check both whole. Raises :class:`CheckViolation`.
+
+    Returns by how many articles silver has grown.
+    """
+    before = store.silver.read().count() if store.silver.exists() else 0
     silver = rebuild_silver(store)
-    _check(silver, store.gold.replace(to_gold(silver), f"{_REFLECTS}{store.silver.version()}"))
+    gold = store.gold.replace(to_gold(silver), f"{_REFLECTS}{store.silver.version()}")
+    return _check(silver, gold) - before
 
 
-def merge_load(load: DataFrame, silver: Table, label: str = "") -> DataFrame:
+def merge_load(
+    load: DataFrame, silver: Table, label: str = "", growth: Observation | None = None
+) -> DataFrame:
     """Merge bronze rows into silver and return the rows that changed.
 
     Loads may come in any order, and more than once: silver ends up as a rebuild would leave it.
+    The write reports its new ``articles`` to ``growth``, so give one only with an unused label.
     """
     known, measured = materialize_measuring(
         known_articles(load, silver.read()), replaced="count_if(earlier)"
     )
+    changed = to_silver_except(load, known.where("NOT earlier"))
+    if growth is not None:
+        changed = changed.observe(growth, *named(articles=f"count(*) - {measured['replaced']}"))
     # Loads that come in order replace nothing, and appended rows cost readers nothing to resolve.
     write = silver.upsert if measured["replaced"] else silver.append
-    return write(to_silver_except(load, known.where("NOT earlier")), label)
+    return write(changed, label)
 
 
-def catch_up(store: Store) -> None:
+def catch_up(store: Store) -> int:
     """Like :func:`rebuild`, but merge only what was landed since the last refresh.
 
     Each table remembers its own progress, so a refresh that failed halfway is simply continued.
@@ -55,10 +67,12 @@ def catch_up(store: Store) -> None:
     """
     silver_at, gold_at = _reflected(store.silver), _reflected(store.gold)
     if silver_at is None or gold_at is None:
-        rebuild(store)
-        return
+        return rebuild(store)
+    new_articles = 0
     if (version := store.bronze.version()) > silver_at:
-        merge_load(store.bronze.read(after=silver_at), store.silver, f"{_REFLECTS}{version}")
+        load, growth = store.bronze.read(after=silver_at), Observation()
+        merge_load(load, store.silver, f"{_REFLECTS}{version}", growth)
+        new_articles = growth.get["articles"]
     if writes := [write for write in store.silver.writes() if write.number > gold_at]:
         changed = store.silver.read(after=gold_at)
         modes = {write.mode for write in writes}
@@ -68,6 +82,7 @@ def catch_up(store: Store) -> None:
             write_gold = store.gold.upsert if "upsert" in modes else store.gold.append
         write_gold(to_gold(changed), f"{_REFLECTS}{writes[-1].number}")
     _check(store.silver.read(), store.gold.read())
+    return new_articles
 
 
 def _reflected(table: Table) -> int | None:
@@ -75,7 +90,9 @@ def _reflected(table: Table) -> int | None:
     return max((int(label.removeprefix(_REFLECTS)) for label in labels), default=None)
 
 
-def _check(silver: DataFrame, gold: DataFrame) -> None:
+def _check(silver: DataFrame, gold: DataFrame) -> int:
+    """Raise unless both tables pass their checks, and return how many rows silver has."""
     checks = check_layers({"silver": silver, "gold": gold}).collect()
     if failed := [check for check in checks if not check.passed]:
         raise CheckViolation(failed)
+    return next(check.rows_checked for check in checks if check.layer == "silver")

@@ -53,7 +53,7 @@ def scheduler_cycle(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 def cycle_failure_recovery(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """A drill: the first of three cycles fails at its refresh, and the next ones catch up."""
 
-    def broken_refresh(store: Store) -> None:
+    def broken_refresh(store: Store) -> int:
         raise DrillFailure("this refresh was made to fail")
 
     export = Export(spark, data_dir)

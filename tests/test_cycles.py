@@ -62,6 +62,17 @@ def test_an_idle_cycle_still_works_on_the_backlog(topic, settings, caplog):
     assert sum(line.startswith("cycle run_at=") for line in caplog.messages) == 2
 
 
+def test_a_cycle_logs_its_new_articles_without_counting_a_table(
+    spark, topic, settings, monkeypatch
+):
+    for articles in ("aab", "bc"):
+        publish(topic, *map(message, articles))
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark.range(0)), "count", lambda _: 1 / 0)
+            cycle.stream_cycles(topic, settings, every_s=None)
+    assert logged(settings.store) == [(3, 2, 2, 0), (2, 1, 1, 0)]
+
+
 def test_a_violated_check_stops_the_model_stage_and_keeps_earlier_writes(spark, topic, settings):
     store = settings.store
     untitled = {"article_id": "z", "payload": "{}", "kafka_offset": 0, "ingested_at": START}

@@ -93,6 +93,20 @@ def test_a_violated_check_fails_the_refresh_but_keeps_its_tables(spark, store, u
     assert store.gold.read().count() == 2
 
 
+@pytest.mark.parametrize("update", [refresh.rebuild, refresh.catch_up])
+def test_a_refresh_counts_neither_repeated_nor_replaced_articles_as_new(spark, store, update):
+    loads = [
+        [],
+        [delivery("a", 1, 5), delivery("a", 1, 5), delivery("b", 2, 5)],
+        [delivery("a", 3, 0), delivery("b", 4, 10), delivery("c", 5, 10)],
+        [delivery("c", 6, 15)],
+        [],
+    ]
+    for load, new_articles in zip(loads, [0, 2, 1, 0, 0], strict=True):
+        store.bronze.append(bronze_of(spark, *load))
+        assert update(store) == new_articles
+
+
 def test_a_violation_fails_every_refresh_until_it_is_mended(spark, store):
     refresh.rebuild(store)
     for load in ([delivery("a", 1, 5, title=...)], [], [delivery("b", 2, 10)]):
