@@ -5,9 +5,9 @@ articles that are still open. The rules are column expressions, the same for eve
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +20,26 @@ ARTICLE_TEXT = ("title", "source", "url", "content_clean")
 OUTCOME = ("status", "attempts", "model", "result", "error")
 
 
+class Need(NamedTuple):
+    """A column ``context`` with all that the model ``label`` needs for its first ``calls``."""
+
+    label: str
+    context: str
+    calls: int
+
+
 class Provider(Protocol):
-    """A model that can be asked about articles; ``live`` if a call has a price or any effect."""
+    """A model that can be asked about articles; ``live`` if a call has a price or any effect.
+
+    Providers that prepare from the same ``source`` are prepared together, by the first of them.
+    """
 
     label: str
     live: bool
+    source: Hashable
 
-    def prepare(self, articles: DataFrame, context: str, calls: int) -> DataFrame:
-        """Add the column ``context``: all that is needed for an article's first ``calls`` calls."""
+    def prepare(self, articles: DataFrame, needs: Sequence[Need]) -> DataFrame:
+        """Add a column for each of ``needs``."""
 
     def answer(self, articles: DataFrame, context: str, call_no: str, name: str) -> DataFrame:
         """Make call ``call_no`` where that expression is not null; add its verdict as ``name``."""
@@ -63,9 +75,13 @@ class Failover:
         count = len(self.providers)
         if "calls" not in articles.columns:
             articles = articles.selectExpr("*", f"array_repeat(0, {count}) AS calls")
+        by_source: dict[Hashable, tuple[Provider, list[Need]]] = {}
         for index, provider in enumerate(self.providers[: self.attempts]):
             per_turn = math.ceil((self.attempts - index) / count)
-            articles = provider.prepare(articles, f"_context_{index}", turns * per_turn)
+            _, needs = by_source.setdefault(provider.source, (provider, []))
+            needs.append(Need(provider.label, f"_context_{index}", turns * per_turn))
+        for provider, needs in by_source.values():
+            articles = provider.prepare(articles, needs)
         return articles.drop(*ARTICLE_TEXT)
 
     def take_turn(self, prepared: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from newsloom.sources.providers import (
     MODELS_SETTING,
     ChatModel,
     LiveProvider,
+    RecordedProvider,
     configured_providers,
 )
 from newsloom.sources.tables import local_rows
@@ -95,6 +96,34 @@ def test_attempts_rotate_through_the_providers(spark, models, endings):
     )
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_odd_calls_count_the_same_in_one_recording_or_in_two(spark, shared):
+    calls = [
+        ("a", "A", 2, reply()),
+        ("a", "A", 2, reply()),
+        ("b", "B", 1, reply()),
+        ("c", "A", 1, None),
+        ("c", "B", 2, reply()),
+        ("c", "A", None, reply()),
+        ("c", None, 1, reply()),
+        (None, "A", 1, reply()),
+    ]
+    fields = ("article_id", "model", "call_no", "reply")
+    replies = [dict(zip(fields, call, strict=True)) for call in calls]
+    first = local_rows(spark, replies, schemas.MODEL_REPLIES)
+    second = first if shared else first.where("model = 'B'")
+    failover = Failover([RecordedProvider("A", first), RecordedProvider("B", second)])
+    articles = spark.sql("SELECT explode(array('a', 'b', 'b', 'c', 'd', NULL)) AS article_id")
+    assert tuples(failover.score(articles), "article_id", "status", "attempts", "model") == [
+        (None, "failed", 3, None),
+        ("a", "enriched", 3, "A"),
+        ("b", "enriched", 2, "B"),
+        ("b", "enriched", 2, "B"),
+        ("c", "failed", 3, None),
+        ("d", "failed", 3, None),
+    ]
+
+
 def test_no_provider_is_an_error():
     with pytest.raises(ValueError, match="no model provider"):
         Failover([])

@@ -63,6 +63,10 @@ def test_payloads_are_not_read_where_ids_and_times_are_enough(plan, name):
     assert "payload" not in plan(name)
 
 
+def test_a_recording_is_read_once_for_all_its_models(plan):
+    assert len(re.findall(r"ReadSchema: .*error_text", plan("enrich_failover"))) == 1
+
+
 def test_a_record_is_parsed_once_even_under_a_filter(plan):
     assert plan("approx_seen_filter").count("parseJson") == 1
 
