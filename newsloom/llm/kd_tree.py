embedding_neighbours: keep the shared walk's working arrays small

Symptom: On very short vectors, walking queries together needed more memory than walking them one by one.
Evidence: A full block in 8 dimensions peaked at 18.0 MB of traced Python allocations against 9.6 MB, as box distances and result lists were sorted for all queries at once.
Fix: Routes, visits and merges now take 256 queries at a time, and leaf and row numbers use narrow integers.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 200 -> 156 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4878 -> 1001 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 186 -> 147 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ LEAF_POINTS = 128
 LEAVES_PER_STEP = 16
 
 # At most so many origins visit a leaf together, however many of them reach it in one step.
-ORIGINS_PER_VISIT = 512
+ORIGINS_PER_VISIT = 256
 
 
 class Visit(NamedTuple):
@@ -71,24 +72,27 @@ class KdTree:
             return ((v.bounds[0], v.rows, v.distances[0]) for visits in steps for v in visits)
         return steps
 
-    def _routes(self, origins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each step, every origin's bound and the leaves that it would take."""
+    def _routes(self, origins: np.ndarray, firsts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Per origin, the leaves from the nearest on, and its distance to those at ``firsts``."""
         to_box = np.empty((len(origins), len(self.rows)))
         for leaf, box in enumerate(zip(self.low, self.high, strict=True)):
             to_box[:, leaf] = np.square(np.clip(origins, *box) - origins).sum(axis=1)
-        order, seen, routes = np.argsort(to_box, axis=1, kind="stable"), 0, []
-        while (leaves := order[:, seen : seen + min(seen + 1, LEAVES_PER_STEP)]).size:
-            routes.append((to_box[np.arange(len(origins)), leaves[:, 0]], leaves))
-            seen += leaves.shape[1]
-        return routes
+        order = np.argsort(to_box, axis=1, kind="stable").astype(np.min_scalar_type(len(self.rows)))
+        return order, np.take_along_axis(to_box, order[:, firsts], axis=1)
 
     def _steps(self, origins: np.ndarray, radii: np.ndarray) -> Iterator[Iterator[Visit]]:
-        for bounds, leaves in self._routes(origins):
-            if not len(walking := np.flatnonzero(bounds <= radii)):
+        seen = [0]
+        while seen[-1] < len(self.rows):
+            seen.append(seen[-1] + min(seen[-1] + 1, LEAVES_PER_STEP))
+        groups = np.array_split(origins, len(origins) // ORIGINS_PER_VISIT + 1)
+        routes = (self._routes(group, seen[:-1]) for group in groups)
+        order, bounds = map(np.concatenate, zip(*routes, strict=True))
+        for step, (first, last) in enumerate(pairwise(seen)):
+            if not len(walking := np.flatnonzero(bounds[:, step] <= radii)):
                 return
             reached = np.zeros((len(self.rows), len(origins)), bool)
-            reached[leaves[walking], walking[:, None]] = True
-            yield self._visits(origins, bounds, reached)
+            reached[order[walking, first:last], walking[:, None]] = True
+            yield self._visits(origins, bounds[:, step], reached)
 
     def _visits(
         self, origins: np.ndarray, bounds: np.ndarray, reached: np.ndarray

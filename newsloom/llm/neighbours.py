@@ -31,6 +31,9 @@ BLOCK_BYTES = 64 << 20
 _RANKED_TOGETHER = 16_384
 _SCORED_TOGETHER = 512
 
+# The lists of this many queries are sorted anew at a time.
+_MERGED_QUERIES = 256
+
 # Allowed on squared distances and scores on the unit sphere, so that rounding loses no tie.
 _SLACK = 1e-9
 
@@ -74,7 +77,10 @@ class _Ranking:
         self.queries, self.vectors = _matrix(query_rows), _matrix(vector_rows)
         self.query_ids, self.vector_ids = query_rows["id"].to_numpy(), vector_rows["id"].to_numpy()
         shape = (len(query_rows), min(k, len(vector_rows)))
-        self.rows, self.scores = np.full(shape, len(vector_rows)), np.full(shape, -math.inf)
+        # Narrow numbers take less room and sort faster.
+        self._number = np.min_scalar_type(max(len(query_rows), len(vector_rows)))
+        self.rows = np.full(shape, len(vector_rows), self._number)
+        self.scores = np.full(shape, -math.inf)
 
     def taken(self) -> np.ndarray:
         """Which places hold a vector."""
@@ -92,7 +98,7 @@ class _Ranking:
         for query, _, row, distances in visits:
             near = distances <= radii[query, None]
             asking, wanted = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            query, row = query[asking], row[wanted]
+            query, row = query[asking].astype(self._number), row[wanted].astype(self._number)
             floors = self.scores[query, -1] - margins[query]
             beaten = self.queries[query] @ self.vectors[row].T < floors[:, None]
             who, which = np.unravel_index(np.flatnonzero(~beaten), beaten.shape)
@@ -112,11 +118,15 @@ class _Ranking:
             some = slice(first, first + _SCORED_TOGETHER)
             score[some] = np.einsum("nd,nd->n", self.vectors[row[some]], self.queries[query[some]])
         good = (score >= self.scores[query, -1]) & (self.vector_ids[row] != self.query_ids[query])
-
-        changed, places = np.unique(query[good]), self.rows.shape[1]
-        query = np.append(changed.repeat(places), query[good])
-        row = np.append(self.rows[changed], row[good])
-        score = np.append(self.scores[changed], score[good])
+        groups = query.astype(int) // _MERGED_QUERIES
+        for group in np.unique(groups[good]):
+            some = good & (groups == group)
+            self._merge(query[some], row[some], score[some])
+
+    def _merge(self, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
+        changed, places = np.unique(query), self.rows.shape[1]
+        query = np.append(changed.repeat(places), query)
+        row, score = np.append(self.rows[changed], row), np.append(self.scores[changed], score)
         order = np.lexsort([row, -score, query])
         best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(places)]
         self.rows[changed], self.scores[changed] = row[best], score[best]

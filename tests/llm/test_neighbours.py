@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -73,9 +74,22 @@ def test_queries_find_together_what_each_finds_alone(monkeypatch):
     asked = range(0, 1500, 37)
     alone = [row for query in asked for row in searched(vectors, [query], 7)]
     monkeypatch.setattr(neighbours, "_RANKED_TOGETHER", 100)
+    monkeypatch.setattr(neighbours, "_MERGED_QUERIES", 8)
     assert searched(vectors, asked, 7) == alone
 
 
+def test_a_walk_keeps_no_distance_for_every_origin_and_leaf():
+    points = np.random.default_rng(3).standard_normal((16_384, 3))
+    tree, origins = KdTree.of(points), points[:4096]
+    tracemalloc.start()
+    try:
+        next(tree.walk(origins))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * len(origins) * len(tree.rows)
+
+
 def test_recall_over_several_blocks_and_unequal_norms(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 1500)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 80)
