benchmark_overlap: note what decontamination costs now

Symptom: The notes still gave the cost of the old word splitting.
Evidence: On 0.51 GB, CPU seconds a GB went from 436 to 157.
Fix: Record these figures and the variants that gained nothing, and shorten an overlong comment.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 889 -> 334 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6817 -> 1540 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 33 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 390 -> 240 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,7 @@ from newsloom.llm.corpus import ascii_lower, keyed, unpacked
 from newsloom.llm.spans import covered, matches, merged, replaced
 from newsloom.session import materialize, materialize_measuring
 
-# Listed one by one: Java looks such characters up in a table, and is several times slower on ranges.
+# Listed one by one, so that Java looks them up in a table. It tests ranges several times slower.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 WORD = f"[^{_SEPARATORS}]+"
